@@ -167,10 +167,15 @@ def pair_events(ev: DataFrame, keys: list[str], policy: str = "fifo", chunk_seco
     ``keep_open`` keeps entries that no exit closed, with NULL exit columns
     (the default for ``lifo`` only).
     """
+    return pair_scanned(scan(ev, keys, chunk_seconds, dedupe), keys, policy, carry, keep_open)
+
+
+def pair_scanned(sc: DataFrame, keys: list[str], policy: str = "fifo", carry: list[str] = (),
+                 keep_open: bool | None = None) -> DataFrame:
+    """:func:`pair_events` over the output of :func:`scan`, so several policies can share one scan."""
     if policy not in POLICIES:
         raise ValueError(f"unknown pairing policy {policy!r}; expected one of {POLICIES}")
     carry = list(carry)
-    sc = scan(ev, keys, chunk_seconds, dedupe)
     entry = F.col("is_entry") == 1
     exit_ok = (F.col("is_entry") == 0) & ~F.col("orphan")
     if policy == "fifo":
@@ -192,8 +197,7 @@ def pair_events(ev: DataFrame, keys: list[str], policy: str = "fifo", chunk_seco
             pairs = pairs.join(ins, [*keys, "t_in", "id_in"])
         return pairs
     # first_in: runs end at each exit; the run of a row is the number of exits before it.
-    run = F.col("exits_before")
-    g = sc.groupBy(*keys, run.alias("_run")).agg(
+    g = sc.groupBy(*keys, F.col("exits_before").alias("_run")).agg(
         F.min(F.when(entry, F.struct("t", "id", *carry))).alias("_in"),
         F.max(F.when(F.col("is_entry") == 0, F.struct("t", "id", *carry))).alias("_out"),
     )
