@@ -18,6 +18,9 @@ from passline import DEFAULT_TZ
 from passline.functions import clock
 from passline.functions.labels import is_digits
 
+# Windows longer than this many days skip the text pre-filter: it would prune little.
+MAX_PREFIX_DAYS = 62
+
 
 def by_camera(df: DataFrame, kind: str) -> DataFrame:
     """Rows of one camera kind, compared exactly (``far`` or ``near``)."""
@@ -70,6 +73,8 @@ def text_on_dates(df: DataFrame, text_col: str, start: dt.datetime, end: dt.date
     offset within a day of UTC. It never drops a row the exact filter keeps.
     """
     prefixes = clock.text_date_prefixes(start, end)
+    if len(prefixes) > MAX_PREFIX_DAYS:
+        return df
     cond: Column = reduce(lambda a, b: a | b, [F.col(text_col).startswith(p) for p in prefixes])
     return df.where(cond)
 

@@ -64,11 +64,18 @@ def track_spans(rows: DataFrame) -> DataFrame:
                     round_age("_median_age").alias("age"), "confidence")
 
 
+def profiles_of(rows: DataFrame) -> DataFrame:
+    """Profiles of the tracks in ``rows`` (as :func:`track_rows` gives them), without audit columns.
+
+    The three aggregations share the de-duplicated rows and each ends
+    partitioned by the track key, so joining them adds no shuffle.
+    """
+    return track_spans(rows).join(gender_vote(rows).drop("tier"), TRACK).join(emotion_vote(rows).drop("tier"), TRACK)
+
+
 def track_profiles(detections: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One profile per near-camera track. The three aggregations share the de-duplicated rows
-    and are each partitioned by the track key, so joining them adds no shuffle."""
-    rows = track_rows(detections)
-    prof = track_spans(rows).join(gender_vote(rows).drop("tier"), TRACK).join(emotion_vote(rows).drop("tier"), TRACK)
+    """One profile per near-camera track, stamped with ``as_of``."""
+    prof = profiles_of(track_rows(detections))
     a = clock.instant_lit(as_of)
     return prof.select(a.alias("created_at"), a.alias("updated_at"), "client_id", "device_id", "session_id",
                        "object_id", "zone_id", "date", "in", "out", "duration", "gender", "age", "emotion",

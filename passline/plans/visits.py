@@ -22,6 +22,7 @@ from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
 from passline.session import run_folder
 from passline.sources import sinks, tables
+from passline.sources.partitioned import append_new_ids
 
 VISIT_KEY = ["client_id", "device_id", "session_id", "object_id", "zone_id", "date"]
 VISIT_COLUMNS = ["created_at", "updated_at", "client_id", "device_id", "session_id", "object_id", "zone_id", "date",
@@ -120,23 +121,30 @@ def visit_duration_stats(v: DataFrame) -> DataFrame:
 
 def far_detection_archive_rows(raw: DataFrame) -> DataFrame:
     """The twelve raw columns of far-camera detections, copied unchanged, one row per id."""
-    cols = ["created_at", "client_id", "device_id", "zone_id", "gender", "updated_at", "session_id", "confidence",
-            "object_id", "id", "camera_type", "age"]
-    return raw.where(F.col("camera_type") == "far").select(*cols).dropDuplicates(["id"])
+    return raw.where(F.col("camera_type") == "far").select(*ARCHIVE_COLUMNS).dropDuplicates(["id"])
+
+
+ARCHIVE_COLUMNS = ["created_at", "client_id", "device_id", "zone_id", "gender", "updated_at", "session_id",
+                   "confidence", "object_id", "id", "camera_type", "age"]
 
 
 def append_archive(spark: SparkSession, rows: DataFrame, archive: str) -> DataFrame:
-    """Appends rows whose id the archive does not hold yet; rerunning adds nothing."""
-    if sinks.path_exists(spark, archive):
-        rows = rows.join(spark.read.schema(rows.schema).parquet(archive).select("id"), "id", "left_anti")
-    sinks.append(rows.select(*rows.columns), archive)
-    return spark.read.schema(rows.schema).parquet(archive)
+    """Appends rows whose id the archive does not hold yet; rerunning adds nothing.
+
+    The archive is partitioned by the date written in ``created_at``. A repeated
+    delivery is an identical row, so the id check reads only the partitions the
+    new rows fall into, not the whole archive.
+    """
+    schema = StructType(rows.schema.fields).add("arrival_day", "string")
+    append_new_ids(spark, rows.withColumn("arrival_day", F.substring("created_at", 1, 10)), archive, "id",
+                   "arrival_day")
+    return spark.read.schema(schema).parquet(archive).select(*ARCHIVE_COLUMNS)
 
 
 # -------------------------------------------------------------------------- jobs over a folder
 
 
-def _visit_schema(spark: SparkSession, with_hour: bool) -> StructType:
+def visit_schema(spark: SparkSession, with_hour: bool) -> StructType:
     ddl = ("created_at timestamp, updated_at timestamp, client_id bigint, device_id bigint, session_id string, "
            "object_id bigint, zone_id bigint, date date, in timestamp_ntz, out timestamp_ntz, "
            "duration interval day to second, " + ("hour string, " if with_hour else "")
@@ -158,7 +166,7 @@ def run_visits(spark: SparkSession, tables_dir: str, start=None, end=None, as_of
 def run_visits_upsert(spark: SparkSession, tables_dir: str, table: str | None = None, runs=(RUN_A, RUN_B)) -> DataFrame:
     """Merges the visits of successive arrival windows into the keyed visit table."""
     table = table or run_folder(spark, "visits")
-    schema = _visit_schema(spark, False)
+    schema = visit_schema(spark, False)
     out = None
     for start, end, as_of in runs:
         out = sinks.upsert(spark, table, run_visits(spark, tables_dir, start, end, as_of), VISIT_KEY,
@@ -169,7 +177,7 @@ def run_visits_upsert(spark: SparkSession, tables_dir: str, table: str | None =
 def run_visit_log_insert(spark: SparkSession, tables_dir: str, table: str | None = None, runs=(RUN_A, RUN_B)) -> DataFrame:
     """Logs the visits of successive arrival windows with their exit bucket; the first write of a key wins."""
     table = table or run_folder(spark, "visit_log")
-    schema = _visit_schema(spark, True)
+    schema = visit_schema(spark, True)
     out = None
     for start, end, as_of in runs:
         rows = with_exit_bucket(run_visits(spark, tables_dir, start, end, as_of))
