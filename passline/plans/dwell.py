@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
 from passline.functions import clock
+from passline.functions import sql as _q
 from passline.operators import pairing
 from passline.plans.feeds import typed_crossings
 from passline.schemas import SENSOR
@@ -217,3 +218,155 @@ def run_pairing_policy_comparison(spark: SparkSession, tables_dir: str, tz: str
 def run_crossing_counts_hourly(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return crossing_counts_hourly(read_crossings(spark, tables_dir), tz)
 
+
+
+# -------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results. Each scans a whole key with one window
+# (no chunking), which checks the chunked scan above.
+
+_KEY_SQL = "date, client_id, device_id, zone_id, gender"
+_ORDER_SQL = "ORDER BY t, is_entry, id"
+
+
+def events_sql(by_arrival_date: str | None = None) -> str:
+    """Pairable crossings as ``ev(id, client_id, device_id, zone_id, gender, t, is_entry, date)``, one per id.
+
+    With ``by_arrival_date`` only crossings that arrived on that local date take
+    part, and ``date`` is the arrival date.
+    """
+    t = _q.instant("activity_date")
+    ca = _q.instant("created_at")
+    if by_arrival_date:
+        date = f"DATE '{by_arrival_date}'"
+        extra = f" AND {ca} IS NOT NULL AND {_q.local_date(ca)} = {date}"
+    else:
+        date, extra = _q.local_date(t), ""
+    return f"""ev AS (
+  SELECT DISTINCT id, client_id, device_id, zone_id, gender, {t} AS t,
+         CASE WHEN activity = 'in' THEN 1 ELSE 0 END AS is_entry, {date} AS date
+  FROM crossings
+  WHERE gender IN ('female', 'male') AND activity IN ('in', 'out') AND {t} IS NOT NULL{extra}
+)"""
+
+
+def scan_sql(key: str = _KEY_SQL, source: str = "ev") -> str:
+    """``sc``: every event with ``inside`` after it, ``orphan``, entry and exit ordinals, previous event."""
+    w = f"PARTITION BY {key} {_ORDER_SQL}"
+    return f"""s0 AS (
+  SELECT *, sum(CASE WHEN is_entry = 1 THEN 1 ELSE -1 END) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+         sum(is_entry) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ne,
+         sum(1 - is_entry) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS nx,
+         lag(is_entry) OVER (w) AS prev_is_entry, lag(t) OVER (w) AS prev_t
+  FROM {source} WINDOW w AS ({w})
+), sc AS (
+  SELECT *, run - floor_now AS inside, (is_entry = 0 AND run < floor_prev) AS orphan,
+         ne AS entry_no, nx + floor_now AS exit_no, nx - (1 - is_entry) AS exits_before
+  FROM (
+    SELECT *, least(0, min(run) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS floor_now,
+           least(0, coalesce(min(run) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)) AS floor_prev
+    FROM s0 WINDOW w AS ({w}))
+)"""
+
+
+def fifo_sql(key: str = _KEY_SQL) -> str:
+    """``fifo(key..., t_in, t_out)`` from ``sc``."""
+    cols = ", ".join(f"i.{k.strip()}" for k in key.split(","))
+    on = " AND ".join(f"i.{k.strip()} = o.{k.strip()}" for k in key.split(","))
+    return f"""fifo AS (
+  SELECT {cols}, i.t AS t_in, o.t AS t_out, i.id AS id_in
+  FROM (SELECT * FROM sc WHERE is_entry = 1) i
+  JOIN (SELECT * FROM sc WHERE is_entry = 0 AND NOT orphan) o ON {on} AND i.entry_no = o.exit_no
+)"""
+
+
+def lifo_sql(key: str = _KEY_SQL, keep_open: bool = True) -> str:
+    cols = ", ".join(f"i.{k.strip()}" for k in key.split(","))
+    on = " AND ".join(f"i.{k.strip()} = o.{k.strip()}" for k in key.split(","))
+    join = "LEFT JOIN" if keep_open else "JOIN"
+    return f"""lv AS (
+  SELECT *, (row_number() OVER (PARTITION BY {key}, level {_ORDER_SQL}) + 1) // 2 AS pair_no
+  FROM (SELECT *, CASE WHEN is_entry = 1 THEN inside ELSE inside + 1 END AS level FROM sc WHERE NOT orphan)
+), lifo AS (
+  SELECT {cols}, i.t AS t_in, o.t AS t_out
+  FROM (SELECT * FROM lv WHERE is_entry = 1) i
+  {join} (SELECT * FROM lv WHERE is_entry = 0) o ON {on} AND i.level = o.level AND i.pair_no = o.pair_no
+)"""
+
+
+LAST_IN_SQL = "last_in AS (SELECT date, client_id, device_id, zone_id, gender, prev_t AS t_in, t AS t_out FROM sc WHERE is_entry = 0 AND prev_is_entry = 1)"
+FIRST_IN_SQL = """first_in AS (
+  SELECT * FROM (
+    SELECT date, client_id, device_id, zone_id, gender, min(CASE WHEN is_entry = 1 THEN t END) AS t_in,
+           max(CASE WHEN is_entry = 0 THEN t END) AS t_out
+    FROM sc GROUP BY date, client_id, device_id, zone_id, gender, exits_before)
+  WHERE t_in IS NOT NULL AND t_out IS NOT NULL
+)"""
+
+_POLICY_OUT = "SELECT date, client_id, device_id, zone_id, gender, t_in AS activity_time_in, t_out AS activity_time_out"
+
+DWELL_PAIRS_ALL_DAYS_SQL = f"""WITH {events_sql()}, {scan_sql()}, {fifo_sql()}
+SELECT date, client_id, device_id, zone_id, gender, t_in AS activity_date_in, t_out AS activity_date_out,
+       t_out - t_in AS dwell FROM fifo"""
+LIFO_PAIRS_SQL = f"WITH {events_sql()}, {scan_sql()}, {lifo_sql()} {_POLICY_OUT} FROM lifo"
+LIFO_CLOSED_PAIRS_SQL = f"WITH {events_sql()}, {scan_sql()}, {lifo_sql(keep_open=False)} {_POLICY_OUT} FROM lifo"
+LAST_IN_PAIRS_SQL = f"WITH {events_sql()}, {scan_sql()}, {LAST_IN_SQL} {_POLICY_OUT} FROM last_in"
+FIRST_IN_PAIRS_SQL = f"WITH {events_sql()}, {scan_sql()}, {FIRST_IN_SQL} {_POLICY_OUT} FROM first_in"
+
+ORPHAN_EXITS_SQL = f"""WITH {events_sql()}, {scan_sql()}
+SELECT id, date, client_id, device_id, zone_id, gender, t AS activity_date FROM sc WHERE orphan"""
+
+OPEN_ENTRIES_SQL = f"""WITH {events_sql()}, {scan_sql()}, {fifo_sql()}
+SELECT id, date, client_id, device_id, zone_id, gender, t AS activity_date FROM sc
+WHERE is_entry = 1 AND id NOT IN (SELECT id_in FROM fifo)"""
+
+ZONE_OCCUPANCY_5MIN_SQL = f"""WITH {events_sql()}, {scan_sql()},
+b AS (
+  SELECT *, {_q.bucket_label(_q.local('t'))} AS hour,
+         row_number() OVER (PARTITION BY {_KEY_SQL}, {_q.bucket_label(_q.local('t'))}
+                            ORDER BY t DESC, is_entry DESC, id DESC) AS rn_last
+  FROM sc
+)
+SELECT date, client_id, device_id, zone_id, gender, hour, CAST(sum(is_entry) AS BIGINT) AS entries,
+       CAST(sum(CASE WHEN is_entry = 0 AND NOT orphan THEN 1 ELSE 0 END) AS BIGINT) AS exits,
+       CAST(max(CASE WHEN rn_last = 1 THEN inside END) AS BIGINT) AS inside
+FROM b GROUP BY ALL"""
+
+DWELL_STATS_BY_ZONE_DAY_SQL = f"""WITH {events_sql()}, {scan_sql()}, {fifo_sql()}
+SELECT date, client_id, zone_id, gender, count(*) AS pairs,
+       {_q.mean_interval('t_out - t_in')} AS mean_dwell, min(t_out - t_in) AS min_dwell,
+       max(t_out - t_in) AS max_dwell
+FROM fifo GROUP BY ALL"""
+
+PAIRING_POLICY_COMPARISON_SQL = f"""WITH {events_sql()}, {scan_sql()}, {fifo_sql()}, {lifo_sql(keep_open=False)},
+{LAST_IN_SQL}, {FIRST_IN_SQL},
+allp AS (
+  SELECT date, client_id, device_id, zone_id, gender, 'fifo' AS policy, t_in, t_out FROM fifo
+  UNION ALL SELECT date, client_id, device_id, zone_id, gender, 'lifo', t_in, t_out FROM lifo
+  UNION ALL SELECT date, client_id, device_id, zone_id, gender, 'last_in', t_in, t_out FROM last_in
+  UNION ALL SELECT date, client_id, device_id, zone_id, gender, 'first_in', t_in, t_out FROM first_in
+)
+SELECT date, client_id, device_id, zone_id, gender, policy, count(*) AS pairs,
+       {_q.mean_interval('t_out - t_in')} AS mean_dwell
+FROM allp GROUP BY ALL"""
+
+POOLED_FIFO_PAIRS_SQL = f"""WITH {events_sql()},
+pooled AS (
+  SELECT id, client_id, device_id, zone_id, gender, t, is_entry, date FROM ev WHERE is_entry = 1
+  UNION ALL
+  SELECT min(id), client_id, device_id, zone_id, arg_min(gender, id), t, 0, date FROM ev WHERE is_entry = 0
+  GROUP BY date, client_id, device_id, zone_id, t
+), {scan_sql('date, client_id, device_id, zone_id', 'pooled')}
+SELECT i.date, i.client_id, i.device_id, i.zone_id, i.gender AS gender_in, o.gender AS gender_out,
+       i.t AS activity_time_in, o.t AS activity_time_out
+FROM (SELECT * FROM sc WHERE is_entry = 1) i
+JOIN (SELECT * FROM sc WHERE is_entry = 0 AND NOT orphan) o
+  ON i.date = o.date AND i.client_id = o.client_id AND i.device_id = o.device_id AND i.zone_id = o.zone_id
+ AND i.entry_no = o.exit_no"""
+
+CROSSING_COUNTS_HOURLY_SQL = f"""WITH c AS (
+  SELECT DISTINCT id, client_id, zone_id, gender, activity, {_q.local(_q.instant('activity_date'))} AS lt
+  FROM crossings WHERE activity IN ('in', 'out') AND {_q.instant('activity_date')} IS NOT NULL
+)
+SELECT CAST(lt AS DATE) AS date, CAST(hour(lt) AS INTEGER) AS hour, client_id, zone_id, gender,
+       count(*) FILTER (WHERE activity = 'in') AS entries, count(*) FILTER (WHERE activity = 'out') AS exits
+FROM c GROUP BY ALL"""

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
 from passline.functions import clock
+from passline.functions import sql as _q
 from passline.operators.filters import by_camera, on_local_dates, text_on_dates, trailing_window
 from passline.operators.readings import reading_at_max, unpivot_gender, with_names
 from passline.plans.feeds import has_all, typed_counters
@@ -326,3 +327,117 @@ def run_monitoring_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
         spark, tables.counter_readings(spark, tables_dir), tables.clients(spark, tables_dir),
         tables.zones(spark, tables_dir), f"{folder}/readings", f"{folder}/zone_state", f"{folder}/zone_peaks",
         as_of, tz)
+
+
+# ------------------------------------------------------------------------------ reference SQL
+# DuckDB statements of what the reports return for the default parameters, over
+# the raw feeds registered as views under their table names. They rank with
+# row_number instead of the max(struct) aggregate used above.
+
+_AS_OF_SQL = _q.ts_lit("2024-03-14 18:00:30+07:00")
+
+
+def _winning_in_sql(first: str, last: str) -> str:
+    rt = _q.instant("recording_time")
+    return f"""
+r AS (
+  SELECT client_id, device_id, zone_id, visitor_in, female_in, male_in, {rt} AS rt
+  FROM counter_readings WHERE camera_type = 'far' AND visitor_in IS NOT NULL
+), d AS (
+  SELECT *, {_q.local_date('rt')} AS date FROM r
+  WHERE rt IS NOT NULL AND {_q.local_date('rt')} BETWEEN DATE '{first}' AND DATE '{last}'
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, client_id, device_id, zone_id
+                                 ORDER BY visitor_in DESC, rt DESC, female_in DESC NULLS LAST,
+                                          male_in DESC NULLS LAST) AS rn
+    FROM d) WHERE rn = 1
+), g AS (
+  SELECT date, client_id, device_id, zone_id, 'female' AS src, female_in AS v FROM best
+  UNION ALL
+  SELECT date, client_id, device_id, zone_id, 'male' AS src, male_in AS v FROM best
+)"""
+
+
+def _winning_peak_sql(first: str, last: str) -> str:
+    rt, ca = _q.instant("recording_time"), _q.instant("created_at")
+    return f"""
+r AS (
+  SELECT client_id, device_id, zone_id, visitor_peak, female_peak, male_peak, {rt} AS rt, {ca} AS ca
+  FROM counter_readings WHERE camera_type = 'far' AND visitor_peak IS NOT NULL
+), d AS (
+  SELECT *, {_q.local_date('rt')} AS date, {_q.bucket_label(_q.local('rt'))} AS hour FROM r
+  WHERE rt IS NOT NULL AND {_q.local_date('rt')} BETWEEN DATE '{first}' AND DATE '{last}'
+), best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, client_id, device_id, zone_id, hour
+                                 ORDER BY visitor_peak DESC, (ca IS NULL) DESC, ca DESC,
+                                          female_peak DESC NULLS LAST, male_peak DESC NULLS LAST) AS rn
+    FROM d) WHERE rn = 1
+), g AS (
+  SELECT date, client_id, device_id, zone_id, hour, 'female' AS src, female_peak AS v FROM best
+  UNION ALL
+  SELECT date, client_id, device_id, zone_id, hour, 'male' AS src, male_peak AS v FROM best
+)"""
+
+
+_GENDER_SQL = "CASE WHEN v >= 0 THEN src END"
+_COUNT_SQL = "CAST(CASE WHEN v >= 0 THEN v ELSE 0 END AS BIGINT)"
+_NAMES_SQL = "LEFT JOIN client_master c ON c.id = g.client_id LEFT JOIN zone_master z ON z.id = g.zone_id"
+
+
+def zone_state_sql(first: str = DEFAULT_DATE, last: str | None = None, with_date: bool = False) -> str:
+    date_col = "g.date, " if with_date else ""
+    return f"""WITH {_winning_in_sql(first, last or first)}
+SELECT {date_col}{_AS_OF_SQL} AS created_at, {_AS_OF_SQL} AS updated_at, g.client_id, c.name AS client_name,
+       g.zone_id, z.zone_name, {_GENDER_SQL} AS gender, '' AS age, {_COUNT_SQL} AS count,
+       INTERVAL 0 SECOND AS avg_dwelling_time
+FROM g {_NAMES_SQL}"""
+
+
+def zone_peaks_sql(first: str = DEFAULT_DATE) -> str:
+    return f"""WITH {_winning_peak_sql(first, first)}
+SELECT {_AS_OF_SQL} AS created_at, {_AS_OF_SQL} AS updated_at, g.client_id, c.name AS client_name,
+       g.zone_id, z.zone_name, g.hour, {_GENDER_SQL} AS gender, '' AS age, {_COUNT_SQL} AS count
+FROM g {_NAMES_SQL}"""
+
+
+def hourly_peaks_sql(first: str = DEFAULT_DATE, last: str | None = None) -> str:
+    return f"""WITH {_winning_peak_sql(first, last or first)},
+h AS (
+  SELECT date, client_id, zone_id,
+         substr(hour, 1, 2) || ':00 - ' || CAST((CAST(substr(hour, 1, 2) AS INTEGER) + 1) % 24 AS VARCHAR) || ':00'
+           AS hour,
+         {_GENDER_SQL} AS gender, {_COUNT_SQL} AS count
+  FROM g
+), m AS (
+  SELECT date, client_id, zone_id, hour, gender, max(count) AS count FROM h GROUP BY ALL
+)
+SELECT g.client_id, c.name AS client_name, g.zone_id, z.zone_name, g.hour, g.gender, '' AS age,
+       CAST(g.count AS BIGINT) AS count, g.date, {_AS_OF_SQL} AS created_at
+FROM m AS g {_NAMES_SQL}"""
+
+
+ZONE_STATE_SQL = zone_state_sql()
+ZONE_PEAKS_SQL = zone_peaks_sql()
+HOURLY_PEAKS_SQL = hourly_peaks_sql()
+ZONE_STATE_BACKFILL_SQL = zone_state_sql(FIRST_DATE, LAST_DATE, with_date=True)
+HOURLY_PEAKS_BACKFILL_SQL = hourly_peaks_sql(FIRST_DATE, LAST_DATE)
+
+COUNTER_TRAILING_SLICE_SQL = f"""
+SELECT DISTINCT id, {_q.instant('created_at')} AS created_at FROM counter_readings
+WHERE camera_type = 'far'
+  AND {_q.instant('created_at')} > TIMESTAMPTZ '2024-03-14 11:57:00+07:00'
+  AND {_q.instant('created_at')} <= TIMESTAMPTZ '2024-03-14 12:02:00+07:00'"""
+
+INGEST_COUNTER_READINGS_SQL = f"""
+SELECT DISTINCT id AS id_dynamo, {_q.instant('created_at')} AS created_at,
+       {_q.instant('recording_time')} AS recording_time, client_id, device_id, zone_id, camera_type,
+       visitor_in, female_in, male_in, visitor_peak, female_peak, male_peak, visitor_out, female_out, male_out
+FROM counter_readings
+WHERE camera_type = 'far'
+  AND {_q.instant('created_at')} BETWEEN TIMESTAMPTZ '2024-03-04 00:00:00+07:00'
+                                     AND TIMESTAMPTZ '2024-03-17 23:59:59.999999+07:00'
+  AND visitor_in IS NOT NULL AND female_in IS NOT NULL AND male_in IS NOT NULL
+  AND visitor_peak IS NOT NULL AND female_peak IS NOT NULL AND male_peak IS NOT NULL
+  AND visitor_out IS NOT NULL AND female_out IS NOT NULL AND male_out IS NOT NULL"""
