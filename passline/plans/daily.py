@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
 from passline.functions import clock
+from passline.functions import sql as _q
 from passline.operators import pairing
 from passline.operators.filters import in_range, on_local_dates, text_on_dates
 from passline.operators.quality import check_table
 from passline.operators.readings import with_names
 from passline.plans import monitoring
-from passline.plans.dwell import GENDERS, read_crossings
+from passline.plans.dwell import GENDERS, events_sql, fifo_sql, read_crossings, scan_sql
 from passline.plans.feeds import typed_crossings
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE, FIRST_DATE, LAST_DATE
 from passline.schemas import SENSOR
@@ -187,3 +188,66 @@ def run_daily_history_run(spark: SparkSession, tables_dir: str, date=DEFAULT_DAT
                           folder: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
     rows, _check = daily_history_run(spark, tables_dir, folder or run_folder(spark, "daily_run"), date, as_of, tz)
     return rows
+
+
+# -------------------------------------------------------------------------- reference SQL
+
+_AS_OF_SQL = _q.ts_lit("2024-03-14 18:00:30+07:00")
+_ARRIVAL_KEY_SQL = "date, client_id, device_id, zone_id, gender"
+
+
+def dwell_pairs_sql(date: str = DEFAULT_DATE) -> str:
+    """Queue pairs of one arrival date; ``date`` in the pairs is the arrival date."""
+    return f"WITH {events_sql(date)}, {scan_sql(_ARRIVAL_KEY_SQL)}, {fifo_sql(_ARRIVAL_KEY_SQL)}"
+
+
+DWELL_PAIRS_SQL = dwell_pairs_sql() + """
+SELECT client_id, zone_id, device_id, gender, t_in AS activity_date_in, t_out AS activity_date_out FROM fifo"""
+
+DWELL_PAIRS_CSV_EXPORT_SQL = dwell_pairs_sql() + f"""
+SELECT CAST(client_id AS VARCHAR) AS client_id, CAST(zone_id AS VARCHAR) AS zone_id,
+       CAST(device_id AS VARCHAR) AS device_id, gender,
+       strftime({_q.local('t_in')}, '%Y-%m-%d %H:%M:%S.%f') || '+07:00' AS activity_date_in,
+       strftime({_q.local('t_out')}, '%Y-%m-%d %H:%M:%S.%f') || '+07:00' AS activity_date_out
+FROM fifo"""
+
+
+def _daily_state_sql(dates: list[str]) -> str:
+    parts = []
+    for d in dates:
+        zs = monitoring._winning_in_sql(d, d)
+        parts.append(f"""(WITH {zs}, {events_sql(d)}, {scan_sql(_ARRIVAL_KEY_SQL)}, {fifo_sql(_ARRIVAL_KEY_SQL)},
+dw AS (
+  SELECT client_id, device_id, zone_id, gender, {_q.mean_interval('t_out - t_in')} AS avg_dwell_time
+  FROM fifo WHERE {_q.local_date('t_in')} = DATE '{d}' GROUP BY ALL
+), st AS (
+  SELECT g.date, g.client_id, g.device_id, g.zone_id, CASE WHEN v >= 0 THEN src END AS gender,
+         CAST(CASE WHEN v >= 0 THEN v ELSE 0 END AS BIGINT) AS count FROM g
+)
+SELECT st.date, {_AS_OF_SQL} AS created_at, st.client_id, c.name AS client_name, st.zone_id, z.zone_name,
+       st.gender, '' AS age, st.count, dw.avg_dwell_time
+FROM st LEFT JOIN dw ON dw.client_id = st.client_id AND dw.device_id = st.device_id AND dw.zone_id = st.zone_id
+                    AND dw.gender = st.gender
+LEFT JOIN client_master c ON c.id = st.client_id LEFT JOIN zone_master z ON z.id = st.zone_id)""")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _period_dates() -> list[str]:
+    import datetime as _dt
+    first, last = _dt.date.fromisoformat(FIRST_DATE), _dt.date.fromisoformat(LAST_DATE)
+    return [(first + _dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
+
+
+DAILY_STATE_SQL = _daily_state_sql([DEFAULT_DATE])
+DAILY_STATE_BACKFILL_SQL = _daily_state_sql(_period_dates())
+DAILY_HISTORY_RUN_SQL = DAILY_STATE_SQL
+HISTORY_PARTITION_CHECK_SQL = f"""
+SELECT 'table_check_count' AS "check", count(*) > 0 AS passed
+FROM ({DAILY_STATE_BACKFILL_SQL}) h WHERE h.date = DATE '{DEFAULT_DATE}'"""
+
+STAGE_CROSSINGS_SQL = f"""
+SELECT DISTINCT id, {_q.instant('created_at')} AS created_at, {_q.instant('activity_date')} AS activity_date,
+       client_id, device_id, zone_id, gender, activity
+FROM crossings
+WHERE {_q.instant('created_at')} BETWEEN TIMESTAMPTZ '2024-03-14 06:00:00+07:00'
+                                     AND TIMESTAMPTZ '2024-03-14 23:59:59.999999+07:00'"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
 from passline.functions import clock
+from passline.functions import sql as _q
 from passline.functions.labels import digits_to_long, normalize_gender, round_age, session_key
 from passline.operators.filters import by_camera, in_range, text_on_dates
 from passline.operators.readings import with_names
@@ -248,3 +249,125 @@ def run_stage_detections(spark: SparkSession, tables_dir: str, start="2024-03-14
     staging = staging or run_folder(spark, "staged_detections")
     sinks.replace(stage_detections(tables.detections(spark, tables_dir), start, end), staging)
     return spark.read.parquet(staging)
+
+
+# -------------------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results. The vote ranks labels with row_number
+# instead of the min(struct) picks used above.
+
+_AS_OF_SQL = _q.ts_lit("2024-03-14 18:00:30+07:00")
+TRACK_SQL = "client_id, device_id, session_id, zone_id, object_id"
+
+
+def track_rows_sql(camera: str | None = "near", where: str = "") -> str:
+    cam = f"camera_type = '{camera}' AND " if camera else ""
+    return f"""tr AS (
+  SELECT DISTINCT id, client_id, device_id, lower(session_id) AS session_id, zone_id,
+         CAST(object_id AS BIGINT) AS object_id, {_q.wall('recording_time')} AS rt, gender, age, emotion,
+         confidence, created_at
+  FROM detections WHERE {cam}regexp_full_match(object_id, '[0-9]+'){where}
+)"""
+
+
+def vote_sql(label: str, name: str, source: str = "tr") -> str:
+    """``{name}(track..., label, tier)``: the three-tier vote over ``label``."""
+    k = TRACK_SQL
+    return f"""{name}_st AS (
+  SELECT {k}, {label} AS label, count({label}) AS n, count(confidence) AS c, var_pop(confidence) AS v,
+         max(confidence) AS mx
+  FROM {source} GROUP BY {k}, {label}
+), {name}_w AS (
+  SELECT *, sum(CASE WHEN n > 1 THEN 1 ELSE 0 END) OVER (PARTITION BY {k}) AS m,
+         max(CASE WHEN n > 1 THEN n END) OVER (PARTITION BY {k}) AS top
+  FROM {name}_st
+), {name}_s AS (
+  SELECT *, CASE WHEN ntop >= 2 AND c > 0 THEN round(sqrt(m * c * v / (m * c - 1)), 9) END AS score
+  FROM (SELECT *, sum(CASE WHEN n > 1 AND n = top THEN 1 ELSE 0 END) OVER (PARTITION BY {k}) AS ntop
+        FROM {name}_w)
+), {name}_r AS (
+  SELECT *, row_number() OVER (PARTITION BY {k} ORDER BY score IS NULL, score, label IS NULL, label) AS r_spread,
+         row_number() OVER (PARTITION BY {k} ORDER BY mx IS NULL, mx DESC, label IS NULL, label) AS r_single,
+         count(score) OVER (PARTITION BY {k}) AS scored
+  FROM {name}_s
+), {name} AS (
+  SELECT {k},
+         CASE WHEN max(ntop) = 1 THEN 'mode' WHEN max(ntop) >= 2 AND max(scored) > 0 THEN 'spread'
+              ELSE 'single' END AS tier,
+         CASE WHEN max(ntop) = 1 THEN max(CASE WHEN n > 1 AND n = top THEN label END)
+              WHEN max(ntop) >= 2 AND max(scored) > 0 THEN max(CASE WHEN r_spread = 1 THEN label END)
+              ELSE max(CASE WHEN r_single = 1 THEN label END) END AS label
+  FROM {name}_r GROUP BY {k}
+)"""
+
+
+_GENDER_LABEL = "CASE WHEN gender = 'Man' THEN 'male' ELSE 'female' END"
+
+PROFILES_SQL_CTE = f"""{track_rows_sql()}, {vote_sql(_GENDER_LABEL, 'gv')}, {vote_sql('emotion', 'ev')},
+span AS (
+  SELECT {TRACK_SQL}, min(rt) AS "in", max(rt) AS "out", CAST(round_even(median(age), 0) AS INTEGER) AS age,
+         max(confidence) AS confidence
+  FROM tr GROUP BY {TRACK_SQL}
+), prof AS (
+  SELECT s.client_id, s.device_id, s.session_id, s.object_id, s.zone_id, CAST(s."in" AS DATE) AS date, s."in",
+         s."out", s."out" - s."in" AS duration, gv.label AS gender, s.age, ev.label AS emotion, s.confidence
+  FROM span s JOIN gv USING ({TRACK_SQL}) JOIN ev USING ({TRACK_SQL})
+)"""
+
+TRACK_GENDER_VOTE_SQL = f"""WITH {track_rows_sql()}, {vote_sql(_GENDER_LABEL, 'gv')}
+SELECT client_id, device_id, session_id, zone_id, object_id, label AS gender, tier FROM gv"""
+
+TRACK_EMOTION_VOTE_SQL = f"""WITH {track_rows_sql()}, {vote_sql('emotion', 'ev')}
+SELECT client_id, device_id, session_id, zone_id, object_id, label AS emotion, tier FROM ev"""
+
+TRACK_PROFILES_SQL = f"""WITH {PROFILES_SQL_CTE}
+SELECT {_AS_OF_SQL} AS created_at, {_AS_OF_SQL} AS updated_at, * FROM prof"""
+
+
+def daily_demographics_sql(profiles_cte: str = PROFILES_SQL_CTE, date: str = DEFAULT_DATE) -> str:
+    return f"""WITH {profiles_cte},
+g AS (
+  SELECT client_id, zone_id, gender, age, emotion, count(*) AS count,
+         {_q.mean_interval('"out" - "in"')} AS avg_dwell_time
+  FROM prof WHERE date = DATE '{date}' GROUP BY ALL
+)
+SELECT DATE '{date}' AS date, {_AS_OF_SQL} AS created_at, g.client_id, c.name AS client_name, g.zone_id,
+       z.zone_name, g.gender, g.age, g.count, g.avg_dwell_time, g.emotion
+FROM g LEFT JOIN client_master c ON c.id = g.client_id LEFT JOIN zone_master z ON z.id = g.zone_id"""
+
+
+DAILY_DEMOGRAPHICS_SQL = daily_demographics_sql()
+
+_STAGED_WHERE = (f" AND {_q.instant('created_at')} BETWEEN TIMESTAMPTZ '2024-03-14 06:00:00+07:00'"
+                 f" AND TIMESTAMPTZ '2024-03-14 23:59:59.999999+07:00'")
+DEMOGRAPHIC_RUN_SQL = daily_demographics_sql(PROFILES_SQL_CTE.replace(track_rows_sql(), track_rows_sql("near", _STAGED_WHERE)))
+
+VOTE_TIER_SUMMARY_SQL = f"""WITH {track_rows_sql()}, {vote_sql(_GENDER_LABEL, 'gv')}, {vote_sql('emotion', 'ev')},
+d AS (SELECT {TRACK_SQL}, CAST(min(rt) AS DATE) AS date FROM tr GROUP BY {TRACK_SQL}),
+t AS (SELECT {TRACK_SQL}, 'gender' AS label_kind, tier FROM gv
+      UNION ALL SELECT {TRACK_SQL}, 'emotion' AS label_kind, tier FROM ev)
+SELECT d.date, t.label_kind, t.tier, count(*) AS tracks FROM t JOIN d USING ({TRACK_SQL}) GROUP BY ALL"""
+
+EMOTION_MIX_BY_ZONE_HOUR_SQL = f"""WITH {PROFILES_SQL_CTE}
+SELECT date, CAST(hour("in") AS INTEGER) AS hour, client_id, zone_id, emotion, count(*) AS tracks
+FROM prof GROUP BY ALL"""
+
+AGE_QUARTILES_BY_ZONE_DAY_SQL = f"""WITH {PROFILES_SQL_CTE}
+SELECT date, client_id, zone_id, count(*) AS tracks, quantile_cont(age, 0.25) AS p25,
+       quantile_cont(age, 0.5) AS p50, quantile_cont(age, 0.75) AS p75
+FROM prof WHERE age IS NOT NULL GROUP BY ALL"""
+
+SESSION_SUMMARY_SQL = f"""WITH d AS (
+  SELECT DISTINCT id, client_id, device_id, zone_id, lower(session_id) AS session_id, camera_type,
+         CASE WHEN regexp_full_match(object_id, '[0-9]+') THEN CAST(object_id AS BIGINT) END AS oid,
+         {_q.wall('recording_time')} AS rt
+  FROM detections
+)
+SELECT client_id, device_id, zone_id, session_id, camera_type, count(*) AS rows, count(DISTINCT oid) AS tracks,
+       min(rt) AS first_seen, max(rt) AS last_seen
+FROM d GROUP BY ALL"""
+
+STAGE_DETECTIONS_SQL = f"""
+SELECT DISTINCT id, {_q.instant('created_at')} AS created_at, {_q.instant('updated_at')} AS updated_at,
+       {_q.wall('recording_time')} AS recording_time, client_id, device_id, zone_id, session_id, object_id,
+       camera_type, gender, age, emotion, confidence
+FROM detections WHERE camera_type = 'near'{_STAGED_WHERE}"""
