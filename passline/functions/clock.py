@@ -108,15 +108,17 @@ def format_instant(ts, tz: str = DEFAULT_TZ) -> Column:
     return F.concat(F.date_format(to_local(c, tz), "yyyy-MM-dd HH:mm:ss.SSSSSS"), utc_offset_text(c, tz))
 
 
+def interval_micros(col) -> Column:
+    """A day-time interval as whole microseconds (bigint), computed exactly."""
+    c = _c(col)
+    whole = (F.extract(F.lit("DAY"), c).cast("bigint") * 86400 + F.extract(F.lit("HOUR"), c).cast("bigint") * 3600
+             + F.extract(F.lit("MINUTE"), c).cast("bigint") * 60)
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def interval_seconds(col) -> Column:
     """A day-time interval as seconds (double), microseconds included."""
-    c = _c(col)
-    return (
-        F.extract(F.lit("DAY"), c).cast("double") * 86400
-        + F.extract(F.lit("HOUR"), c).cast("double") * 3600
-        + F.extract(F.lit("MINUTE"), c).cast("double") * 60
-        + F.extract(F.lit("SECOND"), c).cast("double")
-    )
+    return interval_micros(col) / F.lit(1_000_000.0)
 
 
 def zero_interval() -> Column:

@@ -56,4 +56,7 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, bucket_
         F.max(F.when(F.col("which") == 1, F.col("_v"))).alias("_v1"),
         F.max(F.when(F.col("which") == 2, F.col("_v"))).alias("_v2"),
         F.max("_frac").alias("_frac"))
-    return g.select(*keys, (F.col("_v1") + F.col("_frac") * (F.col("_v2") - F.col("_v1"))).alias(out))
+    # Weighting the two values (rather than adding a fraction of their gap) makes the
+    # median of an even count exactly the mean of the middle two.
+    value = F.col("_v1") * (1 - F.col("_frac")) + F.col("_v2") * F.col("_frac")
+    return g.select(*keys, value.alias(out))

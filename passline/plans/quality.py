@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
 from passline.functions import clock
+from passline.functions import sql as _q
 from passline.functions.labels import is_digits, is_uuid, normalize_gender
 from passline.operators.quality import constraint_counts
 from passline.plans.feeds import typed_counters, typed_crossings
-from passline.schemas import COUNT_COLUMNS, SENSOR
+from passline.schemas import COUNT_COLUMNS, FEEDS, SENSOR
 from passline.sources import tables
 
 
@@ -174,3 +175,105 @@ def run_sensor_reading_gaps(spark: SparkSession, tables_dir: str, tz: str = DEFA
 def run_counter_crossing_reconciliation(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return counter_crossing_reconciliation(typed_counters(tables.counter_readings(spark, tables_dir)),
                                            typed_crossings(tables.crossings(spark, tables_dir)), tz)
+
+
+# -------------------------------------------------------------------------- reference SQL
+
+DEDUPE_CROSSINGS_SQL = "SELECT DISTINCT * FROM crossings"
+DEDUPE_COUNTER_READINGS_SQL = "SELECT DISTINCT * FROM counter_readings"
+
+_NULL_COUNT_SQL = " OR ".join(f"{c} IS NULL" for c in COUNT_COLUMNS)
+COUNTER_READING_VIOLATIONS_SQL = f"""
+SELECT DISTINCT id, 'created_at_unparsable' AS rule FROM counter_readings WHERE {_q.instant('created_at')} IS NULL
+UNION
+SELECT DISTINCT id, 'recording_time_unparsable' FROM counter_readings WHERE {_q.instant('recording_time')} IS NULL
+UNION
+SELECT DISTINCT id, 'null_count' FROM counter_readings WHERE {_NULL_COUNT_SQL}"""
+
+DETECTION_VIOLATIONS_SQL = f"""
+SELECT DISTINCT id, 'object_id_not_numeric' AS rule FROM detections
+WHERE object_id IS NULL OR NOT regexp_full_match(object_id, '[0-9]+')
+UNION
+SELECT DISTINCT id, 'session_id_not_uuid' FROM detections
+WHERE session_id IS NULL OR NOT regexp_full_match(session_id, '[0-9a-fA-F]{{8}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{4}}-[0-9a-fA-F]{{12}}')
+UNION
+SELECT DISTINCT id, 'recording_time_unparsable' FROM detections WHERE {_q.wall('recording_time')} IS NULL"""
+
+
+def _lag_part(feed: str, event_col: str) -> str:
+    arr, ev = _q.instant("created_at"), _q.instant(event_col)
+    return f"""SELECT '{feed}' AS feed, {_q.local_date('ev')} AS event_date,
+       {_q.local_date('arr')} > {_q.local_date('ev')} AS late, arr - ev AS lag
+FROM (SELECT DISTINCT id, {arr} AS arr, {ev} AS ev FROM {feed}) WHERE arr IS NOT NULL AND ev IS NOT NULL"""
+
+
+ARRIVAL_LAG_REPORT_SQL = f"""
+SELECT feed, event_date, count(*) AS items, count(*) FILTER (WHERE late) AS late_items, max(lag) AS max_lag
+FROM ({_lag_part('counter_readings', 'recording_time')} UNION ALL {_lag_part('crossings', 'activity_date')}
+      UNION ALL {_lag_part('detections', 'recording_time')})
+GROUP BY ALL"""
+
+
+def _constraint_part(table: str) -> str:
+    cols = FEEDS[table].fieldNames()
+    nulls = " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, 'null:{c}' AS \"check\", count(*) FILTER (WHERE {c} IS NULL) AS violations "
+        f"FROM {table}" for c in cols)
+    return f"""SELECT '{table}' AS table_name, 'duplicate_id' AS "check",
+       (SELECT count(*) FROM (SELECT id FROM {table} GROUP BY id HAVING count(*) > 1)) AS violations
+UNION ALL
+SELECT '{table}', 'repeated_rows', (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))
+UNION ALL {nulls}"""
+
+
+FEED_CONSTRAINT_REPORT_SQL = " UNION ALL ".join(
+    f"({_constraint_part(t)})" for t in ("counter_readings", "crossings", "detections"))
+
+GENDER_LABEL_AUDIT_SQL = """
+SELECT 'crossings' AS feed, 'door' AS camera_type, gender,
+       CASE WHEN gender IN ('female', 'male') THEN gender END AS mapped, count(*) AS rows
+FROM (SELECT DISTINCT id, gender FROM crossings) GROUP BY ALL
+UNION ALL
+SELECT 'detections', camera_type, gender, CASE WHEN gender = 'Man' THEN 'male' ELSE 'female' END, count(*)
+FROM (SELECT DISTINCT id, camera_type, gender FROM detections) GROUP BY ALL"""
+
+LATEST_COUNTER_READING_SQL = f"""
+SELECT client_id, device_id, zone_id, id, rt AS recording_time, visitor_in FROM (
+  SELECT *, row_number() OVER (PARTITION BY client_id, device_id, zone_id ORDER BY rt DESC, id DESC) AS rn
+  FROM (SELECT id, client_id, device_id, zone_id, visitor_in, {_q.instant('recording_time')} AS rt
+        FROM counter_readings) WHERE rt IS NOT NULL)
+WHERE rn = 1"""
+
+SENSOR_READING_GAPS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT id, client_id, device_id, zone_id, {_q.instant('recording_time')} AS rt
+  FROM counter_readings WHERE camera_type = 'far' AND {_q.instant('recording_time')} IS NOT NULL
+), g AS (
+  SELECT *, {_q.local_date('rt')} AS date,
+         rt - lag(rt) OVER (PARTITION BY client_id, device_id, zone_id, {_q.local_date('rt')} ORDER BY rt) AS gap
+  FROM r
+)
+SELECT date, client_id, device_id, zone_id, count(*) AS readings, min(rt) AS first_reading, max(rt) AS last_reading,
+       coalesce(max(gap), INTERVAL 0 SECOND) AS max_gap
+FROM g GROUP BY ALL"""
+
+COUNTER_CROSSING_RECONCILIATION_SQL = f"""
+WITH r AS (
+  SELECT client_id, device_id, zone_id, visitor_in, {_q.instant('recording_time')} AS rt
+  FROM counter_readings WHERE camera_type = 'far' AND visitor_in IS NOT NULL
+), c AS (
+  SELECT date, client_id, device_id, zone_id, CAST(visitor_in AS BIGINT) AS counter_entries FROM (
+    SELECT *, {_q.local_date('rt')} AS date,
+           row_number() OVER (PARTITION BY client_id, device_id, zone_id, {_q.local_date('rt')}
+                              ORDER BY visitor_in DESC, rt DESC) AS rn
+    FROM r WHERE rt IS NOT NULL) WHERE rn = 1
+), x AS (
+  SELECT {_q.local_date('t')} AS date, client_id, device_id, zone_id, count(*) AS crossing_entries
+  FROM (SELECT DISTINCT id, client_id, device_id, zone_id, {_q.instant('activity_date')} AS t
+        FROM crossings WHERE activity = 'in') WHERE t IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(c.date, x.date) AS date, coalesce(c.client_id, x.client_id) AS client_id,
+       coalesce(c.device_id, x.device_id) AS device_id, coalesce(c.zone_id, x.zone_id) AS zone_id,
+       c.counter_entries, x.crossing_entries, c.counter_entries - x.crossing_entries AS difference
+FROM c FULL OUTER JOIN x ON c.date = x.date AND c.client_id = x.client_id AND c.device_id = x.device_id
+                        AND c.zone_id = x.zone_id"""

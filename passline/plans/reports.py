@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
 from passline.plans import monitoring
+from passline.plans.monitoring import _winning_in_sql, _winning_peak_sql
 from passline.plans.monitoring import FIRST_DATE, LAST_DATE
 from passline.sources import tables
 
@@ -64,3 +65,26 @@ def run_daily_entries_by_client(spark: SparkSession, tables_dir: str, tz: str =
     return daily_entries_by_client(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz),
                                    tables.clients(spark, tables_dir), tz=tz)
 
+
+
+# -------------------------------------------------------------------------- reference SQL
+
+_PERIOD = (FIRST_DATE, LAST_DATE)
+_COUNT_SQL = "CAST(CASE WHEN v >= 0 THEN v ELSE 0 END AS BIGINT)"
+
+BUSIEST_BUCKET_PER_ZONE_SQL = f"""WITH {_winning_peak_sql(*_PERIOD)},
+b AS (SELECT date, client_id, zone_id, hour, sum({_COUNT_SQL}) AS people FROM g GROUP BY ALL)
+SELECT date, client_id, zone_id, hour, CAST(people AS BIGINT) AS people FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, client_id, zone_id ORDER BY people DESC, hour) AS rn FROM b)
+WHERE rn = 1"""
+
+TOP_ZONES_BY_ENTRIES_SQL = f"""WITH {_winning_in_sql(*_PERIOD)},
+e AS (SELECT date, client_id, zone_id, CAST(sum({_COUNT_SQL}) AS BIGINT) AS entries FROM g GROUP BY ALL)
+SELECT date, client_id, CAST(rank AS INTEGER) AS rank, zone_id, entries FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, client_id ORDER BY entries DESC, zone_id) AS rank FROM e)
+WHERE rank <= 3"""
+
+DAILY_ENTRIES_BY_CLIENT_SQL = f"""WITH {_winning_in_sql(*_PERIOD)}
+SELECT g.date, g.client_id, c.name AS client_name, CASE WHEN v >= 0 THEN src END AS gender,
+       CAST(sum({_COUNT_SQL}) AS BIGINT) AS entries
+FROM g LEFT JOIN client_master c ON c.id = g.client_id GROUP BY ALL"""

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from passline.functions import clock
+from passline.functions import sql as _q
 from passline.operators.filters import in_range, text_on_dates
 from passline.operators.quantiles import exact_quantile
 from passline.operators.readings import with_names
 from passline.operators.voting import vote
-from passline.plans.demographics import read_detections, track_rows
+from passline.plans.demographics import TRACK_SQL, read_detections, track_rows, track_rows_sql, vote_sql
 from passline.plans.feeds import typed_detections
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
@@ -222,3 +223,99 @@ def run_archive_far_detections(spark: SparkSession, tables_dir: str, archive: st
     """Appends far-camera detections to the archive, never repeating an id."""
     archive = archive or run_folder(spark, "far_detection_archive")
     return append_archive(spark, far_detection_archive_rows(tables.detections(spark, tables_dir)), archive)
+
+
+# -------------------------------------------------------------------------- reference SQL
+
+_AS_OF_SQL = _q.ts_lit("2024-03-14 18:00:30+07:00")
+
+
+def visits_cte_sql(where: str = "", as_of_sql: str = _AS_OF_SQL, name: str = "vis") -> str:
+    """``{name}``: visits of the far rows selected by ``where`` (on the raw columns)."""
+    tr = track_rows_sql("far", where).replace("tr AS (", f"{name}_tr AS (", 1)
+    return f"""{tr}, {vote_sql('gender', name + '_gv', name + '_tr')},
+{name} AS (
+  SELECT {as_of_sql} AS created_at, {as_of_sql} AS updated_at, s.client_id, s.device_id, s.session_id, s.object_id,
+         s.zone_id, CAST(s."in" AS DATE) AS date, s."in", s."out", s."out" - s."in" AS duration, g.label AS gender,
+         '' AS age, s.confidence
+  FROM (SELECT {TRACK_SQL}, min(rt) AS "in", max(rt) AS "out", max(confidence) AS confidence
+        FROM {name}_tr GROUP BY {TRACK_SQL}) s
+  JOIN {name}_gv g USING ({TRACK_SQL})
+)"""
+
+
+def _window_where(start: str, end: str) -> str:
+    return f" AND {_q.instant('created_at')} BETWEEN TIMESTAMPTZ '{start}' AND TIMESTAMPTZ '{end}'"
+
+
+_COLS_SQL = ", ".join(f'"{c}"' if c in ("in", "out") else c for c in VISIT_COLUMNS)
+
+VISITS_SQL = f"WITH {visits_cte_sql()} SELECT {_COLS_SQL} FROM vis"
+
+_KEY_ON = " AND ".join(f"a.{k} = b.{k}" for k in VISIT_KEY)
+_A = visits_cte_sql(_window_where(*RUN_A[:2]), _q.ts_lit(RUN_A[2]), "va")
+_B = visits_cte_sql(_window_where(*RUN_B[:2]), _q.ts_lit(RUN_B[2]), "vb")
+
+
+def _merged(col: str, updated: bool) -> str:
+    q = f'"{col}"' if col in ("in", "out") else col
+    if col in VISIT_KEY:
+        return f"coalesce(a.{q}, b.{q}) AS {q}"
+    if updated:
+        return f"CASE WHEN b.client_id IS NOT NULL THEN b.{q} ELSE a.{q} END AS {q}"
+    return f"CASE WHEN a.client_id IS NOT NULL THEN a.{q} ELSE b.{q} END AS {q}"
+
+
+VISITS_UPSERT_SQL = f"""WITH {_A}, {_B}
+SELECT {", ".join(_merged(c, c in UPDATED_ON_MERGE) for c in VISIT_COLUMNS)}
+FROM va a FULL OUTER JOIN vb b ON {_KEY_ON}"""
+
+_LOG_COLS = VISIT_COLUMNS[:11] + ["hour"] + VISIT_COLUMNS[11:]
+_LOG_SQL = ", ".join(f'"{c}"' if c in ("in", "out") else c for c in _LOG_COLS)
+_HOUR_SQL = _q.bucket_label('"out"')
+VISIT_LOG_INSERT_SQL = f"""WITH {_A}, {_B},
+la AS (SELECT *, {_HOUR_SQL} AS hour FROM va), lb AS (SELECT *, {_HOUR_SQL} AS hour FROM vb)
+SELECT {_LOG_SQL} FROM la
+UNION ALL
+SELECT {_LOG_SQL} FROM lb b WHERE NOT EXISTS (SELECT 1 FROM la a WHERE {_KEY_ON})"""
+
+_NAMES = "LEFT JOIN client_master c ON c.id = g.client_id LEFT JOIN zone_master z ON z.id = g.zone_id"
+_D = f"DATE '{DEFAULT_DATE}'"
+
+VISIT_STATE_SQL = f"""WITH {visits_cte_sql()},
+g AS (
+  SELECT client_id, zone_id, gender, age, count(*) AS count, {_q.mean_interval('duration')} AS avg_dwelling_time
+  FROM vis WHERE date = {_D} AND client_id IS NOT NULL AND zone_id IS NOT NULL AND gender IS NOT NULL
+        AND age IS NOT NULL
+  GROUP BY ALL
+)
+SELECT {_AS_OF_SQL} AS created_at, {_AS_OF_SQL} AS updated_at, g.client_id, c.name AS client_name, g.zone_id,
+       z.zone_name, g.gender, g.age, g.count, g.avg_dwelling_time
+FROM g {_NAMES}"""
+
+VISIT_DAILY_STATE_SQL = f"""SELECT {_D} AS date, created_at, client_id, client_name, zone_id, zone_name, gender, age,
+       count, avg_dwelling_time AS avg_dwell_time FROM ({VISIT_STATE_SQL})"""
+
+VISIT_PEAKS_SQL = f"""WITH {visits_cte_sql()},
+g AS (SELECT client_id, zone_id, gender, age, {_HOUR_SQL} AS hour, count(*) AS count
+      FROM vis WHERE date = {_D} GROUP BY ALL)
+SELECT {_AS_OF_SQL} AS created_at, {_AS_OF_SQL} AS updated_at, g.client_id, c.name AS client_name, g.zone_id,
+       z.zone_name, g.hour, g.gender, g.age, g.count
+FROM g {_NAMES}"""
+
+VISIT_HOURLY_COUNTS_SQL = f"""WITH {visits_cte_sql()},
+g AS (SELECT client_id, zone_id,
+             strftime("in", '%H') || ':00 - ' || lpad(CAST((hour("in") + 1) % 24 AS VARCHAR), 2, '0') || ':00' AS hour,
+             gender, age, count(*) AS count
+      FROM vis WHERE date = {_D} GROUP BY ALL)
+SELECT g.client_id, c.name AS client_name, g.zone_id, z.zone_name, g.hour, g.gender, g.age, g.count, {_D} AS date,
+       {_AS_OF_SQL} AS created_at
+FROM g {_NAMES}"""
+
+VISIT_DURATION_STATS_SQL = f"""WITH {visits_cte_sql()},
+s AS (SELECT date, client_id, zone_id, epoch_us(duration) / 1e6 AS secs FROM vis)
+SELECT date, client_id, zone_id, count(*) AS visits, avg(secs) AS mean_seconds, median(secs) AS median_seconds,
+       max(secs) AS max_seconds
+FROM s GROUP BY ALL"""
+
+ARCHIVE_FAR_DETECTIONS_SQL = f"""SELECT DISTINCT {", ".join(ARCHIVE_COLUMNS)} FROM detections WHERE camera_type = 'far'"""
