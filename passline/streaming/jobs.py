@@ -30,6 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from passline import DEFAULT_TZ
 from passline.functions import clock
+from passline.functions import sql as _q
 from passline.operators import pairing
 from passline.operators.readings import unpivot_gender, with_names
 from passline.plans import demographics, dwell, monitoring, visits
@@ -288,3 +289,30 @@ def far_archive_stream(spark: SparkSession, landing: str, archive: str, checkpoi
     def write(batch: DataFrame, _epoch: int) -> None:
         visits.append_archive(spark, visits.far_detection_archive_rows(batch), archive)
     return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "far_archive", "append", **trigger)
+
+
+# -------------------------------------------------------------------------- reference SQL
+# What each live table holds once its stream is drained, as DuckDB over the raw feeds.
+
+STREAM_COUNTER_INGEST_SQL = monitoring.INGEST_COUNTER_READINGS_SQL.replace(
+    f"""  AND {_q.instant('created_at')} BETWEEN TIMESTAMPTZ '2024-03-04 00:00:00+07:00'
+                                     AND TIMESTAMPTZ '2024-03-17 23:59:59.999999+07:00'
+""", "\n")
+
+STREAM_ZONE_STATE_SQL = f"""SELECT date, client_id, client_name, zone_id, zone_name, gender, age, count, avg_dwelling_time
+FROM ({monitoring.zone_state_sql('1900-01-01', '2999-12-31', with_date=True)})"""
+
+STREAM_ZONE_PEAKS_SQL = f"""WITH {monitoring._winning_peak_sql('1900-01-01', '2999-12-31')}
+SELECT g.date, g.client_id, c.name AS client_name, g.zone_id, z.zone_name, g.hour,
+       CASE WHEN v >= 0 THEN src END AS gender, '' AS age, CAST(CASE WHEN v >= 0 THEN v ELSE 0 END AS BIGINT) AS count
+FROM g LEFT JOIN client_master c ON c.id = g.client_id LEFT JOIN zone_master z ON z.id = g.zone_id"""
+
+STREAM_DWELL_PAIRS_SQL = dwell.DWELL_PAIRS_ALL_DAYS_SQL
+STREAM_CROSSING_COUNTS_HOURLY_SQL = dwell.CROSSING_COUNTS_HOURLY_SQL
+STREAM_FAR_DETECTION_ARCHIVE_SQL = visits.ARCHIVE_FAR_DETECTIONS_SQL
+STREAM_TRACK_PROFILES_SQL = f"WITH {demographics.PROFILES_SQL_CTE} SELECT * FROM prof"
+STREAM_OCCUPANCY_SQL = f"""WITH {dwell.events_sql()}, {dwell.scan_sql()}
+SELECT date, client_id, device_id, zone_id, gender, CAST(inside AS BIGINT) AS inside, t AS last_event FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, client_id, device_id, zone_id, gender
+                               ORDER BY t DESC, is_entry DESC, id DESC) AS rn FROM sc)
+WHERE rn = 1"""
