@@ -26,8 +26,6 @@ def norm(v):
         return ("ts", v.isoformat())
     if isinstance(v, dt.timedelta):
         return ("iv", round(v.total_seconds() * 1_000_000))
-    if isinstance(v, float):
-        return ("f", None if math.isnan(v) else round(v, 6))
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
@@ -35,8 +33,37 @@ def norm(v):
     return ("o", v)
 
 
+def _split(record, columns):
+    """Exact part (everything but floats) and float part of a row."""
+    exact, floats = [], []
+    for c in columns:
+        v = record[c]
+        if isinstance(v, float):
+            exact.append(("f",))
+            floats.append(v)
+        else:
+            exact.append(norm(v))
+    return tuple(exact), tuple(floats)
+
+
 def rows_of(records, columns):
-    return Counter(tuple(norm(r[c]) for c in columns) for r in records)
+    out = {}
+    for r in records:
+        k, f = _split(r, columns)
+        out.setdefault(k, []).append(f)
+    return out
+
+
+def _close(a, b, rel=1e-9, abs_=1e-9):
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if x is None or y is None or math.isnan(x) or math.isnan(y):
+            if not ((x is None or math.isnan(x)) and (y is None or math.isnan(y))):
+                return False
+        elif abs(x - y) > max(abs_, rel * max(abs(x), abs(y))):
+            return False
+    return True
 
 
 def spark_rows(df, columns):
@@ -50,6 +77,24 @@ def duck_rows(con, sql, columns):
 
 
 def diff(df, con, sql):
+    """Rows only in the Spark result, rows only in the SQL result, and both row counts.
+
+    Rows match when all non-float values are equal and floats agree to about
+    nine significant digits.
+    """
     cols = df.columns
     a, b = spark_rows(df, cols), duck_rows(con, sql, cols)
-    return a - b, b - a, sum(a.values()), sum(b.values())
+    only_a, only_b = Counter(), Counter()
+    for k in set(a) | set(b):
+        xs = sorted(a.get(k, []), key=lambda t: tuple(-1e300 if v is None else v for v in t))
+        ys = sorted(b.get(k, []), key=lambda t: tuple(-1e300 if v is None else v for v in t))
+        unmatched = list(ys)
+        for x in xs:
+            hit = next((i for i, y in enumerate(unmatched) if _close(x, y)), None)
+            if hit is None:
+                only_a[(k, x)] += 1
+            else:
+                unmatched.pop(hit)
+        for y in unmatched:
+            only_b[(k, y)] += 1
+    return only_a, only_b, sum(len(v) for v in a.values()), sum(len(v) for v in b.values())
