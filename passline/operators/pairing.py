@@ -23,7 +23,7 @@ So every policy reduces to running sums and running minima, i.e. prefix scans.
 
 A single window per key would put all events of a key into one sorted task, and
 one busy sensor can hold a large share of all events. Instead each key's time
-line is cut into chunks (fixed spans of ``chunk_seconds``). Rows are shuffled
+line is cut into chunks (fixed spans of ``chunk_seconds``, 15 minutes by default). Rows are shuffled
 once by ``(key, chunk)``; a window inside each chunk computes local prefixes; a
 small per-chunk summary (one row per key and chunk) is scanned per key to get
 each chunk's carry-in (offset, running minimum, counts, last event), and the
@@ -38,6 +38,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from passline.session import materialize
+
 POLICIES = ("fifo", "lifo", "last_in", "first_in")
 _ORDER = ["t", "is_entry", "id"]
 
@@ -63,7 +65,7 @@ def _chunk(seconds: int):
     return F.floor(F.unix_micros("t") / F.lit(seconds * 1_000_000))
 
 
-def scan(ev: DataFrame, keys: list[str], chunk_seconds: int = 60, dedupe: bool = True) -> DataFrame:
+def scan(ev: DataFrame, keys: list[str], chunk_seconds: int = 900, dedupe: bool = True) -> DataFrame:
     """Per event: ``inside`` (after it), ``orphan``, ``entry_no``, ``exit_no``, ``exits_before``,
     and the previous event of its key (``prev_is_entry``, ``prev_t``, ``prev_id``).
 
@@ -86,6 +88,8 @@ def scan(ev: DataFrame, keys: list[str], chunk_seconds: int = 60, dedupe: bool =
             .withColumn("_lag", F.lag(F.struct(*_ORDER)).over(w)))
     ev = (ev.withColumn("_lmin", F.min("_ls").over(upto))
             .withColumn("_lmin_prev", F.min("_ls").over(before)))
+    # The chunk summary and the rows both read the windowed events; store them once.
+    ev = materialize(ev)
 
     summary = ev.groupBy(*part).agg(
         F.sum(d).alias("_tot"), F.min("_ls").alias("_cmin"),
@@ -118,27 +122,19 @@ def scan(ev: DataFrame, keys: list[str], chunk_seconds: int = 60, dedupe: bool =
     )
 
 
-def _side(df: DataFrame, cond, ordinal, keys, suffix, carry):
-    return df.where(cond).select(
-        *keys, ordinal.alias("_pair"), F.col("t").alias(f"t_{suffix}"), F.col("id").alias(f"id_{suffix}"),
-        *[F.col(c).alias(f"{c}_{suffix}") for c in carry])
-
-
 def _match(scanned: DataFrame, keys, entries_cond, entry_ord, exits_cond, exit_ord, carry, keep_open):
-    """Joins the n-th entry with the n-th exit of a key by one grouping on ``(key, n)``."""
-    ins = _side(scanned, entries_cond, entry_ord, keys, "in", carry)
-    outs = _side(scanned, exits_cond, exit_ord, keys, "out", carry)
-    in_cols = [c for c in ins.columns if c not in keys and c != "_pair"]
-    out_cols = [c for c in outs.columns if c not in keys and c != "_pair"]
-    in_type = ins.select(F.struct(*in_cols).alias("s")).schema["s"].dataType
-    out_type = outs.select(F.struct(*out_cols).alias("s")).schema["s"].dataType
-    both = (ins.select(*keys, "_pair", F.struct(*in_cols).alias("_in"), F.lit(None).cast(out_type).alias("_out"))
-            .unionByName(outs.select(*keys, "_pair", F.lit(None).cast(in_type).alias("_in"),
-                                     F.struct(*out_cols).alias("_out"))))
-    g = both.groupBy(*keys, "_pair").agg(F.max("_in").alias("_in"), F.max("_out").alias("_out"))
+    """Joins the n-th entry with the n-th exit of a key by one grouping on ``(key, n)``.
+
+    Each group holds at most one entry and one exit, so no group grows with the data.
+    """
+    fields = ["t", "id", *carry]
+    rows = scanned.withColumn("_pair", F.when(entries_cond, entry_ord).when(exits_cond, exit_ord))
+    g = rows.where(F.col("_pair").isNotNull()).groupBy(*keys, "_pair").agg(
+        F.max(F.when(entries_cond, F.struct(*fields))).alias("_in"),
+        F.max(F.when(exits_cond, F.struct(*fields))).alias("_out"))
     g = g.where(F.col("_in").isNotNull() & (F.col("_out").isNotNull() | F.lit(keep_open)))
-    return g.select(*keys, *[F.col(f"_in.{c}").alias(c) for c in in_cols],
-                    *[F.col(f"_out.{c}").alias(c) for c in out_cols])
+    return g.select(*keys, *[F.col(f"_in.{c}").alias(f"{c}_in") for c in fields],
+                    *[F.col(f"_out.{c}").alias(f"{c}_out") for c in fields])
 
 
 def _levels(scanned: DataFrame, keys: list[str]) -> DataFrame:
@@ -159,7 +155,7 @@ def _levels(scanned: DataFrame, keys: list[str]) -> DataFrame:
     return s.withColumn("_pos", F.col("_before") + F.col("_lr"))
 
 
-def pair_events(ev: DataFrame, keys: list[str], policy: str = "fifo", chunk_seconds: int = 60,
+def pair_events(ev: DataFrame, keys: list[str], policy: str = "fifo", chunk_seconds: int = 900,
                 carry: list[str] = (), keep_open: bool | None = None, dedupe: bool = True) -> DataFrame:
     """Pairs entries with exits per key. Returns ``keys``, ``t_in``, ``id_in``, ``t_out``, ``id_out``
     and ``{c}_in``/``{c}_out`` for each carried column.
@@ -208,12 +204,12 @@ def pair_scanned(sc: DataFrame, keys: list[str], policy: str = "fifo", carry: li
                     *[F.col(f"_out.{c}").alias(f"{c}_out") for c in carry])
 
 
-def orphan_exits(ev: DataFrame, keys: list[str], chunk_seconds: int = 60) -> DataFrame:
+def orphan_exits(ev: DataFrame, keys: list[str], chunk_seconds: int = 900) -> DataFrame:
     """Exits that find nobody inside their key."""
     return scan(ev, keys, chunk_seconds).where(F.col("orphan")).select(*keys, "t", "id")
 
 
-def open_entries(ev: DataFrame, keys: list[str], chunk_seconds: int = 60) -> DataFrame:
+def open_entries(ev: DataFrame, keys: list[str], chunk_seconds: int = 900) -> DataFrame:
     """Entries still waiting at the end of their key under ``fifo``."""
     pairs = pair_events(ev, keys, "fifo", chunk_seconds, keep_open=True)
     return pairs.where(F.col("t_out").isNull()).select(*keys, F.col("t_in").alias("t"), F.col("id_in").alias("id"))

@@ -28,7 +28,7 @@ from passline.sources import sinks, tables
 ARRIVAL_KEY = ["arrival_date", *SENSOR, "gender"]
 
 
-def arrival_pairs(crossings: DataFrame, first, last, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def arrival_pairs(crossings: DataFrame, first, last, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """First-in first-out pairs of the crossings that arrived on each local date from ``first`` to ``last``.
 
     Pairing for one date uses only that date's arrivals: the arrival date is

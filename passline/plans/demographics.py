@@ -20,7 +20,7 @@ from passline.operators.voting import vote
 from passline.plans.feeds import typed_detections
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
-from passline.session import run_folder
+from passline.session import materialize, run_folder
 from passline.sources import sinks, tables
 
 PROFILE_SCHEMA = (
@@ -42,6 +42,11 @@ def track_rows(detections: DataFrame, camera: str | None = "near") -> DataFrame:
     return d.dropDuplicates(["id"])
 
 
+def stored_track_rows(detections: DataFrame, camera: str | None = "near") -> DataFrame:
+    """:func:`track_rows`, stored once: the span and both votes each read them."""
+    return materialize(track_rows(detections, camera))
+
+
 def gender_vote(rows: DataFrame) -> DataFrame:
     """Gender per track: ``Man`` maps to ``male``, everything else to ``female``, then the vote."""
     return vote(rows.withColumn("_g", normalize_gender("gender")), TRACK, "_g", out="gender")
@@ -76,7 +81,7 @@ def profiles_of(rows: DataFrame) -> DataFrame:
 
 def track_profiles(detections: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One profile per near-camera track, stamped with ``as_of``."""
-    prof = profiles_of(track_rows(detections))
+    prof = profiles_of(stored_track_rows(detections))
     a = clock.instant_lit(as_of)
     return prof.select(a.alias("created_at"), a.alias("updated_at"), "client_id", "device_id", "session_id",
                        "object_id", "zone_id", "date", "in", "out", "duration", "gender", "age", "emotion",
@@ -97,7 +102,7 @@ def daily_demographics(profiles: DataFrame, clients: DataFrame, zones: DataFrame
 
 def vote_tier_summary(detections: DataFrame) -> DataFrame:
     """How often each tier decided gender and emotion, per date of the track's first sighting."""
-    rows = track_rows(detections)
+    rows = stored_track_rows(detections)
     dates = rows.groupBy(*TRACK).agg(F.to_date(F.min("recording_time")).alias("date"))
     tiers = (gender_vote(rows).select(*TRACK, F.lit("gender").alias("label_kind"), "tier")
              .unionByName(emotion_vote(rows).select(*TRACK, F.lit("emotion").alias("label_kind"), "tier")))

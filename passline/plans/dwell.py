@@ -44,7 +44,7 @@ def _pairs_out(pairs: DataFrame, keys: list[str], t_in: str, t_out: str) -> Data
 # -------------------------------------------------------------------------- pairs per policy
 
 
-def dwell_pairs_all_days(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def dwell_pairs_all_days(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """First-in first-out pairs over the whole history, keyed by sensor, gender and local date."""
     p = pairing.pair_events(day_events(crossings, tz), DAY_KEY, "fifo", chunk_seconds)
     return p.select(*DAY_KEY, F.col("t_in").alias("activity_date_in"), F.col("t_out").alias("activity_date_out"),
@@ -52,7 +52,7 @@ def dwell_pairs_all_days(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_secon
 
 
 def policy_pairs(crossings: DataFrame, policy: str, keep_open: bool | None = None, tz: str = DEFAULT_TZ,
-                 chunk_seconds: int = 60) -> DataFrame:
+                 chunk_seconds: int = 900) -> DataFrame:
     """Pairs of one policy, keyed by sensor, gender and local date."""
     p = pairing.pair_events(day_events(crossings, tz), DAY_KEY, policy, chunk_seconds, keep_open=keep_open)
     return _pairs_out(p, DAY_KEY, "activity_time_in", "activity_time_out")
@@ -75,7 +75,7 @@ def first_in_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return policy_pairs(crossings, "first_in", None, tz)
 
 
-def pooled_fifo_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def pooled_fifo_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """First-in first-out per sensor and day with genders pooled, each exit instant used once.
 
     Exits of one key at the same instant merge into one exit carrying the gender
@@ -93,19 +93,19 @@ def pooled_fifo_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds:
                     F.col("t_out").alias("activity_time_out"))
 
 
-def orphan_exits(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def orphan_exits(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """Exits that find nobody inside their sensor, gender and day."""
     o = pairing.orphan_exits(day_events(crossings, tz), DAY_KEY, chunk_seconds)
     return o.select("id", *DAY_KEY, F.col("t").alias("activity_date"))
 
 
-def open_entries(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def open_entries(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """Entries still waiting at the end of their sensor, gender and day under first-in first-out."""
     o = pairing.open_entries(day_events(crossings, tz), DAY_KEY, chunk_seconds)
     return o.select("id", *DAY_KEY, F.col("t").alias("activity_date"))
 
 
-def zone_occupancy_5min(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def zone_occupancy_5min(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """People inside per sensor, gender and day at the end of each local five-minute bucket with events."""
     sc = pairing.scan(day_events(crossings, tz), DAY_KEY, chunk_seconds)
     sc = sc.withColumn("hour", clock.bucket_label(clock.to_local("t", tz)))
@@ -140,7 +140,7 @@ def approx_dwell_quantiles(pairs_all_days: DataFrame, accuracy: int = 10000) ->
             .select("date", "client_id", "zone_id", "pairs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """Pair count and mean dwell of the four policies per sensor, gender and day.
 
     The four matchings share one scan of the events; Spark reuses its shuffle.

@@ -17,7 +17,7 @@ from passline.operators.filters import in_range, text_on_dates
 from passline.operators.quantiles import exact_quantile
 from passline.operators.readings import with_names
 from passline.operators.voting import vote
-from passline.plans.demographics import TRACK_SQL, read_detections, track_rows, track_rows_sql, vote_sql
+from passline.plans.demographics import TRACK_SQL, read_detections, stored_track_rows, track_rows_sql, vote_sql
 from passline.plans.feeds import typed_detections
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
@@ -39,7 +39,7 @@ def visits(detections: DataFrame, start=None, end=None, as_of=DEFAULT_AS_OF) ->
     d = detections
     if start is not None:
         d = in_range(d, "created_at", start, end)
-    rows = track_rows(d, camera="far")
+    rows = stored_track_rows(d, camera="far")
     g = rows.groupBy(*TRACK).agg(F.min("recording_time").alias("in"), F.max("recording_time").alias("out"),
                                  F.max("confidence").alias("confidence"))
     v = g.join(vote(rows, TRACK, "gender").drop("tier"), TRACK)

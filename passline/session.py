@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "passline",
@@ -56,3 +56,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/passline/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once to the shared checkpoint folder and returns the stored copy.
+
+    Used where several branches of a plan read the same expensive intermediate:
+    they then read the stored rows instead of each repeating the scan and
+    shuffle. The lineage is cut, so a lost executor re-reads the stored rows
+    rather than recomputing them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

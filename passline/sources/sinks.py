@@ -126,6 +126,9 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
     Runs as one full outer join on the keys (a shuffle on the keys of both
     sides), then publishes the result as the table's new version.
     """
+    if current_version(spark, table) is None:
+        version = _publish(spark, updates.select(*schema.fieldNames()).dropDuplicates(keys), table)
+        return spark.read.schema(schema).parquet(version)
     old = read_versioned(spark, table, schema).withColumn("_present", F.lit(True)).alias("o")
     new = updates.select(*schema.fieldNames()).withColumn("_present", F.lit(True)).alias("n")
     cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
@@ -146,10 +149,13 @@ def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str],
 
 def insert_ignore(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
     """Inserts only rows whose key is not stored yet; the first write of a key wins."""
-    old = read_versioned(spark, table, schema)
     new = rows.select(*schema.fieldNames()).dropDuplicates(keys)
-    unseen = new.join(old.select(*keys), [new[k].eqNullSafe(old[k]) for k in keys], "left_anti")
-    merged = old.unionByName(unseen)
+    if current_version(spark, table) is None:
+        merged = new
+    else:
+        old = read_versioned(spark, table, schema)
+        unseen = new.join(old.select(*keys), [new[k].eqNullSafe(old[k]) for k in keys], "left_anti")
+        merged = old.unionByName(unseen)
     version = _publish(spark, merged, table)
     return spark.read.schema(schema).parquet(version)
 

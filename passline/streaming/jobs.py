@@ -188,7 +188,7 @@ def _land_crossings(spark: SparkSession, batch: DataFrame, events: str, tz: str)
 
 
 def dwell_pairs_stream(spark: SparkSession, landing: str, events: str, pairs: str, checkpoint: str,
-                       tz: str = DEFAULT_TZ, chunk_seconds: int = 60, **trigger) -> StreamingQuery:
+                       tz: str = DEFAULT_TZ, chunk_seconds: int = 900, **trigger) -> StreamingQuery:
     """First-in first-out pairs per sensor, gender and local day, recomputed for the days a batch touches."""
     def write(batch: DataFrame, _epoch: int) -> None:
         dates = _land_crossings(spark, batch, events, tz)
@@ -200,7 +200,7 @@ def dwell_pairs_stream(spark: SparkSession, landing: str, events: str, pairs: st
 
 
 def occupancy_stream(spark: SparkSession, landing: str, events: str, live: str, checkpoint: str,
-                     tz: str = DEFAULT_TZ, chunk_seconds: int = 60, **trigger) -> StreamingQuery:
+                     tz: str = DEFAULT_TZ, chunk_seconds: int = 900, **trigger) -> StreamingQuery:
     """People inside per sensor, gender and day after the key's last event, recomputed per touched day."""
     def write(batch: DataFrame, _epoch: int) -> None:
         dates = _land_crossings(spark, batch, events, tz)
@@ -211,7 +211,7 @@ def occupancy_stream(spark: SparkSession, landing: str, events: str, live: str,
     return _start(feed_stream(spark, landing, "crossings"), write, checkpoint, "occupancy", "append", **trigger)
 
 
-def occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 60) -> DataFrame:
+def occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """People inside after each key's last event, and that event's time."""
     sc = pairing.scan(dwell.day_events(crossings, tz), dwell.DAY_KEY, chunk_seconds)
     g = sc.groupBy(*dwell.DAY_KEY).agg(F.max(F.struct("t", "is_entry", "id", "inside")).alias("_last"))
