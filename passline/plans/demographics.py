@@ -22,6 +22,7 @@ from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
 from passline.session import materialize, run_folder
 from passline.sources import sinks, tables
+from passline.sources.partitioned import upsert_partitions
 
 PROFILE_SCHEMA = (
     "created_at timestamp, updated_at timestamp, client_id bigint, device_id bigint, session_id string, "
@@ -177,12 +178,34 @@ def run_track_emotion_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
     return emotion_vote(track_rows(read_detections(spark, tables_dir)))
 
 
+PROFILE_BUCKETS = 64
+
+
+def profile_bucket(n: int = PROFILE_BUCKETS):
+    """Hash bucket of the track key; the profile store is partitioned by it."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in TRACK]), F.lit(n)).cast("int")
+
+
+def store_profiles(spark: SparkSession, profiles: DataFrame, store: str, buckets: int = PROFILE_BUCKETS) -> None:
+    """Writes profiles into the profile store, replacing stored rows of the same track.
+
+    Only the hash buckets holding the given tracks are rewritten.
+    """
+    upsert_partitions(spark, profiles.withColumn("_bucket", profile_bucket(buckets)), store, TRACK, "_bucket")
+
+
+def read_profiles(spark: SparkSession, store: str) -> DataFrame:
+    schema = spark.createDataFrame([], PROFILE_SCHEMA).schema
+    if not sinks.path_exists(spark, store):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(store).select(*schema.fieldNames())
+
+
 def run_track_profiles(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, store: str | None = None) -> DataFrame:
     """Resolves all tracks and writes them into the profile store, replacing rows of the same track."""
-    profiles = track_profiles(read_detections(spark, tables_dir), as_of)
     store = store or run_folder(spark, "track_profiles")
-    schema = profiles.schema
-    return sinks.upsert(spark, store, profiles, TRACK, [f for f in schema.fieldNames() if f not in TRACK], schema)
+    store_profiles(spark, track_profiles(read_detections(spark, tables_dir), as_of), store)
+    return read_profiles(spark, store)
 
 
 def run_daily_demographics(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,

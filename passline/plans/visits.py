@@ -23,7 +23,7 @@ from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
 from passline.session import run_folder
 from passline.sources import sinks, tables
-from passline.sources.partitioned import append_new_ids
+from passline.sources.partitioned import append_new_ids, insert_new_keys, merge_partitions
 
 VISIT_KEY = ["client_id", "device_id", "session_id", "object_id", "zone_id", "date"]
 VISIT_COLUMNS = ["created_at", "updated_at", "client_id", "device_id", "session_id", "object_id", "zone_id", "date",
@@ -164,26 +164,39 @@ def run_visits(spark: SparkSession, tables_dir: str, start=None, end=None, as_of
     return visits(d, start, end, as_of)
 
 
+def read_visit_table(spark: SparkSession, table: str, with_hour: bool) -> DataFrame:
+    """A visit table or visit log, partitioned by ``date``, in report column order."""
+    schema = visit_schema(spark, with_hour)
+    if not sinks.path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
+
+
+def merge_visits(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Merges a slice's visits into the visit table: new keys are inserted; stored keys keep
+    ``created_at`` and ``in`` and take the other values. Only the slice's dates are rewritten."""
+    merge_partitions(spark, rows.select(*VISIT_COLUMNS), table, VISIT_KEY, "date", UPDATED_ON_MERGE)
+
+
+def log_visits(spark: SparkSession, rows: DataFrame, table: str) -> None:
+    """Adds a slice's visits (with exit bucket) to the visit log; a logged key is never changed."""
+    insert_new_keys(spark, rows, table, VISIT_KEY, "date")
+
+
 def run_visits_upsert(spark: SparkSession, tables_dir: str, table: str | None = None, runs=(RUN_A, RUN_B)) -> DataFrame:
     """Merges the visits of successive arrival windows into the keyed visit table."""
     table = table or run_folder(spark, "visits")
-    schema = visit_schema(spark, False)
-    out = None
     for start, end, as_of in runs:
-        out = sinks.upsert(spark, table, run_visits(spark, tables_dir, start, end, as_of), VISIT_KEY,
-                           UPDATED_ON_MERGE, schema)
-    return out
+        merge_visits(spark, run_visits(spark, tables_dir, start, end, as_of), table)
+    return read_visit_table(spark, table, False)
 
 
 def run_visit_log_insert(spark: SparkSession, tables_dir: str, table: str | None = None, runs=(RUN_A, RUN_B)) -> DataFrame:
     """Logs the visits of successive arrival windows with their exit bucket; the first write of a key wins."""
     table = table or run_folder(spark, "visit_log")
-    schema = visit_schema(spark, True)
-    out = None
     for start, end, as_of in runs:
-        rows = with_exit_bucket(run_visits(spark, tables_dir, start, end, as_of))
-        out = sinks.insert_ignore(spark, table, rows, VISIT_KEY, schema)
-    return out
+        log_visits(spark, with_exit_bucket(run_visits(spark, tables_dir, start, end, as_of)), table)
+    return read_visit_table(spark, table, True)
 
 
 def _names(spark, tables_dir):

@@ -68,3 +68,42 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, table: str, keys:
     cond = [old[k].eqNullSafe(updates[k]) for k in keys]
     kept = old.join(updates.select(*keys), cond, "left_anti")
     replace_partitions(spark, kept.unionByName(updates), table, partition_col)
+
+
+def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], partition_col: str,
+                     update_cols: list[str]) -> None:
+    """Keyed merge restricted to the partitions the updates touch.
+
+    New keys are inserted; for a stored key only ``update_cols`` take the new
+    values and every other column keeps the stored one. The partition column
+    must be part of ``keys`` (or a function of them), so a key never moves.
+    """
+    values = touched_values(updates, partition_col)
+    if not values:
+        return
+    old = read_partitions(spark, table, updates.schema, partition_col, values)
+    o = old.withColumn("_o", F.lit(True)).alias("o")
+    n = updates.withColumn("_n", F.lit(True)).alias("n")
+    cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
+    cols = []
+    for f in updates.schema.fields:
+        c = f.name
+        if c in keys:
+            e = F.coalesce(F.col(f"o.{c}"), F.col(f"n.{c}"))
+        elif c in update_cols:
+            e = F.when(F.col("n._n").isNotNull(), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}"))
+        else:
+            e = F.when(F.col("o._o").isNotNull(), F.col(f"o.{c}")).otherwise(F.col(f"n.{c}"))
+        cols.append(e.cast(f.dataType).alias(c))
+    replace_partitions(spark, o.join(n, cond, "full_outer").select(*cols), table, partition_col)
+
+
+def insert_new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: list[str], partition_col: str) -> None:
+    """Appends rows whose key the table lacks, checking only the touched partitions; the first write wins."""
+    rows = rows.dropDuplicates(keys)
+    values = touched_values(rows, partition_col)
+    if not values:
+        return
+    old = read_partitions(spark, table, rows.schema, partition_col, values).select(*keys)
+    unseen = rows.join(old, [rows[k].eqNullSafe(old[k]) for k in keys], "left_anti").checkpoint()
+    sinks.append(unseen, table, partition_by=[partition_col])

@@ -36,7 +36,6 @@ from passline.operators.readings import unpivot_gender, with_names
 from passline.plans import demographics, dwell, monitoring, visits
 from passline.plans.feeds import typed_counters, typed_crossings, typed_detections
 from passline.schemas import FEEDS, SENSOR, TRACK
-from passline.sources import sinks
 from passline.sources.partitioned import (append_new_ids, read_partitions, replace_partitions, touched_values,
                                           upsert_partitions)
 
@@ -223,7 +222,7 @@ def occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 9
 
 
 def _bucket(n: int):
-    return F.pmod(F.xxhash64(*[F.col(c) for c in TRACK]), F.lit(n)).cast("int")
+    return demographics.profile_bucket(n)
 
 
 def track_profiles_stream(spark: SparkSession, landing: str, store: str, profiles: str, checkpoint: str,
@@ -241,8 +240,7 @@ def track_profiles_stream(spark: SparkSession, landing: str, store: str, profile
             return
         keys = new.select(*TRACK).distinct()
         stored = read_partitions(spark, store, rows.schema, "_bucket", touched).join(keys, TRACK, "left_semi")
-        prof = demographics.profiles_of(stored.drop("_bucket")).withColumn("_bucket", _bucket(buckets))
-        upsert_partitions(spark, prof, profiles, TRACK, "_bucket")
+        demographics.store_profiles(spark, demographics.profiles_of(stored.drop("_bucket")), profiles, buckets)
     return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "track_profiles", "append", **trigger)
 
 
@@ -260,27 +258,20 @@ def _slice_as_of(batch: DataFrame) -> dt.datetime | None:
 
 def visits_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Resolves the far-camera tracks of each arriving slice and merges them into the keyed visit table."""
-    schema = visits.visit_schema(spark, False)
-
     def write(batch: DataFrame, _epoch: int) -> None:
         as_of = _slice_as_of(batch)
-        if as_of is None:
-            return
-        v = visits.visits(typed_detections(batch), as_of=as_of)
-        sinks.upsert(spark, table, v, visits.VISIT_KEY, visits.UPDATED_ON_MERGE, schema)
+        if as_of is not None:
+            visits.merge_visits(spark, visits.visits(typed_detections(batch), as_of=as_of), table)
     return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "visits", "append", **trigger)
 
 
 def visit_log_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, **trigger) -> StreamingQuery:
     """Logs the far-camera visits of each arriving slice with their exit bucket; the first write of a key wins."""
-    schema = visits.visit_schema(spark, True)
-
     def write(batch: DataFrame, _epoch: int) -> None:
         as_of = _slice_as_of(batch)
-        if as_of is None:
-            return
-        v = visits.visits(typed_detections(batch), as_of=as_of)
-        sinks.insert_ignore(spark, table, visits.with_exit_bucket(v), visits.VISIT_KEY, schema)
+        if as_of is not None:
+            visits.log_visits(spark, visits.with_exit_bucket(visits.visits(typed_detections(batch), as_of=as_of)),
+                              table)
     return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "visit_log", "append", **trigger)
 
 
