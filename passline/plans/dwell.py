@@ -126,6 +126,25 @@ def dwell_stats_by_zone_day(pairs_all_days: DataFrame) -> DataFrame:
         F.min("dwell").alias("min_dwell"), F.max("dwell").alias("max_dwell"))
 
 
+# Dwell bands of the dwell histogram: upper bounds in seconds and their labels.
+DWELL_BANDS = [(60, "under 1 min"), (300, "1-5 min"), (900, "5-15 min"), (3600, "15-60 min")]
+LONGEST_BAND = "60 min and over"
+
+
+def dwell_band(seconds) -> F.Column:
+    out = F.lit(LONGEST_BAND)
+    for bound, label in reversed(DWELL_BANDS):
+        out = F.when(seconds < bound, F.lit(label)).otherwise(out)
+    return out
+
+
+def dwell_histogram(pairs_all_days: DataFrame) -> DataFrame:
+    """Pairs per sensor, gender, local day and dwell band, for the shape of visit lengths."""
+    band = dwell_band(clock.interval_seconds("dwell"))
+    return (pairs_all_days.groupBy(*DAY_KEY, band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("pairs")))
+
+
 def approx_dwell_quantiles(pairs_all_days: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of dwell seconds per date, client and zone.
 
@@ -207,6 +226,10 @@ def run_dwell_stats_by_zone_day(spark: SparkSession, tables_dir: str, tz: str =
     return dwell_stats_by_zone_day(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
 
 
+def run_dwell_histogram(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    return dwell_histogram(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
+
+
 def run_approx_dwell_quantiles(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return approx_dwell_quantiles(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
 
@@ -370,3 +393,9 @@ CROSSING_COUNTS_HOURLY_SQL = f"""WITH c AS (
 SELECT CAST(lt AS DATE) AS date, CAST(hour(lt) AS INTEGER) AS hour, client_id, zone_id, gender,
        count(*) FILTER (WHERE activity = 'in') AS entries, count(*) FILTER (WHERE activity = 'out') AS exits
 FROM c GROUP BY ALL"""
+
+_BAND_SQL = "CASE " + " ".join(
+    f"WHEN epoch_us(t_out - t_in) < {b * 1_000_000} THEN '{label}'" for b, label in DWELL_BANDS
+) + f" ELSE '{LONGEST_BAND}' END"
+DWELL_HISTOGRAM_SQL = f"""WITH {events_sql()}, {scan_sql()}, {fifo_sql()}
+SELECT date, client_id, device_id, zone_id, gender, {_BAND_SQL} AS band, count(*) AS pairs FROM fifo GROUP BY ALL"""

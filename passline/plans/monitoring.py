@@ -208,10 +208,14 @@ def land_readings(spark: SparkSession, items: DataFrame, store: str, quarantine:
         batch.unpersist()
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
+def read_store(spark: SparkSession, store: str, dates: list | None = None) -> DataFrame:
+    """The readings store; with ``dates`` only those local event-date partitions are read."""
     if not sinks.path_exists(spark, store):
         return spark.createDataFrame([], READINGS)
-    return spark.read.schema(STORED_READINGS).parquet(store).select(*READINGS.fieldNames())
+    df = spark.read.schema(STORED_READINGS).parquet(store)
+    if dates is not None:
+        df = df.where(F.col("event_date").isin([clock.as_date(d) for d in dates]))
+    return df.select(*READINGS.fieldNames())
 
 
 def ingest_counters(spark: SparkSession, raw: DataFrame, store: str, quarantine: str, start, end,
@@ -314,7 +318,8 @@ def monitoring_refresh(spark: SparkSession, raw: DataFrame, clients: DataFrame,
         F.col("id").alias("id_dynamo"), *[c for c in READINGS.fieldNames() if c != "id_dynamo"])
     land_readings(spark, slice_items, store, quarantine, tz)
     day = t.astimezone(ZoneInfo(tz)).date()
-    visible = read_store(spark, store).where(F.col("created_at") <= clock.instant_lit(t))
+    # Only day D's partition can hold readings of day D: partition pruning skips the rest of the store.
+    visible = read_store(spark, store, [day]).where(F.col("created_at") <= clock.instant_lit(t))
     sinks.refresh_snapshot(zone_state(visible, clients, zones, day, as_of, tz), state_snapshot)
     sinks.refresh_snapshot(zone_peaks(visible, clients, zones, day, as_of, tz), peaks_snapshot)
     return spark.read.parquet(state_snapshot)

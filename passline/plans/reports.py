@@ -53,6 +53,24 @@ def daily_entries_by_client(readings: DataFrame, clients: DataFrame, first=FIRST
     return g.select("date", "client_id", "client_name", "gender", "entries")
 
 
+def peak_hour_per_zone(readings: DataFrame, first=FIRST_DATE, last=LAST_DATE, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per zone and local date, the hour whose hourly peaks (female plus male, devices together) are highest.
+
+    ``people`` is the sum over genders of the hour's maximum five-minute peak;
+    ties go to the earliest hour.
+    """
+    hourly = monitoring.hourly_peaks_rows(monitoring.zone_peaks_by_device(readings, first, last, tz))
+    per_hour = hourly.groupBy("date", "client_id", "zone_id", "hour").agg(F.sum("count").alias("people"))
+    best = per_hour.groupBy("date", "client_id", "zone_id").agg(
+        F.min(F.struct((-F.col("people")).alias("_neg"), F.col("hour"))).alias("_b"))
+    return best.select("date", "client_id", "zone_id", F.col("_b.hour").alias("hour"),
+                       (-F.col("_b._neg")).cast("bigint").alias("people"))
+
+
+def run_peak_hour_per_zone(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    return peak_hour_per_zone(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
+
+
 def run_busiest_bucket_per_zone(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return busiest_bucket_per_zone(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
 
@@ -88,3 +106,15 @@ DAILY_ENTRIES_BY_CLIENT_SQL = f"""WITH {_winning_in_sql(*_PERIOD)}
 SELECT g.date, g.client_id, c.name AS client_name, CASE WHEN v >= 0 THEN src END AS gender,
        CAST(sum({_COUNT_SQL}) AS BIGINT) AS entries
 FROM g LEFT JOIN client_master c ON c.id = g.client_id GROUP BY ALL"""
+
+PEAK_HOUR_PER_ZONE_SQL = f"""WITH {_winning_peak_sql(*_PERIOD)},
+h AS (
+  SELECT date, client_id, zone_id,
+         substr(hour, 1, 2) || ':00 - ' || CAST((CAST(substr(hour, 1, 2) AS INTEGER) + 1) % 24 AS VARCHAR) || ':00'
+           AS hour, CASE WHEN v >= 0 THEN src END AS gender, {_COUNT_SQL} AS count
+  FROM g
+), m AS (SELECT date, client_id, zone_id, hour, gender, max(count) AS count FROM h GROUP BY ALL),
+p AS (SELECT date, client_id, zone_id, hour, sum(count) AS people FROM m GROUP BY ALL)
+SELECT date, client_id, zone_id, hour, CAST(people AS BIGINT) AS people FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, client_id, zone_id ORDER BY people DESC, hour) AS rn FROM p)
+WHERE rn = 1"""

@@ -1,5 +1,7 @@
 """Winning-reading reports: zone state and zone peaks on hand-built readings."""
 
+# All readings and events in this file are made up for the test.
+
 import datetime as dt
 
 from passline.plans import monitoring

@@ -1,5 +1,7 @@
 """Streams equal batch: two deliveries, a restart from the checkpoint, a late row and a repeated item."""
 
+# All readings and events in this file are made up for the test.
+
 from passline.plans import dwell, monitoring
 from passline.plans.feeds import typed_counters, typed_crossings
 from passline.schemas import COUNTER_READINGS, CROSSINGS
