@@ -24,16 +24,22 @@ def constraint_counts(df: DataFrame, key: str, table_name: str) -> DataFrame:
 
     ``duplicate_id`` counts key values occurring in more than one row;
     ``repeated_rows`` is rows minus distinct rows; ``null:COLUMN`` counts NULLs
-    (empty text is not NULL). Every count is an aggregate that combines map-side.
+    (empty text is not NULL).
+
+    One scan: the table is grouped by all its columns (combined map-side), which
+    keeps each distinct row with its multiplicity ``n``. Every count follows
+    from those distinct rows; both branches read the same shuffle.
     """
-    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]).select(
-        F.inline(F.array(*[F.struct(F.lit(f"null:{c}").alias("check"), F.col(c).cast("bigint").alias("violations"))
-                           for c in df.columns])))
-    dup = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .agg(F.count_if(F.col("_n") > 1).cast("bigint").alias("violations"))
-             .select(F.lit("duplicate_id").alias("check"), "violations"))
-    repeated = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-                  .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations"))
-                  .select(F.lit("repeated_rows").alias("check"), "violations"))
-    return dup.unionByName(repeated).unionByName(nulls).select(F.lit(table_name).alias("table_name"), "check",
-                                                               "violations")
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    totals = distinct.agg(
+        F.sum(F.col("_n") - 1).alias("_repeated"),
+        *[F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(F.lit(0))).alias(c) for c in df.columns])
+    per_key = distinct.groupBy(key).agg(F.sum("_n").alias("_rows"))
+    dup = per_key.agg(F.count_if(F.col("_rows") > 1).cast("bigint").alias("violations")).select(
+        F.lit("duplicate_id").alias("check"), "violations")
+    checks = [F.struct(F.lit("repeated_rows").alias("check"),
+                       F.coalesce(F.col("_repeated"), F.lit(0)).cast("bigint").alias("violations"))]
+    checks += [F.struct(F.lit(f"null:{c}").alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("violations"))
+               for c in df.columns]
+    rest = totals.select(F.inline(F.array(*checks)))
+    return dup.unionByName(rest).select(F.lit(table_name).alias("table_name"), "check", "violations")

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from passline.session import materialize
+
 
 def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, bucket_width: float,
                    out: str = "quantile") -> DataFrame:
@@ -28,11 +30,13 @@ def exact_quantile(df: DataFrame, keys: list[str], value: str, q: float, bucket_
     and an even count this is the mean of the middle two. NULL values are ignored.
     """
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    vals = vals.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width)))
+    # The values feed both passes and the bucket counts feed two steps: store each once.
+    vals = materialize(vals.withColumn("_b", F.floor(F.col("_v") / F.lit(bucket_width))))
     buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_nb"))
     wb = Window.partitionBy(*keys).orderBy("_b")
-    buckets = (buckets.withColumn("_hi", F.sum("_nb").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
-                      .withColumn("_n", F.sum("_nb").over(Window.partitionBy(*keys))))
+    buckets = materialize(
+        buckets.withColumn("_hi", F.sum("_nb").over(wb.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("_n", F.sum("_nb").over(Window.partitionBy(*keys))))
     pos = F.lit(q) * (F.col("_n") - 1)
     # 1-based ranks of the two order statistics to interpolate between.
     targets = (buckets.select(*keys, "_n").distinct()

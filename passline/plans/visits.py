@@ -21,7 +21,7 @@ from passline.plans.demographics import TRACK_SQL, read_detections, stored_track
 from passline.plans.feeds import typed_detections
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
-from passline.session import run_folder
+from passline.session import materialize, run_folder
 from passline.sources import sinks, tables
 from passline.sources.partitioned import append_new_ids, insert_new_keys, merge_partitions
 
@@ -113,7 +113,7 @@ def visit_duration_stats(v: DataFrame) -> DataFrame:
     one-second buckets, so no group is ever held whole in one task.
     """
     keys = ["date", "client_id", "zone_id"]
-    secs = v.withColumn("_s", clock.interval_seconds("duration"))
+    secs = materialize(v.select(*keys, clock.interval_seconds("duration").alias("_s")))
     base = secs.groupBy(*keys).agg(F.count(F.lit(1)).alias("visits"), F.avg("_s").alias("mean_seconds"),
                                    F.max("_s").alias("max_seconds"))
     med = exact_quantile(secs, keys, "_s", 0.5, 1.0, out="median_seconds")
