@@ -191,7 +191,8 @@ def store_profiles(spark: SparkSession, profiles: DataFrame, store: str, buckets
 
     Only the hash buckets holding the given tracks are rewritten.
     """
-    upsert_partitions(spark, profiles.withColumn("_bucket", profile_bucket(buckets)), store, TRACK, "_bucket")
+    upsert_partitions(spark, profiles.withColumn("_bucket", profile_bucket(buckets)), store, TRACK, "_bucket",
+                      files_per_partition=1)
 
 
 def read_profiles(spark: SparkSession, store: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from passline.session import materialize
 from passline.sources import sinks
 
 
@@ -42,32 +43,40 @@ def append_new_ids(spark: SparkSession, batch: DataFrame, table: str, id_col: st
     if not values:
         return batch.limit(0)
     stored = read_partitions(spark, table, batch.schema, partition_col, values).select(id_col)
-    new = batch.join(stored, id_col, "left_anti").checkpoint()
+    new = materialize(batch.join(stored, id_col, "left_anti"))
     sinks.append(new, table, partition_by=[partition_col])
     return new
 
 
-def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str) -> None:
+def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str,
+                       files_per_partition: int = 4, reads_table: bool = True) -> None:
     """Overwrites exactly the partitions present in ``rows``.
 
-    The rows are checkpointed first, which cuts their lineage from the table
-    being rewritten, so a partition can be recomputed from its own old rows.
+    When ``rows`` were computed from the table itself they are checkpointed
+    first, which cuts their lineage from the partitions being rewritten.
     """
-    sinks.write_history(rows.checkpoint(), table, partition_col)
+    if reads_table:
+        rows = materialize(rows)
+    sinks.write_history(rows, table, partition_col, files_per_partition)
 
 
-def upsert_partitions(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], partition_col: str) -> None:
+def upsert_partitions(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], partition_col: str,
+                      files_per_partition: int = 4) -> None:
     """Keyed upsert restricted to the partitions the updates touch; the new row of a key wins.
 
     Keys compare NULL-safely, so a NULL label is a key value of its own.
     """
+    updates = materialize(updates)
     values = touched_values(updates, partition_col)
     if not values:
         return
+    if not sinks.path_exists(spark, table):
+        replace_partitions(spark, updates, table, partition_col, files_per_partition, reads_table=False)
+        return
     old = read_partitions(spark, table, updates.schema, partition_col, values)
     cond = [old[k].eqNullSafe(updates[k]) for k in keys]
     kept = old.join(updates.select(*keys), cond, "left_anti")
-    replace_partitions(spark, kept.unionByName(updates), table, partition_col)
+    replace_partitions(spark, kept.unionByName(updates), table, partition_col, files_per_partition)
 
 
 def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], partition_col: str,
@@ -78,9 +87,13 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, keys:
     values and every other column keeps the stored one. The partition column
     must be part of ``keys`` (or a function of them), so a key never moves.
     """
+    updates = materialize(updates)
     values = touched_values(updates, partition_col)
     if not values:
         return
+    if not sinks.path_exists(spark, table):
+        replace_partitions(spark, updates, table, partition_col, reads_table=False)
+        return
     old = read_partitions(spark, table, updates.schema, partition_col, values)
     o = old.withColumn("_o", F.lit(True)).alias("o")
     n = updates.withColumn("_n", F.lit(True)).alias("n")
@@ -105,5 +118,5 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: list
     if not values:
         return
     old = read_partitions(spark, table, rows.schema, partition_col, values).select(*keys)
-    unseen = rows.join(old, [rows[k].eqNullSafe(old[k]) for k in keys], "left_anti").checkpoint()
+    unseen = materialize(rows.join(old, [rows[k].eqNullSafe(old[k]) for k in keys], "left_anti"))
     sinks.append(unseen, table, partition_by=[partition_col])

@@ -58,13 +58,24 @@ def refresh_snapshot(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
-def write_history(df: DataFrame, target: str, partition_col: str = "date") -> None:
+def clustered(df: DataFrame, partition_col: str, files_per_partition: int) -> DataFrame:
+    """Groups rows by their output partition, spread over ``files_per_partition`` tasks each.
+
+    The spread comes from a hash of the row, not a random number, so a retried
+    task writes exactly the rows it wrote before.
+    """
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    return df.repartition(F.col(partition_col), spread)
+
+
+def write_history(df: DataFrame, target: str, partition_col: str = "date", files_per_partition: int = 1) -> None:
     """Overwrites only the date partitions present in ``df``; other days stay.
 
-    A rerun for a day therefore replaces that day instead of repeating it.
+    A rerun for a day therefore replaces that day instead of repeating it. Each
+    partition is written as ``files_per_partition`` files.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col).parquet(target))
+    (clustered(df, partition_col, files_per_partition).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 
 
 def read_history(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
