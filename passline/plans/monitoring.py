@@ -342,12 +342,12 @@ def run_monitoring_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
 _AS_OF_SQL = _q.ts_lit("2024-03-14 18:00:30+07:00")
 
 
-def _winning_in_sql(first: str, last: str) -> str:
+def _winning_in_sql(first: str, last: str, source: str = "counter_readings") -> str:
     rt = _q.instant("recording_time")
     return f"""
 r AS (
   SELECT client_id, device_id, zone_id, visitor_in, female_in, male_in, {rt} AS rt
-  FROM counter_readings WHERE camera_type = 'far' AND visitor_in IS NOT NULL
+  FROM {source} WHERE camera_type = 'far' AND visitor_in IS NOT NULL
 ), d AS (
   SELECT *, {_q.local_date('rt')} AS date FROM r
   WHERE rt IS NOT NULL AND {_q.local_date('rt')} BETWEEN DATE '{first}' AND DATE '{last}'
@@ -391,9 +391,10 @@ _COUNT_SQL = "CAST(CASE WHEN v >= 0 THEN v ELSE 0 END AS BIGINT)"
 _NAMES_SQL = "LEFT JOIN client_master c ON c.id = g.client_id LEFT JOIN zone_master z ON z.id = g.zone_id"
 
 
-def zone_state_sql(first: str = DEFAULT_DATE, last: str | None = None, with_date: bool = False) -> str:
+def zone_state_sql(first: str = DEFAULT_DATE, last: str | None = None, with_date: bool = False,
+                   source: str = "counter_readings", prelude: str = "") -> str:
     date_col = "g.date, " if with_date else ""
-    return f"""WITH {_winning_in_sql(first, last or first)}
+    return f"""WITH {prelude}{_winning_in_sql(first, last or first, source)}
 SELECT {date_col}{_AS_OF_SQL} AS created_at, {_AS_OF_SQL} AS updated_at, g.client_id, c.name AS client_name,
        g.zone_id, z.zone_name, {_GENDER_SQL} AS gender, '' AS age, {_COUNT_SQL} AS count,
        INTERVAL 0 SECOND AS avg_dwelling_time
@@ -446,3 +447,11 @@ WHERE camera_type = 'far'
   AND visitor_in IS NOT NULL AND female_in IS NOT NULL AND male_in IS NOT NULL
   AND visitor_peak IS NOT NULL AND female_peak IS NOT NULL AND male_peak IS NOT NULL
   AND visitor_out IS NOT NULL AND female_out IS NOT NULL AND male_out IS NOT NULL"""
+
+_ALL_COUNTS_SQL = " AND ".join(f"{c} IS NOT NULL" for c in COUNT_COLUMNS)
+# The store a run at 18:00:30 sees: complete far items that arrived by 18:00, one per id.
+MONITORING_REFRESH_SQL = zone_state_sql(DEFAULT_DATE, source="store", prelude=f"""store AS (
+  SELECT DISTINCT * FROM counter_readings
+  WHERE camera_type = 'far' AND {_q.instant('created_at')} <= TIMESTAMPTZ '2024-03-14 18:00:00+07:00'
+    AND {_ALL_COUNTS_SQL}
+),""")

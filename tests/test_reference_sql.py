@@ -14,6 +14,7 @@ CASES = [
     (monitoring.run_hourly_peaks, monitoring.HOURLY_PEAKS_SQL),
     (monitoring.run_zone_state_backfill, monitoring.ZONE_STATE_BACKFILL_SQL),
     (monitoring.run_ingest_counter_readings, monitoring.INGEST_COUNTER_READINGS_SQL),
+    (monitoring.run_monitoring_refresh, monitoring.MONITORING_REFRESH_SQL),
     (reports.run_busiest_bucket_per_zone, reports.BUSIEST_BUCKET_PER_ZONE_SQL),
     (reports.run_top_zones_by_entries, reports.TOP_ZONES_BY_ENTRIES_SQL),
     (reports.run_peak_hour_per_zone, reports.PEAK_HOUR_PER_ZONE_SQL),
