@@ -26,14 +26,19 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_instant(col) -> Column:
+def parse_instant(col, strict: bool = False) -> Column:
     """Offset text to an instant (``timestamp``); text that does not parse gives NULL.
 
     The offset is honoured: ``+07:00`` and ``Z`` forms of one instant are equal.
-    Impossible dates (``2024-02-30``) give NULL too.
+    Impossible dates (``2024-02-30``) give NULL too. With ``strict``, text that
+    does not parse fails the job instead (NULL stays NULL).
     """
     c = _c(col)
-    return F.when(c.rlike(INSTANT_PATTERN), c.try_cast("timestamp"))
+    parsed = F.when(c.rlike(INSTANT_PATTERN), c.try_cast("timestamp"))
+    if strict:
+        return F.when(c.isNotNull() & parsed.isNull(),
+                      F.raise_error(F.concat(F.lit("unparsable instant: "), c))).otherwise(parsed)
+    return parsed
 
 
 def is_instant_text(col) -> Column:

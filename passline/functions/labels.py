@@ -53,3 +53,20 @@ def count_or_zero(col) -> Column:
     """A count that is NULL or negative (unresolved) becomes 0."""
     c = _c(col)
     return F.coalesce(F.when(c >= 0, c), F.lit(0)).cast("bigint")
+
+
+def as_uuid(col, strict: bool = False) -> Column:
+    """A session id in canonical (lower-case) form; malformed ids give NULL, or fail the job when ``strict``."""
+    c = _c(col)
+    bad = c.isNotNull() & ~is_uuid(c)
+    if strict:
+        return F.when(bad, F.raise_error(F.concat(F.lit("malformed session id: "), c))).otherwise(F.lower(c))
+    return F.when(is_uuid(c), F.lower(c))
+
+
+def cast_strict(col, to: str) -> Column:
+    """Casts text to ``to``; text that does not convert fails the job instead of becoming NULL."""
+    c = _c(col)
+    out = c.try_cast(to)
+    return F.when(c.isNotNull() & out.isNull(),
+                  F.raise_error(F.concat(F.lit(f"cannot cast to {to}: "), c.cast("string")))).otherwise(out)

@@ -82,3 +82,18 @@ def text_on_dates(df: DataFrame, text_col: str, start: dt.datetime, end: dt.date
 def text_on_local_date(df: DataFrame, text_col: str, date, tz: str = DEFAULT_TZ) -> DataFrame:
     start, end = clock.day_bounds(date, tz)
     return text_on_dates(df, text_col, start, end)
+
+
+def split_activity(df: DataFrame, genders=("female", "male"), kind_col: str = "activity", entry: str = "in",
+                   exit: str = "out") -> tuple[DataFrame, DataFrame]:
+    """Rows of the given genders split into entries and exits, kinds compared exactly."""
+    rows = df.where(F.col("gender").isin(*genders))
+    return rows.where(F.col(kind_col) == F.lit(entry)), rows.where(F.col(kind_col) == F.lit(exit))
+
+
+def order_report(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Ascending order on ``columns`` with NULLs last, for display and export only.
+
+    A global sort is a range shuffle; reports themselves never depend on row order.
+    """
+    return df.orderBy(*[F.asc_nulls_last(c) for c in columns])

@@ -48,3 +48,16 @@ def with_names(df: DataFrame, clients: DataFrame, zones: DataFrame) -> DataFrame
     z = zones.select(F.col("id").alias("_zid"), F.col("zone_name").alias("zone_name"))
     out = df.join(c, df["client_id"] == c["_cid"], "left").drop("_cid")
     return out.join(z, out["zone_id"] == z["_zid"], "left").drop("_zid")
+
+
+def rows_at_extreme(df: DataFrame, keys: list[str], value: str, mode: str = "max") -> DataFrame:
+    """Every row whose ``value`` equals its group's maximum (or minimum); ties are all kept.
+
+    The extreme is one map-side combined aggregate, joined back on the keys. A
+    very large group is then only a skewed join side, which adaptive execution
+    splits into several tasks; no window sorts a whole group.
+    """
+    agg = F.max(value) if mode == "max" else F.min(value)
+    ext = df.groupBy(*keys).agg(agg.alias("_extreme"))
+    joined = df.join(ext, [df[k].eqNullSafe(ext[k]) for k in keys]).drop(*[ext[k] for k in keys])
+    return joined.where(F.col(value) == F.col("_extreme")).drop("_extreme")

@@ -53,3 +53,4 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def has_all(cols: list[str]):
     return F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 0
+

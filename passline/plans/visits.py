@@ -96,10 +96,14 @@ def visit_peaks(log: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAU
 
 
 def visit_hourly_counts(v: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAULT_DATE,
-                        as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Visit count per client, zone, gender, age and hour of first sighting (``HH:00 - HH:00``)."""
+                        as_of=DEFAULT_AS_OF, time_col: str = "in") -> DataFrame:
+    """Visit count per client, zone, gender, age and hour (``HH:00 - HH:00``) of ``time_col``.
+
+    The default is the first sighting, ``in``; ``out`` gives the hour of leaving.
+    The write time (``created_at``) would put every visit of a run in one hour.
+    """
     d = clock.as_date(date)
-    rows = v.where(F.col("date") == F.lit(d)).withColumn("hour", clock.hour_label("in"))
+    rows = v.where(F.col("date") == F.lit(d)).withColumn("hour", clock.hour_label(time_col))
     keys = ["client_id", "zone_id", "hour", "gender", "age"]
     return _named_counts(rows, keys, clients, zones, False).select(
         "client_id", "client_name", "zone_id", "zone_name", "hour", "gender", "age", "count",

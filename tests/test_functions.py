@@ -80,3 +80,21 @@ def test_gender_and_age_rounding(spark):
 def test_count_or_zero(spark):
     df = spark.createDataFrame([(5,), (-1,), (None,)], "c int")
     assert [r.c for r in df.select(labels.count_or_zero("c").alias("c")).collect()] == [5, 0, 0]
+
+
+def test_strict_parsing_fails_on_bad_text(spark):
+    import pytest as _pytest
+    good = spark.createDataFrame([("2024-03-14T10:00:00+07:00",), (None,)], "s string")
+    assert good.select(clock.parse_instant("s", strict=True).alias("t")).where("t is not null").count() == 1
+    bad = spark.createDataFrame([("invalid",)], "s string")
+    with _pytest.raises(Exception):
+        bad.select(clock.parse_instant("s", strict=True)).collect()
+    with _pytest.raises(Exception):
+        spark.createDataFrame([("x1",)], "s string").select(labels.cast_strict("s", "int")).collect()
+    assert spark.createDataFrame([("12",)], "s string").select(labels.cast_strict("s", "int").alias("v")).first().v == 12
+
+
+def test_uuid_canonical_form(spark):
+    rows = [("5D0C0A1E-7B3F-4C2A-9E61-0F4B2D8C6A17",), ("not-a-uuid",)]
+    got = [r.u for r in spark.createDataFrame(rows, "s string").select(labels.as_uuid("s").alias("u")).collect()]
+    assert got == ["5d0c0a1e-7b3f-4c2a-9e61-0f4b2d8c6a17", None]

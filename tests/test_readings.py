@@ -68,3 +68,10 @@ def test_hourly_peaks_take_maximum_over_buckets_and_devices(spark):
     assert sorted((r.hour, r.gender, r["count"]) for r in out.collect()) == [
         ("08:00 - 9:00", "female", 2), ("08:00 - 9:00", "male", 2), ("23:00 - 0:00", "female", 1),
         ("23:00 - 0:00", "male", 0)]
+
+
+def test_rows_at_extreme_keeps_ties(spark):
+    from passline.operators.readings import rows_at_extreme
+    df = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (1, 3, "c"), (2, 1, "d")], "k int, v int, p string")
+    assert sorted(r.p for r in rows_at_extreme(df, ["k"], "v").collect()) == ["a", "b", "d"]
+    assert sorted(r.p for r in rows_at_extreme(df, ["k"], "v", "min").collect()) == ["c", "d"]

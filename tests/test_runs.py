@@ -67,3 +67,15 @@ def test_visit_merge_replay_changes_nothing(spark, scratch):
     table = visits.read_visit_table(spark, scratch, False)
     assert table.count() == table.select(*visits.VISIT_KEY).distinct().count()
     assert table.where(F.col("created_at").isNull()).count() == 0
+
+
+def test_ingest_entry_point_lands_each_feed(spark, scratch):
+    from passline.plans.landing import ingest
+    from passline.sources import tables
+    window = ("2024-03-14T06:00:00+07:00", "2024-03-14T23:59:59.999999+07:00")
+    staged = ingest(spark, tables.crossings(spark, _tables()), "crossings", *window, f"{scratch}/c")
+    assert staged.count() == staged.select("id").distinct().count() > 0
+    near = ingest(spark, tables.detections(spark, _tables()), "detections", *window, f"{scratch}/d")
+    assert near.where(F.col("camera_type") != "near").count() == 0
+    store = ingest(spark, tables.counter_readings(spark, _tables()), "counter_readings", *window, f"{scratch}/r")
+    assert store.where(F.col("camera_type") != "far").count() == 0
