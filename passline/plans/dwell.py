@@ -8,7 +8,7 @@ and the local date of the event, so no pair spans midnight.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
@@ -116,6 +116,26 @@ def zone_occupancy_5min(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_second
     ).select(*DAY_KEY, "hour", "entries", "exits", F.col("_last.inside").cast("bigint").alias("inside"))
 
 
+def occupancy_by_zone_hour(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+    """People inside each zone at the end of every local hour of a day with events, devices and genders summed.
+
+    A sensor-gender key without events in an hour keeps its last count (0
+    before its first event). The 24 hours of a key-day come from a per-key
+    ``explode``; the carry-forward window runs over those 24 rows only.
+    """
+    sc = pairing.scan(day_events(crossings, tz), DAY_KEY, chunk_seconds)
+    sc = sc.withColumn("hour", F.hour(clock.to_local("t", tz)))
+    per_hour = sc.groupBy(*DAY_KEY, "hour").agg(F.max(F.struct("t", "is_entry", "id", "inside")).alias("_last"))
+    per_hour = per_hour.select(*DAY_KEY, "hour", F.col("_last.inside").alias("_inside"))
+    hours = (per_hour.select(*DAY_KEY).distinct()
+             .select(*DAY_KEY, F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    grid = hours.join(per_hour, [*DAY_KEY, "hour"], "left")
+    w = Window.partitionBy(*DAY_KEY).orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    grid = grid.withColumn("inside", F.coalesce(F.last("_inside", ignorenulls=True).over(w), F.lit(0)))
+    return (grid.groupBy("date", "client_id", "zone_id", "hour")
+            .agg(F.sum("inside").cast("bigint").alias("inside")))
+
+
 # -------------------------------------------------------------------------- summaries of pairs
 
 
@@ -226,6 +246,10 @@ def run_dwell_stats_by_zone_day(spark: SparkSession, tables_dir: str, tz: str =
     return dwell_stats_by_zone_day(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
 
 
+def run_occupancy_by_zone_hour(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    return occupancy_by_zone_hour(read_crossings(spark, tables_dir), tz)
+
+
 def run_dwell_histogram(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     return dwell_histogram(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
 
@@ -399,3 +423,22 @@ _BAND_SQL = "CASE " + " ".join(
 ) + f" ELSE '{LONGEST_BAND}' END"
 DWELL_HISTOGRAM_SQL = f"""WITH {events_sql()}, {scan_sql()}, {fifo_sql()}
 SELECT date, client_id, device_id, zone_id, gender, {_BAND_SQL} AS band, count(*) AS pairs FROM fifo GROUP BY ALL"""
+
+OCCUPANCY_BY_ZONE_HOUR_SQL = f"""WITH {events_sql()}, {scan_sql()},
+last_in_hour AS (
+  SELECT {_KEY_SQL}, hour, inside FROM (
+    SELECT *, CAST(hour({_q.local('t')}) AS INTEGER) AS hour,
+           row_number() OVER (PARTITION BY {_KEY_SQL}, hour({_q.local('t')}) ORDER BY t DESC, is_entry DESC, id DESC) AS rn
+    FROM sc) WHERE rn = 1
+), grid AS (
+  SELECT k.*, unnest(range(24)) AS hour FROM (SELECT DISTINCT {_KEY_SQL} FROM sc) k
+), filled AS (
+  SELECT g.*, coalesce(last_value(l.inside IGNORE NULLS) OVER (
+           PARTITION BY g.date, g.client_id, g.device_id, g.zone_id, g.gender ORDER BY g.hour
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS inside
+  FROM grid g LEFT JOIN last_in_hour l
+    ON l.date = g.date AND l.client_id = g.client_id AND l.device_id = g.device_id AND l.zone_id = g.zone_id
+   AND l.gender = g.gender AND l.hour = g.hour
+)
+SELECT date, client_id, zone_id, CAST(hour AS INTEGER) AS hour, CAST(sum(inside) AS BIGINT) AS inside
+FROM filled GROUP BY ALL"""

@@ -19,6 +19,7 @@ CASES = [
     (reports.run_top_zones_by_entries, reports.TOP_ZONES_BY_ENTRIES_SQL),
     (reports.run_peak_hour_per_zone, reports.PEAK_HOUR_PER_ZONE_SQL),
     (dwell.run_dwell_histogram, dwell.DWELL_HISTOGRAM_SQL),
+    (dwell.run_occupancy_by_zone_hour, dwell.OCCUPANCY_BY_ZONE_HOUR_SQL),
     (daily.run_dwell_pairs, daily.DWELL_PAIRS_SQL),
     (daily.run_daily_state, daily.DAILY_STATE_SQL),
     (daily.run_dwell_pairs_csv_export, daily.DWELL_PAIRS_CSV_EXPORT_SQL),
