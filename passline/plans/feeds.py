@@ -41,16 +41,6 @@ def typed_detections(raw: DataFrame) -> DataFrame:
     )
 
 
-def one_per_id(df: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row per item id. Repeated deliveries are identical rows, so any copy will do."""
-    return df.dropDuplicates([id_col])
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows over all columns, NULL equal to NULL."""
-    return df.distinct()
-
-
 def has_all(cols: list[str]):
     return F.greatest(*[F.col(c).isNull().cast("int") for c in cols]) == 0
 
