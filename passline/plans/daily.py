@@ -74,6 +74,7 @@ def daily_state_history(readings: DataFrame, crossings: DataFrame, clients: Data
 
 def daily_state(readings: DataFrame, crossings: DataFrame, clients: DataFrame, zones: DataFrame,
                 date=DEFAULT_DATE, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Daily state of one date (see :func:`daily_state_history`)."""
     return daily_state_history(readings, crossings, clients, zones, date, date, as_of, tz)
 
 
@@ -186,6 +187,7 @@ def daily_history_run(spark: SparkSession, tables_dir: str, folder: str, date=DE
 
 def run_daily_history_run(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                           folder: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The end-of-day run for ``date`` in a run folder; returns the day's daily state rows."""
     rows, _check = daily_history_run(spark, tables_dir, folder or run_folder(spark, "daily_run"), date, as_of, tz)
     return rows
 

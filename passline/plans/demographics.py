@@ -32,6 +32,7 @@ PROFILE_SCHEMA = (
 
 
 def read_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed detections of a folder of feed tables."""
     return typed_detections(tables.detections(spark, tables_dir))
 
 
@@ -171,10 +172,12 @@ def stage_detections(raw: DataFrame, start, end) -> DataFrame:
 
 
 def run_track_gender_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One gender per near-camera track, with the deciding vote tier."""
     return gender_vote(track_rows(read_detections(spark, tables_dir)))
 
 
 def run_track_emotion_vote(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One emotion per near-camera track, with the deciding vote tier."""
     return emotion_vote(track_rows(read_detections(spark, tables_dir)))
 
 
@@ -196,6 +199,7 @@ def store_profiles(spark: SparkSession, profiles: DataFrame, store: str, buckets
 
 
 def read_profiles(spark: SparkSession, store: str) -> DataFrame:
+    """The profile store in report column order."""
     schema = spark.createDataFrame([], PROFILE_SCHEMA).schema
     if not sinks.path_exists(spark, store):
         return spark.createDataFrame([], schema)
@@ -245,30 +249,37 @@ def demographic_run(spark: SparkSession, tables_dir: str, folder: str, date=DEFA
 
 def run_demographic_run(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                         folder: str | None = None) -> DataFrame:
+    """The demographic run for ``date`` in a run folder; returns the day's daily demographics."""
     return demographic_run(spark, tables_dir, folder or run_folder(spark, "demographic_run"), date, as_of)
 
 
 def run_vote_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tracks per date of first sighting, label kind and deciding vote tier."""
     return vote_tier_summary(read_detections(spark, tables_dir))
 
 
 def run_emotion_mix_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-camera tracks per date, hour of first sighting, client, zone and voted emotion."""
     return emotion_mix_by_zone_hour(track_profiles(read_detections(spark, tables_dir)))
 
 
 def run_age_quartiles_by_zone_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact age quartiles of the near-camera tracks per date, client and zone."""
     return age_quartiles_by_zone_day(track_profiles(read_detections(spark, tables_dir)))
 
 
 def run_approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate age quartiles of the near-camera tracks per date, client and zone."""
     return approx_age_quantiles(track_profiles(read_detections(spark, tables_dir)))
 
 
 def run_approx_distinct_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct tracks, both camera kinds, per date, client and zone."""
     return approx_distinct_tracks(read_detections(spark, tables_dir))
 
 
 def run_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct tracks and first and last sighting per camera session."""
     return session_summary(read_detections(spark, tables_dir))
 
 

@@ -24,6 +24,7 @@ DAY_KEY = ["date", *SENSOR, "gender"]
 
 
 def read_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed crossings of a folder of feed tables."""
     return typed_crossings(tables.crossings(spark, tables_dir))
 
 
@@ -34,6 +35,7 @@ def pairable(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def day_events(crossings: DataFrame, tz: str = DEFAULT_TZ, carry=()) -> DataFrame:
+    """Pairing events keyed by sensor, gender and local date."""
     return pairing.events(pairable(crossings, tz), DAY_KEY, "activity_date", "activity", carry=carry)
 
 
@@ -64,14 +66,17 @@ def lifo_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 
 
 def lifo_closed_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Newest-open-entry pairs whose entry an exit closed."""
     return policy_pairs(crossings, "lifo", False, tz)
 
 
 def last_in_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Exits paired with the event just before them when that is an entry."""
     return policy_pairs(crossings, "last_in", None, tz)
 
 
 def first_in_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each exit paired with the earliest entry pending since the previous exit."""
     return policy_pairs(crossings, "first_in", None, tz)
 
 
@@ -207,62 +212,77 @@ def crossing_counts_hourly(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFr
 
 
 def run_dwell_pairs_all_days(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """First-in first-out pairs over the whole history, per sensor, gender and local day."""
     return dwell_pairs_all_days(read_crossings(spark, tables_dir), tz)
 
 
 def run_lifo_pairs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Newest-open-entry pairs per sensor, gender and local day, open entries kept with no exit."""
     return lifo_pairs(read_crossings(spark, tables_dir), tz)
 
 
 def run_lifo_closed_pairs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Newest-open-entry pairs whose entry an exit closed."""
     return lifo_closed_pairs(read_crossings(spark, tables_dir), tz)
 
 
 def run_last_in_pairs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Exits paired with the event just before them when that is an entry."""
     return last_in_pairs(read_crossings(spark, tables_dir), tz)
 
 
 def run_first_in_pairs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Each exit paired with the earliest entry pending since the previous exit."""
     return first_in_pairs(read_crossings(spark, tables_dir), tz)
 
 
 def run_pooled_fifo_pairs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """First-in first-out pairs per sensor and day with genders pooled, each exit instant once."""
     return pooled_fifo_pairs(read_crossings(spark, tables_dir), tz)
 
 
 def run_orphan_exits(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Exits that find nobody inside their sensor, gender and day."""
     return orphan_exits(read_crossings(spark, tables_dir), tz)
 
 
 def run_open_entries(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Entries that no exit closed by the end of their sensor, gender and day."""
     return open_entries(read_crossings(spark, tables_dir), tz)
 
 
 def run_zone_occupancy_5min(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """People inside per sensor, gender and day at the end of each five-minute bucket with events."""
     return zone_occupancy_5min(read_crossings(spark, tables_dir), tz)
 
 
 def run_dwell_stats_by_zone_day(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Pair count and mean, shortest and longest dwell per date, client, zone and gender."""
     return dwell_stats_by_zone_day(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
 
 
 def run_occupancy_by_zone_hour(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """People inside each zone at the end of every local hour of a day with events."""
     return occupancy_by_zone_hour(read_crossings(spark, tables_dir), tz)
 
 
 def run_dwell_histogram(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Pairs per sensor, gender, local day and dwell band."""
     return dwell_histogram(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
 
 
 def run_approx_dwell_quantiles(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Approximate median and 90th percentile of dwell seconds per date, client and zone."""
     return approx_dwell_quantiles(dwell_pairs_all_days(read_crossings(spark, tables_dir), tz))
 
 
 def run_pairing_policy_comparison(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Pair count and mean dwell of the four pairing policies per sensor, gender and day."""
     return pairing_policy_comparison(read_crossings(spark, tables_dir), tz)
 
 
 def run_crossing_counts_hourly(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Entry and exit counts per client, zone, local date, hour and raw gender label."""
     return crossing_counts_hourly(read_crossings(spark, tables_dir), tz)
 
 

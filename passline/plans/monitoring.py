@@ -127,6 +127,7 @@ def zone_peaks_by_device(readings: DataFrame, first, last, tz: str = DEFAULT_TZ)
 
 def zone_peaks(readings: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAULT_DATE,
                as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per sensor and five-minute bucket of ``date``, the winning reading's female and male peaks."""
     rows = with_names(zone_peaks_by_device(readings, date, date, tz), clients, zones)
     return rows.select(
         _audit(as_of).alias("created_at"), _audit(as_of).alias("updated_at"),
@@ -147,6 +148,7 @@ def hourly_peaks_rows(peaks_by_device: DataFrame) -> DataFrame:
 
 def hourly_peaks_history(readings: DataFrame, clients: DataFrame, zones: DataFrame, first=FIRST_DATE,
                          last=LAST_DATE, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Hourly peaks of every date from ``first`` to ``last``, with names."""
     rows = with_names(hourly_peaks_rows(zone_peaks_by_device(readings, first, last, tz)), clients, zones)
     return rows.select(
         "client_id", "client_name", "zone_id", "zone_name", "hour", "gender",
@@ -156,6 +158,7 @@ def hourly_peaks_history(readings: DataFrame, clients: DataFrame, zones: DataFra
 
 def hourly_peaks(readings: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAULT_DATE,
                  as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Hourly peaks of one date."""
     return hourly_peaks_history(readings, clients, zones, date, date, as_of, tz)
 
 
@@ -243,6 +246,7 @@ def run_zone_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_o
 
 def run_zone_peaks(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                    snapshot: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Zone peaks for ``date``, replacing the zone peaks snapshot."""
     df = zone_peaks(read_counters(spark, tables_dir, date, date, tz), tables.clients(spark, tables_dir),
                     tables.zones(spark, tables_dir), date, as_of, tz)
     snapshot = snapshot or run_folder(spark, "zone_peaks")
@@ -274,6 +278,7 @@ def run_zone_state_backfill(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
 
 def run_hourly_peaks_backfill(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, first=FIRST_DATE,
                               last=LAST_DATE, history: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Hourly peaks of every date of the period in one job, one history partition per day."""
     df = hourly_peaks_history(read_counters(spark, tables_dir, first, last, tz), tables.clients(spark, tables_dir),
                               tables.zones(spark, tables_dir), first, last, as_of, tz)
     history = history or run_folder(spark, "hourly_peaks_history")
@@ -327,6 +332,7 @@ def monitoring_refresh(spark: SparkSession, raw: DataFrame, clients: DataFrame,
 
 def run_monitoring_refresh(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, folder: str | None = None,
                            tz: str = DEFAULT_TZ) -> DataFrame:
+    """The monitoring run for ``as_of`` in a run folder; returns today's zone state snapshot."""
     folder = folder or run_folder(spark, "monitoring")
     return monitoring_refresh(
         spark, tables.counter_readings(spark, tables_dir), tables.clients(spark, tables_dir),

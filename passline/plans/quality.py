@@ -135,44 +135,54 @@ def counter_crossing_reconciliation(readings: DataFrame, crossings: DataFrame, t
 
 
 def run_dedupe_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct rows of the crossings feed."""
     return dedupe(tables.crossings(spark, tables_dir))
 
 
 def run_dedupe_counter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct rows of the counter readings feed."""
     return dedupe(tables.counter_readings(spark, tables_dir))
 
 
 def run_counter_reading_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counter items per broken typing rule: unparsable times, missing counts."""
     return counter_reading_violations(tables.counter_readings(spark, tables_dir))
 
 
 def run_detection_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detection rows per rule that track resolution would drop them for."""
     return detection_violations(tables.detections(spark, tables_dir))
 
 
 def run_arrival_lag_report(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Items, late items and largest arrival lag per feed and local event date."""
     return arrival_lag_report(tables.counter_readings(spark, tables_dir), tables.crossings(spark, tables_dir),
                               tables.detections(spark, tables_dir), tz)
 
 
 def run_feed_constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate-id, repeated-row and NULL counts of each raw feed."""
     return feed_constraint_report(tables.counter_readings(spark, tables_dir), tables.crossings(spark, tables_dir),
                                   tables.detections(spark, tables_dir))
 
 
 def run_gender_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per feed, camera kind and raw gender text, with the label each mapping gives."""
     return gender_label_audit(tables.crossings(spark, tables_dir), tables.detections(spark, tables_dir))
 
 
 def run_latest_counter_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recent counter reading of each sensor."""
     return latest_counter_reading(typed_counters(tables.counter_readings(spark, tables_dir)))
 
 
 def run_sensor_reading_gaps(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Readings, first and last reading and longest silence per far sensor and local date."""
     return sensor_reading_gaps(typed_counters(tables.counter_readings(spark, tables_dir)), tz)
 
 
 def run_counter_crossing_reconciliation(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Counter entries against door-sensor entry events per sensor and local date."""
     return counter_crossing_reconciliation(typed_counters(tables.counter_readings(spark, tables_dir)),
                                            typed_crossings(tables.crossings(spark, tables_dir)), tz)
 

@@ -26,6 +26,7 @@ def busiest_bucket_per_zone(readings: DataFrame, first=FIRST_DATE, last=LAST_DAT
 
 
 def zone_entries(readings: DataFrame, first=FIRST_DATE, last=LAST_DATE, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Entries per date, client and zone from the zone state, devices and genders summed."""
     state = monitoring.zone_state_by_device(readings, first, last, tz)
     return state.groupBy("date", "client_id", "zone_id").agg(F.sum("count").cast("bigint").alias("entries"))
 
@@ -68,18 +69,22 @@ def peak_hour_per_zone(readings: DataFrame, first=FIRST_DATE, last=LAST_DATE, tz
 
 
 def run_peak_hour_per_zone(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The hour with the highest hourly peaks per zone and local date."""
     return peak_hour_per_zone(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
 
 
 def run_busiest_bucket_per_zone(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The five-minute bucket with the most people per zone and local date."""
     return busiest_bucket_per_zone(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
 
 
 def run_top_zones_by_entries(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The three zones with the most entries per client and local date."""
     return top_zones_by_entries(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
 
 
 def run_daily_entries_by_client(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Female and male entries per client and local date."""
     return daily_entries_by_client(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz),
                                    tables.clients(spark, tables_dir), tz=tz)
 

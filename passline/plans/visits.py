@@ -80,6 +80,7 @@ def visit_state(v: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAULT
 
 def visit_daily_state(v: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAULT_DATE,
                       as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The visit state of ``date`` stamped with the date, for the visit history."""
     s = visit_state(v, clients, zones, date, as_of)
     return s.select(F.lit(clock.as_date(date)).alias("date"), "created_at", "client_id", "client_name", "zone_id",
                     "zone_name", "gender", "age", "count", F.col("avg_dwelling_time").alias("avg_dwell_time"))
@@ -164,6 +165,7 @@ def _windowed(spark, tables_dir, start, end):
 
 
 def run_visits(spark: SparkSession, tables_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One visit per far-camera track of an arrival window (all rows without one)."""
     d = read_detections(spark, tables_dir) if start is None else _windowed(spark, tables_dir, start, end)
     return visits(d, start, end, as_of)
 
@@ -208,16 +210,19 @@ def _names(spark, tables_dir):
 
 
 def run_visit_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Visit count and mean duration per client, zone, gender and age for ``date``."""
     return visit_state(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
 
 
 def run_visit_peaks(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Visit count per client, zone, gender, age and exit bucket for ``date``."""
     log = with_exit_bucket(run_visits(spark, tables_dir, as_of=as_of))
     return visit_peaks(log, *_names(spark, tables_dir), date, as_of)
 
 
 def run_visit_daily_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                           history: str | None = None) -> DataFrame:
+    """The visit state of ``date``, overwriting that date's visit history partition."""
     df = visit_daily_state(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "visit_daily_state")
     sinks.write_history(df, history)
@@ -226,6 +231,7 @@ def run_visit_daily_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DAT
 
 def run_visit_hourly_counts(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                             history: str | None = None) -> DataFrame:
+    """Visit count per client, zone, gender, age and hour of first sighting, as history."""
     df = visit_hourly_counts(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "visit_hourly_counts")
     sinks.write_history(df, history)
@@ -233,6 +239,7 @@ def run_visit_hourly_counts(spark: SparkSession, tables_dir: str, date=DEFAULT_D
 
 
 def run_visit_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visit count and exact mean, median and longest duration per date, client and zone."""
     return visit_duration_stats(run_visits(spark, tables_dir))
 
 

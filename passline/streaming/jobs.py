@@ -136,6 +136,7 @@ def zone_peaks_stream(spark: SparkSession, landing: str, live: str, checkpoint:
 
 
 def zone_peaks_live(spark: SparkSession, live: str, clients: DataFrame, zones: DataFrame) -> DataFrame:
+    """The live zone peaks table as report rows."""
     best = spark.read.schema(PEAK_SCHEMA).parquet(live)
     rows = with_names(unpivot_gender(best, "female_peak", "male_peak", ["date", *SENSOR, "hour"]), clients, zones)
     return rows.select("date", "client_id", "client_name", "zone_id", "zone_name", "hour", "gender",
@@ -171,6 +172,7 @@ def crossing_counts_stream(spark: SparkSession, landing: str, live: str, checkpo
 
 
 def crossing_counts_live(spark: SparkSession, live: str) -> DataFrame:
+    """The live hourly crossing counts table."""
     return spark.read.schema(COUNTS_SCHEMA).parquet(live)
 
 
@@ -245,6 +247,7 @@ def track_profiles_stream(spark: SparkSession, landing: str, store: str, profile
 
 
 def track_profiles_live(spark: SparkSession, profiles: str) -> DataFrame:
+    """The live profile table in report column order."""
     cols = ["client_id", "device_id", "session_id", "object_id", "zone_id", "date", "in", "out", "duration",
             "gender", "age", "emotion", "confidence"]
     return spark.read.parquet(profiles).select(*cols)
