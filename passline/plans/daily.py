@@ -57,15 +57,20 @@ def mean_dwell(pairs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         F.avg(F.col("activity_date_out") - F.col("activity_date_in")).alias("avg_dwell_time"))
 
 
-def daily_state_history(readings: DataFrame, crossings: DataFrame, clients: DataFrame, zones: DataFrame,
-                        first=FIRST_DATE, last=LAST_DATE, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ) -> DataFrame:
+def daily_state_history(readings: DataFrame, crossings: DataFrame | None, clients: DataFrame, zones: DataFrame,
+                        first=FIRST_DATE, last=LAST_DATE, as_of=DEFAULT_AS_OF, tz: str = DEFAULT_TZ,
+                        pairs: DataFrame | None = None) -> DataFrame:
     """Daily state of every date from ``first`` to ``last``: zone state plus the day's mean dwell.
 
     The zone state keeps its device for the join; rows with a NULL gender or no
     pairs get a NULL mean. The device is dropped afterwards without merging.
+    ``pairs`` (with ``arrival_date``) may be given when they were already
+    computed, for instance read back from the dwell pairs table.
     """
     state = monitoring.zone_state_by_device(readings, first, last, tz)
-    dwell = mean_dwell(arrival_pairs(crossings, first, last, tz), tz).withColumnRenamed("arrival_date", "date")
+    if pairs is None:
+        pairs = arrival_pairs(crossings, first, last, tz)
+    dwell = mean_dwell(pairs, tz).withColumnRenamed("arrival_date", "date")
     joined = state.join(dwell, ["date", *SENSOR, "gender"], "left")
     return with_names(joined, clients, zones).select(
         "date", clock.instant_lit(as_of).alias("created_at"), "client_id", "client_name", "zone_id", "zone_name",
@@ -171,11 +176,13 @@ def daily_history_run(spark: SparkSession, tables_dir: str, folder: str, date=DE
     start, end = clock.business_day_bounds(date, tz)
     raw = tables.crossings(spark, tables_dir)
     sinks.replace(stage_crossings(raw, start, end), f"{folder}/staged_crossings")
-    crossings = typed_crossings(raw)
-    sinks.replace(dwell_pairs(crossings, date, tz), f"{folder}/dwell_pairs")
+    sinks.replace(dwell_pairs(typed_crossings(raw), date, tz), f"{folder}/dwell_pairs")
+    # The day's mean dwell comes from the pairs just written, not from pairing again.
+    pairs = spark.read.parquet(f"{folder}/dwell_pairs").withColumn("arrival_date", F.lit(clock.as_date(date)))
     readings = monitoring.read_counters(spark, tables_dir, date, date, tz)
     clients, zones = tables.clients(spark, tables_dir), tables.zones(spark, tables_dir)
-    sinks.write_history(daily_state(readings, crossings, clients, zones, date, as_of, tz), f"{folder}/daily_state")
+    state = daily_state_history(readings, None, clients, zones, date, date, as_of, tz, pairs=pairs)
+    sinks.write_history(state, f"{folder}/daily_state")
     sinks.write_history(monitoring.hourly_peaks(readings, clients, zones, date, as_of, tz), f"{folder}/hourly_peaks")
     history = spark.read.parquet(f"{folder}/daily_state")
     check = history_partition_check(history, date)
