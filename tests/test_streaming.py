@@ -66,3 +66,40 @@ def test_zone_state_stream_accepts_late_readings(spark, scratch):
     assert _rows(live) == _rows(batch.select(*live.columns))
     assert sorted((r.date.day, r.gender, r["count"]) for r in live.collect()) == [
         (14, "female", 4), (14, "male", 4), (15, "female", 5), (15, "male", 4)]
+
+
+def test_crossing_counts_drop_a_copy_in_a_later_batch(spark, scratch):
+    first = [_crossing(1, "2024-03-14T09:00:05+07:00", "2024-03-14T09:00:00+07:00", "in"),
+             _crossing(2, "2024-03-14T09:10:05+07:00", "2024-03-14T09:10:00+07:00", "out", " male")]
+    second = [_crossing(1, "2024-03-14T09:00:05+07:00", "2024-03-14T09:00:00+07:00", "in"),
+              _crossing(3, "2024-03-14T10:00:05+07:00", "2024-03-14T10:00:00+07:00", "pass")]
+    landing = f"{scratch}/landing"
+
+    def run():
+        jobs.crossing_counts_stream(spark, landing, f"{scratch}/live", f"{scratch}/ckpt").awaitTermination()
+
+    spark.createDataFrame(first, CROSSINGS).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    spark.createDataFrame(second, CROSSINGS).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    live = jobs.crossing_counts_live(spark, f"{scratch}/live")
+    assert sorted((r.hour, r.gender, r.entries, r.exits) for r in live.collect()) == [(9, " male", 0, 1),
+                                                                                       (9, "female", 1, 0)]
+
+
+def test_archive_stream_restart_keeps_each_id_once(spark, scratch):
+    from passline.schemas import DETECTIONS
+    rows = [(f"d{i}", "2024-03-14T09:00:05+07:00", "2024-03-14T09:00:06+07:00", "2024-03-14T09:00:00+07:00",
+             1, 7, 100, "5d0c0a1e-7b3f-4c2a-9e61-0f4b2d8c6a17", str(i), "far" if i % 2 else "near", "Man", 30,
+             "happy", 0.5) for i in range(6)]
+    landing = f"{scratch}/landing"
+
+    def run():
+        jobs.far_archive_stream(spark, landing, f"{scratch}/archive", f"{scratch}/ckpt").awaitTermination()
+
+    spark.createDataFrame(rows[:4], DETECTIONS).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    spark.createDataFrame(rows[2:], DETECTIONS).coalesce(1).write.mode("append").parquet(landing)
+    run()
+    ids = [r.id for r in spark.read.parquet(f"{scratch}/archive").collect()]
+    assert sorted(ids) == ["d1", "d3", "d5"]
