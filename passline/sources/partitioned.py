@@ -66,13 +66,14 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, table: str, keys:
 
     Keys compare NULL-safely, so a NULL label is a key value of its own.
     """
+    if not sinks.path_exists(spark, table):
+        # A new table has nothing to merge with: write the updates as they are.
+        replace_partitions(spark, updates, table, partition_col, files_per_partition, reads_table=False)
+        return
     updates = materialize(updates)
     values = touched_values(updates, partition_col)
     if not values:
         return
-    if not sinks.path_exists(spark, table):
-        replace_partitions(spark, updates, table, partition_col, files_per_partition, reads_table=False)
-        return
     old = read_partitions(spark, table, updates.schema, partition_col, values)
     cond = [old[k].eqNullSafe(updates[k]) for k in keys]
     kept = old.join(updates.select(*keys), cond, "left_anti")
@@ -87,13 +88,13 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, keys:
     values and every other column keeps the stored one. The partition column
     must be part of ``keys`` (or a function of them), so a key never moves.
     """
+    if not sinks.path_exists(spark, table):
+        replace_partitions(spark, updates, table, partition_col, reads_table=False)
+        return
     updates = materialize(updates)
     values = touched_values(updates, partition_col)
     if not values:
         return
-    if not sinks.path_exists(spark, table):
-        replace_partitions(spark, updates, table, partition_col, reads_table=False)
-        return
     old = read_partitions(spark, table, updates.schema, partition_col, values)
     o = old.withColumn("_o", F.lit(True)).alias("o")
     n = updates.withColumn("_n", F.lit(True)).alias("n")
