@@ -44,9 +44,16 @@ def track_rows(detections: DataFrame, camera: str | None = "near") -> DataFrame:
     return d.dropDuplicates(["id"])
 
 
+# The columns the span and the votes read; stored rows keep only these.
+TRACK_ROW_COLUMNS = [*TRACK, "recording_time", "gender", "age", "emotion", "confidence"]
+
+
 def stored_track_rows(detections: DataFrame, camera: str | None = "near") -> DataFrame:
-    """:func:`track_rows`, stored once: the span and both votes each read them."""
-    return materialize(track_rows(detections, camera))
+    """:func:`track_rows`, stored once: the span and both votes each read them.
+
+    Only the columns they read are kept, so arrival times are never parsed or stored.
+    """
+    return materialize(track_rows(detections, camera).select(*TRACK_ROW_COLUMNS))
 
 
 def gender_vote(rows: DataFrame) -> DataFrame:
