@@ -127,7 +127,7 @@ def run_daily_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_
     """Daily state of ``date``, overwriting that date's history partition."""
     df = daily_state(*_inputs(spark, tables_dir, date, date, tz), date, as_of, tz)
     history = history or run_folder(spark, "daily_state")
-    sinks.write_history(df, history)
+    sinks.write_day(df, history, "date", clock.as_date(date))
     return spark.read.parquet(history).where(F.col("date") == F.lit(clock.as_date(date))).select(*df.columns)
 
 
@@ -182,11 +182,11 @@ def daily_history_run(spark: SparkSession, tables_dir: str, folder: str, date=DE
     readings = monitoring.read_counters(spark, tables_dir, date, date, tz)
     clients, zones = tables.clients(spark, tables_dir), tables.zones(spark, tables_dir)
     state = daily_state_history(readings, None, clients, zones, date, date, as_of, tz, pairs=pairs)
-    sinks.write_history(state, f"{folder}/daily_state")
-    sinks.write_history(monitoring.hourly_peaks(readings, clients, zones, date, as_of, tz), f"{folder}/hourly_peaks")
+    d = clock.as_date(date)
+    sinks.write_day(state, f"{folder}/daily_state", "date", d)
+    sinks.write_day(monitoring.hourly_peaks(readings, clients, zones, date, as_of, tz), f"{folder}/hourly_peaks", "date", d)
     history = spark.read.parquet(f"{folder}/daily_state")
     check = history_partition_check(history, date)
-    d = clock.as_date(date)
     cols = ["date", "created_at", "client_id", "client_name", "zone_id", "zone_name", "gender", "age", "count",
             "avg_dwell_time"]
     return history.where(F.col("date") == F.lit(d)).select(*cols), check

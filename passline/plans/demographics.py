@@ -226,7 +226,7 @@ def run_daily_demographics(spark: SparkSession, tables_dir: str, date=DEFAULT_DA
     df = daily_demographics(track_profiles(read_detections(spark, tables_dir), as_of),
                             tables.clients(spark, tables_dir), tables.zones(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "daily_demographics")
-    sinks.write_history(df, history)
+    sinks.write_day(df, history, "date", clock.as_date(date))
     return spark.read.parquet(history).where(F.col("date") == F.lit(clock.as_date(date))).select(*df.columns)
 
 
@@ -244,12 +244,11 @@ def demographic_run(spark: SparkSession, tables_dir: str, folder: str, date=DEFA
     sinks.replace(stage_detections(tables.detections(spark, tables_dir), start, end), staging)
     staged = spark.read.parquet(staging)
     d = clock.as_date(date)
-    profiles = track_profiles(staged, as_of).withColumn("run_date", F.lit(d))
-    sinks.write_history(profiles, f"{folder}/profiles", partition_col="run_date")
+    sinks.write_day(track_profiles(staged, as_of), f"{folder}/profiles", "run_date", d)
     stored = spark.read.schema(PROFILE_SCHEMA + ", run_date date").parquet(f"{folder}/profiles")
     mine = stored.where(F.col("run_date") == F.lit(d)).drop("run_date")
     demo = daily_demographics(mine, tables.clients(spark, tables_dir), tables.zones(spark, tables_dir), date, as_of)
-    sinks.write_history(demo, f"{folder}/daily_demographics")
+    sinks.write_day(demo, f"{folder}/daily_demographics", "date", d)
     out = spark.read.parquet(f"{folder}/daily_demographics").where(F.col("date") == F.lit(d))
     return out.select(*demo.columns)
 

@@ -260,7 +260,7 @@ def run_hourly_peaks(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as
     df = hourly_peaks(read_counters(spark, tables_dir, date, date, tz), tables.clients(spark, tables_dir),
                       tables.zones(spark, tables_dir), date, as_of, tz)
     history = history or run_folder(spark, "hourly_peaks")
-    sinks.write_history(df, history)
+    sinks.write_day(df, history, "date", clock.as_date(date))
     d = clock.as_date(date)
     out = spark.read.parquet(history).where(F.col("date") == F.lit(d))
     return out.select(*df.columns)

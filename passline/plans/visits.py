@@ -225,7 +225,7 @@ def run_visit_daily_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DAT
     """The visit state of ``date``, overwriting that date's visit history partition."""
     df = visit_daily_state(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "visit_daily_state")
-    sinks.write_history(df, history)
+    sinks.write_day(df, history, "date", clock.as_date(date))
     return spark.read.parquet(history).where(F.col("date") == F.lit(clock.as_date(date))).select(*df.columns)
 
 
@@ -234,7 +234,7 @@ def run_visit_hourly_counts(spark: SparkSession, tables_dir: str, date=DEFAULT_D
     """Visit count per client, zone, gender, age and hour of first sighting, as history."""
     df = visit_hourly_counts(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "visit_hourly_counts")
-    sinks.write_history(df, history)
+    sinks.write_day(df, history, "date", clock.as_date(date))
     return spark.read.parquet(history).where(F.col("date") == F.lit(clock.as_date(date))).select(*df.columns)
 
 

@@ -78,6 +78,15 @@ def write_history(df: DataFrame, target: str, partition_col: str = "date", files
        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 
 
+def write_day(df: DataFrame, target: str, partition_col: str, value) -> None:
+    """Replaces one partition (``{target}/{partition_col}={value}``) with ``df``, also when ``df`` is empty.
+
+    Used by single-day jobs: an empty result then leaves an empty partition
+    instead of an earlier run's rows, which dynamic overwrite would keep.
+    """
+    df.drop(partition_col).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={value}")
+
+
 def read_history(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
     r = spark.read
     if schema is not None:

@@ -79,3 +79,16 @@ def test_ingest_entry_point_lands_each_feed(spark, scratch):
     assert near.where(F.col("camera_type") != "near").count() == 0
     store = ingest(spark, tables.counter_readings(spark, _tables()), "counter_readings", *window, f"{scratch}/r")
     assert store.where(F.col("camera_type") != "far").count() == 0
+
+
+def test_demographic_rerun_with_empty_window_never_repeats_old_rows(spark, scratch):
+    from passline.schemas import FEEDS
+    assert demographics.run_demographic_run(spark, _tables(), folder=f"{scratch}/run").count() > 0
+    empty_tables = f"{scratch}/empty_tables"
+    for name, schema in FEEDS.items():
+        src = spark.read.parquet(f"{_tables()}/{name}.parquet")
+        (src.limit(0) if name == "detections" else src).write.parquet(f"{empty_tables}/{name}.parquet")
+    again = demographics.run_demographic_run(spark, empty_tables, folder=f"{scratch}/run")
+    assert again.count() == 0
+    stored = spark.read.parquet(f"{scratch}/run/profiles").where(F.col("run_date") == "2024-03-14")
+    assert stored.count() == 0

@@ -67,3 +67,11 @@ def test_csv_round_trip_with_empty_nulls(spark, scratch):
     text = "".join(r.value + "\n" for r in spark.read.text(folder).collect())
     assert text.splitlines()[0] == "a,b,c"
     assert "1,,2024-03-14 11:53:29.142810+07:00" in text
+
+
+def test_write_day_replaces_with_empty_result(spark, scratch):
+    table = f"{scratch}/days"
+    rows = spark.createDataFrame([(dt.date(2024, 3, 14), 1), (dt.date(2024, 3, 15), 2)], "date date, v int")
+    sinks.write_history(rows, table)
+    sinks.write_day(rows.where("v > 5"), table, "date", dt.date(2024, 3, 14))
+    assert sorted((r.date.day, r.v) for r in spark.read.parquet(table).collect()) == [(15, 2)]
