@@ -136,7 +136,7 @@ def run_daily_state_backfill(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     """Daily state of every date of the period in one job, one history partition per day."""
     df = daily_state_history(*_inputs(spark, tables_dir, first, last, tz), first, last, as_of, tz)
     history = history or run_folder(spark, "daily_state_history")
-    sinks.write_history(df, history)
+    sinks.write_period(df, history, first, last)
     return spark.read.parquet(history).select(*df.columns)
 
 

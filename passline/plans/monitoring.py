@@ -272,7 +272,7 @@ def run_zone_state_backfill(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     df = zone_state_history(read_counters(spark, tables_dir, first, last, tz), tables.clients(spark, tables_dir),
                             tables.zones(spark, tables_dir), first, last, as_of, tz)
     history = history or run_folder(spark, "zone_state_history")
-    sinks.write_history(df, history)
+    sinks.write_period(df, history, first, last)
     return spark.read.parquet(history).select(*df.columns)
 
 
@@ -282,7 +282,7 @@ def run_hourly_peaks_backfill(spark: SparkSession, tables_dir: str, as_of=DEFAUL
     df = hourly_peaks_history(read_counters(spark, tables_dir, first, last, tz), tables.clients(spark, tables_dir),
                               tables.zones(spark, tables_dir), first, last, as_of, tz)
     history = history or run_folder(spark, "hourly_peaks_history")
-    sinks.write_history(df, history)
+    sinks.write_period(df, history, first, last)
     return spark.read.parquet(history).select(*df.columns)
 
 

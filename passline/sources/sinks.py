@@ -8,6 +8,7 @@ that is being rewritten. Writers leave earlier versions in place.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,19 @@ def write_day(df: DataFrame, target: str, partition_col: str, value) -> None:
     df.drop(partition_col).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={value}")
 
 
+def write_period(df: DataFrame, target: str, first, last, partition_col: str = "date") -> None:
+    """Replaces every date partition from ``first`` to ``last``: dates with rows get them, the others
+    become empty, so a backfill never keeps an earlier run's rows for a date that now has none."""
+    write_history(df, target, partition_col)
+    present = {r[0] for r in df.select(partition_col).distinct().collect()}
+    first, last = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
+    empty = df.limit(0)
+    for i in range((last - first).days + 1):
+        day = first + dt.timedelta(days=i)
+        if day not in present:
+            write_day(empty, target, partition_col, day)
+
+
 def read_history(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
     r = spark.read
     if schema is not None:

@@ -75,3 +75,11 @@ def test_write_day_replaces_with_empty_result(spark, scratch):
     sinks.write_history(rows, table)
     sinks.write_day(rows.where("v > 5"), table, "date", dt.date(2024, 3, 14))
     assert sorted((r.date.day, r.v) for r in spark.read.parquet(table).collect()) == [(15, 2)]
+
+
+def test_write_period_empties_dates_without_rows(spark, scratch):
+    table = f"{scratch}/period"
+    rows = spark.createDataFrame([(dt.date(2024, 3, 14), 1), (dt.date(2024, 3, 15), 2)], "date date, v int")
+    sinks.write_history(rows, table)
+    sinks.write_period(rows.where("v = 2"), table, "2024-03-14", "2024-03-16")
+    assert sorted((r.date.day, r.v) for r in spark.read.parquet(table).collect()) == [(15, 2)]
