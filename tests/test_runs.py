@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from passline.plans import daily, demographics, monitoring, visits
@@ -92,3 +93,12 @@ def test_demographic_rerun_with_empty_window_never_repeats_old_rows(spark, scrat
     assert again.count() == 0
     stored = spark.read.parquet(f"{scratch}/run/profiles").where(F.col("run_date") == "2024-03-14")
     assert stored.count() == 0
+
+
+@pytest.mark.parametrize("job", [monitoring.run_hourly_peaks, daily.run_daily_state, demographics.run_daily_demographics,
+                                 visits.run_visit_daily_state, visits.run_visit_hourly_counts])
+def test_single_day_history_rerun_is_unchanged(spark, scratch, job):
+    first = _rows(job(spark, _tables(), history=scratch))
+    again = _rows(job(spark, _tables(), history=scratch))
+    assert again == first
+    assert _rows(spark.read.parquet(scratch).drop("date")) == _rows(job(spark, _tables(), history=scratch).drop("date"))
