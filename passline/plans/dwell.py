@@ -17,6 +17,7 @@ from passline.functions import sql as _q
 from passline.operators import pairing
 from passline.plans.feeds import typed_crossings
 from passline.schemas import SENSOR
+from passline.session import materialize
 from passline.sources import tables
 
 GENDERS = ("female", "male")
@@ -187,9 +188,9 @@ def approx_dwell_quantiles(pairs_all_days: DataFrame, accuracy: int = 10000) ->
 def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
     """Pair count and mean dwell of the four policies per sensor, gender and day.
 
-    The four matchings share one scan of the events; Spark reuses its shuffle.
+    The four matchings share one scan of the events, stored once so none repeats it.
     """
-    sc = pairing.scan(day_events(crossings, tz), DAY_KEY, chunk_seconds)
+    sc = materialize(pairing.scan(day_events(crossings, tz), DAY_KEY, chunk_seconds))
     allp = None
     for policy, keep in (("fifo", False), ("lifo", False), ("last_in", None), ("first_in", None)):
         p = pairing.pair_scanned(sc, DAY_KEY, policy, keep_open=keep)
