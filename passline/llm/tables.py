@@ -40,3 +40,17 @@ def with_total_before(df: DataFrame, order: list[str], value: Column, name: str)
         .withColumn(name, F.col("_start") + F.col("_within"))
         .drop("_range", "_value", "_start", "_within")
     )
+
+
+def in_sample(df: DataFrame, rows: int, *key: str) -> Column:
+    """True for about nine tenths of ``rows`` rows of ``df``, or for all if there are no more.
+
+    A hash of ``key`` decides, so the same rows are taken every time.
+    """
+    share = 0.9 * rows / max(df.count(), 1)
+    return F.lit(True) if share >= 0.9 else F.pmod(F.xxhash64(*key, F.lit(1)), F.lit(1 << 40)) < int(share * (1 << 40))
+
+
+def sampled(df: DataFrame, rows: int, *key: str) -> DataFrame:
+    """The rows that ``in_sample`` takes, and never more than ``rows``, even if many share a key."""
+    return df.where(in_sample(df, rows, *key)).limit(rows)
