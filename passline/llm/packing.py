@@ -13,7 +13,8 @@ from passline.llm.tables import stored, with_total_before
 from passline.llm.words import encoder, vocabulary_file
 
 #: Hashed vector entries, dimensions they are projected to, and bits of each dimension on the curve.
-BUCKETS, DIMENSIONS, BITS = 4096, 3, 20
+BUCKETS, DIMENSIONS, BITS = 1024, 3, 20
+_BUCKET_OF = np.random.default_rng(11).integers(0, BUCKETS, 1 << 16)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -47,12 +48,11 @@ def _directions() -> np.ndarray:
     return np.random.default_rng(7).choice([-1.0, 1.0], (BUCKETS, DIMENSIONS))
 
 
-def curve_key(ids: np.ndarray, directions: np.ndarray) -> int:
-    """Where a document lies on the curve: its hashed token counts, scaled to length 1 and projected to few dimensions."""
-    counts = np.sqrt(np.bincount(ids * 2654435761 % 2**32 * BUCKETS >> 32, minlength=BUCKETS))
-    place = counts @ directions / (np.sqrt((counts ** 2).sum()) * 8 + 1e-9)
-    cells = np.clip((place + 1) / 2, 0, 1) * (2**BITS - 1)
-    return int(hilbert_keys(cells.astype(np.int64)[None])[0])
+def curve_keys(documents: list[np.ndarray], directions: np.ndarray) -> np.ndarray:
+    """Where documents lie on the curve: their hashed token counts, scaled to length 1 and projected to few dimensions."""
+    counts = np.sqrt([np.bincount(_BUCKET_OF[ids & 0xFFFF], minlength=BUCKETS) for ids in documents])
+    places = counts @ directions / (np.linalg.norm(counts, axis=1, keepdims=True) * 8 + 1e-9)
+    return hilbert_keys((np.clip((places + 1) / 2, 0, 1) * (2**BITS - 1)).astype(np.int64))
 
 
 def packed(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id",
@@ -77,10 +77,10 @@ def packed(docs: DataFrame, tokenizer_file: str, length: int = 2048, end_id: int
             texts = batch.column(1)
             for at in range(0, batch.num_rows, 500):
                 ids = [encode(t or "") + end for t in texts[at:at + 500].to_pylist()]
-                numbers = [np.frombuffer(i, "<u4").astype(np.int64) for i in ids]
+                numbers = [np.frombuffer(i, "<u4") for i in ids]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[at:at + 500],
-                    pa.array([curve_key(n, directions) for n in numbers], pa.int64()),
+                    pa.array(curve_keys(numbers, directions), pa.int64()),
                     pa.array([len(n) for n in numbers], pa.int64()),
                     pa.array([n.astype("<u2").tobytes() if n.max() < 1 << 16 else i for n, i in zip(numbers, ids)], pa.binary()),
                 ], ["id", "key", "n", "ids"])

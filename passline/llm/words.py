@@ -19,8 +19,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-#: Words kept per Python worker; when full, the table starts anew, which costs time but no memory.
-KNOWN_WORDS = 700_000
+#: Words kept per Python worker.
+KNOWN_WORDS = 1_200_000
 
 # Marks that often end a word. Tokenizers cut between a letter and a mark, whatever their pattern.
 _MARKS = ".,;:!?#$%&*"
@@ -41,16 +41,22 @@ _BYTE_LETTERS = _byte_letters()
 
 
 class Known(dict):
-    """A table that makes missing entries itself and stays bounded."""
+    """A table that makes missing entries itself and keeps the ``most`` recent ones at most.
+
+    A full half becomes the older half. Words found there move to the new one; the rest goes when that is full.
+    """
 
     def __init__(self, make, most: int = KNOWN_WORDS):
         super().__init__()
-        self.make, self.most = make, most
+        self.make, self.most, self.older = make, most, {}
 
     def __missing__(self, word):
-        made = self.make(word)
+        made = self.older.get(word)
+        if made is None:
+            made = self.make(word)
         if len(word) <= 64:
-            if len(self) >= self.most:
+            if len(self) >= self.most // 2:
+                self.older = dict(self)
                 self.clear()
             self[word] = made
         return made
