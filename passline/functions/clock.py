@@ -53,9 +53,14 @@ def parse_wall_clock(col) -> Column:
     return F.when(c.rlike(WALL_CLOCK_PATTERN), part.try_cast("timestamp_ntz"))
 
 
+def _local_micros(ts, tz: str) -> Column:
+    """Local wall-clock time as microseconds since 1970-01-01 00:00."""
+    return F.unix_micros(F.from_utc_timestamp(_c(ts), tz))
+
+
 def to_local(ts, tz: str = DEFAULT_TZ) -> Column:
-    """An instant as local wall-clock time (``timestamp_ntz``) in ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), _c(ts))
+    """An instant as local wall-clock time (``timestamp_ntz``) in ``tz``, whatever the session's zone."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '0.000001' SECOND") * _local_micros(ts, tz)
 
 
 def local_date(ts, tz: str = DEFAULT_TZ) -> Column:
@@ -110,7 +115,8 @@ def utc_offset_text(ts, tz: str = DEFAULT_TZ) -> Column:
 def format_instant(ts, tz: str = DEFAULT_TZ) -> Column:
     """Local time with offset and six fraction digits: ``2024-03-14 11:53:29.142810+07:00``."""
     c = _c(ts)
-    return F.concat(F.date_format(to_local(c, tz), "yyyy-MM-dd HH:mm:ss.SSSSSS"), utc_offset_text(c, tz))
+    seconds = F.substring(to_local(c, tz).cast("string"), 1, 19)
+    return F.concat(seconds, F.format_string(".%06d", F.pmod(F.unix_micros(c), F.lit(1_000_000))), utc_offset_text(c, tz))
 
 
 def interval_micros(col) -> Column:
@@ -176,18 +182,12 @@ def business_day_bounds(date, tz: str = DEFAULT_TZ) -> tuple[dt.datetime, dt.dat
     )
 
 
-def text_date_prefixes(start: dt.datetime, end: dt.datetime, slack_days: int = 1) -> list[str]:
-    """Date prefixes that instant text of ``[start, end]`` can begin with, whatever its offset.
+def text_dates(start: dt.datetime, end: dt.datetime) -> tuple[str, str]:
+    """First date, and the day after the last, that instant text of ``[start, end]`` can begin with.
 
     Text is written in some offset within a day of UTC, so its written date lies
-    within a day of the UTC date. A ``startswith`` filter on these prefixes can be
-    pushed into the Parquet scan, where row-group statistics skip unrelated days.
+    within a day of the UTC date.
     """
-    first = start.astimezone(dt.timezone.utc).date() - dt.timedelta(days=slack_days)
-    last = end.astimezone(dt.timezone.utc).date() + dt.timedelta(days=slack_days)
-    out = []
-    d = first
-    while d <= last:
-        out.append(d.isoformat())
-        d += dt.timedelta(days=1)
-    return out
+    first = start.astimezone(dt.timezone.utc).date() - dt.timedelta(days=1)
+    after = end.astimezone(dt.timezone.utc).date() + dt.timedelta(days=2)
+    return first.isoformat(), after.isoformat()

@@ -1,7 +1,7 @@
 """Row filters: camera kind, time windows, local days and identifier checks.
 
 Time windows compare instants, never text. Where the input still holds raw
-time text, :func:`text_on_dates` adds a coarse ``startswith`` filter on the text
+time text, :func:`text_on_dates` adds a coarse range of dates on the text
 that Parquet can evaluate against row-group statistics, so unrelated days are
 skipped at the scan; the exact instant filter follows it.
 """
@@ -9,18 +9,14 @@ skipped at the scan; the exact instant filter follows it.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passline import DEFAULT_TZ
 from passline.functions import clock
 from passline.functions.labels import is_digits
 
-# Windows longer than this many days skip the text pre-filter: it would prune little.
-MAX_PREFIX_DAYS = 62
-
 
 def by_camera(df: DataFrame, kind: str) -> DataFrame:
     """Rows of one camera kind, compared exactly (``far`` or ``near``)."""
@@ -40,11 +36,15 @@ def on_local_date(df: DataFrame, col: str, date, tz: str = DEFAULT_TZ) -> DataFr
 
 
 def on_local_dates(df: DataFrame, col: str, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Rows whose instant falls on a local date from ``first`` to ``last``, inclusive."""
-    start, _ = clock.day_bounds(first, tz)
-    _, end = clock.day_bounds(last, tz)
+    """Rows whose instant falls on a local date from ``first`` to ``last``, inclusive; None leaves that side open.
+
+    Rows without an instant are on no date.
+    """
     c = F.col(col)
-    return df.where((c >= clock.instant_lit(start)) & (c < clock.instant_lit(end)))
+    out = df.where(c.isNotNull())
+    if first is not None:
+        out = out.where(c >= clock.instant_lit(clock.day_bounds(first, tz)[0]))
+    return out if last is None else out.where(c < clock.instant_lit(clock.day_bounds(last, tz)[1]))
 
 
 def business_day(df: DataFrame, col: str, date, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -72,11 +72,8 @@ def text_on_dates(df: DataFrame, text_col: str, start: dt.datetime, end: dt.date
     Keeps any text whose written date could belong to the window under any
     offset within a day of UTC. It never drops a row the exact filter keeps.
     """
-    prefixes = clock.text_date_prefixes(start, end)
-    if len(prefixes) > MAX_PREFIX_DAYS:
-        return df
-    cond: Column = reduce(lambda a, b: a | b, [F.col(text_col).startswith(p) for p in prefixes])
-    return df.where(cond)
+    first, after = clock.text_dates(start, end)
+    return df.where((F.col(text_col) >= first) & (F.col(text_col) < after))
 
 
 def text_on_local_date(df: DataFrame, text_col: str, date, tz: str = DEFAULT_TZ) -> DataFrame:

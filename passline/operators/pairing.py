@@ -22,15 +22,13 @@ orphan exactly when it lowers ``P``, and ``-P`` orphans have been seen so far.
 So every policy reduces to running sums and running minima, i.e. prefix scans.
 
 A single window per key would put all events of a key into one sorted task, and
-one busy sensor can hold a large share of all events. Instead each key's time
-line is cut into chunks (fixed spans of ``chunk_seconds``, 15 minutes by default). Rows are shuffled
-once by ``(key, chunk)``; a window inside each chunk computes local prefixes; a
-small per-chunk summary (one row per key and chunk) is scanned per key to get
-each chunk's carry-in (offset, running minimum, counts, last event), and the
-carry is joined back. Pairs are then matched by a grouping on ``(key, ordinal)``,
-whose groups hold at most two rows. No step holds a whole key in one task
-except the per-chunk summary scan, whose size is bounded by the number of
-chunks, not the number of events.
+one busy sensor can hold a large share of all events. Instead all events are
+range-partitioned by key, time and id, which cuts a busy key into as many ranges
+as its rows need. A window inside each key's part of a range computes local
+prefixes; a small summary (one row per key and range) is scanned per key to get
+each part's carry-in (offset, running minimum, counts, last event), and the carry
+is joined back. Pairs are then matched by a grouping on ``(key, ordinal)``, whose
+groups hold at most two rows. More events need more ranges, not larger ones.
 """
 
 from __future__ import annotations
@@ -61,21 +59,26 @@ def events(df: DataFrame, keys: list[str], time_col: str, kind_col: str, id_col:
     )
 
 
-def _chunk(seconds: int):
-    return F.floor(F.unix_micros("t") / F.lit(seconds * 1_000_000))
+def in_ranges(df: DataFrame, order: list[str], ranges: int | None = None) -> DataFrame:
+    """Deals rows into ranges of about equal size in ``order``, numbered upwards in ``_chunk``.
+
+    Rows equal in ``order`` share a range. Without ``ranges`` there are as many as
+    the session has shuffle partitions.
+    """
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    return dealt.withColumn("_chunk", F.spark_partition_id())
 
 
-def scan(ev: DataFrame, keys: list[str], chunk_seconds: int = 900, dedupe: bool = True) -> DataFrame:
+def scan(ev: DataFrame, keys: list[str], ranges: int | None = None, dedupe: bool = True) -> DataFrame:
     """Per event: ``inside`` (after it), ``orphan``, ``entry_no``, ``exit_no``, ``exits_before``,
     and the previous event of its key (``prev_is_entry``, ``prev_t``, ``prev_id``).
 
     ``entry_no`` numbers entries of the key from 1; ``exit_no`` numbers the
     non-orphan exits from 1. ``dedupe`` keeps one event per id: repeated
-    deliveries are identical rows, so they share key and chunk and are removed
-    inside the one shuffle.
+    deliveries are identical rows, so they share key and range and are removed there.
     """
     part = [*keys, "_chunk"]
-    ev = ev.withColumn("_chunk", _chunk(chunk_seconds)).repartition(*part)
+    ev = in_ranges(ev, [*keys, *_ORDER], ranges).repartition(*part)
     if dedupe:
         ev = ev.dropDuplicates([*part, "id"])
     w = Window.partitionBy(*part).orderBy(*_ORDER)
@@ -155,7 +158,7 @@ def _levels(scanned: DataFrame, keys: list[str]) -> DataFrame:
     return s.withColumn("_pos", F.col("_before") + F.col("_lr"))
 
 
-def pair_events(ev: DataFrame, keys: list[str], policy: str = "fifo", chunk_seconds: int = 900,
+def pair_events(ev: DataFrame, keys: list[str], policy: str = "fifo", ranges: int | None = None,
                 carry: list[str] = (), keep_open: bool | None = None, dedupe: bool = True) -> DataFrame:
     """Pairs entries with exits per key. Returns ``keys``, ``t_in``, ``id_in``, ``t_out``, ``id_out``
     and ``{c}_in``/``{c}_out`` for each carried column.
@@ -163,7 +166,7 @@ def pair_events(ev: DataFrame, keys: list[str], policy: str = "fifo", chunk_seco
     ``keep_open`` keeps entries that no exit closed, with NULL exit columns
     (the default for ``lifo`` only).
     """
-    return pair_scanned(scan(ev, keys, chunk_seconds, dedupe), keys, policy, carry, keep_open)
+    return pair_scanned(scan(ev, keys, ranges, dedupe), keys, policy, carry, keep_open)
 
 
 def pair_scanned(sc: DataFrame, keys: list[str], policy: str = "fifo", carry: list[str] = (),
@@ -204,12 +207,12 @@ def pair_scanned(sc: DataFrame, keys: list[str], policy: str = "fifo", carry: li
                     *[F.col(f"_out.{c}").alias(f"{c}_out") for c in carry])
 
 
-def orphan_exits(ev: DataFrame, keys: list[str], chunk_seconds: int = 900) -> DataFrame:
+def orphan_exits(ev: DataFrame, keys: list[str], ranges: int | None = None) -> DataFrame:
     """Exits that find nobody inside their key."""
-    return scan(ev, keys, chunk_seconds).where(F.col("orphan")).select(*keys, "t", "id")
+    return scan(ev, keys, ranges).where(F.col("orphan")).select(*keys, "t", "id")
 
 
-def open_entries(ev: DataFrame, keys: list[str], chunk_seconds: int = 900) -> DataFrame:
+def open_entries(ev: DataFrame, keys: list[str], ranges: int | None = None) -> DataFrame:
     """Entries still waiting at the end of their key under ``fifo``."""
-    pairs = pair_events(ev, keys, "fifo", chunk_seconds, keep_open=True)
+    pairs = pair_events(ev, keys, "fifo", ranges, keep_open=True)
     return pairs.where(F.col("t_out").isNull()).select(*keys, F.col("t_in").alias("t"), F.col("id_in").alias("id"))

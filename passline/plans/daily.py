@@ -18,7 +18,7 @@ from passline.operators.filters import in_range, on_local_dates, text_on_dates
 from passline.operators.quality import check_table
 from passline.operators.readings import with_names
 from passline.plans import monitoring
-from passline.plans.dwell import GENDERS, events_sql, fifo_sql, read_crossings, scan_sql
+from passline.plans.dwell import GENDERS, events_sql, fifo_sql, scan_sql
 from passline.plans.feeds import typed_crossings
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE, FIRST_DATE, LAST_DATE
 from passline.schemas import SENSOR
@@ -28,7 +28,7 @@ from passline.sources import sinks, tables
 ARRIVAL_KEY = ["arrival_date", *SENSOR, "gender"]
 
 
-def arrival_pairs(crossings: DataFrame, first, last, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def arrival_pairs(crossings: DataFrame, first, last, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """First-in first-out pairs of the crossings that arrived on each local date from ``first`` to ``last``.
 
     Pairing for one date uses only that date's arrivals: the arrival date is
@@ -37,7 +37,7 @@ def arrival_pairs(crossings: DataFrame, first, last, tz: str = DEFAULT_TZ, chunk
     c = on_local_dates(crossings.where(F.col("gender").isin(*GENDERS)), "created_at", first, last, tz)
     c = c.withColumn("arrival_date", clock.local_date("created_at", tz))
     ev = pairing.events(c, ARRIVAL_KEY, "activity_date", "activity")
-    return pairing.pair_events(ev, ARRIVAL_KEY, "fifo", chunk_seconds).select(
+    return pairing.pair_events(ev, ARRIVAL_KEY, "fifo", ranges).select(
         *ARRIVAL_KEY, F.col("t_in").alias("activity_date_in"), F.col("t_out").alias("activity_date_out"))
 
 
@@ -109,8 +109,14 @@ def csv_rows(pairs: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 # -------------------------------------------------------------------------- jobs over a folder
 
 
+def arrivals(spark: SparkSession, tables_dir: str, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Typed crossings whose arrival text may lie on ``first`` to ``last``; the scan skips other days."""
+    start, end = clock.day_bounds(first, tz)[0], clock.day_bounds(last, tz)[1]
+    return typed_crossings(text_on_dates(tables.crossings(spark, tables_dir), "created_at", start, end))
+
+
 def _inputs(spark, tables_dir, first, last, tz):
-    return (monitoring.read_counters(spark, tables_dir, first, last, tz), read_crossings(spark, tables_dir),
+    return (monitoring.read_counters(spark, tables_dir, first, last, tz), arrivals(spark, tables_dir, first, last, tz),
             tables.clients(spark, tables_dir), tables.zones(spark, tables_dir))
 
 
@@ -118,7 +124,7 @@ def run_dwell_pairs(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, sta
                     tz: str = DEFAULT_TZ) -> DataFrame:
     """Pairs the crossings that arrived on ``date`` and replaces the dwell pairs staging table."""
     staging = staging or run_folder(spark, "dwell_pairs")
-    sinks.replace(dwell_pairs(read_crossings(spark, tables_dir), date, tz), staging)
+    sinks.replace(dwell_pairs(arrivals(spark, tables_dir, date, date, tz), date, tz), staging)
     return spark.read.parquet(staging)
 
 
@@ -142,8 +148,9 @@ def run_daily_state_backfill(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 
 def run_history_partition_check(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                                 history: str | None = None, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Builds the daily state history, then checks that ``date`` has rows."""
-    built = run_daily_state_backfill(spark, tables_dir, as_of, history=history, tz=tz)
+    """Builds the daily state history up to ``date`` at least, then checks that ``date`` has rows."""
+    day = str(clock.as_date(date))
+    built = run_daily_state_backfill(spark, tables_dir, as_of, min(FIRST_DATE, day), max(LAST_DATE, day), history, tz)
     return history_partition_check(built, date)
 
 
@@ -158,7 +165,7 @@ def run_stage_crossings(spark: SparkSession, tables_dir: str, start="2024-03-14T
 def run_dwell_pairs_csv_export(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, folder: str | None = None,
                                tz: str = DEFAULT_TZ) -> DataFrame:
     """Writes the pairs of arrival date ``date`` as CSV files with a header; returns the text rows."""
-    rows = csv_rows(dwell_pairs(read_crossings(spark, tables_dir), date, tz), tz)
+    rows = csv_rows(dwell_pairs(arrivals(spark, tables_dir, date, date, tz), date, tz), tz)
     folder = folder or run_folder(spark, "dwell_pairs_csv")
     sinks.export_csv(rows, folder)
     return spark.read.schema(rows.schema).option("header", "true").csv(folder)
@@ -170,13 +177,14 @@ def daily_history_run(spark: SparkSession, tables_dir: str, folder: str, date=DE
 
     Steps: stage the business day's crossings; pair the day's arrivals into the
     replaced dwell pairs table; overwrite the daily state and hourly peaks
-    partitions of ``date``; check that the daily state partition is not empty.
+    partitions of ``date``; check that the daily state partition is not empty and
+    store the outcome in ``checks``.
     Every write replaces what an earlier run for ``date`` wrote.
     """
     start, end = clock.business_day_bounds(date, tz)
     raw = tables.crossings(spark, tables_dir)
     sinks.replace(stage_crossings(raw, start, end), f"{folder}/staged_crossings")
-    sinks.replace(dwell_pairs(typed_crossings(raw), date, tz), f"{folder}/dwell_pairs")
+    sinks.replace(dwell_pairs(arrivals(spark, tables_dir, date, date, tz), date, tz), f"{folder}/dwell_pairs")
     # The day's mean dwell comes from the pairs just written, not from pairing again.
     pairs = spark.read.parquet(f"{folder}/dwell_pairs").withColumn("arrival_date", F.lit(clock.as_date(date)))
     readings = monitoring.read_counters(spark, tables_dir, date, date, tz)
@@ -186,7 +194,8 @@ def daily_history_run(spark: SparkSession, tables_dir: str, folder: str, date=DE
     sinks.write_day(state, f"{folder}/daily_state", "date", d)
     sinks.write_day(monitoring.hourly_peaks(readings, clients, zones, date, as_of, tz), f"{folder}/hourly_peaks", "date", d)
     history = spark.read.parquet(f"{folder}/daily_state")
-    check = history_partition_check(history, date)
+    sinks.write_day(history_partition_check(history, date), f"{folder}/checks", "date", d)
+    check = spark.read.parquet(f"{folder}/checks/date={d}")
     cols = ["date", "created_at", "client_id", "client_name", "zone_id", "zone_name", "gender", "age", "count",
             "avg_dwell_time"]
     return history.where(F.col("date") == F.lit(d)).select(*cols), check

@@ -146,18 +146,18 @@ def approx_age_quantiles(profiles: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("_q")[1].cast("int").alias("p50"), F.col("_q")[2].cast("int").alias("p75")))
 
 
-def approx_distinct_tracks(detections: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_tracks(detections: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct tracks per date, client and zone, both camera types.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` keeps a fixed-size
-    sketch per group; repeated deliveries cannot change a distinct count, so no
-    de-duplication is needed.
+    A HyperLogLog sketch of ``2**precision`` registers per group is exact for small
+    groups and within about 1% for large ones at the default. Repeated
+    deliveries cannot change a distinct count, so no de-duplication is needed.
     """
     d = detections.withColumn("object_id", digits_to_long("object_id")).where(F.col("object_id").isNotNull())
     d = d.withColumn("session_id", session_key("session_id")).where(F.col("recording_time").isNotNull())
     key = F.xxhash64(*[F.col(c) for c in TRACK])
     return (d.groupBy(F.to_date("recording_time").alias("date"), "client_id", "zone_id")
-            .agg(F.approx_count_distinct(key, rsd).cast("double").alias("tracks")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, precision)).cast("double").alias("tracks")))
 
 
 def session_summary(detections: DataFrame) -> DataFrame:
@@ -201,8 +201,7 @@ def store_profiles(spark: SparkSession, profiles: DataFrame, store: str, buckets
 
     Only the hash buckets holding the given tracks are rewritten.
     """
-    upsert_partitions(spark, profiles.withColumn("_bucket", profile_bucket(buckets)), store, TRACK, "_bucket",
-                      files_per_partition=1)
+    upsert_partitions(spark, profiles.withColumn("_bucket", profile_bucket(buckets)), store, TRACK, "_bucket")
 
 
 def read_profiles(spark: SparkSession, store: str) -> DataFrame:

@@ -47,17 +47,17 @@ def _pairs_out(pairs: DataFrame, keys: list[str], t_in: str, t_out: str) -> Data
 # -------------------------------------------------------------------------- pairs per policy
 
 
-def dwell_pairs_all_days(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def dwell_pairs_all_days(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """First-in first-out pairs over the whole history, keyed by sensor, gender and local date."""
-    p = pairing.pair_events(day_events(crossings, tz), DAY_KEY, "fifo", chunk_seconds)
+    p = pairing.pair_events(day_events(crossings, tz), DAY_KEY, "fifo", ranges)
     return p.select(*DAY_KEY, F.col("t_in").alias("activity_date_in"), F.col("t_out").alias("activity_date_out"),
                     (F.col("t_out") - F.col("t_in")).alias("dwell"))
 
 
 def policy_pairs(crossings: DataFrame, policy: str, keep_open: bool | None = None, tz: str = DEFAULT_TZ,
-                 chunk_seconds: int = 900) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Pairs of one policy, keyed by sensor, gender and local date."""
-    p = pairing.pair_events(day_events(crossings, tz), DAY_KEY, policy, chunk_seconds, keep_open=keep_open)
+    p = pairing.pair_events(day_events(crossings, tz), DAY_KEY, policy, ranges, keep_open=keep_open)
     return _pairs_out(p, DAY_KEY, "activity_time_in", "activity_time_out")
 
 
@@ -81,7 +81,7 @@ def first_in_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     return policy_pairs(crossings, "first_in", None, tz)
 
 
-def pooled_fifo_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def pooled_fifo_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """First-in first-out per sensor and day with genders pooled, each exit instant used once.
 
     Exits of one key at the same instant merge into one exit carrying the gender
@@ -94,26 +94,26 @@ def pooled_fifo_pairs(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds:
              .agg(F.min(F.struct("id", "gender")).alias("_first"))
              .select(*keys, "t", F.lit(0).alias("is_entry"), F.col("_first.id").alias("id"),
                      F.col("_first.gender").alias("gender")))
-    p = pairing.pair_events(entries.unionByName(exits), keys, "fifo", chunk_seconds, carry=["gender"])
+    p = pairing.pair_events(entries.unionByName(exits), keys, "fifo", ranges, carry=["gender"])
     return p.select(*keys, "gender_in", "gender_out", F.col("t_in").alias("activity_time_in"),
                     F.col("t_out").alias("activity_time_out"))
 
 
-def orphan_exits(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def orphan_exits(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """Exits that find nobody inside their sensor, gender and day."""
-    o = pairing.orphan_exits(day_events(crossings, tz), DAY_KEY, chunk_seconds)
+    o = pairing.orphan_exits(day_events(crossings, tz), DAY_KEY, ranges)
     return o.select("id", *DAY_KEY, F.col("t").alias("activity_date"))
 
 
-def open_entries(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def open_entries(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """Entries still waiting at the end of their sensor, gender and day under first-in first-out."""
-    o = pairing.open_entries(day_events(crossings, tz), DAY_KEY, chunk_seconds)
+    o = pairing.open_entries(day_events(crossings, tz), DAY_KEY, ranges)
     return o.select("id", *DAY_KEY, F.col("t").alias("activity_date"))
 
 
-def zone_occupancy_5min(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def zone_occupancy_5min(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """People inside per sensor, gender and day at the end of each local five-minute bucket with events."""
-    sc = pairing.scan(day_events(crossings, tz), DAY_KEY, chunk_seconds)
+    sc = pairing.scan(day_events(crossings, tz), DAY_KEY, ranges)
     sc = sc.withColumn("hour", clock.bucket_label(clock.to_local("t", tz)))
     return sc.groupBy(*DAY_KEY, "hour").agg(
         F.sum("is_entry").cast("bigint").alias("entries"),
@@ -122,14 +122,14 @@ def zone_occupancy_5min(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_second
     ).select(*DAY_KEY, "hour", "entries", "exits", F.col("_last.inside").cast("bigint").alias("inside"))
 
 
-def occupancy_by_zone_hour(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def occupancy_by_zone_hour(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """People inside each zone at the end of every local hour of a day with events, devices and genders summed.
 
     A sensor-gender key without events in an hour keeps its last count (0
     before its first event). The 24 hours of a key-day come from a per-key
     ``explode``; the carry-forward window runs over those 24 rows only.
     """
-    sc = pairing.scan(day_events(crossings, tz), DAY_KEY, chunk_seconds)
+    sc = pairing.scan(day_events(crossings, tz), DAY_KEY, ranges)
     sc = sc.withColumn("hour", F.hour(clock.to_local("t", tz)))
     per_hour = sc.groupBy(*DAY_KEY, "hour").agg(F.max(F.struct("t", "is_entry", "id", "inside")).alias("_last"))
     per_hour = per_hour.select(*DAY_KEY, "hour", F.col("_last.inside").alias("_inside"))
@@ -185,12 +185,12 @@ def approx_dwell_quantiles(pairs_all_days: DataFrame, accuracy: int = 10000) ->
             .select("date", "client_id", "zone_id", "pairs", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")))
 
 
-def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def pairing_policy_comparison(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """Pair count and mean dwell of the four policies per sensor, gender and day.
 
     The four matchings share one scan of the events, stored once so none repeats it.
     """
-    sc = materialize(pairing.scan(day_events(crossings, tz), DAY_KEY, chunk_seconds))
+    sc = materialize(pairing.scan(day_events(crossings, tz), DAY_KEY, ranges))
     allp = None
     for policy, keep in (("fifo", False), ("lifo", False), ("last_in", None), ("first_in", None)):
         p = pairing.pair_scanned(sc, DAY_KEY, policy, keep_open=keep)

@@ -26,8 +26,9 @@ from passline.operators.filters import by_camera, on_local_dates, text_on_dates,
 from passline.operators.readings import reading_at_max, unpivot_gender, with_names
 from passline.plans.feeds import has_all, typed_counters
 from passline.schemas import COUNT_COLUMNS, READINGS, SENSOR, STORED_READINGS
-from passline.session import run_folder
+from passline.session import materialize, run_folder
 from passline.sources import sinks, tables
+from passline.sources.partitioned import append_new_ids
 
 DEFAULT_DATE = "2024-03-14"
 DEFAULT_AS_OF = "2024-03-14T18:00:30+07:00"
@@ -43,16 +44,24 @@ def _audit(as_of) -> F.Column:
 def read_counters(spark: SparkSession, tables_dir: str, first=None, last=None, tz: str = DEFAULT_TZ) -> DataFrame:
     """Typed counter readings; with ``first``/``last`` the scan skips text of other days."""
     raw = tables.counter_readings(spark, tables_dir)
-    if first is not None:
-        start, _ = clock.day_bounds(first, tz)
-        _, end = clock.day_bounds(last if last is not None else first, tz)
-        raw = text_on_dates(raw, "recording_time", start, end)
+    if first is not None and last is not None:
+        raw = text_on_dates(raw, "recording_time", clock.day_bounds(first, tz)[0], clock.day_bounds(last, tz)[1])
     return typed_counters(raw)
 
 
 # ------------------------------------------------------------------------------ zone state
 
 
+# Columns that decide which reading of a group wins, most important first.
+STATE_ORDER = ["visitor_in", "recording_time", "female_in", "male_in"]
+PEAK_ORDER = ["visitor_peak", "arrival_unknown", "created_at", "female_peak", "male_peak"]
+
+
+def highest(readings: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The winning reading per group; the winners of parts can be compared again for that of the whole."""
+    return reading_at_max(readings, keys, [(c, F.col(c)) for c in order])
+
+
 def winning_readings(readings: DataFrame, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per local date and sensor, the far reading with the highest ``visitor_in``.
 
@@ -63,11 +72,7 @@ def winning_readings(readings: DataFrame, first, last, tz: str = DEFAULT_TZ) ->
     far = by_camera(readings, "far").where(F.col("visitor_in").isNotNull())
     far = on_local_dates(far, "recording_time", first, last, tz)
     far = far.withColumn("date", clock.local_date("recording_time", tz))
-    return reading_at_max(
-        far, ["date", *SENSOR],
-        [("visitor_in", F.col("visitor_in")), ("recording_time", F.col("recording_time")),
-         ("female_in", F.col("female_in")), ("male_in", F.col("male_in"))],
-    )
+    return highest(far, ["date", *SENSOR], STATE_ORDER)
 
 
 def zone_state_by_device(readings: DataFrame, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
@@ -106,8 +111,8 @@ def zone_state_history(readings: DataFrame, clients: DataFrame, zones: DataFrame
 # ------------------------------------------------------------------------------ zone peaks
 
 
-def zone_peaks_by_device(readings: DataFrame, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Per local date, sensor and five-minute bucket, the peak counts of the bucket's highest reading.
+def winning_peaks(readings: DataFrame, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per local date, sensor and five-minute bucket, the far reading with the most people present.
 
     Ties go to the latest ``created_at``, where a NULL (unparsable) arrival time
     beats any value, then to the higher female and male peaks.
@@ -116,12 +121,12 @@ def zone_peaks_by_device(readings: DataFrame, first, last, tz: str = DEFAULT_TZ)
     far = on_local_dates(far, "recording_time", first, last, tz)
     wall = clock.to_local("recording_time", tz)
     far = far.withColumn("date", F.to_date(wall)).withColumn("hour", clock.bucket_label(wall))
-    best = reading_at_max(
-        far, ["date", *SENSOR, "hour"],
-        [("visitor_peak", F.col("visitor_peak")), ("arrival_unknown", F.col("created_at").isNull()),
-         ("created_at", F.col("created_at")), ("female_peak", F.col("female_peak")),
-         ("male_peak", F.col("male_peak"))],
-    )
+    return highest(far.withColumn("arrival_unknown", F.col("created_at").isNull()), ["date", *SENSOR, "hour"], PEAK_ORDER)
+
+
+def zone_peaks_by_device(readings: DataFrame, first, last, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per local date, sensor and five-minute bucket, the winning reading's female and male peaks."""
+    best = winning_peaks(readings, first, last, tz)
     return unpivot_gender(best, "female_peak", "male_peak", ["date", *SENSOR, "hour"])
 
 
@@ -192,23 +197,11 @@ def land_readings(spark: SparkSession, items: DataFrame, store: str, quarantine:
     the same event time as its first copy, so the check against stored ids only
     reads the store partitions of the dates in this batch.
     """
-    batch = items.dropDuplicates(["id_dynamo"]).withColumn(
-        "event_date", clock.local_date("recording_time", tz)).cache()
-    try:
-        good, bad = split_quarantine(batch)
-        for df, target in ((good, store), (bad, quarantine)):
-            if sinks.path_exists(spark, target):
-                dates = [r.event_date for r in df.select("event_date").distinct().collect()]
-                stored = spark.read.schema(STORED_READINGS).parquet(target)
-                known = [d for d in dates if d is not None]
-                cond = F.col("event_date").isin(known)
-                if None in dates:
-                    cond = cond | F.col("event_date").isNull()
-                stored_ids = stored.where(cond).select("id_dynamo")
-                df = df.join(stored_ids, "id_dynamo", "left_anti")
-            sinks.append(df, target, partition_by=["event_date"])
-    finally:
-        batch.unpersist()
+    batch = materialize(items.withColumn("event_date", clock.local_date("recording_time", tz)))
+    for rows, target in zip(split_quarantine(batch), (store, quarantine)):
+        append_new_ids(spark, rows, target, "id_dynamo", "event_date")
+        if not sinks.path_exists(spark, target):
+            sinks.append(rows.limit(0), target, partition_by=["event_date"])
 
 
 def read_store(spark: SparkSession, store: str, dates: list | None = None) -> DataFrame:
@@ -303,28 +296,39 @@ def run_ingest_counter_readings(spark: SparkSession, tables_dir: str, start="202
     return ingest_counters(spark, tables.counter_readings(spark, tables_dir), store, quarantine, start, end, tz)
 
 
+def last_arrival(spark: SparkSession, stores: list[str]) -> dt.datetime | None:
+    """The latest arrival time among stored items, None if there are none."""
+    found = [spark.read.schema(STORED_READINGS).parquet(s).agg(F.unix_micros(F.max("created_at"))).first()[0]
+             for s in stores if sinks.path_exists(spark, s)]
+    found = [micros for micros in found if micros is not None]
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=max(found)) if found else None
+
+
 def monitoring_refresh(spark: SparkSession, raw: DataFrame, clients: DataFrame, zones: DataFrame, store: str,
                        state_snapshot: str, peaks_snapshot: str, as_of=DEFAULT_AS_OF,
                        tz: str = DEFAULT_TZ) -> DataFrame:
     """The five-minute monitoring run.
 
-    1. If the store is new, land everything that arrived before this run's
-       slice, as if every earlier run had happened.
-    2. Land the trailing five-minute slice.
-    3. Rebuild today's zone state and zone peaks from the store alone and
-       replace both snapshots. Rerunning with the same ``as_of`` changes nothing.
+    1. Land every far item that arrived after the last landed one, up to this run
+       (its minute). After missed runs that is more than five minutes of items, and
+       for a new store all there are, as if every earlier run had happened.
+    2. Rebuild today's zone state and zone peaks from what has landed, items with
+       missing counts included, and replace both snapshots. Rerunning with the same
+       ``as_of`` changes nothing.
     """
     t = clock.as_instant(as_of).replace(second=0, microsecond=0)
     quarantine = f"{store.rstrip('/')}_quarantine"
-    if not sinks.path_exists(spark, store):
-        earlier = typed_far_items(raw).where(F.col("created_at") <= clock.instant_lit(t - dt.timedelta(minutes=5)))
-        land_readings(spark, earlier, store, quarantine, tz)
-    slice_items = trailing_slice(raw, as_of).select(
-        F.col("id").alias("id_dynamo"), *[c for c in READINGS.fieldNames() if c != "id_dynamo"])
-    land_readings(spark, slice_items, store, quarantine, tz)
+    arrived = typed_far_items(raw).where(F.col("created_at") <= clock.instant_lit(t))
+    landed = last_arrival(spark, [store, quarantine])
+    if landed is not None:
+        recent = typed_far_items(text_on_dates(raw, "created_at", min(landed, t), t))
+        # Items may share the last landed instant, so it is read again; stored ids are not landed twice.
+        arrived = recent.where(F.col("created_at").between(clock.instant_lit(landed), clock.instant_lit(t)))
+    land_readings(spark, arrived, store, quarantine, tz)
     day = t.astimezone(ZoneInfo(tz)).date()
-    # Only day D's partition can hold readings of day D: partition pruning skips the rest of the store.
-    visible = read_store(spark, store, [day]).where(F.col("created_at") <= clock.instant_lit(t))
+    # Only day D's partitions can hold readings of day D: partition pruning skips the rest.
+    kept = read_store(spark, store, [day]).unionByName(read_store(spark, quarantine, [day]))
+    visible = kept.where(F.col("created_at") <= clock.instant_lit(t))
     sinks.refresh_snapshot(zone_state(visible, clients, zones, day, as_of, tz), state_snapshot)
     sinks.refresh_snapshot(zone_peaks(visible, clients, zones, day, as_of, tz), peaks_snapshot)
     return spark.read.parquet(state_snapshot)

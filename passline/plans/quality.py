@@ -10,6 +10,7 @@ from passline.functions import clock
 from passline.functions import sql as _q
 from passline.functions.labels import is_digits, is_uuid, normalize_gender
 from passline.operators.quality import constraint_counts
+from passline.operators.pairing import in_ranges
 from passline.plans.feeds import typed_counters, typed_crossings
 from passline.schemas import COUNT_COLUMNS, FEEDS, SENSOR
 from passline.sources import tables
@@ -88,19 +89,18 @@ def latest_counter_reading(readings: DataFrame) -> DataFrame:
                     F.col("_b.visitor_in").alias("visitor_in"))
 
 
-def sensor_reading_gaps(readings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 3600) -> DataFrame:
+def sensor_reading_gaps(readings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """Per far sensor and local date: readings, first and last, and the longest silence between readings.
 
     The longest gap needs time order. Rather than sorting a whole sensor-day in
-    one task, readings are cut into time chunks: gaps inside a chunk come from a
-    window over the chunk, gaps across chunks from the chunk summaries.
+    one task, readings are dealt into ranges of about equal size: gaps inside a range
+    come from a window over it, gaps across ranges from one summary row for each.
     """
     keys = ["date", *SENSOR]
     r = readings.where((F.col("camera_type") == "far") & F.col("recording_time").isNotNull())
     r = r.withColumn("date", clock.local_date("recording_time", tz))
-    r = r.withColumn("_chunk", F.floor(F.unix_micros("recording_time") / F.lit(chunk_seconds * 1_000_000)))
     part = [*keys, "_chunk"]
-    r = r.repartition(*part).dropDuplicates([*part, "id"])
+    r = in_ranges(r, [*keys, "recording_time", "id"], ranges).repartition(*part).dropDuplicates([*part, "id"])
     w = Window.partitionBy(*part).orderBy("recording_time")
     r = r.withColumn("_gap", F.col("recording_time") - F.lag("recording_time").over(w))
     chunks = r.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"), F.min("recording_time").alias("_first"),

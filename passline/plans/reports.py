@@ -54,7 +54,7 @@ def daily_entries_by_client(readings: DataFrame, clients: DataFrame, first=FIRST
     return g.select("date", "client_id", "client_name", "gender", "entries")
 
 
-def peak_hour_per_zone(readings: DataFrame, first=FIRST_DATE, last=LAST_DATE, tz: str = DEFAULT_TZ) -> DataFrame:
+def peak_hour_per_zone(readings: DataFrame, first=None, last=None, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per zone and local date, the hour whose hourly peaks (female plus male, devices together) are highest.
 
     ``people`` is the sum over genders of the hour's maximum five-minute peak;
@@ -68,26 +68,28 @@ def peak_hour_per_zone(readings: DataFrame, first=FIRST_DATE, last=LAST_DATE, tz
                        (-F.col("_b._neg")).cast("bigint").alias("people"))
 
 
-def run_peak_hour_per_zone(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The hour with the highest hourly peaks per zone and local date."""
-    return peak_hour_per_zone(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
+def run_peak_hour_per_zone(spark: SparkSession, tables_dir: str, first=None, last=None, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The hour with the highest hourly peaks per zone and local date, for all dates unless some are given."""
+    return peak_hour_per_zone(monitoring.read_counters(spark, tables_dir, first, last, tz), first, last, tz)
 
 
-def run_busiest_bucket_per_zone(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def run_busiest_bucket_per_zone(spark: SparkSession, tables_dir: str, first=FIRST_DATE, last=LAST_DATE,
+                                tz: str = DEFAULT_TZ) -> DataFrame:
     """The five-minute bucket with the most people per zone and local date."""
-    return busiest_bucket_per_zone(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
+    return busiest_bucket_per_zone(monitoring.read_counters(spark, tables_dir, first, last, tz), first, last, tz)
 
 
-def run_top_zones_by_entries(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The three zones with the most entries per client and local date."""
-    return top_zones_by_entries(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz), tz=tz)
+def run_top_zones_by_entries(spark: SparkSession, tables_dir: str, first=FIRST_DATE, last=LAST_DATE, k: int = 3,
+                             tz: str = DEFAULT_TZ) -> DataFrame:
+    """The ``k`` zones with the most entries per client and local date."""
+    return top_zones_by_entries(monitoring.read_counters(spark, tables_dir, first, last, tz), k, first, last, tz)
 
 
-def run_daily_entries_by_client(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def run_daily_entries_by_client(spark: SparkSession, tables_dir: str, first=FIRST_DATE, last=LAST_DATE,
+                                tz: str = DEFAULT_TZ) -> DataFrame:
     """Female and male entries per client and local date."""
-    return daily_entries_by_client(monitoring.read_counters(spark, tables_dir, FIRST_DATE, LAST_DATE, tz),
-                                   tables.clients(spark, tables_dir), tz=tz)
-
+    return daily_entries_by_client(monitoring.read_counters(spark, tables_dir, first, last, tz),
+                                   tables.clients(spark, tables_dir), first, last, tz)
 
 
 # -------------------------------------------------------------------------- reference SQL
@@ -112,7 +114,7 @@ SELECT g.date, g.client_id, c.name AS client_name, CASE WHEN v >= 0 THEN src END
        CAST(sum({_COUNT_SQL}) AS BIGINT) AS entries
 FROM g LEFT JOIN client_master c ON c.id = g.client_id GROUP BY ALL"""
 
-PEAK_HOUR_PER_ZONE_SQL = f"""WITH {_winning_peak_sql(*_PERIOD)},
+PEAK_HOUR_PER_ZONE_SQL = f"""WITH {_winning_peak_sql('1900-01-01', '2999-12-31')},
 h AS (
   SELECT date, client_id, zone_id,
          substr(hour, 1, 2) || ':00 - ' || CAST((CAST(substr(hour, 1, 2) AS INTEGER) + 1) % 24 AS VARCHAR) || ':00'

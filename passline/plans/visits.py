@@ -142,7 +142,7 @@ def append_archive(spark: SparkSession, rows: DataFrame, archive: str) -> DataFr
     new rows fall into, not the whole archive.
     """
     schema = StructType(rows.schema.fields).add("arrival_day", "string")
-    append_new_ids(spark, rows.withColumn("arrival_day", F.substring("created_at", 1, 10)), archive, "id",
+    append_new_ids(spark, rows.withColumn("arrival_day", F.when(F.col("created_at") != "", F.substring("created_at", 1, 10))), archive, "id",
                    "arrival_day")
     return spark.read.schema(schema).parquet(archive).select(*ARCHIVE_COLUMNS)
 

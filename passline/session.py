@@ -23,6 +23,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "passl
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
@@ -35,10 +36,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "passl
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as the cluster names it.
 
-    This is ``spark.checkpoint.dir`` when the session sets it. Without it the
-    warehouse folder is used, which on a cluster is shared storage too; the
-    checkpoint directory of the context is then pointed at a folder inside it,
-    so that ``DataFrame.checkpoint`` works.
+    This is ``spark.checkpoint.dir`` when the session sets it, or the checkpoint
+    directory its context was given. A local session without either uses a folder
+    in its warehouse; on a cluster that could be one machine's own disk, so there
+    the setting is required.
     """
     conf = spark.conf
     base = conf.get("spark.checkpoint.dir", None)
@@ -47,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = jsc.sc().getCheckpointDir()
         if current.isDefined():
             base = current.get()
+        elif not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             base = conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_passline_checkpoints"
             spark.sparkContext.setCheckpointDir(base)

@@ -38,7 +38,7 @@ def read_partitions(spark: SparkSession, table: str, schema: StructType, col: st
 def append_new_ids(spark: SparkSession, batch: DataFrame, table: str, id_col: str, partition_col: str) -> DataFrame:
     """Appends rows whose id the table lacks; repeated deliveries share a partition,
     so only the partitions the batch touches are read. Returns the rows added."""
-    batch = batch.dropDuplicates([id_col])
+    batch = materialize(batch.dropDuplicates([id_col]))
     values = touched_values(batch, partition_col)
     if not values:
         return batch.limit(0)
@@ -49,7 +49,7 @@ def append_new_ids(spark: SparkSession, batch: DataFrame, table: str, id_col: st
 
 
 def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str,
-                       files_per_partition: int = 4, reads_table: bool = True) -> None:
+                       reads_table: bool = True) -> None:
     """Overwrites exactly the partitions present in ``rows``.
 
     When ``rows`` were computed from the table itself they are checkpointed
@@ -57,18 +57,18 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, table: str, partiti
     """
     if reads_table:
         rows = materialize(rows)
-    sinks.write_history(rows, table, partition_col, files_per_partition)
+    sinks.write_history(rows, table, partition_col)
 
 
-def upsert_partitions(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], partition_col: str,
-                      files_per_partition: int = 4) -> None:
+def upsert_partitions(spark: SparkSession, updates: DataFrame, table: str, keys: list[str],
+                      partition_col: str) -> None:
     """Keyed upsert restricted to the partitions the updates touch; the new row of a key wins.
 
     Keys compare NULL-safely, so a NULL label is a key value of its own.
     """
     if not sinks.path_exists(spark, table):
         # A new table has nothing to merge with: write the updates as they are.
-        replace_partitions(spark, updates, table, partition_col, files_per_partition, reads_table=False)
+        replace_partitions(spark, updates, table, partition_col, reads_table=False)
         return
     updates = materialize(updates)
     values = touched_values(updates, partition_col)
@@ -77,7 +77,7 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, table: str, keys:
     old = read_partitions(spark, table, updates.schema, partition_col, values)
     cond = [old[k].eqNullSafe(updates[k]) for k in keys]
     kept = old.join(updates.select(*keys), cond, "left_anti")
-    replace_partitions(spark, kept.unionByName(updates), table, partition_col, files_per_partition)
+    replace_partitions(spark, kept.unionByName(updates), table, partition_col)
 
 
 def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], partition_col: str,
@@ -114,7 +114,7 @@ def merge_partitions(spark: SparkSession, updates: DataFrame, table: str, keys:
 
 def insert_new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: list[str], partition_col: str) -> None:
     """Appends rows whose key the table lacks, checking only the touched partitions; the first write wins."""
-    rows = rows.dropDuplicates(keys)
+    rows = materialize(rows.dropDuplicates(keys))
     values = touched_values(rows, partition_col)
     if not values:
         return

@@ -1,21 +1,18 @@
-"""Writing results: append, replace, history partitions, merges and CSV export.
+"""Writing results: append, replace, history partitions and CSV export.
 
-Targets are Parquet folders. Parquet offers no transactional merge, so keyed
-merges write the merged result as a new version folder and then point a small
-``_current`` marker file at it; readers follow the marker and never see a folder
-that is being rewritten. Writers leave earlier versions in place.
+Targets are Parquet folders. Keyed merges, which rewrite only the partitions
+they touch, are in ``sources.partitioned``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_MARKER = "_current"
+from passline.session import materialize
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -29,12 +26,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def by_partition(df: DataFrame, *columns: str) -> DataFrame:
+    """Brings rows of one output partition together in as many tasks as their size asks for."""
+    return df.hint("rebalance", *columns)
+
+
 def append(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
-    """Adds rows to a table."""
-    w = df.write.mode("append")
+    """Adds rows to a table, each partition's in few files."""
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+        by_partition(df, *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
+    else:
+        df.write.mode("append").parquet(target)
 
 
 def replace(df: DataFrame, target: str, skip_empty: bool = False) -> bool:
@@ -50,32 +52,22 @@ def replace(df: DataFrame, target: str, skip_empty: bool = False) -> bool:
     return True
 
 
-def refresh_snapshot(df: DataFrame, target: str) -> None:
-    """Replaces a snapshot's rows, keeping the schema it already has."""
-    spark = df.sparkSession
-    if path_exists(spark, target):
-        schema = spark.read.parquet(target).schema
-        df = conform(df, schema)
-    df.write.mode("overwrite").parquet(target)
-
-
-def clustered(df: DataFrame, partition_col: str, files_per_partition: int) -> DataFrame:
-    """Groups rows by their output partition, spread over ``files_per_partition`` tasks each.
+def refresh_snapshot(df: DataFrame, target: str, schema: StructType | None = None) -> None:
+    """Replaces a snapshot's rows, fitted to the table's declared ``schema`` if one is given.
 
-    The spread comes from a hash of the row, not a random number, so a retried
-    task writes exactly the rows it wrote before.
+    The new rows are stored completely before the old ones go, so a failing
+    computation leaves the old snapshot. Nothing is read from the old one, so a rerun
+    repairs a snapshot whose writing was interrupted.
     """
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(F.col(partition_col), spread)
+    materialize(conform(df, schema) if schema else df).write.mode("overwrite").parquet(target)
 
 
-def write_history(df: DataFrame, target: str, partition_col: str = "date", files_per_partition: int = 1) -> None:
+def write_history(df: DataFrame, target: str, partition_col: str = "date") -> None:
     """Overwrites only the date partitions present in ``df``; other days stay.
 
-    A rerun for a day therefore replaces that day instead of repeating it. Each
-    partition is written as ``files_per_partition`` files.
+    A rerun for a day therefore replaces that day instead of repeating it.
     """
-    (clustered(df, partition_col, files_per_partition).write.mode("overwrite")
+    (by_partition(df, partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(target))
 
 
@@ -91,6 +83,7 @@ def write_day(df: DataFrame, target: str, partition_col: str, value) -> None:
 def write_period(df: DataFrame, target: str, first, last, partition_col: str = "date") -> None:
     """Replaces every date partition from ``first`` to ``last``: dates with rows get them, the others
     become empty, so a backfill never keeps an earlier run's rows for a date that now has none."""
+    df = materialize(df)
     write_history(df, target, partition_col)
     present = {r[0] for r in df.select(partition_col).distinct().collect()}
     first, last = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
@@ -125,75 +118,6 @@ def conform(df: DataFrame, schema: StructType, defaults: dict | None = None) ->
     return df.select(*cols)
 
 
-# ------------------------------------------------------------------ versioned keyed tables
-
-
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """Folder of the current version of a versioned table, or None if it has none yet."""
-    marker = f"{table.rstrip('/')}/{_MARKER}"
-    if not path_exists(spark, marker):
-        return None
-    text = spark.read.text(marker).first()
-    return text.value.strip() if text else None
-
-
-def read_versioned(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    version = current_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version)
-
-
-def _publish(spark: SparkSession, df: DataFrame, table: str) -> str:
-    version = f"{table.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(version)
-    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{table.rstrip('/')}/{_MARKER}"
-    )
-    return version
-
-
-def upsert(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], update_cols: list[str],
-           schema: StructType) -> DataFrame:
-    """Inserts rows with new keys; for stored keys only ``update_cols`` take the new values.
-
-    Runs as one full outer join on the keys (a shuffle on the keys of both
-    sides), then publishes the result as the table's new version.
-    """
-    if current_version(spark, table) is None:
-        version = _publish(spark, updates.select(*schema.fieldNames()).dropDuplicates(keys), table)
-        return spark.read.schema(schema).parquet(version)
-    old = read_versioned(spark, table, schema).withColumn("_present", F.lit(True)).alias("o")
-    new = updates.select(*schema.fieldNames()).withColumn("_present", F.lit(True)).alias("n")
-    cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
-    matched_new = F.col("n._present").isNotNull()
-    cols = []
-    for f in schema.fields:
-        if f.name in keys:
-            c = F.coalesce(F.col(f"o.{f.name}"), F.col(f"n.{f.name}"))
-        elif f.name in update_cols:
-            c = F.when(matched_new, F.col(f"n.{f.name}")).otherwise(F.col(f"o.{f.name}"))
-        else:
-            c = F.when(F.col("o._present").isNotNull(), F.col(f"o.{f.name}")).otherwise(F.col(f"n.{f.name}"))
-        cols.append(c.cast(f.dataType).alias(f.name))
-    merged = old.join(new, cond, "full_outer").select(*cols)
-    version = _publish(spark, merged, table)
-    return spark.read.schema(schema).parquet(version)
-
-
-def insert_ignore(spark: SparkSession, table: str, rows: DataFrame, keys: list[str], schema: StructType) -> DataFrame:
-    """Inserts only rows whose key is not stored yet; the first write of a key wins."""
-    new = rows.select(*schema.fieldNames()).dropDuplicates(keys)
-    if current_version(spark, table) is None:
-        merged = new
-    else:
-        old = read_versioned(spark, table, schema)
-        unseen = new.join(old.select(*keys), [new[k].eqNullSafe(old[k]) for k in keys], "left_anti")
-        merged = old.unionByName(unseen)
-    version = _publish(spark, merged, table)
-    return spark.read.schema(schema).parquet(version)
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with one header line per file; NULL is written as an empty field."""
     (df.write.mode("overwrite").option("header", "true").option("nullValue", "")

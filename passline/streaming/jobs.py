@@ -1,28 +1,24 @@
 """Live versions of the reports on Structured Streaming.
 
 Each job reads a feed as a stream of arriving Parquet files with the feed's
-declared schema and keeps a table current. Two shapes are used:
-
-* **Stateful aggregation** (zone state, zone peaks, hourly crossing counts):
-  Spark keeps the running ``max(struct)`` or counts in its state store, grouped
-  by an event-time window so a watermark can retire old days. Each micro-batch
-  emits the updated groups (update mode) and ``foreachBatch`` upserts them into a
-  date-partitioned live table. Late rows count as long as they are within the
-  watermark's lateness of the newest event.
-* **Store and recompute** (dwell pairs, occupancy, track profiles): pairing and
-  voting are not incremental aggregates, so each micro-batch lands its new rows
-  (checked against stored ids) and recomputes only the partitions it touched,
-  overwriting them. An early result that a late row changes is corrected when
-  that row arrives.
-
-Checkpoints make restarts resume where they stopped; every sink write is
-idempotent, so a replayed batch changes nothing.
+declared schema and keeps a table current. No row is ever too late:
+
+* **Winners** (zone state, zone peaks): each micro-batch is reduced to its
+  winning readings, which are compared with the stored winners of the same
+  dates. A maximum doesn't depend on order or repeats.
+* **Store and recompute** (hourly counts, dwell pairs, occupancy, track
+  profiles): each micro-batch lands its new rows (checked against stored ids),
+  then recomputes the dates or tracks it holds rows of, new or not. A late row
+  corrects an earlier result.
+
+Checkpoints make restarts resume where they stopped. A batch that was stopped
+between its writes runs again as a whole; every write is idempotent, so nothing
+is lost or counted twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,23 +32,8 @@ from passline.operators.readings import unpivot_gender, with_names
 from passline.plans import demographics, dwell, monitoring, visits
 from passline.plans.feeds import typed_counters, typed_crossings, typed_detections
 from passline.schemas import FEEDS, SENSOR, TRACK
-from passline.sources.partitioned import (append_new_ids, read_partitions, replace_partitions, touched_values,
-                                          upsert_partitions)
-
-
-def fixed_offset_hours(tz: str) -> int:
-    """Whole-hour UTC offset of a zone without daylight saving (UTC+7 gives 7)."""
-    off = dt.datetime(2024, 1, 1, tzinfo=ZoneInfo(tz)).utcoffset()
-    off2 = dt.datetime(2024, 7, 1, tzinfo=ZoneInfo(tz)).utcoffset()
-    if off != off2 or off.total_seconds() % 3600:
-        raise ValueError(f"time zone {tz} has no fixed whole-hour offset; local-day windows need one")
-    return int(off.total_seconds() // 3600)
-
-
-def local_day_window(ts: str, tz: str):
-    """Tumbling windows of one local day, starting at local midnight (given as an offset from UTC)."""
-    start = (24 - fixed_offset_hours(tz)) % 24
-    return F.window(ts, "1 day", "1 day", f"{start} hours")
+from passline.session import materialize
+from passline.sources.partitioned import (append_new_ids, read_partitions, replace_partitions, touched_values)
 
 
 def feed_stream(spark: SparkSession, landing: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -86,23 +67,22 @@ WINNER_SCHEMA = ("date date, client_id bigint, device_id bigint, zone_id bigint,
                  "recording_time timestamp, female_in int, male_in int")
 
 
-def zone_state_stream(spark: SparkSession, landing: str, live: str, checkpoint: str, lateness: str = "2 days",
-                      tz: str = DEFAULT_TZ, **trigger) -> StreamingQuery:
-    """Keeps each local day's winning counter reading per sensor current.
+def _merge_winners(spark: SparkSession, winners: DataFrame, live: str, keys: list[str], order: list[str]) -> None:
+    """Compares a batch's winning readings with the stored ones of the same dates and keeps the higher."""
+    winners = materialize(winners)
+    dates = touched_values(winners, "date")
+    if dates:
+        stored = read_partitions(spark, live, winners.schema, "date", dates).select(winners.columns)
+        replace_partitions(spark, monitoring.highest(stored.unionByName(winners), keys, order), live, "date")
 
-    The state holds one ``max(struct)`` per sensor and local-day window; the
-    watermark on event time retires days older than ``lateness``.
-    """
-    r = typed_counters(feed_stream(spark, landing, "counter_readings"))
-    r = r.where((F.col("camera_type") == "far") & F.col("visitor_in").isNotNull() & F.col("recording_time").isNotNull())
-    agg = (r.withWatermark("recording_time", lateness)
-            .groupBy(local_day_window("recording_time", tz).alias("w"), *SENSOR)
-            .agg(F.max(F.struct("visitor_in", "recording_time", "female_in", "male_in")).alias("b")))
 
+def zone_state_stream(spark: SparkSession, landing: str, live: str, checkpoint: str, tz: str = DEFAULT_TZ,
+                      **trigger) -> StreamingQuery:
+    """Keeps each local day's winning counter reading per sensor current, however late readings arrive."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.select(clock.local_date("w.start", tz).alias("date"), *SENSOR, "b.*")
-        upsert_partitions(spark, rows, live, ["date", *SENSOR], "date")
-    return _start(agg, write, checkpoint, "zone_state", **trigger)
+        winners = monitoring.winning_readings(typed_counters(batch), None, None, tz)
+        _merge_winners(spark, winners, live, ["date", *SENSOR], monitoring.STATE_ORDER)
+    return _start(feed_stream(spark, landing, "counter_readings"), write, checkpoint, "zone_state", "append", **trigger)
 
 
 def zone_state_live(spark: SparkSession, live: str, clients: DataFrame, zones: DataFrame) -> DataFrame:
@@ -117,22 +97,13 @@ PEAK_SCHEMA = ("date date, client_id bigint, device_id bigint, zone_id bigint, h
                "arrival_unknown boolean, created_at timestamp, female_peak int, male_peak int")
 
 
-def zone_peaks_stream(spark: SparkSession, landing: str, live: str, checkpoint: str, lateness: str = "2 days",
-                      tz: str = DEFAULT_TZ, **trigger) -> StreamingQuery:
-    """Keeps the winning reading per sensor and five-minute bucket current, in tumbling windows."""
-    r = typed_counters(feed_stream(spark, landing, "counter_readings"))
-    r = r.where((F.col("camera_type") == "far") & F.col("visitor_peak").isNotNull()
-                & F.col("recording_time").isNotNull())
-    agg = (r.withWatermark("recording_time", lateness)
-            .groupBy(F.window("recording_time", "5 minutes").alias("w"), *SENSOR)
-            .agg(F.max(F.struct("visitor_peak", F.col("created_at").isNull().alias("arrival_unknown"), "created_at",
-                                "female_peak", "male_peak")).alias("b")))
-
+def zone_peaks_stream(spark: SparkSession, landing: str, live: str, checkpoint: str, tz: str = DEFAULT_TZ,
+                      **trigger) -> StreamingQuery:
+    """Keeps the winning reading per sensor and five-minute bucket current, however late readings arrive."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        wall = clock.to_local("w.start", tz)
-        rows = batch.select(F.to_date(wall).alias("date"), *SENSOR, clock.bucket_label(wall).alias("hour"), "b.*")
-        upsert_partitions(spark, rows, live, ["date", *SENSOR, "hour"], "date")
-    return _start(agg, write, checkpoint, "zone_peaks", **trigger)
+        winners = monitoring.winning_peaks(typed_counters(batch), None, None, tz)
+        _merge_winners(spark, winners, live, ["date", *SENSOR, "hour"], monitoring.PEAK_ORDER)
+    return _start(feed_stream(spark, landing, "counter_readings"), write, checkpoint, "zone_peaks", "append", **trigger)
 
 
 def zone_peaks_live(spark: SparkSession, live: str, clients: DataFrame, zones: DataFrame) -> DataFrame:
@@ -149,26 +120,21 @@ def zone_peaks_live(spark: SparkSession, live: str, clients: DataFrame, zones: D
 COUNTS_SCHEMA = "date date, hour int, client_id bigint, zone_id bigint, gender string, entries bigint, exits bigint"
 
 
-def crossing_counts_stream(spark: SparkSession, landing: str, live: str, checkpoint: str, lateness: str = "2 days",
+def crossing_counts_stream(spark: SparkSession, landing: str, events: str, live: str, checkpoint: str,
                            tz: str = DEFAULT_TZ, **trigger) -> StreamingQuery:
-    """Hourly entry and exit counts per zone and raw gender label, kept current.
+    """Hourly entry and exit counts per zone and raw gender label, recounted for the dates a batch touches.
 
-    Repeated deliveries are dropped within the watermark (a copy has the same
-    event time as its first delivery), so a copy in a later batch is not counted.
+    Events are kept in ``events``, once per id, so a copy in a later batch is not counted.
     """
-    c = typed_crossings(feed_stream(spark, landing, "crossings"))
-    c = c.where(F.col("activity").isin("in", "out") & F.col("activity_date").isNotNull())
-    c = c.withWatermark("activity_date", lateness).dropDuplicatesWithinWatermark(["id"])
-    agg = (c.groupBy(F.window("activity_date", "1 hour").alias("w"), "client_id", "zone_id", "gender")
-            .agg(F.count(F.when(F.col("activity") == "in", 1)).alias("entries"),
-                 F.count(F.when(F.col("activity") == "out", 1)).alias("exits")))
-
     def write(batch: DataFrame, _epoch: int) -> None:
-        wall = clock.to_local("w.start", tz)
-        rows = batch.select(F.to_date(wall).alias("date"), F.hour(wall).alias("hour"), "client_id", "zone_id",
-                            "gender", "entries", "exits")
-        upsert_partitions(spark, rows, live, ["date", "hour", "client_id", "zone_id", "gender"], "date")
-    return _start(agg, write, checkpoint, "crossing_counts", **trigger)
+        rows = typed_crossings(batch).withColumn("date", clock.local_date("activity_date", tz))
+        stored = _landed(spark, rows.where(F.col("activity").isin("in", "out")), events)
+        if stored is not None:
+            hours = stored.groupBy("date", clock.local_hour("activity_date", tz).alias("hour"), "client_id", "zone_id", "gender")
+            replace_partitions(spark, hours.agg(
+                F.count(F.when(F.col("activity") == "in", 1)).alias("entries"),
+                F.count(F.when(F.col("activity") == "out", 1)).alias("exits")), live, "date")
+    return _start(feed_stream(spark, landing, "crossings"), write, checkpoint, "crossing_counts", "append", **trigger)
 
 
 def crossing_counts_live(spark: SparkSession, live: str) -> DataFrame:
@@ -176,45 +142,47 @@ def crossing_counts_live(spark: SparkSession, live: str) -> DataFrame:
     return spark.read.schema(COUNTS_SCHEMA).parquet(live)
 
 
-EVENTS_SCHEMA = ("id string, created_at timestamp, activity_date timestamp, client_id bigint, device_id bigint, "
-                 "zone_id bigint, gender string, activity string, date date")
+def _landed(spark: SparkSession, rows: DataFrame, events: str) -> DataFrame | None:
+    """Lands events by local event date; returns all stored events of the batch's dates, None without any.
+
+    Dates count even if all their events were stored before: a batch that was
+    stopped after storing them still has its results to write.
+    """
+    rows = materialize(rows.where(F.col("activity_date").isNotNull()))
+    dates = touched_values(rows, "date")
+    if not dates:
+        return None
+    append_new_ids(spark, rows, events, "id", "date")
+    return read_partitions(spark, events, rows.schema, "date", dates)
 
 
-def _land_crossings(spark: SparkSession, batch: DataFrame, events: str, tz: str) -> list:
-    """Lands pairable events by local event date; returns the dates that received new events."""
-    rows = dwell.pairable(typed_crossings(batch), tz).where(
-        F.col("activity").isin("in", "out") & F.col("activity_date").isNotNull())
-    new = append_new_ids(spark, rows, events, "id", "date")
-    return touched_values(new, "date")
+def _pairable(batch: DataFrame, tz: str) -> DataFrame:
+    return dwell.pairable(typed_crossings(batch), tz).where(F.col("activity").isin("in", "out"))
 
 
 def dwell_pairs_stream(spark: SparkSession, landing: str, events: str, pairs: str, checkpoint: str,
-                       tz: str = DEFAULT_TZ, chunk_seconds: int = 900, **trigger) -> StreamingQuery:
+                       tz: str = DEFAULT_TZ, ranges: int | None = None, **trigger) -> StreamingQuery:
     """First-in first-out pairs per sensor, gender and local day, recomputed for the days a batch touches."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        dates = _land_crossings(spark, batch, events, tz)
-        if not dates:
-            return
-        day = read_partitions(spark, events, spark.createDataFrame([], EVENTS_SCHEMA).schema, "date", dates)
-        replace_partitions(spark, dwell.dwell_pairs_all_days(day, tz, chunk_seconds), pairs, "date")
+        days = _landed(spark, _pairable(batch, tz), events)
+        if days is not None:
+            replace_partitions(spark, dwell.dwell_pairs_all_days(days, tz, ranges), pairs, "date")
     return _start(feed_stream(spark, landing, "crossings"), write, checkpoint, "dwell_pairs", "append", **trigger)
 
 
 def occupancy_stream(spark: SparkSession, landing: str, events: str, live: str, checkpoint: str,
-                     tz: str = DEFAULT_TZ, chunk_seconds: int = 900, **trigger) -> StreamingQuery:
+                     tz: str = DEFAULT_TZ, ranges: int | None = None, **trigger) -> StreamingQuery:
     """People inside per sensor, gender and day after the key's last event, recomputed per touched day."""
     def write(batch: DataFrame, _epoch: int) -> None:
-        dates = _land_crossings(spark, batch, events, tz)
-        if not dates:
-            return
-        day = read_partitions(spark, events, spark.createDataFrame([], EVENTS_SCHEMA).schema, "date", dates)
-        replace_partitions(spark, occupancy(day, tz, chunk_seconds), live, "date")
+        days = _landed(spark, _pairable(batch, tz), events)
+        if days is not None:
+            replace_partitions(spark, occupancy(days, tz, ranges), live, "date")
     return _start(feed_stream(spark, landing, "crossings"), write, checkpoint, "occupancy", "append", **trigger)
 
 
-def occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ, chunk_seconds: int = 900) -> DataFrame:
+def occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = None) -> DataFrame:
     """People inside after each key's last event, and that event's time."""
-    sc = pairing.scan(dwell.day_events(crossings, tz), dwell.DAY_KEY, chunk_seconds)
+    sc = pairing.scan(dwell.day_events(crossings, tz), dwell.DAY_KEY, ranges)
     g = sc.groupBy(*dwell.DAY_KEY).agg(F.max(F.struct("t", "is_entry", "id", "inside")).alias("_last"))
     return g.select(*dwell.DAY_KEY, F.col("_last.inside").cast("bigint").alias("inside"),
                     F.col("_last.t").alias("last_event"))
@@ -235,12 +203,13 @@ def track_profiles_stream(spark: SparkSession, landing: str, store: str, profile
     track reads only the buckets of the tracks in the batch.
     """
     def write(batch: DataFrame, _epoch: int) -> None:
-        rows = demographics.track_rows(typed_detections(batch)).withColumn("_bucket", _bucket(buckets))
-        new = append_new_ids(spark, rows, store, "id", "_bucket")
-        touched = touched_values(new, "_bucket")
+        rows = materialize(demographics.track_rows(typed_detections(batch)).withColumn("_bucket", _bucket(buckets)))
+        touched = touched_values(rows, "_bucket")
         if not touched:
             return
-        keys = new.select(*TRACK).distinct()
+        append_new_ids(spark, rows, store, "id", "_bucket")
+        # All tracks of the batch, new rows or not: a stopped batch may have stored its rows but no profiles.
+        keys = rows.select(*TRACK).distinct()
         stored = read_partitions(spark, store, rows.schema, "_bucket", touched).join(keys, TRACK, "left_semi")
         demographics.store_profiles(spark, demographics.profiles_of(stored.drop("_bucket")), profiles, buckets)
     return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "track_profiles", "append", **trigger)

@@ -31,7 +31,7 @@ def test_day_filter_reaches_the_scan(spark, tables_dir):
                                spark.read.parquet(f"{tables_dir}/client_master.parquet"),
                                spark.read.parquet(f"{tables_dir}/zone_master.parquet"))
     plan = _plan(df)
-    assert "StringStartsWith(recording_time,2024-03-14)" in plan
+    assert "GreaterThanOrEqual(recording_time,2024-03-12)" in plan and "LessThan(recording_time,2024-03-16)" in plan
 
 
 def test_pairing_has_no_single_partition_window(spark, tables_dir):

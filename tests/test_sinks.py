@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from passline.sources import sinks
+from passline.sources.partitioned import insert_new_keys, merge_partitions
 
 SCHEMA = "k int, date date, in timestamp_ntz, out timestamp_ntz, duration interval day to second, created_at string"
 
@@ -16,23 +17,25 @@ def _visit(spark, start, end, created):
 
 
 def test_upsert_keeps_first_in_and_takes_new_duration(spark, scratch):
-    schema = _visit(spark, (10, 0), (10, 4), "a").schema
     table = f"{scratch}/visits"
-    sinks.upsert(spark, table, _visit(spark, (10, 0), (10, 4), "a"), ["k", "date"], ["out", "duration"], schema)
-    out = sinks.upsert(spark, table, _visit(spark, (10, 6), (10, 8), "b"), ["k", "date"], ["out", "duration"], schema)
-    r = out.first()
+
+    def merged(visit):
+        merge_partitions(spark, visit, table, ["k", "date"], "date", ["out", "duration"])
+        return spark.read.parquet(table)
+
+    merged(_visit(spark, (10, 0), (10, 4), "a"))
+    r = merged(_visit(spark, (10, 6), (10, 8), "b")).first()
     assert (r["in"], r.out, r.duration, r.created_at) == (
         dt.datetime(2024, 3, 14, 10, 0), dt.datetime(2024, 3, 14, 10, 8), dt.timedelta(minutes=2), "a")
-    again = sinks.upsert(spark, table, _visit(spark, (10, 6), (10, 8), "b"), ["k", "date"], ["out", "duration"], schema)
+    again = merged(_visit(spark, (10, 6), (10, 8), "b"))
     assert again.count() == 1 and again.first().asDict() == r.asDict()
 
 
 def test_insert_ignore_keeps_first_write(spark, scratch):
-    schema = _visit(spark, (10, 0), (10, 4), "a").schema
     table = f"{scratch}/log"
-    sinks.insert_ignore(spark, table, _visit(spark, (10, 0), (10, 4), "a"), ["k", "date"], schema)
-    out = sinks.insert_ignore(spark, table, _visit(spark, (10, 6), (10, 8), "b"), ["k", "date"], schema)
-    assert [r.created_at for r in out.collect()] == ["a"]
+    insert_new_keys(spark, _visit(spark, (10, 0), (10, 4), "a"), table, ["k", "date"], "date")
+    insert_new_keys(spark, _visit(spark, (10, 6), (10, 8), "b"), table, ["k", "date"], "date")
+    assert [r.created_at for r in spark.read.parquet(table).collect()] == ["a"]
 
 
 def test_history_rerun_replaces_the_day(spark, scratch):
@@ -54,8 +57,9 @@ def test_replace_writes_empty_table(spark, scratch):
 
 def test_snapshot_keeps_schema(spark, scratch):
     table = f"{scratch}/snapshot"
-    sinks.refresh_snapshot(spark.createDataFrame([(1, "x")], "a bigint, b string"), table)
-    sinks.refresh_snapshot(spark.createDataFrame([("y", 2)], "b string, a int"), table)
+    first = spark.createDataFrame([(1, "x")], "a bigint, b string")
+    sinks.refresh_snapshot(first, table, first.schema)
+    sinks.refresh_snapshot(spark.createDataFrame([("y", 2)], "b string, a int"), table, first.schema)
     df = spark.read.parquet(table)
     assert df.columns == ["a", "b"] and dict(df.dtypes)["a"] == "bigint" and df.count() == 1
 

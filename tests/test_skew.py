@@ -19,7 +19,7 @@ def test_hot_key_is_scanned_in_several_tasks(spark):
     # Tiny test data would let adaptive execution merge every partition into one; look at the planned spread.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        sc = pairing.scan(ev, ["s"], chunk_seconds=900)
+        sc = pairing.scan(ev, ["s"], ranges=8)
         tasks = sc.where(F.col("s") == 0).select(F.spark_partition_id().alias("p")).distinct().count()
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

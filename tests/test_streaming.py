@@ -76,7 +76,7 @@ def test_crossing_counts_drop_a_copy_in_a_later_batch(spark, scratch):
     landing = f"{scratch}/landing"
 
     def run():
-        jobs.crossing_counts_stream(spark, landing, f"{scratch}/live", f"{scratch}/ckpt").awaitTermination()
+        jobs.crossing_counts_stream(spark, landing, f"{scratch}/events", f"{scratch}/live", f"{scratch}/ckpt").awaitTermination()
 
     spark.createDataFrame(first, CROSSINGS).coalesce(1).write.mode("append").parquet(landing)
     run()
