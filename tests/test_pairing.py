@@ -8,13 +8,15 @@ import pytest
 
 from passline.operators import pairing
 
-BASE = dt.datetime(2024, 3, 17, 3, 44, tzinfo=dt.timezone.utc)
-SAMPLE = "in in out out out in out out in out out in out in in out".split()
+BASE = dt.datetime(2024, 5, 2, 1, 10, tzinfo=dt.timezone.utc)
+# Made-up events 90 seconds apart. Women: an exit too many at the start and after the fourth, one left inside. Men: one left inside.
+WOMEN = ["out", "in", "in", "in", "out", "in", "out", "out", "out", "out", "in"]
+MEN = ["in", "out", "in"]
 
 
 def _sample(spark):
-    rows = [(f"{i + 1:02d}", BASE + dt.timedelta(minutes=2 * i), a, "female" if i < 15 else "male", 1)
-            for i, a in enumerate(SAMPLE)]
+    rows = [(f"{i + 1:02d}", BASE + dt.timedelta(seconds=90 * i), a, "female" if i < len(WOMEN) else "male", 1)
+            for i, a in enumerate(WOMEN + MEN)]
     return spark.createDataFrame(rows, "id string, ts timestamp, activity string, gender string, s int")
 
 
@@ -23,25 +25,25 @@ def _ids(pairs):
 
 
 EXPECTED = {
-    ("fifo", None): [(1, 3), (2, 4), (6, 7), (9, 10), (12, 13)],
-    ("lifo", None): [(1, 4), (2, 3), (6, 7), (9, 10), (12, 13), (14, None), (15, None)],
-    ("lifo", False): [(1, 4), (2, 3), (6, 7), (9, 10), (12, 13)],
-    ("last_in", None): [(2, 3), (6, 7), (9, 10), (12, 13)],
-    ("first_in", None): [(1, 3), (6, 7), (9, 10), (12, 13)],
+    ("fifo", None): [(2, 5), (3, 7), (4, 8), (6, 9), (12, 13)],
+    ("lifo", None): [(2, 9), (3, 8), (4, 5), (6, 7), (11, None), (12, 13), (14, None)],
+    ("lifo", False): [(2, 9), (3, 8), (4, 5), (6, 7), (12, 13)],
+    ("last_in", None): [(4, 5), (6, 7), (12, 13)],
+    ("first_in", None): [(2, 5), (6, 7), (12, 13)],
 }
 
 
-@pytest.mark.parametrize("chunk", [1, 60, 10 ** 6])
+@pytest.mark.parametrize("ranges", [1, 3, 14])
 @pytest.mark.parametrize("policy,keep", list(EXPECTED))
-def test_sample_by_gender(spark, policy, keep, chunk):
+def test_sample_by_gender(spark, policy, keep, ranges):
     ev = pairing.events(_sample(spark), ["s", "gender"], "ts", "activity")
-    assert _ids(pairing.pair_events(ev, ["s", "gender"], policy, chunk, keep_open=keep)) == EXPECTED[(policy, keep)]
+    assert _ids(pairing.pair_events(ev, ["s", "gender"], policy, ranges, keep_open=keep)) == EXPECTED[(policy, keep)]
 
 
 def test_sample_pooled(spark):
     ev = pairing.events(_sample(spark), ["s"], "ts", "activity", carry=["gender"])
     out = pairing.pair_events(ev, ["s"], "fifo", carry=["gender"])
-    assert _ids(out) == [(1, 3), (2, 4), (6, 7), (9, 10), (12, 13), (14, 16)]
+    assert _ids(out) == [(2, 5), (3, 7), (4, 8), (6, 9), (11, 13)]
     assert {(r.gender_in, r.gender_out) for r in out.collect()} == {("female", "female"), ("female", "male")}
 
 
@@ -105,9 +107,9 @@ def _random_events(seed, keys=40, hot_share=0.4, n=3000):
     return rows
 
 
-@pytest.mark.parametrize("chunk", [7, 60, 3600])
-def test_random_sequences_match_walks(spark, chunk):
-    rows = _random_events(seed=chunk)
+@pytest.mark.parametrize("ranges", [1, 7, 40])
+def test_random_sequences_match_walks(spark, ranges):
+    rows = _random_events(seed=ranges)
     df = spark.createDataFrame(rows, "id string, ts timestamp, activity string, s int")
     per_key = defaultdict(dict)
     for i, t, a, k in rows:
@@ -120,11 +122,11 @@ def test_random_sequences_match_walks(spark, chunk):
     ev = pairing.events(df, ["s"], "ts", "activity")
 
     def got(policy, keep=None):
-        out = pairing.pair_events(ev, ["s"], policy, chunk, keep_open=keep).collect()
+        out = pairing.pair_events(ev, ["s"], policy, ranges, keep_open=keep).collect()
         return sorted((r.s, (r.id_in, r.id_out)) for r in out)
 
     for policy in ("fifo", "last_in", "first_in"):
         assert got(policy) == sorted(expected[policy]), policy
     assert got("lifo", True) == sorted(expected["lifo"], key=lambda x: (x[0], x[1][0], x[1][1] or ""))
-    assert sorted((r.s, r.id) for r in pairing.orphan_exits(ev, ["s"], chunk).collect()) == sorted(expected["orphans"])
-    assert sorted((r.s, r.id) for r in pairing.open_entries(ev, ["s"], chunk).collect()) == sorted(expected["open"])
+    assert sorted((r.s, r.id) for r in pairing.orphan_exits(ev, ["s"], ranges).collect()) == sorted(expected["orphans"])
+    assert sorted((r.s, r.id) for r in pairing.open_entries(ev, ["s"], ranges).collect()) == sorted(expected["open"])

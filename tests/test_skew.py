@@ -26,6 +26,20 @@ def test_hot_key_is_scanned_in_several_tasks(spark):
     assert tasks > 1
 
 
+def test_more_events_need_more_ranges_not_larger_ones(spark):
+    # made-up events of one sensor within ten minutes, ten times as many in the second case
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        largest = []
+        for n, ranges in ((2_000, 4), (20_000, 40)):
+            ev = spark.range(n).select(F.lit(1).alias("s"), F.timestamp_seconds(F.col("id") * 600 / n).alias("t"), "id")
+            sizes = pairing.in_ranges(ev, ["s", "t", "id"], ranges).groupBy("_chunk").count()
+            largest.append(sizes.agg(F.max("count")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert largest[1] < 1.5 * largest[0]
+
+
 def test_vote_combines_before_its_shuffle(spark):
     df = spark.createDataFrame([(1, "a", 0.5)] * 50 + [(2, "b", 0.4)], "k int, label string, confidence double")
     plan = vote(df, ["k"], "label")._jdf.queryExecution().executedPlan().toString()
