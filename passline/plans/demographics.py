@@ -97,18 +97,30 @@ def track_profiles(detections: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                        "confidence")
 
 
-def daily_demographics(profiles: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAULT_DATE,
-                       as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Track count and mean duration per client, zone, gender, exact age and emotion for ``date``."""
-    d = clock.as_date(date)
-    g = (profiles.where(F.col("date") == F.lit(d))
-         .groupBy("client_id", "zone_id", "gender", "age", "emotion")
-         .agg(F.count(F.lit(1)).alias("count"), F.avg("duration").alias("avg_dwell_time")))
+def demographics_history(profiles: DataFrame, clients: DataFrame, zones: DataFrame, first=None, last=None,
+                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Track count and mean duration per date, client, zone, gender, exact age and emotion.
+
+    Covers the dates from ``first`` to ``last``; None leaves that side open.
+    """
+    rows = profiles.where(F.col("date").isNotNull())
+    if first is not None:
+        rows = rows.where(F.col("date") >= F.lit(clock.as_date(first)))
+    if last is not None:
+        rows = rows.where(F.col("date") <= F.lit(clock.as_date(last)))
+    g = rows.groupBy("date", "client_id", "zone_id", "gender", "age", "emotion").agg(
+        F.count(F.lit(1)).alias("count"), F.avg("duration").alias("avg_dwell_time"))
     return with_names(g, clients, zones).select(
-        F.lit(d).alias("date"), clock.instant_lit(as_of).alias("created_at"), "client_id", "client_name",
+        "date", clock.instant_lit(as_of).alias("created_at"), "client_id", "client_name",
         "zone_id", "zone_name", "gender", "age", "count", "avg_dwell_time", "emotion")
 
 
+def daily_demographics(profiles: DataFrame, clients: DataFrame, zones: DataFrame, date=DEFAULT_DATE,
+                       as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Demographics history of one date (see :func:`demographics_history`)."""
+    return demographics_history(profiles, clients, zones, date, date, as_of)
+
+
 def vote_tier_summary(detections: DataFrame) -> DataFrame:
     """How often each tier decided gender and emotion, per date of the track's first sighting."""
     rows = stored_track_rows(detections)
