@@ -17,7 +17,8 @@ from passline.operators.filters import in_range, text_on_dates
 from passline.operators.quantiles import exact_quantile
 from passline.operators.readings import with_names
 from passline.operators.voting import vote
-from passline.plans.demographics import TRACK_SQL, read_detections, stored_track_rows, track_rows_sql, vote_sql
+from passline.plans.demographics import (TRACK_ROW_COLUMNS, TRACK_SQL, read_detections, stored_track_rows, track_rows,
+                                         track_rows_sql, vote_sql)
 from passline.plans.feeds import typed_detections
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
@@ -34,19 +35,52 @@ RUN_A = ("2024-03-14T00:00:00+07:00", "2024-03-14T14:00:00+07:00", "2024-03-14T1
 RUN_B = ("2024-03-14T14:00:00.000001+07:00", "2024-03-15T23:59:59.999999+07:00", "2024-03-16T00:05:00+07:00")
 
 
+def _visits(rows: DataFrame, keys: list[str], as_of: F.Column) -> DataFrame:
+    g = rows.groupBy(*keys).agg(F.min("recording_time").alias("in"), F.max("recording_time").alias("out"),
+                                F.max("confidence").alias("confidence"))
+    v = g.join(vote(rows, keys, "gender").drop("tier"), keys)
+    return v.select(as_of.alias("created_at"), as_of.alias("updated_at"), "client_id", "device_id", "session_id",
+                    "object_id", "zone_id", F.to_date("in").alias("date"), "in", "out",
+                    (F.col("out") - F.col("in")).alias("duration"), "gender", F.lit("").alias("age"), "confidence")
+
+
 def visits(detections: DataFrame, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One visit per far-camera track whose rows arrived in ``[start, end]`` (all rows without a window)."""
     d = detections
     if start is not None:
         d = in_range(d, "created_at", start, end)
-    rows = stored_track_rows(d, camera="far")
-    g = rows.groupBy(*TRACK).agg(F.min("recording_time").alias("in"), F.max("recording_time").alias("out"),
-                                 F.max("confidence").alias("confidence"))
-    v = g.join(vote(rows, TRACK, "gender").drop("tier"), TRACK)
-    a = clock.instant_lit(as_of)
-    return v.select(a.alias("created_at"), a.alias("updated_at"), "client_id", "device_id", "session_id",
-                    "object_id", "zone_id", F.to_date("in").alias("date"), "in", "out",
-                    (F.col("out") - F.col("in")).alias("duration"), "gender", F.lit("").alias("age"), "confidence")
+    return _visits(stored_track_rows(d, camera="far"), TRACK, clock.instant_lit(as_of))
+
+
+SLICE_MICROS = 5 * 60 * 1_000_000
+
+
+def sliced_rows(detections: DataFrame) -> DataFrame:
+    """Far-camera track rows with ``slice``, the end of the five minutes in which they arrived.
+
+    A row that arrives on the full five minutes belongs to the slice that ends there. Rows without an arrival time are in none.
+    """
+    end = F.timestamp_micros((F.ceil(F.unix_micros("created_at") / SLICE_MICROS) * SLICE_MICROS).cast("bigint"))
+    return track_rows(detections.where(F.col("created_at").isNotNull()), camera="far").select(
+        "id", *TRACK_ROW_COLUMNS, end.alias("slice"), F.to_date("created_at").alias("arrival_day"))
+
+
+def slice_visits(rows: DataFrame) -> DataFrame:
+    """The visits of each arrival slice on its own, written at the slice's end. ``rows`` are whole slices."""
+    return _visits(rows, ["slice", *TRACK], F.col("slice"))
+
+
+def merged_slices(slices: DataFrame) -> DataFrame:
+    """Slices' visits merged in order of time: a visit begins as first written and is otherwise as last written."""
+    first, last = ["created_at", "in"], ["updated_at", "out", "duration", "gender", "age", "confidence"]
+    g = slices.groupBy(*VISIT_KEY).agg(F.min_by(F.struct(*first), "created_at").alias("_first"), F.max_by(F.struct(*last), "created_at").alias("_last"))
+    return g.select("*", "_first.*", "_last.*").select(*VISIT_COLUMNS)
+
+
+def first_slices(slices: DataFrame) -> DataFrame:
+    """The visit log of slices' visits: each visit as first written, with the bucket of its exit time."""
+    g = slices.groupBy(*VISIT_KEY).agg(F.min_by(F.struct(*[c for c in VISIT_COLUMNS if c not in VISIT_KEY]), "created_at").alias("_v"))
+    return with_exit_bucket(g.select(*VISIT_KEY, "_v.*"))
 
 
 def with_exit_bucket(v: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ is lost or counted twice.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +32,8 @@ from passline.plans import demographics, dwell, monitoring, visits
 from passline.plans.feeds import typed_counters, typed_crossings, typed_detections
 from passline.schemas import FEEDS, SENSOR, TRACK
 from passline.session import materialize
-from passline.sources.partitioned import (append_new_ids, read_partitions, replace_partitions, touched_values)
+from passline.sources.partitioned import (append_new_ids, read_partitions, replace_partitions, touched_values,
+                                          upsert_partitions)
 
 
 def feed_stream(spark: SparkSession, landing: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -222,29 +222,33 @@ def track_profiles_live(spark: SparkSession, profiles: str) -> DataFrame:
     return spark.read.parquet(profiles).select(*cols)
 
 
-def _slice_as_of(batch: DataFrame) -> dt.datetime | None:
-    """A replay-safe audit time for a slice: its latest arrival time."""
-    micros = batch.agg(F.unix_micros(F.max(clock.parse_instant("created_at")))).first()[0]
-    return None if micros is None else dt.datetime.fromtimestamp(micros / 1e6, tz=dt.timezone.utc)
+def visits_stream(spark: SparkSession, landing: str, store: str, slices: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Far-camera visits of each five-minute arrival slice, recomputed for the slices a batch holds rows of.
 
-
-def visits_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Resolves the far-camera tracks of each arriving slice and merges them into the keyed visit table."""
+    ``store`` keeps the slices' rows and ``slices`` their visits. Read the merged visits with :func:`visits_live` and
+    the log with :func:`visit_log_live`; how the feed was cut into batches changes neither.
+    """
     def write(batch: DataFrame, _epoch: int) -> None:
-        as_of = _slice_as_of(batch)
-        if as_of is not None:
-            visits.merge_visits(spark, visits.visits(typed_detections(batch), as_of=as_of), table)
+        rows = materialize(visits.sliced_rows(typed_detections(batch)))
+        days = touched_values(rows, "arrival_day")
+        if not days:
+            return
+        append_new_ids(spark, rows, store, "id", "arrival_day")
+        stored = read_partitions(spark, store, rows.schema, "arrival_day", days)
+        whole = materialize(stored.join(rows.select("slice").distinct(), "slice", "left_semi"))
+        found = visits.slice_visits(whole).withColumn("slice_day", F.to_date("created_at"))
+        upsert_partitions(spark, found, slices, ["created_at", *TRACK], "slice_day")
     return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "visits", "append", **trigger)
 
 
-def visit_log_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Logs the far-camera visits of each arriving slice with their exit bucket; the first write of a key wins."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        as_of = _slice_as_of(batch)
-        if as_of is not None:
-            visits.log_visits(spark, visits.with_exit_bucket(visits.visits(typed_detections(batch), as_of=as_of)),
-                              table)
-    return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "visit_log", "append", **trigger)
+def visits_live(spark: SparkSession, slices: str) -> DataFrame:
+    """One row per visit: later slices update it, but not when it was first written and began."""
+    return visits.merged_slices(spark.read.parquet(slices))
+
+
+def visit_log_live(spark: SparkSession, slices: str) -> DataFrame:
+    """One row per visit as its first slice had it, with the five-minute bucket of its exit time."""
+    return visits.first_slices(spark.read.parquet(slices))
 
 
 def far_archive_stream(spark: SparkSession, landing: str, archive: str, checkpoint: str, **trigger) -> StreamingQuery:

@@ -169,3 +169,27 @@ def test_snapshot_is_repaired_after_an_interrupted_write_and_kept_when_the_new_o
     with pytest.raises(Exception):
         sinks.refresh_snapshot(rows.select(F.raise_error(F.lit("no result")).cast("int").alias("v")), f"{scratch}/s")
     assert [r.v for r in spark.read.parquet(f"{scratch}/s").collect()] == [1]
+
+
+def test_visits_of_arrival_slices_merge_the_same_however_delivered(spark, scratch):
+    def row(i, arrived, seen, label, confidence):
+        return (f"d{i}", arrived, arrived, seen, 1, 7, 100, "5d0c0a1e-7b3f-4c2a-9e61-000000000000", "1", "far", label, 30, "happy", confidence)
+
+    rows = [row(1, "2024-03-14T09:05:00+07:00", "2024-03-14T09:01:00+07:00", "Man", 0.5),
+            row(2, "2024-03-14T09:05:00.000001+07:00", "2024-03-14T09:04:00+07:00", "Woman", 0.6),
+            row(3, "2024-03-14T09:09:00+07:00", "2024-03-14T09:02:00+07:00", "Woman", 0.4),
+            row(4, "NaT", "2024-03-14T10:00:00+07:00", "Man", 0.9)]
+    results = []
+    for name, deliveries in (("a", [rows]), ("b", [rows[2:], rows[:1], rows[1:3]])):
+        for delivery in deliveries:
+            _deliver(spark, f"{scratch}/{name}", delivery, DETECTIONS)
+            jobs.visits_stream(spark, f"{scratch}/{name}/landing", *(f"{scratch}/{name}/{t}" for t in ("store", "slices", "c"))).awaitTermination()
+        merged, log = jobs.visits_live(spark, f"{scratch}/{name}/slices"), jobs.visit_log_live(spark, f"{scratch}/{name}/slices")
+        results.append((_rows(merged), _rows(log)))
+    assert results[0] == results[1]
+    at = lambda minute: dt.datetime(2024, 3, 14, 9, minute)
+    r, first = merged.first(), log.first()
+    assert merged.count() == log.count() == 1
+    assert (r["in"], r.out, r.duration, r.gender, r.confidence) == (at(1), at(4), dt.timedelta(minutes=2), "Woman", 0.6)
+    assert (first["in"], first.out, first.gender, first.hour, first.confidence) == (at(1), at(1), "Man", "09:00 - 09:05", 0.5)
+    assert merged.select(F.unix_timestamp("created_at"), F.unix_timestamp("updated_at")).first() == (1710381900, 1710382200)
