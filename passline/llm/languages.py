@@ -55,7 +55,7 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndar
     e = np.ones((stretches * _STEP, labels))
     e[:n] = np.exp(scores - scores.max(axis=1, keepdims=True))
     e = e.reshape(stretches, _STEP, labels)
-    new = np.zeros(stretches * _STEP, bool)
+    new = np.ones(stretches * _STEP, bool)  # what fills up the last stretch tells nothing about the words before it
     new[:n] = first
     new = new.reshape(stretches, _STEP)
     t = np.exp(transitions - transitions.max())
