@@ -36,11 +36,18 @@ def read_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed_detections(tables.detections(spark, tables_dir))
 
 
-def track_rows(detections: DataFrame, camera: str | None = "near") -> DataFrame:
-    """Detections that belong to a track, one per id, with the canonical track key."""
+def track_rows(detections: DataFrame, camera: str | None = "near", first_seen=None) -> DataFrame:
+    """Detections that belong to a track, one per id, with the canonical track key.
+
+    With ``first_seen`` only those of tracks first seen on that date. These are found from the keys and times alone,
+    so a one-day report neither shuffles nor votes on the rows of all other days.
+    """
     d = detections if camera is None else by_camera(detections, camera)
     d = d.withColumn("object_id", digits_to_long("object_id")).where(F.col("object_id").isNotNull())
     d = d.withColumn("session_id", session_key("session_id"))
+    if first_seen is not None:
+        spans = d.groupBy(*TRACK).agg(F.to_date(F.min("recording_time")).alias("_first"))
+        d = d.join(spans.where(F.col("_first") == F.lit(clock.as_date(first_seen))), TRACK, "left_semi")
     return d.dropDuplicates(["id"])
 
 
@@ -48,12 +55,12 @@ def track_rows(detections: DataFrame, camera: str | None = "near") -> DataFrame:
 TRACK_ROW_COLUMNS = [*TRACK, "recording_time", "gender", "age", "emotion", "confidence"]
 
 
-def stored_track_rows(detections: DataFrame, camera: str | None = "near") -> DataFrame:
+def stored_track_rows(detections: DataFrame, camera: str | None = "near", first_seen=None) -> DataFrame:
     """:func:`track_rows`, stored once: the span and both votes each read them.
 
     Only the columns they read are kept, so arrival times are never parsed or stored.
     """
-    return materialize(track_rows(detections, camera).select(*TRACK_ROW_COLUMNS))
+    return materialize(track_rows(detections, camera, first_seen).select(*TRACK_ROW_COLUMNS))
 
 
 def gender_vote(rows: DataFrame) -> DataFrame:
@@ -88,9 +95,9 @@ def profiles_of(rows: DataFrame) -> DataFrame:
     return track_spans(rows).join(gender_vote(rows).drop("tier"), TRACK).join(emotion_vote(rows).drop("tier"), TRACK)
 
 
-def track_profiles(detections: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One profile per near-camera track, stamped with ``as_of``."""
-    prof = profiles_of(stored_track_rows(detections))
+def track_profiles(detections: DataFrame, as_of=DEFAULT_AS_OF, first_seen=None) -> DataFrame:
+    """One profile per near-camera track (of those first seen on a date, if given), stamped with ``as_of``."""
+    prof = profiles_of(stored_track_rows(detections, first_seen=first_seen))
     a = clock.instant_lit(as_of)
     return prof.select(a.alias("created_at"), a.alias("updated_at"), "client_id", "device_id", "session_id",
                        "object_id", "zone_id", "date", "in", "out", "duration", "gender", "age", "emotion",
@@ -234,7 +241,7 @@ def run_track_profiles(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 def run_daily_demographics(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                            history: str | None = None) -> DataFrame:
     """Daily demographics of ``date``, overwriting that date's history partition."""
-    df = daily_demographics(track_profiles(read_detections(spark, tables_dir), as_of),
+    df = daily_demographics(track_profiles(read_detections(spark, tables_dir), as_of, date),
                             tables.clients(spark, tables_dir), tables.zones(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "daily_demographics")
     sinks.write_day(df, history, "date", clock.as_date(date))

@@ -44,12 +44,15 @@ def _visits(rows: DataFrame, keys: list[str], as_of: F.Column) -> DataFrame:
                     (F.col("out") - F.col("in")).alias("duration"), "gender", F.lit("").alias("age"), "confidence")
 
 
-def visits(detections: DataFrame, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One visit per far-camera track whose rows arrived in ``[start, end]`` (all rows without a window)."""
+def visits(detections: DataFrame, start=None, end=None, as_of=DEFAULT_AS_OF, first_seen=None) -> DataFrame:
+    """One visit per far-camera track whose rows arrived in ``[start, end]`` (all rows without a window).
+
+    With ``first_seen`` only visits that began on that date are worked out.
+    """
     d = detections
     if start is not None:
         d = in_range(d, "created_at", start, end)
-    return _visits(stored_track_rows(d, camera="far"), TRACK, clock.instant_lit(as_of))
+    return _visits(stored_track_rows(d, "far", first_seen), TRACK, clock.instant_lit(as_of))
 
 
 SLICE_MICROS = 5 * 60 * 1_000_000
@@ -198,10 +201,10 @@ def _windowed(spark, tables_dir, start, end):
     return typed_detections(text_on_dates(raw, "created_at", s, e))
 
 
-def run_visits(spark: SparkSession, tables_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def run_visits(spark: SparkSession, tables_dir: str, start=None, end=None, as_of=DEFAULT_AS_OF, first_seen=None) -> DataFrame:
     """One visit per far-camera track of an arrival window (all rows without one)."""
     d = read_detections(spark, tables_dir) if start is None else _windowed(spark, tables_dir, start, end)
-    return visits(d, start, end, as_of)
+    return visits(d, start, end, as_of, first_seen)
 
 
 def read_visit_table(spark: SparkSession, table: str, with_hour: bool) -> DataFrame:
@@ -245,19 +248,19 @@ def _names(spark, tables_dir):
 
 def run_visit_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Visit count and mean duration per client, zone, gender and age for ``date``."""
-    return visit_state(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
+    return visit_state(run_visits(spark, tables_dir, as_of=as_of, first_seen=date), *_names(spark, tables_dir), date, as_of)
 
 
 def run_visit_peaks(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Visit count per client, zone, gender, age and exit bucket for ``date``."""
-    log = with_exit_bucket(run_visits(spark, tables_dir, as_of=as_of))
+    log = with_exit_bucket(run_visits(spark, tables_dir, as_of=as_of, first_seen=date))
     return visit_peaks(log, *_names(spark, tables_dir), date, as_of)
 
 
 def run_visit_daily_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                           history: str | None = None) -> DataFrame:
     """The visit state of ``date``, overwriting that date's visit history partition."""
-    df = visit_daily_state(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
+    df = visit_daily_state(run_visits(spark, tables_dir, as_of=as_of, first_seen=date), *_names(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "visit_daily_state")
     sinks.write_day(df, history, "date", clock.as_date(date))
     return spark.read.parquet(history).where(F.col("date") == F.lit(clock.as_date(date))).select(*df.columns)
@@ -266,7 +269,7 @@ def run_visit_daily_state(spark: SparkSession, tables_dir: str, date=DEFAULT_DAT
 def run_visit_hourly_counts(spark: SparkSession, tables_dir: str, date=DEFAULT_DATE, as_of=DEFAULT_AS_OF,
                             history: str | None = None) -> DataFrame:
     """Visit count per client, zone, gender, age and hour of first sighting, as history."""
-    df = visit_hourly_counts(run_visits(spark, tables_dir, as_of=as_of), *_names(spark, tables_dir), date, as_of)
+    df = visit_hourly_counts(run_visits(spark, tables_dir, as_of=as_of, first_seen=date), *_names(spark, tables_dir), date, as_of)
     history = history or run_folder(spark, "visit_hourly_counts")
     sinks.write_day(df, history, "date", clock.as_date(date))
     return spark.read.parquet(history).where(F.col("date") == F.lit(clock.as_date(date))).select(*df.columns)

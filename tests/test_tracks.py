@@ -35,3 +35,15 @@ def test_visit_state_leaves_out_null_gender_but_keeps_empty_text(spark):
     zones = spark.createDataFrame([(100, "Z")], "id bigint, zone_name string")
     out = visits.visit_state(v, clients, zones, "2024-03-14").collect()
     assert [(r.gender, r["count"], r.avg_dwelling_time) for r in out] == [("", 1, dt.timedelta(minutes=4))]
+
+
+def test_one_day_reports_vote_on_that_days_tracks_only(spark):
+    from passline.plans import demographics
+    # made-up frames: track 1 starts on the 13th and ends on the 14th, track 2 starts on the 14th
+    rows = [(f"d{i}", when, when, when, 1, 7, 100, "5d0c0a1e-7b3f-4c2a-9e61-000000000000", track, "near", "Man", 30, "happy", 0.5)
+            for i, (track, when) in enumerate([("1", "2024-03-13T23:59:00+07:00"), ("1", "2024-03-14T00:01:00+07:00"),
+                                               ("02", "2024-03-14T09:00:00+07:00"), ("2", "2024-03-15T09:00:00+07:00")])]
+    from passline.plans.feeds import typed_detections
+    from passline.schemas import DETECTIONS
+    found = demographics.track_rows(typed_detections(spark.createDataFrame(rows, DETECTIONS)), first_seen="2024-03-14")
+    assert sorted(r.id for r in found.collect()) == ["d2", "d3"]
