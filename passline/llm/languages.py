@@ -216,6 +216,7 @@ def trained(docs: DataFrame, usable: Column, sample_rows: int = 1000, sample_cha
     return LanguageModel.fitted([r[0] for r in rows], [r[1] for r in rows])
 
 
+# The labeller of the model in use, by the model's identity, which the labeller keeps alive.
 _labellers: dict[int, Labeller] = {}
 
 
