@@ -72,6 +72,7 @@ class Scorer:
     """Scores whole texts. A word's part of the score is worked out once and kept, up to a fixed number of words."""
 
     def __init__(self, model: QualityModel):
+        self.model = model
         self.parts = model.vectors @ (model.layer[:, 1] - model.layer[:, 0])
         self.bias = float(model.bias[1] - model.bias[0])
         self.words = Known(self._word)
@@ -88,7 +89,7 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(total.real / max(total.imag, 1) + self.bias, -50, 50))))
 
 
-def trained(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 4000, id_col: str = "doc_id",
+def trained(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 2500, id_col: str = "doc_id",
             text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Learns from at most ``sample_rows`` labelled documents that are ``usable``, a condition on the id column.
 
@@ -112,13 +113,16 @@ def trained(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int
 
     rows = sample.select("_text", F.col("_label").cast("long")).mapInArrow(
         featured, "label long, features array<int>, shares array<float>").toArrow()
-    texts = [(f.values.to_numpy().astype(np.int64), s.values.to_numpy().astype(np.float64)) for f, s in zip(rows["features"], rows["shares"])]
+    texts = [(f.values.to_numpy(), s.values.to_numpy()) for f, s in zip(rows["features"], rows["shares"])]
+    if not texts:
+        return QualityModel(np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.zeros(2))
+    # Rows arrive in any order; the model should not depend on it.
     labelled = rows["label"].to_pylist()
-    order = sorted(range(len(texts)), key=lambda i: (labelled[i], texts[i][0].tolist(), texts[i][1].tolist()))
-    return QualityModel.fitted([texts[i] for i in order], [labelled[i] for i in order]) if texts else QualityModel(
-        np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.zeros(2))
+    order = sorted(range(len(texts)), key=lambda i: (labelled[i], crc32(texts[i][0]), crc32(texts[i][1])))
+    return QualityModel.fitted([texts[i] for i in order], [labelled[i] for i in order])
 
 
+# The scorer of the model in use, by the model's identity, which the scorer keeps alive.
 _scorers: dict[int, Scorer] = {}
 
 
