@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from passline.llm.words import SpacedText, encoder, vocabulary_file
+from passline.llm.words import Known, SpacedText, encoder, vocabulary_file
 
 #: Text characters in a block of documents that shares one word table.
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 10_000_000
 
 
 def _pack(columns: dict) -> bytes:
@@ -30,26 +31,60 @@ def _unpack(data: bytes) -> pa.Table:
 
 
 def _blocks(batches):
-    """A task's documents with the number of their block: (block, ids, texts), a few hundred at a time."""
-    block, chars = TaskContext.get().partitionId() << 32, 0
+    """A task's documents in blocks of about ``BLOCK_CHARS``: (ids, texts)."""
+    ids, texts, chars = [], [], 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 300):
-            part = batch.slice(at, 300)
-            texts = [t or "" for t in part.column(1).to_pylist()]
-            if chars > BLOCK_CHARS:
-                block, chars = block + 1, 0
-            yield block, part.column(0), texts
-            chars += sum(map(len, texts))
+        for at in range(0, batch.num_rows, 100):
+            part = batch.slice(at, 100)
+            ids.append(part.column(0))
+            texts += [t or "" for t in part.column(1).to_pylist()]
+            chars += sum(map(len, texts[-part.num_rows:]))
+            if chars >= BLOCK_CHARS:
+                yield pa.concat_arrays(ids), texts
+                ids, texts, chars = [], [], 0
+    if ids:
+        yield pa.concat_arrays(ids), texts
+
+
+def _numbered(texts: list[str]) -> tuple[int, list[str], list[np.ndarray]]:
+    """A digest of a block's distinct words, these words, the most frequent first, and each text as the numbers of its words.
+
+    A word with marks after it counts as two, so that the marks don't multiply the words.
+    """
+    chunks: defaultdict[str, int] = defaultdict()
+    chunks.default_factory = chunks.__len__
+    first = []
+    lines = []
+    for text in texts:
+        head, *rest = SpacedText.words(text)
+        first.append(head)
+        lines.append(np.fromiter(map(chunks.__getitem__, rest), np.int32, len(rest)))
+    numbers: defaultdict[str, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    pieces = [SpacedText.pieces(chunk) for chunk in chunks]
+    # Row 0 holds a chunk's word, row 1 its marks if it has any.
+    parts = np.array([[numbers[p[0]] for p in pieces], [numbers[p[1]] if len(p) > 1 else -1 for p in pieces]], np.int32).reshape(2, -1)
+    joined = []
+    for head, line in zip(first, lines):
+        both = parts[:, line].T.ravel()
+        joined.append(np.concatenate([[numbers[head]], both[both >= 0]]).astype(np.int32))
+    words, counts = list(numbers), np.bincount(np.concatenate(joined), minlength=len(numbers))
+    order = np.argsort(-counts, kind="stable")
+    place = np.empty(len(words), np.int32)
+    place[order] = np.arange(len(words))
+    words = [words[n] for n in order.tolist()]
+    return xxh64_intdigest("\0".join(words)) - (1 << 63), words, [place[line] for line in joined]
 
 
 def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: the id column and ``ids``, an array.
 
-    Documents are taken in blocks. Each block sends its distinct words to the tasks that own them, so that a
-    word is encoded once for the whole table, however many texts hold it. The ids come back to the block, where they
-    are put in the places of the words. Should a block read its rows in another order the second time, words
-    that its table lacks are encoded on the spot. Needs a byte-level vocabulary; special tokens written in
-    a text count as such. A null text is an empty one and gives no ids. Repeated rows and null ids are kept.
+    Documents are taken in blocks. A block's texts become the numbers of their words, and its distinct words go to the
+    tasks that own them, so that a word is encoded once for the whole table, however many texts hold it. The ids come
+    back to the block, which its words identify, and take the places of the numbers. ``docs`` is read twice and must give the same rows in the
+    same tasks both times, as a scan of files does; if it doesn't, the job fails rather than mix up words.
+    Needs a byte-level vocabulary; special tokens written in a text count as such. A null text is an empty one and gives no
+    ids. Repeated rows and null ids are kept.
     """
     spark = docs.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
@@ -61,64 +96,69 @@ def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_c
     id_type = texts.schema["id"].dataType
 
     def distinct_words(batches):
-        def dealt(block, first, later):
-            pieces = [set() for _ in range(owners)]
-            for piece in first.union(*map(SpacedText.pieces, later)):
-                pieces[crc32(piece.encode()) % owners].add(piece)
-            return pa.RecordBatch.from_pylist(
-                [{"block": block, "owner": n, "data": _pack({"piece": list(p)})} for n, p in enumerate(pieces) if p])
-
-        last, first, later = None, set(), set()
-        for block, _, block_texts in _blocks(batches):
-            if block != last and last is not None:
-                yield dealt(last, first, later)
-                first, later = set(), set()
-            last = block
-            for text in block_texts:
-                words = SpacedText.words(text)
-                first.add(words[0])
-                later.update(words[1:])
-        if last is not None:
-            yield dealt(last, first, later)
+        for _, block_texts in _blocks(batches):
+            block, words, _ = _numbered(block_texts)
+            owner = np.fromiter((crc32(w.encode()) % owners for w in words), np.int64, len(words))
+            for n in np.unique(owner).tolist():
+                numbers = np.flatnonzero(owner == n).astype(np.int32)
+                yield pa.RecordBatch.from_pylist([{"block": block, "owner": n, "data": _pack(
+                    {"number": numbers, "word": [words[i] for i in numbers.tolist()]})}])
 
     def encode_words(batches):
-        known = encoder(spec.value)
+        known = Known(encoder(spec.value).piece_ids, 400_000)
         for batch in batches:
             for row in batch.to_pylist():
-                pieces = _unpack(row["data"])["piece"].to_pylist()
-                ids = [known.spaced[p[1:]] if p[:1] == " " else known.first[p] for p in pieces]
-                yield pa.RecordBatch.from_pylist([{"block": row["block"], "kind": 0, "data": _pack({"piece": pieces, "ids": ids})}])
-
-    def packed_texts(batches):
-        for block, ids, block_texts in _blocks(batches):
-            yield pa.RecordBatch.from_pylist([{"block": block, "kind": 1, "data": _pack({"id": ids, "text": block_texts})}])
+                columns = _unpack(row["data"])
+                ids = list(map(known.__getitem__, columns["word"].to_pylist()))
+                yield pa.RecordBatch.from_pylist([{"block": row["block"], "kind": 0, "data": _pack(
+                    {"number": columns["number"], "ids": pa.array(ids, pa.binary())})}])
+
+    def numbered_texts(batches):
+        for ids, block_texts in _blocks(batches):
+            block, _, lines = _numbered(block_texts)
+            for at in range(0, len(lines), 500):
+                some = lines[at:at + 500]
+                numbers = np.concatenate(some)
+                # Bytes of equal weight side by side, as they compress far better than whole numbers.
+                planes = b"".join((numbers >> shift & 255).astype(np.uint8).tobytes() for shift in (0, 8, 16, 24))
+                data = {"id": ids[at:at + 500], "size": [len(x) for x in some], "planes": [planes] + [b""] * (len(some) - 1)}
+                yield pa.RecordBatch.from_pylist([{"block": block, "kind": 1, "data": _pack(data)}])
 
     def put_back(batches):
-        known, last = encoder(spec.value), None
+        block, parts, flat = None, [], None
         for batch in batches:
             for row in batch.to_pylist():
-                if row["block"] != last:
-                    last, table = row["block"], {}
-                    joined = known.joined_with(table)
+                if row["block"] != block:
+                    block, parts, flat = row["block"], [], None
                 columns = _unpack(row["data"])
                 if row["kind"] == 0:
-                    table.update(zip(columns["piece"].to_pylist(), columns["ids"].to_pylist()))
+                    parts.append((columns["number"].to_numpy(), columns["ids"].to_pylist()))
                     continue
-                ids = [np.frombuffer(joined.encode(t), "<i4") for t in columns["text"].to_pylist()]
-                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    columns["id"].combine_chunks(),
-                    pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
-                ], ["id", "ids"])
-
-    words = (texts.mapInArrow(distinct_words, "block long, owner long, data binary")
-             .repartition(owners, "owner").mapInArrow(encode_words, "block long, kind long, data binary"))
-    both = words.unionByName(texts.mapInArrow(packed_texts, "block long, kind long, data binary"))
-    return (both.repartition("block").sortWithinPartitions("block", "kind")
+                if flat is None:
+                    if not parts:
+                        raise ValueError("the documents changed between two reads; store them first")
+                    words = [b""] * (1 + max(int(n.max()) for n, _ in parts))
+                    for numbers, ids in parts:
+                        for n, i in zip(numbers.tolist(), ids):
+                            words[n] = i
+                    sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
+                    flat, starts, parts = np.frombuffer(b"".join(words), "<i4"), np.cumsum(sizes) - sizes, []
+                planes = np.frombuffer(columns["planes"][0].as_py(), np.uint8).reshape(4, -1).astype(np.int32)
+                numbers = planes[0] | planes[1] << 8 | planes[2] << 16 | planes[3] << 24
+                ends = np.concatenate([[0], np.cumsum(sizes[numbers])])
+                ids = flat[np.repeat(starts[numbers] - ends[:-1], sizes[numbers]) + np.arange(ends[-1])]
+                texts_end = np.concatenate([[0], np.cumsum(columns["size"].to_numpy())])
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays(columns["id"].chunks), pa.ListArray.from_arrays(
+                    ends[texts_end].astype(np.int32), ids)], ["id", "ids"])
+
+    row = "block long, kind long, data binary"
+    words = texts.mapInArrow(distinct_words, "block long, owner long, data binary").repartition(owners, "owner").mapInArrow(encode_words, row)
+    return (words.unionByName(texts.mapInArrow(numbered_texts, row))
+            .repartition("block").sortWithinPartitions("block", "kind")
             .mapInArrow(put_back, f"id {id_type.simpleString()}, ids array<int>").withColumnRenamed("id", id_col))
 
 
-def decoded(ids: F.Column, spark: SparkSession, tokenizer_file: str) -> F.Column:
+def decoded(ids: Column, spark: SparkSession, tokenizer_file: str) -> Column:
     """The text of an array of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD.
 
     Each id is joined with its piece of text. The pieces are as many as the vocabulary has, so every task holds them all.

@@ -11,7 +11,6 @@ import json
 import os
 import re
 import struct
-from copy import copy
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -74,19 +73,9 @@ class SpacedText:
         self.merges = tiktoken.Encoding("words", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.piece_of_id = {i: piece for piece, i in ranks.items()} | {i: piece.encode() for piece, i in special.items()}
         self.tokenizer = tokenizer
-        self._start()
-
-    def _start(self) -> None:
         self.first = Known(lambda w: self.piece_ids(w), KNOWN_WORDS // 7)
         self.spaced = Known(self.later_word)
 
-    def joined_with(self, table: dict[str, bytes]) -> SpacedText:
-        """An encoder that takes the ids of pieces from ``table`` and merges only what the table lacks."""
-        other = copy(self)
-        other.piece_ids = lambda piece: table[piece] if piece in table else self.piece_ids(piece)
-        other._start()
-        return other
-
     @staticmethod
     def words(text: str) -> list[str]:
         """The text cut before every space that is followed by something else; those spaces are left out."""
