@@ -296,12 +296,12 @@ def run_ingest_counter_readings(spark: SparkSession, tables_dir: str, start="202
     return ingest_counters(spark, tables.counter_readings(spark, tables_dir), store, quarantine, start, end, tz)
 
 
-def last_arrival(spark: SparkSession, stores: list[str]) -> dt.datetime | None:
-    """The latest arrival time among stored items, None if there are none."""
-    found = [spark.read.schema(STORED_READINGS).parquet(s).agg(F.unix_micros(F.max("created_at"))).first()[0]
-             for s in stores if sinks.path_exists(spark, s)]
-    found = [micros for micros in found if micros is not None]
-    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=max(found)) if found else None
+def landed_until(spark: SparkSession, record: str) -> dt.datetime | None:
+    """The arrival time up to which everything has landed, None if no run recorded one."""
+    if not sinks.path_exists(spark, record):
+        return None
+    micros = spark.read.schema("micros long").parquet(record).agg(F.max("micros")).first()[0]
+    return None if micros is None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
 
 def monitoring_refresh(spark: SparkSession, raw: DataFrame, clients: DataFrame, zones: DataFrame, store: str,
@@ -309,22 +309,28 @@ def monitoring_refresh(spark: SparkSession, raw: DataFrame, clients: DataFrame,
                        tz: str = DEFAULT_TZ) -> DataFrame:
     """The five-minute monitoring run.
 
-    1. Land every far item that arrived after the last landed one, up to this run
-       (its minute). After missed runs that is more than five minutes of items, and
-       for a new store all there are, as if every earlier run had happened.
+    1. Land every far item that arrived since the last one of the latest complete
+       landing, up to this run (its minute). After missed runs that is more than five
+       minutes of items, and at first all there are, as if every earlier run had
+       happened. How far landing got is recorded beside the store once the store and
+       the quarantine are both written, so a run that stops before is made up for.
     2. Rebuild today's zone state and zone peaks from what has landed, items with
        missing counts included, and replace both snapshots. Rerunning with the same
        ``as_of`` changes nothing.
     """
     t = clock.as_instant(as_of).replace(second=0, microsecond=0)
-    quarantine = f"{store.rstrip('/')}_quarantine"
+    quarantine, record = (f"{store.rstrip('/')}_{name}" for name in ("quarantine", "landed"))
     arrived = typed_far_items(raw).where(F.col("created_at") <= clock.instant_lit(t))
-    landed = last_arrival(spark, [store, quarantine])
+    landed = landed_until(spark, record)
     if landed is not None:
         recent = typed_far_items(text_on_dates(raw, "created_at", min(landed, t), t))
         # Items may share the last landed instant, so it is read again; stored ids are not landed twice.
         arrived = recent.where(F.col("created_at").between(clock.instant_lit(landed), clock.instant_lit(t)))
+    arrived = materialize(arrived)
     land_readings(spark, arrived, store, quarantine, tz)
+    latest = arrived.agg(F.unix_micros(F.max("created_at")).alias("micros")).first()[0]
+    if latest is not None:
+        sinks.append(spark.createDataFrame([(latest,)], "micros long").coalesce(1), record)
     day = t.astimezone(ZoneInfo(tz)).date()
     # Only day D's partitions can hold readings of day D: partition pruning skips the rest.
     kept = read_store(spark, store, [day]).unionByName(read_store(spark, quarantine, [day]))

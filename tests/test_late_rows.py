@@ -119,6 +119,35 @@ def test_monitoring_lands_what_missed_runs_left_and_counts_incomplete_items(spar
     assert monitoring.read_store(spark, f"{scratch}/store").count() == 3
 
 
+def test_monitoring_lands_what_a_stopped_run_or_a_later_window_left_out(spark, scratch, monkeypatch):
+    raw = [_reading(1, "2024-03-14T09:00:00+07:00", "2024-03-14T08:59:00+07:00", 3),
+           (*_reading(2, "2024-03-14T09:10:00+07:00", "2024-03-14T09:09:00+07:00", 10)[:-1], None),
+           _reading(3, "2024-03-14T09:40:00+07:00", "2024-03-14T09:39:00+07:00", 9)]
+    feed = spark.createDataFrame(raw, COUNTER_READINGS)
+
+    def refresh(store):
+        rows = monitoring.monitoring_refresh(spark, feed, *_names(spark), f"{scratch}/{store}", f"{scratch}/state", f"{scratch}/peaks",
+                                             "2024-03-14T10:00:00+07:00")
+        return rows.where("gender = 'female'").first()["count"]
+
+    def store_only(spark, rows, table, *columns, write=monitoring.append_new_ids):
+        if table.endswith("_quarantine"):
+            raise RuntimeError("stopped")
+        return write(spark, rows, table, *columns)
+
+    with monkeypatch.context() as m:
+        m.setattr(monitoring, "append_new_ids", store_only)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh("stopped")
+    assert monitoring.read_store(spark, f"{scratch}/stopped").count() == 2
+    assert refresh("stopped") == 10 and refresh("stopped") == 10
+    assert monitoring.read_store(spark, f"{scratch}/stopped").count() == 2
+
+    monitoring.ingest_counters(spark, feed, f"{scratch}/later", f"{scratch}/later_quarantine", "2024-03-14T09:30:00+07:00", "2024-03-14T09:50:00+07:00")
+    assert refresh("later") == 10
+    assert monitoring.read_store(spark, f"{scratch}/later").count() == 2
+
+
 def test_reports_take_other_dates(spark, scratch):
     readings = [_reading(1, "2025-01-02T09:00:05+07:00", "2025-01-02T09:00:00+07:00", 4, 6)]
     spark.createDataFrame(readings, COUNTER_READINGS).write.parquet(f"{scratch}/counter_readings.parquet")
