@@ -28,50 +28,65 @@ def top_matches(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 25
     matches. Vectors that are null or hold null or non-finite components take no part, and vectors of different
     length never match. A repeated row is a match for its copies.
 
+    Equal vectors are searched once. Each is stored with its ``k + 1`` smallest ids, as ties go to those and a
+    query leaves out no row but its own.
+
     A first table holds a cell of one byte for each component, and how far the vector lies from the middle of
-    its cells. Scanning it gives bounds for every score. The exact vectors of the most promising rows are read first;
-    then those of every row whose bound still reaches the kth score found, after which the result is certain.
+    its cells. Scanning it gives bounds for every score. The exact vectors of the most promising ones are read first;
+    then those of every vector whose bound still reaches the kth score found, after which the result is certain.
     """
     number = lambda x: F.floor(x.cast("double") * scale)
     rows = stored(
         vectors.where(whole_vectors(vector_col)).select(
             F.col(id_col).alias("id"), F.transform(vector_col, number).alias("v"), queries.alias("is_query"))
         .withColumn("row", F.monotonically_increasing_id()), "search-vectors")
-    n, largest = rows.agg(F.count("*"), F.max(F.array_max(F.transform("v", lambda x: F.abs(x))))).first()
+    copies = Window.partitionBy("v").orderBy(F.asc_nulls_last("id"), "row")
+    members = stored(rows.select("id", "row", "v", F.row_number().over(copies).alias("place")).where(F.col("place") <= k + 1)
+                     .withColumn("vector", F.first("row").over(copies)), "search-members")
+    exact = members.where("place = 1").select("vector", "v")
+    asked = stored(rows.where("is_query").join(exact, "v").select(
+        F.col("vector").alias("query"), F.col("row").alias("own"), F.col("id").alias("query_id")), "search-queries")
+    wanted = exact.join(asked.select(F.col("query").alias("vector")).distinct(), "vector", "left_semi")
+
+    n, largest = exact.agg(F.count("*"), F.max(F.array_max(F.transform("v", lambda x: F.abs(x))))).first()
     width = 2
     while (largest or 0) >= 128 * width:
         width *= 2
     at_once = 2 * vectors.sparkSession.sparkContext.defaultParallelism
     stripes = max(-(-n // STRIPE_ROWS), min(-(-n // 2048), at_once), 1)
 
-    # Both kinds of row meet in a stripe: its vectors first, then every query.
-    dealt = rows.select(F.pmod(F.xxhash64("row"), F.lit(stripes)).cast("long").alias("stripe"), F.lit(0).alias("kind"), "row", "v").unionByName(
-        rows.where("is_query").select(F.explode(F.expr(f"sequence(0L, {stripes - 1}L)")).alias("stripe"),
-                                      F.lit(1).alias("kind"), "row", "v"))
+    # Both kinds of vector meet in a stripe: those it holds first, then every query.
+    dealt = exact.select(F.pmod(F.xxhash64("vector"), F.lit(stripes)).cast("long").alias("stripe"), F.lit(0).alias("kind"),
+                         F.col("vector").alias("row"), "v").unionByName(
+        wanted.select(F.explode(F.expr(f"sequence(0L, {stripes - 1}L)")).alias("stripe"), F.lit(1).alias("kind"),
+                      F.col("vector").alias("row"), "v"))
     found = (dealt.repartition("stripe").sortWithinPartitions("stripe", "kind")
-             .mapInArrow(lambda batches: _promising(batches, k, width), "query long, row long, low double, high double"))
+             .mapInArrow(lambda batches: _promising(batches, k, width), "query long, vector long, low double, high double"))
     found = stored(found, "search-candidates")
 
-    exact = rows.select("row", "id", "v")
-    asked = rows.where("is_query").select(F.col("row").alias("query"), F.col("id").alias("query_id"), F.col("v").alias("q"))
-
     def scored(candidates: DataFrame) -> DataFrame:
         products = F.zip_with("q", "v", lambda a, b: a * b)
-        return candidates.join(exact, "row").join(asked, "query").select(
-            "query", "query_id", "row", "id", F.aggregate(products, F.lit(0).cast("long"), lambda a, b: a + b).alias("score"))
+        return candidates.join(exact, "vector").join(wanted.select(F.col("vector").alias("query"), F.col("v").alias("q")), "query").select(
+            "query", "vector", F.aggregate(products, F.lit(0).cast("long"), lambda a, b: a + b).alias("score"))
+
+    def best(*group: str):
+        return F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.asc_nulls_last("id"), "row"))
 
-    first = Window.partitionBy("query").orderBy(F.desc("high"), "row")
-    best = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("id"), "row")
+    first = Window.partitionBy("query").orderBy(F.desc("high"), "vector")
     ordered = found.withColumn("place", F.row_number().over(first))
-    near = stored(scored(ordered.where(F.col("place") <= k).select("query", "row")), "search-first")
+    near = stored(scored(ordered.where(F.col("place") <= k).select("query", "vector")), "search-first")
     kth = near.groupBy("query").agg(F.min("score").alias("kth"))
-    rest = ordered.where(F.col("place") > k).join(kth, "query").where("high >= kth").select("query", "row")
-    return (near.unionByName(scored(rest)).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    rest = ordered.where(F.col("place") > k).join(kth, "query").where("high >= kth").select("query", "vector")
+    copies_of_queries = wanted.select(F.col("vector").alias("query"), "vector")
+    pairs = near.unionByName(scored(rest.unionByName(copies_of_queries)))
+    top = (pairs.join(members.select("vector", "id", "row"), "vector").withColumn("rank", best("query"))
+           .where(F.col("rank") <= k + 1).select("query", "id", "row", "score"))
+    return (asked.join(top, "query").where("row != own").withColumn("rank", best("own")).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(id_col), "score"))
 
 
 def _promising(batches, k: int, width: int):
-    """Per query, the rows of a stripe whose score may be among its ``k`` highest, with bounds of the score."""
+    """Per query, the other vectors of a stripe whose score may be among its ``k`` highest, with bounds of the score."""
     stripe, held, ready = None, [], {}
 
     def by_length(numbers: list, vectors: list) -> dict:
@@ -121,7 +136,7 @@ def _bounded(queries: np.ndarray, q: np.ndarray, rows: np.ndarray, cell: np.ndar
         kept.append((i, rows[at + j], low[i, j], (score + slack)[i, j]))
     i, row, low, high = (np.concatenate(x) for x in zip(*kept))
     may = high >= kth.min(axis=1)[i]
-    yield pa.RecordBatch.from_arrays([pa.array(x[may]) for x in (queries[i], row, low, high)], ["query", "row", "low", "high"])
+    yield pa.RecordBatch.from_arrays([pa.array(x[may]) for x in (queries[i], row, low, high)], ["query", "vector", "low", "high"])
 
 
 def run_top_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

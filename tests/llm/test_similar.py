@@ -128,6 +128,24 @@ def test_top_matches_are_exact_with_ties_and_odd_rows(spark):
     assert topk.top_matches(spark.createDataFrame([(1, [1.0], 0), (2, [2.0], 0)], SCHEMA), F.lit(True)).count() == 2
 
 
+def test_top_matches_of_many_equal_vectors_compare_few_pairs(spark, monkeypatch):
+    pairs = {}
+
+    def counted(df, name, store=topk.stored):
+        df = store(df, name)
+        pairs[name] = df.count()
+        return df
+
+    monkeypatch.setattr(topk, "stored", counted)
+    rng = np.random.default_rng(4)
+    rows = [(i, [0.5] * 8 if i % 3 == 0 else rng.normal(scale=0.1, size=8).tolist(), 0) for i in range(1500)]
+    found = topk.top_matches(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("vec_id") % 5 == 0).collect()
+    same = {(q, n + 1, i) for q in range(0, 1500, 15) for n, i in enumerate([i for i in range(0, 18, 3) if i != q][:5])}
+    assert {(r.query_id, r.rank, r.vec_id) for r in found if r.query_id % 3 == 0} == same and len(found) == 1500
+    # Each of 100 equal queries once kept all 499 other copies.
+    assert pairs["search-candidates"] < 100 * 499
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000, 4097])
 def test_permutation_is_one_to_one_and_turns_back(total):
     places = sharding.permuted(np.arange(total), total, seed=5)
