@@ -118,6 +118,20 @@ def test_judge_learns_forms_and_adds_spans_that_touch_no_exact_one(spark):
     assert pii.trained(docs.limit(0)) == pii.SpanJudge()
 
 
+def test_judge_finds_known_kinds_in_other_forms_but_no_plain_numbers(spark):
+    # Made-up addresses and numbers: some are written in a form that no exact pattern finds.
+    rows = [(i, f"Write to ann.{i}@mail{i % 9}.example.com. Call +1 ({200 + i % 700}) 555-{1000 + i} or see {4539148803436460 + 7 * i} and "
+                f"{1700000000 + i} of 2024-03-14 09:00.") for i in range(600)]
+    rows += [(i, f"Write to bob.{i} (at) example.org. Call 1 ({200 + i % 700}) 555-{1000 + i} today") for i in range(600, 900)]
+    odd = ["Ask joe (at) mail.example.com.", "Ring (234) 555-0199 today", "It was 4539148803436468 then", "It was 1712345678 then", "Look (at) this"]
+    docs = spark.createDataFrame([*rows, *((1000 + i, t) for i, t in enumerate(odd))], "doc_id long, text string")
+    clean = docs.select("doc_id", pii.redacted(F.col("text"), pii.personal_spans(F.col("text"), pii.trained(docs))["all"]).alias("t"))
+    clean = {r.doc_id: r.t for r in clean.collect()}
+    assert [clean[1000 + i] for i in range(5)] == ["Ask [EMAIL].", "Ring [PHONE] today", *odd[2:]]
+    assert {clean[i] for i in range(600, 900)} == {"Write to [EMAIL]. Call [PHONE] today"}
+    assert all(f"{1700000000 + i} of 2024-03-14 09:00." in clean[i] for i in range(600))
+
+
 def test_pipeline_stages_keep_columns_and_decide(spark, scratch):
     docs = spark.read.parquet(f"{_tables()}/documents.parquet").where("doc_id < 400")
     extra = [(9001, None, "en", "s", None), (9002, "", "en", "s", 0), (9003, "123 456", None, None, 7), (None, "the thing and the other", "en", "s", 23)]
