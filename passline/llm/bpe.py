@@ -161,7 +161,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_c
 def decoded(ids: Column, spark: SparkSession, tokenizer_file: str) -> Column:
     """The text of an array of token ids, special tokens included; bytes that are no UTF-8 become U+FFFD.
 
-    Each id is joined with its piece of text. The pieces are as many as the vocabulary has, so every task holds them all.
+    Each id is looked up in a table of pieces. They are as many as the vocabulary has, so every task holds them all.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = spark.sparkContext.broadcast(f.read())
