@@ -21,7 +21,7 @@ from passline.llm.exchange import pack, unpack
 from passline.llm.tables import stored
 
 #: Bytes of context at most.
-DEPTH = 5
+DEPTH = 6
 #: Bytes of texts that share one table of contexts and words.
 BLOCK_BYTES = 4_000_000
 #: No UTF-8 text holds this byte. It fills up contexts at a text's start and marks its end.

@@ -80,8 +80,8 @@ def test_every_byte_has_a_share_of_one():
     keys, counts = likelihood._seen([b"abracadabra", b"abba"], likelihood.DEPTH)
     trees = likelihood.ContextTrees(keys, counts)
     top = likelihood.top_levels(trees.above)
-    for context in (b"racad", b"zzabr", b"\xff\xff\xffab"):
-        after = np.concatenate([likelihood.contexts(np.frombuffer(context + bytes([b]), np.uint8), 5) for b in range(256)])
+    for context in (b"bracad", b"zzzabr", b"\xff\xff\xff\xffab"):
+        after = np.concatenate([likelihood.contexts(np.frombuffer(context + bytes([b]), np.uint8), likelihood.DEPTH) for b in range(256)])
         assert (10 ** trees.log10(after, top)).sum() == pytest.approx(1)
 
 
