@@ -12,18 +12,19 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passline.llm.exchange import pack, unpack
+from passline.llm.exchange import from_planes, from_steps, pack, planes, steps, unpack
 from passline.llm.tables import stored
 
 #: Bytes of context at most.
-DEPTH = 6
+DEPTH = 5
 #: Bytes of texts that share one table of contexts and words.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 #: No UTF-8 text holds this byte. It fills up contexts at a text's start and marks its end.
 _EDGE = 0xFF
 _SPACE = re.compile(rb"[\t-\r ]")
@@ -198,7 +199,7 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
 
     Returns the id column and ``n_tokens`` (words and one end), ``n_known`` (of those, learned ones), ``train_tokens``, ``base_score`` (words by
     their smoothed frequency: a tenth is added to each count), ``score`` (the context trees, bytes and end) and ``bits_per_byte`` (code length,
-    the end included). Words are split at ASCII white space and compared in lower case (A-Z only); the trees see texts as they are. A null text
+    the end included; each byte's part has seven digits). Words are split at ASCII white space and compared in lower case (A-Z only); the trees see texts as they are. A null text
     is an empty one, a null ``learn`` is false. Repeated rows count each time. If nothing is learned, every choice is even.
 
     Texts are taken in blocks. A block's distinct contexts and words, with their counts, go to the tasks that own them. These add up the counts of
@@ -236,26 +237,26 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
                 mine = order[cuts[n]:cuts[n + 1]]
                 own = [listed[i] for i in word_order[word_cuts[n]:word_cuts[n + 1]].tolist()]
                 if len(mine) or own or (n == 0 and ends):
-                    yield _row(number, n, {"key": [keys[mine]], "count": [counts[mine]], "word": [own], "times": [[words[w] for w in own]], "ends": [ends if n == 0 else 0]})
+                    yield _row(number, n, {"key": [steps(keys[mine])], "count": [planes(counts[mine])], "word": [own], "times": [[words[w] for w in own]], "ends": [ends if n == 0 else 0]})
             number += 1
 
     def added_up(batches):
         for owner, tables in _by_key(batches, "owner"):
             keys, counts, words, ends, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), Counter(), 0, []
             for t in tables:
-                held.append((_flat(t, "key"), _flat(t, "count")))
+                held.append(_counted(t))
                 if sum(len(k) for k, _ in held) > len(keys) + 1_000_000:
                     keys, counts = _merged(np.concatenate([keys, *(k for k, _ in held)]), np.concatenate([counts, *(c for _, c in held)]))
                     held = []
                 words.update(dict(zip(t["word"][0].as_py(), t["times"][0].as_py())))
                 ends += t["ends"][0].as_py()
             keys, counts = _merged(np.concatenate([keys, *(k for k, _ in held)]), np.concatenate([counts, *(c for _, c in held)]))
-            yield _row(-1, owner, {"key": [keys], "count": [counts], "word": [list(words)], "times": [list(words.values())], "ends": [ends]})
+            yield _row(-1, owner, {"key": [steps(keys)], "count": [planes(counts)], "word": [list(words)], "times": [list(words.values())], "ends": [ends]})
 
     def reported(batches):
         for _, tables in _by_key(batches, "owner"):
             for t in tables:
-                keys, counts, times = _flat(t, "key"), _flat(t, "count"), _flat(t, "times")
+                (keys, counts), times = _counted(t), _flat(t, "times")
                 above = ContextTrees(keys[counts > 0], counts[counts > 0], depth).above
                 some = np.flatnonzero(above.any(axis=0))
                 ends = t["ends"][0].as_py()
@@ -275,27 +276,26 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
     def answered(batches):
         for owner, tables in _by_key(batches, "owner"):
             model = next(tables)
-            keys, counts = _flat(model, "key"), _flat(model, "count")
-            values = ContextTrees(keys[counts > 0], counts[counts > 0], depth).log10(keys, shared.value)
+            keys, counts = _counted(model)
+            values = ContextTrees(keys[counts > 0], counts[counts > 0], depth).log10(keys, shared.value).astype(np.float32)
             words = dict(zip(model["word"][0].as_py(), model["times"][0].as_py()))
             for t in tables:
-                own, some = _flat(t, "key"), t["word"][0].as_py()
-                yield _row(t["block"][0].as_py(), 0, {"key": [own], "value": [values[np.searchsorted(keys, own)]], "word": [some], "times": [[words[w] for w in some]]})
+                own, some = t["key"][0].as_py(), t["word"][0].as_py()
+                yield _row(t["block"][0].as_py(), 0, {"key": [own], "value": [values[np.searchsorted(keys, from_steps(own))]], "word": [some], "times": [[words[w] for w in some]]})
 
     def scored(batches):
         for _, tables in _by_key(batches, "block"):
             keys, values, words, known = [], [], {}, None
             for t in tables:
                 if "value" in t.column_names:
-                    keys.append(_flat(t, "key"))
+                    keys.append(from_steps(t["key"][0].as_py()))
                     values.append(_flat(t, "value"))
                     times = _flat(t, "times").astype(float)
                     words |= zip(t["word"][0].as_py(), np.where(times > 0, 1, -1) * -word_score(times))
                     continue
                 if known is None:
-                    keys, values = np.concatenate(keys), np.concatenate(values)
-                    order = np.argsort(keys)
-                    known = keys[order], values[order]
+                    # Its place is -1 for what lies between two texts, which is not counted.
+                    known = pd.Index(np.concatenate(keys)), np.concatenate(values)
                 yield _scores(t, known, words)
 
     def _scores(t: pa.Table, known, words) -> pa.RecordBatch:
@@ -304,7 +304,7 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
         each = np.empty(len(stream) - depth)
         for at in range(0, len(each), BLOCK_BYTES):
             part = contexts(stream[at:at + BLOCK_BYTES + depth], depth)
-            each[at:at + BLOCK_BYTES] = known[1][np.minimum(np.searchsorted(known[0], part), len(known[0]) - 1)]
+            each[at:at + BLOCK_BYTES] = known[1][known[0].get_indexer(part)]
         score = np.add.reduceat(np.append(each, 0), np.stack([starts, stops], axis=1).ravel())[::2]
         found = np.zeros((3, len(some)))
         for i, text in enumerate(some):
@@ -328,6 +328,10 @@ def _row(block: int, owner: int, columns: dict) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{"block": block, "owner": owner, "data": pack(columns)}])
 
 
+def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return from_steps(table["key"][0].as_py()), from_planes(table["count"][0].as_py()).astype(np.int64)
+
+
 def _flat(table: pa.Table, column: str) -> np.ndarray:
     return table[column].chunk(0).flatten().to_numpy(zero_copy_only=False)
 

@@ -72,7 +72,7 @@ def test_scores_match_plain_recursion_and_counts(spark, scratch, monkeypatch, bl
         tokens = [*data.lower().split(), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t] > 0 for t in tokens), counts.total())
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 0.1) / total) for t in tokens), rel=1e-12)
-        assert r.score == pytest.approx(_plain(learned, data), rel=1e-9)
+        assert r.score == pytest.approx(_plain(learned, data), rel=1e-6)
         assert r.bits_per_byte == pytest.approx(-r.score * math.log2(10) / (len(data) + 1))
 
 
@@ -80,7 +80,7 @@ def test_every_byte_has_a_share_of_one():
     keys, counts = likelihood._seen([b"abracadabra", b"abba"], likelihood.DEPTH)
     trees = likelihood.ContextTrees(keys, counts)
     top = likelihood.top_levels(trees.above)
-    for context in (b"bracad", b"zzzabr", b"\xff\xff\xff\xffab"):
+    for context in (b"racad", b"zzabr", b"\xff\xff\xffab"):
         after = np.concatenate([likelihood.contexts(np.frombuffer(context + bytes([b]), np.uint8), likelihood.DEPTH) for b in range(256)])
         assert (10 ** trees.log10(after, top)).sum() == pytest.approx(1)
 
@@ -88,7 +88,7 @@ def test_every_byte_has_a_share_of_one():
 def test_nothing_learned_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "ab")], "doc_id long, text string")
     r = likelihood.scored_texts(docs, F.lit(False)).first()
-    assert tuple(r) == (1, 2, 0, 0, 0.0, pytest.approx(-24 * math.log10(2)), pytest.approx(8))
+    assert tuple(r) == (1, 2, 0, 0, 0.0, pytest.approx(-24 * math.log10(2), rel=1e-6), pytest.approx(8, rel=1e-6))
     assert likelihood.scored_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
