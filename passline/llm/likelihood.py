@@ -6,14 +6,14 @@ from its own counts (Krichevsky-Trofimov), and the model mixes the estimates of
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ DEPTH = 5
 BLOCK_BYTES = 8_000_000
 #: No UTF-8 text holds this byte. It fills up contexts at a text's start and marks its end.
 _EDGE = 0xFF
-_SPACE = re.compile(rb"[\t-\r ]")
 #: Nodes of all contexts of one byte.
 _TOP = 256 * 256
 
@@ -172,14 +171,22 @@ def _streams(texts: list[bytes], depth: int):
     return np.frombuffer(edge + edge.join(texts) + edge, np.uint8), starts, starts + sizes + 1
 
 
-def _pieces(text: bytes, size: int):
-    """A text cut at white space after every ``size`` bytes."""
-    at = 0
-    while at < len(text):
-        found = _SPACE.search(text, at + size) if at + size < len(text) else None
-        end = found.end() if found else len(text)
-        yield text[at:end]
-        at = end
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The words of all texts, and which text each is in."""
+    found = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = found.flatten()
+    some = pc.greater(pc.binary_length(words), 0)  # white space at an end leaves an empty one
+    return pc.list_parent_indices(found).filter(some).to_numpy(), words.filter(some)
+
+
+def _counts(words: pa.Array, times) -> tuple[pa.Array, np.ndarray]:
+    """Distinct words, with their counts added up."""
+    added = pa.table({"word": words, "times": times}).group_by("word", use_threads=False).aggregate([("times", "sum")]).combine_chunks()
+    return _array(added["word"]), added["times_sum"].to_numpy()
+
+
+def _array(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
 def _seen(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -216,47 +223,46 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
         number = TaskContext.get().partitionId() << 32
         for ids, flags, some in _blocks(batches):
             for at in range(0, len(some), 1000):
-                yield _row(number, -1, {"id": ids[at:at + 1000], "text": pa.array(some[at:at + 1000], pa.large_binary())})
-            keys, counts, words = np.zeros(0, np.uint64), np.zeros(0, np.int64), Counter()
+                yield _row(number, -1, {"id": ids[at:at + 1000], "text": some[at:at + 1000]})
+            keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
             for learned in (False, True):
-                own = [t for t, f in zip(some, flags) if f == learned]
+                own = some.filter(pa.array(flags == learned)).cast(pa.large_binary()).to_pylist()
                 if own:
                     found, times = _seen(own, depth)
                     keys, counts = _merged(np.concatenate([keys, found]), np.concatenate([counts, times * learned]))
-                for text in own:
-                    for piece in _pieces(text, BLOCK_BYTES):
-                        words.update(piece.lower().split())
-                if not learned:
-                    words = Counter(dict.fromkeys(words, 0))
-            ends = sum(flags)
-            owner, listed = owner_of[(keys >> np.uint64(8 * depth - 8)).astype(np.int64)].astype(np.int64), list(words)
-            word_owner = np.fromiter((crc32(w) % owners for w in listed), np.int64, len(listed))
+            place, words = _words(some)
+            words, times = _counts(words, flags[place].astype(np.int64))
+            ends = int(flags.sum())
+            owner = owner_of[(keys >> np.uint64(8 * depth - 8)).astype(np.int64)].astype(np.int64)
+            word_owner = np.fromiter((crc32(w) % owners for w in words.cast(pa.large_binary()).to_pylist()), np.int64, len(words))
             order, word_order = np.argsort(owner, kind="stable"), np.argsort(word_owner, kind="stable")
             cuts, word_cuts = (np.searchsorted(o, np.arange(owners + 1)) for o in (owner[order], word_owner[word_order]))
             for n in range(owners):
-                mine = order[cuts[n]:cuts[n + 1]]
-                own = [listed[i] for i in word_order[word_cuts[n]:word_cuts[n + 1]].tolist()]
-                if len(mine) or own or (n == 0 and ends):
-                    yield _row(number, n, {"key": [steps(keys[mine])], "count": [planes(counts[mine])], "word": [own], "times": [[words[w] for w in own]], "ends": [ends if n == 0 else 0]})
+                mine, own = order[cuts[n]:cuts[n + 1]], word_order[word_cuts[n]:word_cuts[n + 1]]
+                if len(mine) or len(own) or (n == 0 and ends):
+                    yield _row(number, n, _packed(keys[mine], counts[mine], words.take(pa.array(own)), times[own], ends if n == 0 else 0))
             number += 1
 
     def added_up(batches):
         for owner, tables in _by_key(batches, "owner"):
-            keys, counts, words, ends, held = np.zeros(0, np.uint64), np.zeros(0, np.int64), Counter(), 0, []
-            for t in tables:
-                held.append(_counted(t))
-                if sum(len(k) for k, _ in held) > len(keys) + 1_000_000:
-                    keys, counts = _merged(np.concatenate([keys, *(k for k, _ in held)]), np.concatenate([counts, *(c for _, c in held)]))
-                    held = []
-                words.update(dict(zip(t["word"][0].as_py(), t["times"][0].as_py())))
-                ends += t["ends"][0].as_py()
-            keys, counts = _merged(np.concatenate([keys, *(k for k, _ in held)]), np.concatenate([counts, *(c for _, c in held)]))
-            yield _row(-1, owner, {"key": [steps(keys)], "count": [planes(counts)], "word": [list(words)], "times": [list(words.values())], "ends": [ends]})
+            keys, counts, words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64), pa.array([], pa.large_string()), np.zeros(0, np.int64)
+            held, size, ends = [], 0, 0
+            for t in chain(tables, [None]):
+                if t is not None:
+                    held.append((*_counted(t), *_listed(t)))
+                    size += len(held[-1][0]) + len(held[-1][2])
+                    ends += t["ends"][0].as_py()
+                if held and (t is None or size > len(keys) + len(words) + 1_000_000):
+                    k, c, w, n = zip((keys, counts, words, times), *held)
+                    keys, counts = _merged(np.concatenate(k), np.concatenate(c))
+                    words, times = _counts(pa.concat_arrays(w), np.concatenate(n))
+                    held, size = [], 0
+            yield _row(-1, owner, _packed(keys, counts, words, times, ends))
 
     def reported(batches):
         for _, tables in _by_key(batches, "owner"):
             for t in tables:
-                (keys, counts), times = _counted(t), _flat(t, "times")
+                (keys, counts), (_, times) = _counted(t), _listed(t)
                 above = ContextTrees(keys[counts > 0], counts[counts > 0], depth).above
                 some = np.flatnonzero(above.any(axis=0))
                 ends = t["ends"][0].as_py()
@@ -278,45 +284,44 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
             model = next(tables)
             keys, counts = _counted(model)
             values = ContextTrees(keys[counts > 0], counts[counts > 0], depth).log10(keys, shared.value).astype(np.float32)
-            words = dict(zip(model["word"][0].as_py(), model["times"][0].as_py()))
+            words, times = _listed(model)
             for t in tables:
-                own, some = t["key"][0].as_py(), t["word"][0].as_py()
-                yield _row(t["block"][0].as_py(), 0, {"key": [own], "value": [values[np.searchsorted(keys, from_steps(own))]], "word": [some], "times": [[words[w] for w in some]]})
+                own, some = t["key"][0].as_py(), _listed(t)[0]
+                yield _row(t["block"][0].as_py(), 0, {"key": [own], "value": [values[np.searchsorted(keys, from_steps(own))]], 
+                                                     "word": _one(some), "times": [times[pc.index_in(some, value_set=words).to_numpy()]]})
 
     def scored(batches):
         for _, tables in _by_key(batches, "block"):
-            keys, values, words, known = [], [], {}, None
+            keys, values, words, times, known = [], [], [], [], None
             for t in tables:
                 if "value" in t.column_names:
                     keys.append(from_steps(t["key"][0].as_py()))
-                    values.append(_flat(t, "value"))
-                    times = _flat(t, "times").astype(float)
-                    words |= zip(t["word"][0].as_py(), np.where(times > 0, 1, -1) * -word_score(times))
+                    values.append(_array(t["value"]).flatten().to_numpy(zero_copy_only=False).astype(np.float32))
+                    words.append(_listed(t)[0])
+                    times.append(_listed(t)[1])
                     continue
                 if known is None:
                     # Its place is -1 for what lies between two texts, which is not counted.
                     known = pd.Index(np.concatenate(keys)), np.concatenate(values)
-                yield _scores(t, known, words)
+                    words, times = pa.concat_arrays(words), np.concatenate(times)
+                yield _scores(t, known, words, times)
 
-    def _scores(t: pa.Table, known, words) -> pa.RecordBatch:
-        some = t["text"].to_pylist()
+    def _scores(t: pa.Table, known, words, times) -> pa.RecordBatch:
+        texts = _array(t["text"])
+        some = texts.cast(pa.large_binary()).to_pylist()
         stream, starts, stops = _streams(some, depth)
         each = np.empty(len(stream) - depth)
         for at in range(0, len(each), BLOCK_BYTES):
             part = contexts(stream[at:at + BLOCK_BYTES + depth], depth)
             each[at:at + BLOCK_BYTES] = known[1][known[0].get_indexer(part)]
         score = np.add.reduceat(np.append(each, 0), np.stack([starts, stops], axis=1).ravel())[::2]
-        found = np.zeros((3, len(some)))
-        for i, text in enumerate(some):
-            found[:, i] = 1, ends > 0, word_score(np.float64(ends))
-            for piece in _pieces(text, BLOCK_BYTES):
-                own = np.fromiter(map(words.__getitem__, piece.lower().split()), float)
-                # A word's sign says whether it was learned.
-                found[:, i] += len(own), (own > 0).sum(), -np.abs(own).sum()
+        place, own = _words(texts)
+        own = times[pc.index_in(own, value_set=words).to_numpy()]
+        n_tokens, n_known = (np.bincount(place, w, len(some)).astype(np.int64) + one for w, one in ((np.ones(len(own)), 1), (own > 0, ends > 0)))
+        base = np.bincount(place, word_score(own), len(some)) + word_score(ends)
         sizes = np.array([len(x) + 1 for x in some])
         return pa.RecordBatch.from_arrays([
-            pa.concat_arrays(t["id"].chunks), pa.array(found[0].astype(np.int64)), pa.array(found[1].astype(np.int64)), pa.array(np.full(len(some), int(tokens))),
-            pa.array(found[2]), pa.array(score), pa.array(-score * np.log2(10) / sizes)],
+            _array(t["id"]), pa.array(n_tokens), pa.array(n_known), pa.array(np.full(len(some), int(tokens))), pa.array(base), pa.array(score), pa.array(-score * np.log2(10) / sizes)],
             ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"])
 
     answers = learned.unionByName(asked.where("owner >= 0")).repartition("owner").sortWithinPartitions("owner", "block").mapInArrow(answered, row)
@@ -332,8 +337,19 @@ def _counted(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return from_steps(table["key"][0].as_py()), from_planes(table["count"][0].as_py()).astype(np.int64)
 
 
-def _flat(table: pa.Table, column: str) -> np.ndarray:
-    return table[column].chunk(0).flatten().to_numpy(zero_copy_only=False)
+def _one(values: pa.Array) -> pa.Array:
+    """A column of one row that holds all values."""
+    return pa.LargeListArray.from_arrays(pa.array([0, len(values)], pa.int64()), values)
+
+
+def _packed(keys: np.ndarray, counts: np.ndarray, words: pa.Array, times: np.ndarray, ends: int) -> dict:
+    return {"key": [steps(keys)], "count": [planes(counts)], "word": _one(words), "times": _one(pa.array(times, pa.int64())), "ends": [ends]}
+
+
+def _listed(table: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    """Words and their counts."""
+    words, times = (_array(table[c]).flatten() for c in ("word", "times"))
+    return words, times.to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def _by_key(batches, key: str):
@@ -357,20 +373,20 @@ def _by_key(batches, key: str):
 
 
 def _blocks(batches):
-    """A task's texts in blocks of about ``BLOCK_BYTES``: ids, whether to learn, and texts in UTF-8."""
+    """A task's texts in blocks of about ``BLOCK_BYTES``: ids, whether to learn, and texts."""
     ids, flags, texts, size = [], [], [], 0
     for batch in batches:
         for at in range(0, batch.num_rows, 100):
             part = batch.slice(at, 100)
             ids.append(part.column("id"))
-            flags += part.column("learn").to_pylist()
-            texts += [(t or "").encode() for t in part.column("text").to_pylist()]
-            size += sum(map(len, texts[-part.num_rows:]))
+            flags.append(part.column("learn").to_numpy(zero_copy_only=False).astype(bool))
+            texts.append(part.column("text").cast(pa.large_string()).fill_null(""))
+            size += pc.sum(pc.binary_length(texts[-1])).as_py()
             if size >= BLOCK_BYTES:
-                yield pa.concat_arrays(ids), flags, texts
+                yield pa.concat_arrays(ids), np.concatenate(flags), pa.concat_arrays(texts)
                 ids, flags, texts, size = [], [], [], 0
     if ids:
-        yield pa.concat_arrays(ids), flags, texts
+        yield pa.concat_arrays(ids), np.concatenate(flags), pa.concat_arrays(texts)
 
 
 def run_text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
