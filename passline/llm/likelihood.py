@@ -231,7 +231,8 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
                     found, times = _seen(own, depth)
                     keys, counts = _merged(np.concatenate([keys, found]), np.concatenate([counts, times * learned]))
             place, words = _words(some)
-            words, times = _counts(words, flags[place].astype(np.int64))
+            coded = words.dictionary_encode()
+            words, times = coded.dictionary, np.bincount(coded.indices.to_numpy(), flags[place], len(coded.dictionary)).astype(np.int64)
             ends = int(flags.sum())
             owner = owner_of[(keys >> np.uint64(8 * depth - 8)).astype(np.int64)].astype(np.int64)
             word_owner = np.fromiter((crc32(w) % owners for w in words.cast(pa.large_binary()).to_pylist()), np.int64, len(words))
