@@ -16,6 +16,7 @@ from passline.functions import sql as _q
 from passline.functions.labels import digits_to_long, normalize_gender, round_age, session_key
 from passline.operators.filters import by_camera, in_range, text_on_dates
 from passline.operators.readings import with_names
+from passline.operators.sampling import pick
 from passline.operators.voting import vote
 from passline.plans.feeds import typed_detections
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
@@ -179,6 +180,22 @@ def approx_distinct_tracks(detections: DataFrame, precision: int = 14) -> DataFr
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, precision)).cast("double").alias("tracks")))
 
 
+def label_review_sample(detections: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
+    """``k`` near-camera tracks per date, client and zone with their voted labels, for people to check by hand.
+
+    ``tracks`` is how many the group has, drawn or not, so that findings can be weighted. Tracks are drawn by their keys and dates alone; only the
+    drawn ones are voted on.
+    """
+    rows = materialize(track_rows(detections).select(*TRACK_ROW_COLUMNS))
+    group = ["date", "client_id", "zone_id"]
+    tracks = materialize(rows.groupBy(*TRACK).agg(F.to_date(F.min("recording_time")).alias("date")))
+    drawn = pick(tracks, group, TRACK, k, seed)
+    sizes = tracks.groupBy(*group).agg(F.count(F.lit(1)).alias("tracks")).withColumnsRenamed({c: f"_{c}" for c in group})
+    found = profiles_of(rows.join(drawn.select(*TRACK), TRACK, "left_semi"))
+    return found.join(sizes, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]).select(
+        *group, "device_id", "session_id", "object_id", "in", "out", "gender", "age", "emotion", "tracks")
+
+
 def session_summary(detections: DataFrame) -> DataFrame:
     """Per camera session: detection rows, distinct digit-only tracks and first and last sighting."""
     d = detections.dropDuplicates(["id"]).withColumn("session_id", session_key("session_id"))
@@ -302,6 +319,11 @@ def run_approx_distinct_tracks(spark: SparkSession, tables_dir: str) -> DataFram
     return approx_distinct_tracks(read_detections(spark, tables_dir))
 
 
+def run_label_review_sample(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """A fair sample of near-camera tracks per zone and day, with their voted labels."""
+    return label_review_sample(read_detections(spark, tables_dir), k, seed)
+
+
 def run_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct tracks and first and last sighting per camera session."""
     return session_summary(read_detections(spark, tables_dir))

@@ -3,9 +3,10 @@
 Each job reads a feed as a stream of arriving Parquet files with the feed's
 declared schema and keeps a table current. No row is ever too late:
 
-* **Winners** (zone state, zone peaks): each micro-batch is reduced to its
-  winning readings, which are compared with the stored winners of the same
-  dates. A maximum doesn't depend on order or repeats.
+* **Winners** (zone state, zone peaks): Spark's state store keeps the winning
+  reading per sensor and day (or five-minute bucket), and each micro-batch
+  writes the winners it changed. A maximum doesn't depend on order or repeats.
+  There is no watermark: state grows with sensors, days and buckets alone.
 * **Store and recompute** (hourly counts, dwell pairs, occupancy, track
   profiles): each micro-batch lands its new rows (checked against stored ids),
   then recomputes the dates or tracks it holds rows of, new or not. A late row
@@ -67,22 +68,16 @@ WINNER_SCHEMA = ("date date, client_id bigint, device_id bigint, zone_id bigint,
                  "recording_time timestamp, female_in int, male_in int")
 
 
-def _merge_winners(spark: SparkSession, winners: DataFrame, live: str, keys: list[str], order: list[str]) -> None:
-    """Compares a batch's winning readings with the stored ones of the same dates and keeps the higher."""
-    winners = materialize(winners)
-    dates = touched_values(winners, "date")
-    if dates:
-        stored = read_partitions(spark, live, winners.schema, "date", dates).select(winners.columns)
-        replace_partitions(spark, monitoring.highest(stored.unionByName(winners), keys, order), live, "date")
+def _store_winners(spark: SparkSession, live: str, keys: list[str]):
+    """Writes the winners that a batch changed over the stored ones of the same keys."""
+    return lambda winners, _epoch: upsert_partitions(spark, winners, live, keys, "date")
 
 
 def zone_state_stream(spark: SparkSession, landing: str, live: str, checkpoint: str, tz: str = DEFAULT_TZ,
                       **trigger) -> StreamingQuery:
     """Keeps each local day's winning counter reading per sensor current, however late readings arrive."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        winners = monitoring.winning_readings(typed_counters(batch), None, None, tz)
-        _merge_winners(spark, winners, live, ["date", *SENSOR], monitoring.STATE_ORDER)
-    return _start(feed_stream(spark, landing, "counter_readings"), write, checkpoint, "zone_state", "append", **trigger)
+    winners = monitoring.winning_readings(typed_counters(feed_stream(spark, landing, "counter_readings")), None, None, tz)
+    return _start(winners, _store_winners(spark, live, ["date", *SENSOR]), checkpoint, "zone_state", "update", **trigger)
 
 
 def zone_state_live(spark: SparkSession, live: str, clients: DataFrame, zones: DataFrame) -> DataFrame:
@@ -100,10 +95,8 @@ PEAK_SCHEMA = ("date date, client_id bigint, device_id bigint, zone_id bigint, h
 def zone_peaks_stream(spark: SparkSession, landing: str, live: str, checkpoint: str, tz: str = DEFAULT_TZ,
                       **trigger) -> StreamingQuery:
     """Keeps the winning reading per sensor and five-minute bucket current, however late readings arrive."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        winners = monitoring.winning_peaks(typed_counters(batch), None, None, tz)
-        _merge_winners(spark, winners, live, ["date", *SENSOR, "hour"], monitoring.PEAK_ORDER)
-    return _start(feed_stream(spark, landing, "counter_readings"), write, checkpoint, "zone_peaks", "append", **trigger)
+    winners = monitoring.winning_peaks(typed_counters(feed_stream(spark, landing, "counter_readings")), None, None, tz)
+    return _start(winners, _store_winners(spark, live, ["date", *SENSOR, "hour"]), checkpoint, "zone_peaks", "update", **trigger)
 
 
 def zone_peaks_live(spark: SparkSession, live: str, clients: DataFrame, zones: DataFrame) -> DataFrame:
