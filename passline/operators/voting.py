@@ -34,11 +34,27 @@ def label_stats(df: DataFrame, keys: list[str], label: str, confidence: str = "c
         F.var_pop(confidence).alias("v"), F.max(confidence).alias("mx"))
 
 
+def merged_stats(parts: DataFrame, keys: list[str], label: str) -> DataFrame:
+    """What :func:`label_stats` gives for all rows, from those of parts of them with ``mean``, their mean confidence.
+
+    Deviations are taken from the merged mean, so that equal confidences still have no spread at all.
+    """
+    w = Window.partitionBy(*keys, label)
+    parts = parts.withColumn("_mean", F.sum(F.col("c") * F.col("mean")).over(w) / F.nullif(F.sum("c").over(w), F.lit(0)))
+    apart = F.col("c") * (F.col("v") + F.pow(F.col("mean") - F.col("_mean"), F.lit(2)))
+    return parts.groupBy(*keys, label).agg(
+        F.sum("n").alias("n"), F.sum("c").alias("c"), (F.sum(apart) / F.nullif(F.sum("c"), F.lit(0))).alias("v"), F.max("mx").alias("mx"))
+
+
 def vote(df: DataFrame, keys: list[str], label: str, confidence: str = "confidence", out: str | None = None,
          digits: int = 9) -> DataFrame:
     """One winning label per track, with the deciding ``tier``. Returns ``keys``, ``out``, ``tier``."""
+    return decide(label_stats(df, keys, label, confidence), keys, label, out, digits)
+
+
+def decide(st: DataFrame, keys: list[str], label: str, out: str | None = None, digits: int = 9) -> DataFrame:
+    """The vote from the statistics of each label, as :func:`label_stats` and :func:`merged_stats` give them."""
     out = out or label
-    st = label_stats(df, keys, label, confidence)
     w = Window.partitionBy(*keys)
     ranked = F.col("n") > 1
     st = (st.withColumn("_m", F.sum(ranked.cast("int")).over(w))

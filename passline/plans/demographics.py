@@ -17,7 +17,7 @@ from passline.functions.labels import digits_to_long, normalize_gender, round_ag
 from passline.operators.filters import by_camera, in_range, text_on_dates
 from passline.operators.readings import with_names
 from passline.operators.sampling import pick
-from passline.operators.voting import vote
+from passline.operators.voting import decide, merged_stats, vote
 from passline.plans.feeds import typed_detections
 from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
@@ -96,6 +96,26 @@ def profiles_of(rows: DataFrame) -> DataFrame:
     return track_spans(rows).join(gender_vote(rows).drop("tier"), TRACK).join(emotion_vote(rows).drop("tier"), TRACK)
 
 
+def track_parts(rows: DataFrame) -> DataFrame:
+    """What profiles need to know of some frames of each track: statistics per gender, emotion and age, which can be merged."""
+    labels = F.array(*[F.struct(F.lit(kind).alias("kind"), label.cast("string").alias("label")) for kind, label in (
+        ("gender", normalize_gender("gender")), ("emotion", F.col("emotion")), ("age", F.col("age")))])
+    return rows.select(*TRACK, "recording_time", "confidence", F.inline(labels)).groupBy(*TRACK, "kind", "label").agg(
+        F.count("label").alias("n"), F.count("confidence").alias("c"), F.avg("confidence").alias("mean"), F.var_pop("confidence").alias("v"),
+        F.max("confidence").alias("mx"), F.min("recording_time").alias("in"), F.max("recording_time").alias("out"))
+
+
+def profiles_of_parts(parts: DataFrame) -> DataFrame:
+    """:func:`profiles_of` all frames, from the parts of disjoint sets of them."""
+    def voted(kind: str) -> DataFrame:
+        return decide(merged_stats(parts.where(F.col("kind") == kind), TRACK, "label"), TRACK, "label", kind).drop("tier")
+
+    spans = parts.where("kind = 'age'").groupBy(*TRACK).agg(
+        F.min("in").alias("in"), F.max("out").alias("out"), F.percentile(F.col("label").cast("int"), F.lit(0.5), F.col("n")).alias("_age"), F.max("mx").alias("confidence"))
+    return spans.select(*TRACK, F.to_date("in").alias("date"), "in", "out", (F.col("out") - F.col("in")).alias("duration"),
+                        round_age("_age").alias("age"), "confidence").join(voted("gender"), TRACK).join(voted("emotion"), TRACK)
+
+
 def track_profiles(detections: DataFrame, as_of=DEFAULT_AS_OF, first_seen=None) -> DataFrame:
     """One profile per near-camera track (of those first seen on a date, if given), stamped with ``as_of``."""
     prof = profiles_of(stored_track_rows(detections, first_seen=first_seen))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from passline.session import materialize
 from passline.sources import sinks
@@ -121,3 +121,17 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: list
     old = read_partitions(spark, table, rows.schema, partition_col, values).select(*keys)
     unseen = materialize(rows.join(old, [rows[k].eqNullSafe(old[k]) for k in keys], "left_anti"))
     sinks.append(unseen, table, partition_by=[partition_col])
+
+
+def write_batch(df: DataFrame, table: str, batch: int) -> None:
+    """Adds a micro-batch's rows to a table that keeps each batch's apart, so that a repeated batch replaces its own and no other is rewritten."""
+    sinks.write_day(df, table, "batch", batch)
+
+
+def read_batches(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """Rows of all batches with their ``batch`` number, or of those before one that may have been written in part."""
+    schema = StructType([*(f for f in schema.fields if f.name != "batch"), StructField("batch", LongType())])
+    if not sinks.path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(table)
+    return rows if before is None else rows.where(F.col("batch") < before)

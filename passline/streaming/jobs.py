@@ -7,10 +7,12 @@ declared schema and keeps a table current. No row is ever too late:
   reading per sensor and day (or five-minute bucket), and each micro-batch
   writes the winners it changed. A maximum doesn't depend on order or repeats.
   There is no watermark: state grows with sensors, days and buckets alone.
-* **Store and recompute** (hourly counts, dwell pairs, occupancy, track
-  profiles): each micro-batch lands its new rows (checked against stored ids),
-  then recomputes the dates or tracks it holds rows of, new or not. A late row
-  corrects an earlier result.
+* **Carry on** (dwell pairs, track profiles): what earlier rows hand on is kept
+  in a form that new rows add to: the people inside at any time, and statistics
+  per track and label. A batch costs its own sensors and tracks.
+* **Store and recompute** (hourly counts, occupancy, visits): each micro-batch
+  lands its new rows (checked against stored ids), then recomputes the dates or
+  slices it holds rows of, new or not. A late row corrects an earlier result.
 
 Checkpoints make restarts resume where they stopped. A batch that was stopped
 between its writes runs again as a whole; every write is idempotent, so nothing
@@ -33,8 +35,8 @@ from passline.plans import demographics, dwell, monitoring, visits
 from passline.plans.feeds import typed_counters, typed_crossings, typed_detections
 from passline.schemas import FEEDS, SENSOR, TRACK
 from passline.session import materialize
-from passline.sources.partitioned import (append_new_ids, read_partitions, replace_partitions, touched_values,
-                                          upsert_partitions)
+from passline.sources.partitioned import (append_new_ids, partition_filter, read_batches, read_partitions,
+                                          replace_partitions, touched_values, upsert_partitions, write_batch)
 
 
 def feed_stream(spark: SparkSession, landing: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -153,16 +155,51 @@ def _pairable(batch: DataFrame, tz: str) -> DataFrame:
     return dwell.pairable(typed_crossings(batch), tz).where(F.col("activity").isin("in", "out"))
 
 
+PAIR_SCHEMA = ("date date, client_id bigint, device_id bigint, zone_id bigint, gender string, "
+               "t_in timestamp, id_in string, t_out timestamp, id_out string")
+CUT_SCHEMA = "date date, client_id bigint, device_id bigint, zone_id bigint, gender string, cut timestamp"
+
+
 def dwell_pairs_stream(spark: SparkSession, landing: str, events: str, pairs: str, checkpoint: str,
                        tz: str = DEFAULT_TZ, ranges: int | None = None, **trigger) -> StreamingQuery:
-    """First-in first-out pairs per sensor, gender and local day, recomputed for the days a batch touches."""
-    def write(batch: DataFrame, _epoch: int) -> None:
-        days = _landed(spark, _pairable(batch, tz), events)
-        if days is not None:
-            replace_partitions(spark, dwell.dwell_pairs_all_days(days, tz, ranges), pairs, "date")
+    """First-in first-out pairs per sensor, gender and local day, paired again from a batch's earliest event on.
+
+    All that earlier events hand on are the people still inside, so their entries and the later events of the batch's own sensors are enough. ``pairs`` keeps each batch's pairs
+    and the times it paired again from; earlier pairs that end later are void. Read it with :func:`dwell_pairs_live`. It belongs to ``checkpoint``: delete one with the other.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        rows = materialize(_pairable(batch, tz).where(F.col("activity_date").isNotNull()))
+        dates = touched_values(rows, "date")
+        if not dates:
+            return
+        append_new_ids(spark, rows, events, "id", "date")
+        cuts = materialize(rows.groupBy(*dwell.DAY_KEY).agg(F.min("activity_date").alias("cut")))
+        later = read_partitions(spark, events, rows.schema, "date", dates).join(cuts, dwell.DAY_KEY).where("activity_date >= cut")
+        inside = _valid_pairs(spark, pairs, epoch).where(partition_filter("date", dates)).join(cuts, dwell.DAY_KEY).where(
+            "t_in < cut and (t_out is null or t_out >= cut)")
+        inside = inside.select(*dwell.DAY_KEY, F.col("t_in").alias("t"), F.lit(1).alias("is_entry"), F.col("id_in").alias("id"))
+        again = pairing.events(later, dwell.DAY_KEY, "activity_date", "activity").unionByName(inside)
+        write_batch(pairing.pair_events(again, dwell.DAY_KEY, "fifo", ranges, keep_open=True), f"{pairs}/pairs", epoch)
+        write_batch(cuts, f"{pairs}/cuts", epoch)
     return _start(feed_stream(spark, landing, "crossings"), write, checkpoint, "dwell_pairs", "append", **trigger)
 
 
+def _valid_pairs(spark: SparkSession, pairs: str, before: int | None = None) -> DataFrame:
+    """Pairs and open entries that no later batch paired again. A sensor's day has one cut per batch that held events of it."""
+    def of(name: str, schema: str) -> DataFrame:
+        return read_batches(spark, f"{pairs}/{name}", spark.createDataFrame([], schema).schema, before)
+
+    cuts = of("cuts", CUT_SCHEMA).groupBy(*dwell.DAY_KEY).agg(F.collect_list(F.struct("batch", "cut")).alias("_cuts"))
+    void = F.exists("_cuts", lambda c: (c["batch"] > F.col("batch")) & (F.col("t_out").isNull() | (c["cut"] <= F.col("t_out"))))
+    return of("pairs", PAIR_SCHEMA).join(cuts, dwell.DAY_KEY).where(~void).drop("_cuts", "batch")
+
+
+def dwell_pairs_live(spark: SparkSession, pairs: str) -> DataFrame:
+    """The pairs of all events so far."""
+    return _valid_pairs(spark, pairs).where("t_out is not null").select(
+        *dwell.DAY_KEY, F.col("t_in").alias("activity_date_in"), F.col("t_out").alias("activity_date_out"), (F.col("t_out") - F.col("t_in")).alias("dwell"))
+
+
 def occupancy_stream(spark: SparkSession, landing: str, events: str, live: str, checkpoint: str,
                      tz: str = DEFAULT_TZ, ranges: int | None = None, **trigger) -> StreamingQuery:
     """People inside per sensor, gender and day after the key's last event, recomputed per touched day."""
@@ -184,35 +221,42 @@ def occupancy(crossings: DataFrame, tz: str = DEFAULT_TZ, ranges: int | None = N
 # -------------------------------------------------------------------------- detections
 
 
-def _bucket(n: int):
-    return demographics.profile_bucket(n)
+PART_SCHEMA = ("client_id bigint, device_id bigint, session_id string, zone_id bigint, object_id bigint, kind string, label string, "
+               "n bigint, c bigint, mean double, v double, mx double, in timestamp_ntz, out timestamp_ntz")
+LIVE_PROFILE_SCHEMA = ("client_id bigint, device_id bigint, session_id string, object_id bigint, zone_id bigint, date date, in timestamp_ntz, "
+                       "out timestamp_ntz, duration interval day to second, gender string, age int, emotion string, confidence double")
 
 
-def track_profiles_stream(spark: SparkSession, landing: str, store: str, profiles: str, checkpoint: str,
-                          buckets: int = 64, **trigger) -> StreamingQuery:
-    """Near-camera track profiles, recomputed for the tracks a batch touches.
+def track_profiles_stream(spark: SparkSession, landing: str, store: str, profiles: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Near-camera track profiles, brought up to date for the tracks that a batch has new frames of.
 
-    Track rows are stored in hash buckets of the track key, so recomputing a
-    track reads only the buckets of the tracks in the batch.
+    ``store`` keeps the ids of frames and, per batch, each track's label statistics. These can be merged, so no frame is read again, and an id
+    counts once however often it is delivered. Each batch adds its tracks' profiles to ``profiles``; read the latest with :func:`track_profiles_live`.
+    Both folders belong to ``checkpoint``: delete one with the others.
     """
-    def write(batch: DataFrame, _epoch: int) -> None:
-        rows = materialize(demographics.track_rows(typed_detections(batch)).withColumn("_bucket", _bucket(buckets)))
-        touched = touched_values(rows, "_bucket")
-        if not touched:
+    def write(batch: DataFrame, epoch: int) -> None:
+        rows = materialize(demographics.track_rows(typed_detections(batch)).withColumn("day", F.to_date("recording_time")))
+        days = touched_values(rows, "day")
+        if not days:
             return
-        append_new_ids(spark, rows, store, "id", "_bucket")
-        # All tracks of the batch, new rows or not: a stopped batch may have stored its rows but no profiles.
-        keys = rows.select(*TRACK).distinct()
-        stored = read_partitions(spark, store, rows.schema, "_bucket", touched).join(keys, TRACK, "left_semi")
-        demographics.store_profiles(spark, demographics.profiles_of(stored.drop("_bucket")), profiles, buckets)
+        ids = rows.select("id", "day")
+        # Copies of a frame share its day.
+        known = read_batches(spark, f"{store}/ids", ids.schema, epoch).where(partition_filter("day", days)).select("id")
+        new = materialize(rows.join(known, "id", "left_anti"))
+        write_batch(new.select("id", "day"), f"{store}/ids", epoch)
+        write_batch(demographics.track_parts(new), f"{store}/parts", epoch)
+        parts = read_batches(spark, f"{store}/parts", spark.createDataFrame([], PART_SCHEMA).schema, epoch + 1)
+        changed = materialize(parts.join(new.select(*TRACK).distinct(), TRACK, "left_semi"))
+        write_batch(demographics.profiles_of_parts(changed), profiles, epoch)
     return _start(feed_stream(spark, landing, "detections"), write, checkpoint, "track_profiles", "append", **trigger)
 
 
 def track_profiles_live(spark: SparkSession, profiles: str) -> DataFrame:
-    """The live profile table in report column order."""
-    cols = ["client_id", "device_id", "session_id", "object_id", "zone_id", "date", "in", "out", "duration",
-            "gender", "age", "emotion", "confidence"]
-    return spark.read.parquet(profiles).select(*cols)
+    """The latest profile of every track."""
+    schema = spark.createDataFrame([], LIVE_PROFILE_SCHEMA).schema
+    rest = [c for c in schema.fieldNames() if c not in TRACK]
+    latest = read_batches(spark, profiles, schema).groupBy(*TRACK).agg(F.max_by(F.struct(*rest), "batch").alias("_p"))
+    return latest.select(*TRACK, "_p.*").select(*schema.fieldNames())
 
 
 def visits_stream(spark: SparkSession, landing: str, store: str, slices: str, checkpoint: str, **trigger) -> StreamingQuery:

@@ -67,9 +67,9 @@ def test_crossing_five_days_late_is_counted(spark, scratch):
 
 
 STOPPABLE = {
-    "pairs": (jobs.dwell_pairs_stream, CROSSINGS, "replace_partitions"),
+    "pairs": (jobs.dwell_pairs_stream, CROSSINGS, "write_batch"),
     "occupancy": (jobs.occupancy_stream, CROSSINGS, "replace_partitions"),
-    "profiles": (jobs.track_profiles_stream, DETECTIONS, "demographics.store_profiles"),
+    "profiles": (jobs.track_profiles_stream, DETECTIONS, "write_batch"),
 }
 
 
@@ -83,21 +83,23 @@ def test_stream_stopped_between_its_writes_still_writes_its_results(spark, scrat
     def run():
         start(spark, f"{scratch}/landing", f"{scratch}/store", f"{scratch}/result", f"{scratch}/c").awaitTermination()
 
-    def stop(*_args, **_kwargs):
-        raise RuntimeError("stopped")
+    def stop(rows, table, *more, write=getattr(jobs, last_write)):
+        if "/result" in (table if isinstance(table, str) else more[0]):
+            raise RuntimeError("stopped")
+        write(rows, table, *more)
 
     with monkeypatch.context() as m:
-        m.setattr(f"passline.streaming.jobs.{last_write}", stop)
+        m.setattr(jobs, last_write, stop)
         with pytest.raises(Exception, match="stopped"):
             run()
-    assert spark.read.parquet(f"{scratch}/store").count() == len(crossings if schema is CROSSINGS else detections)
+    assert spark.read.parquet(f"{scratch}/store{'/ids' if kind == 'profiles' else ''}").count() == len(crossings if schema is CROSSINGS else detections)
     run()
-    result = spark.read.parquet(f"{scratch}/result")
     if kind == "pairs":
+        result = jobs.dwell_pairs_live(spark, f"{scratch}/result")
         batch = dwell.dwell_pairs_all_days(typed_crossings(spark.createDataFrame(crossings, CROSSINGS)))
         assert _rows(result.select(batch.columns)) == _rows(batch) and result.count() == 1
     elif kind == "occupancy":
-        assert [r.inside for r in result.collect()] == [0]
+        assert [r.inside for r in spark.read.parquet(f"{scratch}/result").collect()] == [0]
     else:
         assert [(r.gender, r.age) for r in jobs.track_profiles_live(spark, f"{scratch}/result").collect()] == [("male", 30)]
 
