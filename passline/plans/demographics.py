@@ -186,6 +186,13 @@ def approx_age_quantiles(profiles: DataFrame, accuracy: int = 10000) -> DataFram
                     F.col("_q")[1].cast("int").alias("p50"), F.col("_q")[2].cast("int").alias("p75")))
 
 
+def sightings(detections: DataFrame) -> DataFrame:
+    """Detections of both camera kinds that belong to a track, with the ``date`` they were made on."""
+    d = detections.withColumn("object_id", digits_to_long("object_id")).where(F.col("object_id").isNotNull())
+    d = d.withColumn("session_id", session_key("session_id")).where(F.col("recording_time").isNotNull())
+    return d.withColumn("date", F.to_date("recording_time"))
+
+
 def approx_distinct_tracks(detections: DataFrame, precision: int = 14) -> DataFrame:
     """Estimated distinct tracks per date, client and zone, both camera types.
 
@@ -193,10 +200,8 @@ def approx_distinct_tracks(detections: DataFrame, precision: int = 14) -> DataFr
     groups and within about 1% for large ones at the default. Repeated
     deliveries cannot change a distinct count, so no de-duplication is needed.
     """
-    d = detections.withColumn("object_id", digits_to_long("object_id")).where(F.col("object_id").isNotNull())
-    d = d.withColumn("session_id", session_key("session_id")).where(F.col("recording_time").isNotNull())
     key = F.xxhash64(*[F.col(c) for c in TRACK])
-    return (d.groupBy(F.to_date("recording_time").alias("date"), "client_id", "zone_id")
+    return (sightings(detections).groupBy("date", "client_id", "zone_id")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, precision)).cast("double").alias("tracks")))
 
 
@@ -224,6 +229,16 @@ def session_summary(detections: DataFrame) -> DataFrame:
         F.min("recording_time").alias("first_seen"), F.max("recording_time").alias("last_seen"))
 
 
+# Report order of the exported demographics.
+EXPORT_ORDER = ["date", "age", "gender", "emotion", "client_id", "zone_id"]
+
+
+def demographics_report(history: DataFrame) -> DataFrame:
+    """The demographics history as readers outside the system get it: mean dwell in seconds, no audit columns."""
+    seconds = (clock.interval_micros("avg_dwell_time").cast("decimal(24,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return history.select("date", "client_id", "client_name", "zone_id", "zone_name", "gender", "age", "emotion", "count", seconds.alias("avg_dwell_seconds"))
+
+
 def stage_detections(raw: DataFrame, start, end) -> DataFrame:
     """Typed near-camera detections that arrived in ``[start, end]``, one per id, values as received."""
     s, e = clock.as_instant(start), clock.as_instant(end)
@@ -329,6 +344,13 @@ def run_age_quartiles_by_zone_day(spark: SparkSession, tables_dir: str) -> DataF
     return age_quartiles_by_zone_day(track_profiles(read_detections(spark, tables_dir)))
 
 
+def run_demographics_report_export(spark: SparkSession, tables_dir: str, path: str | None = None, files: int | None = None) -> DataFrame:
+    """Exports the demographics of every date as one sorted and numbered report over several CSV files; returns its rows."""
+    profiles = track_profiles(read_detections(spark, tables_dir))
+    report = demographics_report(demographics_history(profiles, tables.clients(spark, tables_dir), tables.zones(spark, tables_dir)))
+    return sinks.export_ordered_csv(report, path or run_folder(spark, "demographics_report"), EXPORT_ORDER, files)
+
+
 def run_approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate age quartiles of the near-camera tracks per date, client and zone."""
     return approx_age_quantiles(track_profiles(read_detections(spark, tables_dir)))

@@ -100,9 +100,10 @@ def run_restate_hourly_peaks(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 
 def run_history_rebuild(spark: SparkSession, tables_dir: str, first=None, last=None, as_of=DEFAULT_AS_OF, folder: str | None = None,
                         tz: str = DEFAULT_TZ) -> DataFrame:
-    """Rebuilds the daily state, hourly peaks and demographics history from ``first`` to ``last`` (all dates without them).
+    """Rebuilds the daily state, hourly peaks and demographics history from ``first`` to ``last``.
 
-    Each date's rows replace those stored, also when there are none now. Returns per table and date what was stored.
+    None leaves that side open; without both, the dates are those that get rows in any of the three tables. Each date's rows replace those stored,
+    also when there are none now. Returns per table and date what was stored.
     """
     folder = folder or run_folder(spark, "history")
     readings, clients, zones = monitoring.read_counters(spark, tables_dir, first, last, tz), tables.clients(spark, tables_dir), tables.zones(spark, tables_dir)
@@ -112,13 +113,13 @@ def run_history_rebuild(spark: SparkSession, tables_dir: str, first=None, last=N
         "hourly_peaks": monitoring.hourly_peaks_history(readings, clients, zones, first, last, as_of, tz),
         "daily_demographics": demographics.demographics_history(profiles, clients, zones, first, last, as_of),
     }
+    rebuilt = {name: materialize(rows) for name, rows in rebuilt.items()}
+    dates = None
+    if first is None and last is None:
+        dates = {r.date for rows in rebuilt.values() for r in rows.select("date").distinct().collect()}
     stored = None
     for name, rows in rebuilt.items():
-        rows = materialize(rows)
-        if first is None or last is None:
-            sinks.write_history(rows, f"{folder}/{name}")
-        else:
-            sinks.write_period(rows, f"{folder}/{name}", first, last)
+        sinks.write_period(rows, f"{folder}/{name}", first, last, dates=dates)
         dwelt = F.count("avg_dwell_time") if "avg_dwell_time" in rows.columns else F.lit(0).cast("bigint")
         counted = rows.groupBy(F.lit(name).alias("table_name"), "date").agg(
             F.count(F.lit(1)).alias("history_rows"), F.sum("count").alias("total_count"), dwelt.alias("dwell_rows"))

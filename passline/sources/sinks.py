@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,18 +80,22 @@ def write_day(df: DataFrame, target: str, partition_col: str, value) -> None:
     df.drop(partition_col).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition_col}={value}")
 
 
-def write_period(df: DataFrame, target: str, first, last, partition_col: str = "date") -> None:
-    """Replaces every date partition from ``first`` to ``last``: dates with rows get them, the others
-    become empty, so a backfill never keeps an earlier run's rows for a date that now has none."""
+def write_period(df: DataFrame, target: str, first=None, last=None, partition_col: str = "date", dates: set | None = None) -> None:
+    """Replaces every date partition from ``first`` to ``last`` (None leaves that side open), or of the ``dates`` given: dates with rows get them, the others
+    become empty, so a backfill never keeps an earlier run's rows for a date that now has none. Only stored dates with rows are emptied, so quiet days cost nothing."""
     df = materialize(df)
-    write_history(df, target, partition_col)
     present = {r[0] for r in df.select(partition_col).distinct().collect()}
-    first, last = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
-    empty = df.limit(0)
-    for i in range((last - first).days + 1):
-        day = first + dt.timedelta(days=i)
-        if day not in present:
-            write_day(empty, target, partition_col, day)
+    stored = set()
+    if path_exists(df.sparkSession, target):
+        old = df.sparkSession.read.schema(df.schema).parquet(target).select(partition_col)
+        for bound, ok in ((first, F.col(partition_col).__ge__), (last, F.col(partition_col).__le__)):
+            old = old if bound is None else old.where(ok(F.lit(dt.date.fromisoformat(str(bound)))))
+        stored = {r[0] for r in old.distinct().collect()}
+    elif not present:
+        stored = {first or last or dt.date(1970, 1, 1)}  # an empty partition, so that the table can be read
+    write_history(df, target, partition_col)
+    for day in sorted((stored if dates is None else stored & dates) - present, key=str):
+        write_day(df.limit(0), target, partition_col, day)
 
 
 def read_history(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
@@ -122,3 +126,28 @@ def export_csv(df: DataFrame, path: str) -> None:
     """CSV with one header line per file; NULL is written as an empty field."""
     (df.write.mode("overwrite").option("header", "true").option("nullValue", "")
        .option("emptyValue", "").csv(path))
+
+
+def export_ordered_csv(df: DataFrame, path: str, order: list[str], files: int | None = None, number: str = "row_number") -> DataFrame:
+    """Replaces ``path`` with CSV files that give one sorted report when read in order of their names; returns its rows.
+
+    Rows are numbered from 1 without gaps in column ``number``. ``order`` sorts ascending, NULL last, text by code point, and should name a row. Each file holds one
+    range of the rows and a header line; without ``files`` Spark sizes them. NULL is an empty field and empty text is ``""``; a quote within
+    text is doubled. No task holds more than its own range: only the ranges' sizes are brought together, one row each.
+    """
+    by = [F.col(c).asc_nulls_last() for c in order]
+    ranged = df.repartitionByRange(files, *by) if files else df.repartitionByRange(*by)
+    rows = materialize(ranged.sortWithinPartitions(*by).select(F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_row"), "*"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")).select(
+        F.col("_range"), (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_start"))
+    numbered = rows.join(F.broadcast(ranges), "_range").select((F.col("_row") + F.col("_start")).alias(number), *df.columns)
+    (numbered.write.mode("overwrite").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
+    return numbered
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows of files that :func:`export_ordered_csv` wrote."""
+    # With a name of its own for NULL, the reader tells an empty field from "".
+    return spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).option("nullValue", "\0").csv(path)

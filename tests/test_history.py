@@ -80,3 +80,30 @@ def test_rebuilt_history_holds_what_single_days_give(spark, scratch):
     part = history.run_history_rebuild(spark, tables, day, "2024-03-15", folder=f"{scratch}/all").collect()
     assert {(r.table_name, str(r.date)): tuple(r)[2:] for r in part} == {k: v for k, v in found.items() if k[1] in (day, "2024-03-15")}
     assert spark.read.parquet(f"{scratch}/all/daily_state").select("date").distinct().count() == len({d for t, d in found if t == "daily_state"})
+
+
+def test_rebuild_empties_stale_dates_of_open_ranges(spark, scratch):
+    _tables(spark, f"{scratch}/t", [_reading(1, _at("09:01:00"), 7, 3)])
+
+    def peaks(**bounds):
+        """Dates with hourly peaks left after a rebuild that finds none but those of one day."""
+        folder = f"{scratch}/{'-'.join(bounds) or 'all'}"
+        old = monitoring.run_hourly_peaks(spark, f"{scratch}/t", date=DAY)
+        for day in ("2025-05-30", DAY, "2025-06-03"):
+            old.where("gender = 'female'").withColumn("date", F.lit(day).cast("date")).withColumn("count", F.lit(99).cast("bigint")).write.mode("append").partitionBy("date").parquet(f"{folder}/hourly_peaks")
+        history.run_history_rebuild(spark, f"{scratch}/t", folder=folder, **bounds)
+        return {(str(r.date), r["count"]) for r in spark.read.parquet(f"{folder}/hourly_peaks").where("gender = 'female'").collect()}
+
+    assert peaks() == {("2025-05-30", 99), (DAY, 3), ("2025-06-03", 99)}
+    assert peaks(first=DAY) == {("2025-05-30", 99), (DAY, 3)}
+    assert peaks(last=DAY) == {(DAY, 3), ("2025-06-03", 99)}
+
+
+def test_rebuild_empties_a_table_for_a_date_that_others_have(spark, scratch):
+    # The one reading has entries but no one present, so its day has state and no peaks.
+    reading = list(_reading(1, _at("09:01:00"), 7, 3))
+    reading[10] = None
+    _tables(spark, f"{scratch}/t", [tuple(reading)])
+    spark.createDataFrame([(dt.date(2025, 6, 1), 1)], "date date, client_id bigint").write.partitionBy("date").parquet(f"{scratch}/h/hourly_peaks")
+    found = {r.table_name for r in history.run_history_rebuild(spark, f"{scratch}/t", folder=f"{scratch}/h").collect()}
+    assert found == {"daily_state"} and spark.read.parquet(f"{scratch}/h/hourly_peaks").count() == 0
