@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passline.llm.tables import sampled
+from passline.operators.sampling import pick
 
 BUCKETS = 1 << 18
 _STEP = 256
@@ -160,59 +160,75 @@ class Labeller:
 
     def _start(self) -> None:
         self.rows: dict[str, int] = {}
-        self.scores, self.worded = np.zeros((1024, len(self.model.languages)), np.float32), np.zeros(1024, bool)
+        self.scores = np.zeros((1024, len(self.model.languages)), np.float32)
+        self.worded, self.known = np.zeros(1024, bool), np.zeros(1024, bool)
 
     def _row(self, chunk: str) -> int:
         row = self.rows.get(chunk)
         if row is None:
             row = self.rows[chunk] = len(self.rows)
             if row == len(self.scores):
-                self.scores, self.worded = (np.concatenate([x, np.zeros_like(x)]) for x in (self.scores, self.worded))
+                self.scores, self.worded, self.known = (np.concatenate([x, np.zeros_like(x)]) for x in (self.scores, self.worded, self.known))
             features = word_features(chunk)
-            self.worded[row], self.scores[row] = len(features) > 0, self.model.features[features].sum(axis=0)
+            weights = self.model.features[features]
+            self.worded[row], self.scores[row] = len(features) > 0, weights.sum(axis=0)
+            self.known[row] = 2 * np.count_nonzero(weights.any(axis=1)) > len(features)
         return row
 
     def shares(self, texts: list[str]) -> np.ndarray:
-        """Each text's expected share of words in each language; zeros for texts without a letter."""
+        """Each text's expected share of words in each language, and last its share of words that look like learned ones.
+
+        A word does if most of its features were seen in learning. A text without a letter has zeros.
+        """
         if len(self.rows) > self.most_words:
             self._start()
         lines = [np.fromiter(map(self._row, t.split()), np.int64) for t in texts]
         lines = [line[self.worded[line]] for line in lines]
         sizes = np.array([len(line) for line in lines])
-        out = np.zeros((len(texts), len(self.model.languages)))
+        out = np.zeros((len(texts), len(self.model.languages) + 1))
         if sizes.sum():
             some = sizes > 0
             starts = np.cumsum(sizes[some]) - sizes[some]
             first = np.zeros(sizes.sum(), bool)
             first[starts] = True
-            words = forward_backward(self.scores[np.concatenate(lines)].astype(np.float64), first, self.model.transitions).words
-            out[some] = np.add.reduceat(words, starts, axis=0) / sizes[some, None]
+            line = np.concatenate(lines)
+            words = forward_backward(self.scores[line].astype(np.float64), first, self.model.transitions).words
+            out[some, :-1] = np.add.reduceat(words, starts, axis=0) / sizes[some, None]
+            out[some, -1] = np.add.reduceat(self.known[line].astype(int), starts) / sizes[some]
         return out
 
-    def labelled(self, texts: list[str | None]) -> list[tuple[str, float]]:
-        """The language with the largest share, and that share. ``und`` and 0 for texts without a letter."""
-        found: list[tuple[str, float]] = []
+    def labelled(self, texts: list[str | None]) -> list[tuple[str, float, float]]:
+        """The language with the largest share, that share, and the share of words in known languages. ``und`` and zeros for texts without a letter."""
+        found: list[tuple[str, float, float]] = []
         part: list[str] = []
         chars = 0
         for text in [*texts, None]:
             if part and (chars > 2_000_000 or len(found) + len(part) == len(texts)):
-                for share in self.shares(part) if self.model.languages else np.zeros((len(part), 1)):
-                    best = int(share.argmax())
-                    found.append((self.model.languages[best], min(float(share[best]), 1.0)) if share[best] > 0 else ("und", 0.0))
+                for *share, known in self.shares(part).tolist() if self.model.languages else [(0.0, 0.0)] * len(part):
+                    best = max(share)
+                    found.append((self.model.languages[share.index(best)], min(best, 1.0), known) if best > 0 else ("und", 0.0, 0.0))
                 part, chars = [], 0
             part.append(text or "")
             chars += len(part[-1])
         return found
 
 
-def trained(docs: DataFrame, usable: Column, sample_rows: int = 1000, sample_chars: int = 20_000, id_col: str = "doc_id",
+def trained(docs: DataFrame, usable: Column, sample_rows: int = 250, sample_chars: int = 20_000, id_col: str = "doc_id",
             text_col: str = "text", language_col: str = "lang") -> LanguageModel:
-    """Learns from a sample of at most ``sample_rows`` documents that have a language and are ``usable``.
+    """Learns from at most ``sample_rows`` documents of each language that are ``usable``, so that rare languages are learned at any table size.
 
-    Sampled documents longer than ``sample_chars`` characters are passed over. A rerun learns the same.
+    Of a longer text, ``sample_chars`` characters from a place within it are read. A rerun learns the same.
     """
-    known = docs.where(usable & F.col(language_col).isNotNull())
-    rows = sorted(sampled(known, sample_rows, id_col).where(F.length(text_col) <= sample_chars).select(text_col, language_col).collect())
+    known = docs.where(usable & F.col(language_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
+    # A hash leaves somewhat more rows of each language than are wanted, so that few texts are shuffled.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    lot = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1 << 30)) / (1 << 30)
+    some = known.join(sizes, "lang").where(lot * F.col("size") < 1.5 * sample_rows + 50)
+    start = F.pmod(F.xxhash64(F.lit(2), "id"), F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
+    stretch = F.substring("text", start, F.lit(sample_chars))
+    whole_words = F.when(F.length("text") > sample_chars, F.regexp_replace(stretch, r"^\S*\s|\s\S*$", "")).otherwise(F.col("text"))
+    rows = sorted(r for r in pick(some.select("lang", "id", whole_words.alias("text")), ["lang"], ["id", "text"], sample_rows).select("text", "lang").collect() if r.text)
     return LanguageModel.fitted([r[0] for r in rows], [r[1] for r in rows])
 
 
@@ -221,16 +237,16 @@ _labellers: dict[int, Labeller] = {}
 
 
 def language(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
-    """A struct of ``lang`` and ``score`` (0 to 1) for each whole text, by ``Labeller.labelled``."""
+    """A struct of ``lang``, ``score`` and ``known`` (0 to 1) for each whole text, by ``Labeller.labelled``."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, known double")
     def labelled(texts: pd.Series) -> pd.DataFrame:
         key = id(shared.value)
         if key not in _labellers:
             _labellers.clear()
             _labellers[key] = Labeller(shared.value)
-        return pd.DataFrame(_labellers[key].labelled(texts.tolist()), columns=["lang", "score"])
+        return pd.DataFrame(_labellers[key].labelled(texts.tolist()), columns=["lang", "score", "known"])
 
     return labelled(text)
 

@@ -51,14 +51,30 @@ def test_languages_of_held_out_documents_and_of_mixed_text(spark):
     text = {lang: " ".join(r.text for r in docs.where((F.col("lang") == lang) & languages.held_out()).limit(3).collect()).split()[:200]
             for lang in ("en", "de")}
     shares = languages.Labeller(model).shares([" ".join(text["en"][:150] + text["de"][:50])])[0]
+    assert shares[-1] > 0.9
     assert abs(shares[model.languages.index("en")] - 0.75) < 0.1 and abs(shares[model.languages.index("de")] - 0.25) < 0.1
 
 
 def test_texts_without_letters_or_without_a_model_have_no_language(spark):
     model = languages.LanguageModel.fitted(["the cat and the dog"] * 3 + ["der Hund und die Katze"] * 3, ["en"] * 3 + ["de"] * 3)
-    assert languages.Labeller(model).labelled([None, "", "12 ... !!", "the dog", "x" * 100_000])[:3] == [("und", 0.0)] * 3
+    assert languages.Labeller(model).labelled([None, "", "12 ... !!", "the dog", "x" * 100_000])[:3] == [("und", 0.0, 0.0)] * 3
     assert languages.Labeller(model).labelled(["the dog"])[0][0] == "en"
-    assert languages.Labeller(languages.LanguageModel.fitted([], [])).labelled(["the dog", None]) == [("und", 0.0)] * 2
+    assert languages.Labeller(languages.LanguageModel.fitted([], [])).labelled(["the dog", None]) == [("und", 0.0, 0.0)] * 2
+
+
+def test_long_texts_and_rare_languages_are_learned(spark):
+    # Made-up texts: all are long, and one language has one document in two thousand.
+    words = {"en": "the cat and this dog with that house", "de": "der Hund und die Katze nicht ein Haus", "fr": "le chien et une maison avec les chats"}
+    rare = [1, 7]
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id").isin(rare), "fr").when(F.col("id") % 2 == 0, "en").otherwise("de").alias("lang"))
+    text = F.when(F.col("lang") == "fr", words["fr"]).when(F.col("lang") == "en", words["en"]).otherwise(words["de"])
+    docs = rows.withColumn("text", F.repeat(F.concat(text, F.lit(" ")), 700))
+    model = languages.trained(docs, F.lit(True), sample_rows=40)
+    assert model.languages == ["de", "en", "fr"]
+    labels = languages.Labeller(model).labelled([*words.values(), "zxqwv jjkpf wqzzx vvbnq"])
+    assert [r[0] for r in labels[:3]] == list(words) and [r[2] >= 0.5 for r in labels] == [True] * 3 + [False]
+    few = docs.where("doc_id < 20")
+    assert corpus_pipeline.known_language(spark, few, "").count() == 20
 
 
 def test_quality_of_held_out_documents(spark):
