@@ -16,9 +16,9 @@ from passline.llm.words import vocabulary_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents at least half of whose words are in one known language."""
+    """Keeps documents at least half of whose words are in known languages, however these are mixed."""
     model = languages.trained(docs, ~languages.held_out())
-    return docs.where(languages.language(F.col("text"), model, spark)["score"] >= 0.5)
+    return docs.where(languages.language(F.col("text"), model, spark)["known"] >= 0.5)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
