@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passline.llm.graph import components
-from passline.llm.tables import stored
+from passline.llm.tables import sampled, stored
 from passline.llm.topk import whole_vectors
 
 #: Vectors of a list that one task compares with the list's visitors.
 BLOCK = 2048
 
 
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The closest centre of each point; some points at a time, so that memory doesn't grow with both."""
+    half = (centres ** 2).sum(axis=1) / 2
+    return np.concatenate([(points[at:at + 2048] @ centres.T - half).argmax(axis=1) for at in range(0, len(points), 2048)])
+
+
 def _centres(points: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     """Centres of ``count`` clusters by Lloyd's rounds; an empty cluster keeps its centre."""
     centres = points[np.linspace(0, len(points) - 1, min(count, len(points))).astype(int)].copy()
     for _ in range(rounds):
-        nearest = (points @ centres.T - (centres ** 2).sum(axis=1) / 2).argmax(axis=1)
+        nearest = _nearest(points, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, points)
@@ -41,7 +47,7 @@ class Quantiser:
     def fitted(cls, sample: np.ndarray, lists: int) -> Quantiser:
         centres = _centres(sample, lists)
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-        left = sample - centres[(sample @ centres.T).argmax(axis=1)]
+        left = sample - centres[_nearest(sample, centres)]
         parts = np.linspace(0, sample.shape[1], min(8, sample.shape[1]) + 1).astype(int)
         return cls(centres, [_centres(left[:, a:b], 256, 4) for a, b in zip(parts, parts[1:])], parts)
 
@@ -64,7 +70,7 @@ class Quantiser:
         """
         scores = vectors @ self.lists.T
         best = scores.argmax(axis=1)
-        between = np.linalg.norm(self.lists[best][:, None] - self.lists[None], axis=2)
+        between = np.sqrt(np.maximum(2 - 2 * self.lists[best] @ self.lists.T, 0))
         spread = np.sqrt(1 - cosine ** 2) / max(cosine, 1e-6) / np.sqrt(max(vectors.shape[1] - 1, 1))
         return scores[np.arange(len(best)), best][:, None] - scores <= margin * spread * between + 1e-12
 
@@ -88,48 +94,55 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_
 
     Returns per row: the id column, ``n_links`` (other rows linked directly), ``component_id`` (the smallest id
     reachable) and ``kept`` (whether that is its own). Rows with a null group, and vectors that are null, zero, or hold null or
-    non-finite components link with nothing, and so do vectors of another length than most. Equal vectors
-    are one node with a count, so copies cost nothing. No pair below ``cosine`` is ever linked. A pair above it is
+    non-finite components link with nothing. Vectors of different lengths never link, and each length has an index of its own. Equal
+    vectors are one node with a count, so copies cost nothing. No pair below ``cosine`` is ever linked. A pair above it is
     missed only if neither vector visits the other's list, which ``margin`` makes rare.
 
-    Lists and codes are fitted on ``sample_rows`` vectors at most; all vectors are indexed. Long lists are cut
+    Lists and codes are fitted on ``sample_rows`` vectors of each length at most; all vectors are indexed. There are more lists for more vectors, so that each is
+    compared with a small share of the rest, up to one list for five sampled vectors. Long lists are cut
     into blocks, which their visitors compare with in separate tasks.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.col(vector_col).alias("v"))
     valid = whole_vectors("v") & F.exists("v", lambda x: x != 0) & F.col("group").isNotNull()
     nodes = stored(rows.where(valid).groupBy("group", "v").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
                    .withColumn("node", F.monotonically_increasing_id()), "vector-nodes")
-    lengths = nodes.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
+    lengths = {r.length: r["count"] for r in nodes.groupBy(F.size("v").alias("length")).count().collect()}
+    if not lengths:
         return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"),
                            F.lit(True).alias("kept"))
-    alike = nodes.where(F.size("v") == lengths["length"])
-    sample = alike.orderBy(F.xxhash64("v"), "node").limit(sample_rows).select("v").toArrow().column(0)
-    model = vectors.sparkSession.sparkContext.broadcast(Quantiser.fitted(_units(sample), min(1024, max(1, lengths["count"] // 1000))))
+    models = {}
+    for length, count in lengths.items():
+        sample = _units(sampled(nodes.where(F.size("v") == length), sample_rows, "v").select("v").toArrow().column(0))
+        sample = sample[np.lexsort(sample.T)]
+        models[length] = Quantiser.fitted(sample, max(1, min(len(sample) // 5, int(4 * count ** 0.5))))
+    model = vectors.sparkSession.sparkContext.broadcast(models)
 
     def homes(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                units = _units(part.column("v"))
-                visits = model.value.visits(units, cosine, margin)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("group"), part.column("node"), part.column("copies"), pa.array([u.tobytes() for u in units]),
-                    pa.array((units @ model.value.lists.T).argmax(axis=1)), pa.array([np.flatnonzero(v) for v in visits], pa.list_(pa.int64())),
-                ], ["group", "node", "copies", "unit", "home", "visits"])
+                some = batch.slice(at, 1024)
+                sizes = np.array([len(v) for v in some.column("v")])
+                for length in np.unique(sizes).tolist():
+                    part = some.filter(pa.array(sizes == length))
+                    units, quantiser = _units(part.column("v")), model.value[length]
+                    visits = quantiser.visits(units, cosine, margin)
+                    yield pa.RecordBatch.from_arrays([
+                        part.column("group"), pa.array(np.full(len(units), length)), part.column("node"), part.column("copies"), pa.array([u.tobytes() for u in units]),
+                        pa.array((units @ quantiser.lists.T).argmax(axis=1)), pa.array([np.flatnonzero(v) for v in visits], pa.list_(pa.int64())),
+                    ], ["group", "length", "node", "copies", "unit", "home", "visits"])
 
     group_type = nodes.schema["group"].dataType.simpleString()
-    homed = stored(alike.select("group", "node", "copies", "v").mapInArrow(
-        homes, f"group {group_type}, node long, copies long, unit binary, home long, visits array<long>"), "vector-lists")
-    sizes = homed.groupBy("group", "home").count().select(
-        "group", F.col("home").alias("list"), F.expr(f"(count + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
-    members = homed.withColumn("list", F.col("home")).join(sizes, ["group", "list"]).withColumn(
+    homed = stored(nodes.select("group", "node", "copies", "v").mapInArrow(
+        homes, f"group {group_type}, length long, node long, copies long, unit binary, home long, visits array<long>"), "vector-lists")
+    sizes = homed.groupBy("group", "length", "home").count().select(
+        "group", "length", F.col("home").alias("list"), F.expr(f"(count + {BLOCK - 1}) div {BLOCK}").alias("blocks"))
+    members = homed.withColumn("list", F.col("home")).join(sizes, ["group", "length", "list"]).withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks"))).withColumn("visitor", F.lit(False))
-    visitors = homed.withColumn("list", F.explode("visits")).join(sizes, ["group", "list"]).withColumn(
+    visitors = homed.withColumn("list", F.explode("visits")).join(sizes, ["group", "length", "list"]).withColumn(
         "block", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumn("visitor", F.lit(True))
-    columns = ["group", "list", "block", "visitor", "node", "copies", "home", "unit"]
+    columns = ["group", "length", "list", "block", "visitor", "node", "copies", "home", "unit"]
     met = (members.select(columns).unionByName(visitors.select(columns))
-           .repartition("group", "list", "block").sortWithinPartitions("group", "list", "block", "visitor"))
+           .repartition("group", "length", "list", "block").sortWithinPartitions("group", "length", "list", "block", "visitor"))
     found = stored(met.mapInArrow(lambda batches: _compared(batches, model.value, cosine, margin), "a long, b long, links long"), "vector-links")
 
     links = found.where("links > 0").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
@@ -144,7 +157,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_
         F.col("id").alias(id_col), "n_links", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
-def _compared(batches, model: Quantiser, cosine: float, margin: float):
+def _compared(batches, models: dict[int, Quantiser], cosine: float, margin: float):
     """Links of each block's members with the list's visitors: counts per node, and links that connect the same nodes.
 
     Rows with ``links`` add to a node's count. Rows with ``b`` are links: one from each visitor to a member and one from each
@@ -166,16 +179,17 @@ def _compared(batches, model: Quantiser, cosine: float, margin: float):
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
-            keys = list(zip(*(part.column(c).to_pylist() for c in ("group", "list", "block", "visitor"))))
+            keys = list(zip(*(part.column(c).to_pylist() for c in ("group", "length", "list", "block", "visitor"))))
             cuts = [i for i in range(1, len(keys)) if keys[i] != keys[i - 1]]
             for a, b in zip([0, *cuts], [*cuts, len(keys)]):
                 some = part.slice(a, b - a)
                 node, copies, home = (some.column(c).to_numpy() for c in ("node", "copies", "home"))
                 unit = np.frombuffer(b"".join(some.column("unit").to_pylist())).reshape(len(node), -1)
-                if keys[a][:3] != current:
+                if keys[a][:4] != current:
                     yield from finished()
-                    current, held, members = keys[a][:3], [], None
-                if not keys[a][3]:
+                    current, held, members = keys[a][:4], [], None
+                    model = models[current[1]]
+                if not keys[a][4]:
                     held.append((node, copies, unit))
                     continue
                 if not held and members is None:
@@ -186,7 +200,7 @@ def _compared(batches, model: Quantiser, cosine: float, margin: float):
                     members = {"node": nodes, "copies": counts, "unit": units, "codes": codes, "apart": apart, "set": np.arange(len(nodes)),
                                "links": np.zeros(len(nodes), np.int64), "visits": model.visits(units, cosine, margin)}
                     held = []
-                may = model.distances(unit, current[1], members["codes"]) <= (reach + members["apart"]) ** 2 + 1e-9
+                may = model.distances(unit, current[2], members["codes"]) <= (reach + members["apart"]) ** 2 + 1e-9
                 some_may = may.any(axis=0)
                 hit = np.zeros_like(may)
                 hit[:, some_may] = may[:, some_may] & (unit @ members["unit"][some_may].T >= cosine)

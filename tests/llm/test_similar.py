@@ -107,6 +107,12 @@ def test_vector_links_recall_with_usual_margin_and_many_lists(spark, monkeypatch
     assert 0.97 * wanted <= found <= wanted
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(i, [1.0, 0.01 * i, 0.0], 0) for i in range(5)] + [(10 + i, [0.01 * i, 1.0], 0) for i in range(3)] + [(20, [1.0], 0), (21, [2.0], 0), (22, [-1.0], 0)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in neighbours.linked_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {**{i: (4, 0) for i in range(5)}, **{10 + i: (2, 10) for i in range(3)}, 20: (1, 20), 21: (1, 20), 22: (0, 22)}
+
+
 def test_vector_links_without_usable_vectors(spark):
     assert neighbours.linked_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     assert [tuple(r) for r in neighbours.linked_vectors(spark.createDataFrame([(4, None, 1)], SCHEMA)).collect()] == [(4, 0, 4, True)]
