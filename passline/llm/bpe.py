@@ -2,86 +2,84 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from passline.llm.exchange import pack, unpack
 from passline.llm.words import Known, SpacedText, encoder, vocabulary_file
 
 #: Text characters in a block of documents that shares one word table.
 BLOCK_CHARS = 10_000_000
 
 
-def _pack(columns: dict) -> bytes:
-    """Columns as one compressed Arrow stream, which takes far less shuffle space than a row for each word."""
-    table, out = pa.table(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-        stream.write_table(table)
-    return out.getvalue().to_pybytes()
-
-
-def _unpack(data: bytes) -> pa.Table:
-    return pa.ipc.open_stream(data).read_all()
-
-
 def _blocks(batches):
-    """A task's documents in blocks of about ``BLOCK_CHARS``: (ids, texts)."""
-    ids, texts, chars = [], [], 0
+    """A task's documents in blocks of about ``BLOCK_CHARS``: a name, ids and texts."""
+    ids, texts, chars, number = [], [], 0, 0
     for batch in batches:
         for at in range(0, batch.num_rows, 100):
             part = batch.slice(at, 100)
-            ids.append(part.column(0))
-            texts += [t or "" for t in part.column(1).to_pylist()]
+            name = f"{part.column('task')[0]}:{number}"
+            ids.append(part.column("id"))
+            texts += [t or "" for t in part.column("text").to_pylist()]
             chars += sum(map(len, texts[-part.num_rows:]))
             if chars >= BLOCK_CHARS:
-                yield pa.concat_arrays(ids), texts
-                ids, texts, chars = [], [], 0
+                yield name, pa.concat_arrays(ids), texts
+                ids, texts, chars, number = [], [], 0, number + 1
     if ids:
-        yield pa.concat_arrays(ids), texts
+        yield name, pa.concat_arrays(ids), texts
 
 
-def _numbered(texts: list[str]) -> tuple[int, list[str], list[np.ndarray]]:
-    """A digest of a block's distinct words, these words, the most frequent first, and each text as the numbers of its words.
+def _numbered(name: str, texts: list[str]) -> tuple[int, pa.Array, np.ndarray, np.ndarray]:
+    """A block's distinct words, the most frequent first, the numbers of all its texts' words, and how many each text has.
 
-    A word with marks after it counts as two, so that the marks don't multiply the words.
+    Before these comes a digest of the block's name and distinct words. A word with marks after it counts as two, so that the marks don't multiply the words.
     """
-    chunks: defaultdict[str, int] = defaultdict()
-    chunks.default_factory = chunks.__len__
-    first = []
-    lines = []
-    for text in texts:
-        head, *rest = SpacedText.words(text)
-        first.append(head)
-        lines.append(np.fromiter(map(chunks.__getitem__, rest), np.int32, len(rest)))
-    numbers: defaultdict[str, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    pieces = [SpacedText.pieces(chunk) for chunk in chunks]
-    # Row 0 holds a chunk's word, row 1 its marks if it has any.
-    parts = np.array([[numbers[p[0]] for p in pieces], [numbers[p[1]] if len(p) > 1 else -1 for p in pieces]], np.int32).reshape(2, -1)
-    joined = []
-    for head, line in zip(first, lines):
-        both = parts[:, line].T.ravel()
-        joined.append(np.concatenate([[numbers[head]], both[both >= 0]]).astype(np.int32))
-    words, counts = list(numbers), np.bincount(np.concatenate(joined), minlength=len(numbers))
-    order = np.argsort(-counts, kind="stable")
-    place = np.empty(len(words), np.int32)
-    place[order] = np.arange(len(words))
-    words = [words[n] for n in order.tolist()]
-    return xxh64_intdigest("\0".join(words)) - (1 << 63), words, [place[line] for line in joined]
-
-
-def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Token ids of every whole text: the id column and ``ids``, an array.
+    firsts, sizes, spaced = [], [], []
+    for at in range(0, len(texts), 100):
+        cut = [SpacedText.words(t) for t in texts[at:at + 100]]
+        firsts += [c[0] for c in cut]
+        sizes += [len(c) - 1 for c in cut]
+        spaced.append(pa.array([w for c in cut for w in c[1:]], pa.string()))
+    spaced = pa.concat_arrays(spaced).dictionary_encode()
+    pieces = [SpacedText.pieces(chunk) for chunk in spaced.dictionary.to_pylist()]
+    # First all words with a space before them, then marks that follow some, then the texts' first words.
+    marked = np.array([len(p) > 1 for p in pieces], bool)
+    words = pa.array([p[0] for p in pieces] + [p[1] for p in pieces if len(p) > 1] + firsts, pa.string()).dictionary_encode()
+    codes, words = words.indices.to_numpy(), words.dictionary
+    marks = np.full(len(pieces), -1, np.int32)
+    marks[marked] = codes[len(pieces):len(codes) - len(firsts)]
+    line, sizes = spaced.indices.to_numpy(), np.array(sizes, np.int64)
+    place = np.cumsum(sizes) - sizes
+    both = np.stack([codes[:len(pieces)][line], marks[line]], axis=1)
+    counts = 1 + np.add.reduceat(np.append(1 + marked[line], 0), place) * (sizes > 0)
+    numbers = np.insert(both.ravel(), 2 * place, codes[len(codes) - len(firsts):])
+    numbers = numbers[numbers >= 0]
+    order = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
+    rank = np.empty(len(words), np.int32)
+    rank[order] = np.arange(len(words))
+    words = words.take(pa.array(order))
+    return xxh64_intdigest(name + "\0".join(words.to_pylist())) - (1 << 63), words, rank[numbers], counts
+
+
+def _joined(parts: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts with the given numbers one after another, and where each one ends, from 0 on."""
+    starts, ends = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(sizes[numbers])])
+    return parts[np.repeat(starts[numbers] - ends[:-1], sizes[numbers]) + np.arange(ends[-1])], ends
+
+
+def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False) -> DataFrame:
+    """Token ids of every whole text: the id column and ``ids``, an array. With ``decode``, also ``decoded``, the text that these ids stand for.
 
     Documents are taken in blocks. A block's texts become the numbers of their words, and its distinct words go to the
     tasks that own them, so that a word is encoded once for the whole table, however many texts hold it. The ids come
-    back to the block, which its words identify, and take the places of the numbers. ``docs`` is read twice and must give the same rows in the
+    back to the block and take the places of the numbers. So do the pieces that a word's ids are joined with, which decodes texts. ``docs`` is read twice and must give the same rows in the
     same tasks both times, as a scan of files does; if it doesn't, the job fails rather than mix up words.
     Needs a byte-level vocabulary; special tokens written in a text count as such. A null text is an empty one and gives no
     ids. Repeated rows and null ids are kept.
@@ -92,70 +90,81 @@ def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_c
     if not isinstance(encoder(content), SpacedText):
         raise ValueError(f"{tokenizer_file} is not a byte-level vocabulary that keeps white space")
     spec, owners = spark.sparkContext.broadcast(content), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.spark_partition_id().alias("task"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType
 
     def distinct_words(batches):
-        for _, block_texts in _blocks(batches):
-            block, words, _ = _numbered(block_texts)
-            owner = np.fromiter((crc32(w.encode()) % owners for w in words), np.int64, len(words))
+        for name, _, block_texts in _blocks(batches):
+            block, words, _, _ = _numbered(name, block_texts)
+            owner = np.fromiter((crc32(w.encode()) % owners for w in words.to_pylist()), np.int64, len(words))
             for n in np.unique(owner).tolist():
                 numbers = np.flatnonzero(owner == n).astype(np.int32)
-                yield pa.RecordBatch.from_pylist([{"block": block, "owner": n, "data": _pack(
-                    {"number": numbers, "word": [words[i] for i in numbers.tolist()]})}])
+                yield pa.RecordBatch.from_pylist([{"block": block, "owner": n, "data": pack({"number": numbers, "word": words.take(pa.array(numbers))})}])
 
     def encode_words(batches):
-        known = Known(encoder(spec.value).piece_ids, 400_000)
+        words = encoder(spec.value)
+        pieces = words.piece_of_id
+        known = Known(words.piece_ids, 400_000)
         for batch in batches:
             for row in batch.to_pylist():
-                columns = _unpack(row["data"])
+                columns = unpack(row["data"])
                 ids = list(map(known.__getitem__, columns["word"].to_pylist()))
-                yield pa.RecordBatch.from_pylist([{"block": row["block"], "kind": 0, "data": _pack(
-                    {"number": columns["number"], "ids": pa.array(ids, pa.binary())})}])
+                found = {"number": columns["number"], "ids": pa.array(ids, pa.binary())}
+                if decode:
+                    found["bytes"] = pa.array([b"".join(map(pieces.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in ids], pa.binary())
+                yield pa.RecordBatch.from_pylist([{"block": row["block"], "kind": 0, "data": pack(found)}])
+        # The next stages need the worker's memory and not its vocabulary.
+        encoder.cache_clear()
 
     def numbered_texts(batches):
-        for ids, block_texts in _blocks(batches):
-            block, _, lines = _numbered(block_texts)
-            for at in range(0, len(lines), 500):
-                some = lines[at:at + 500]
-                numbers = np.concatenate(some)
+        for name, ids, block_texts in _blocks(batches):
+            block, _, numbers, counts = _numbered(name, block_texts)
+            ends = np.concatenate([[0], np.cumsum(counts)])
+            for at in range(0, len(counts), 500):
+                size = counts[at:at + 500]
+                some = numbers[ends[at]:ends[at + len(size)]]
                 # Bytes of equal weight side by side, as they compress far better than whole numbers.
-                planes = b"".join((numbers >> shift & 255).astype(np.uint8).tobytes() for shift in (0, 8, 16, 24))
-                data = {"id": ids[at:at + 500], "size": [len(x) for x in some], "planes": [planes] + [b""] * (len(some) - 1)}
-                yield pa.RecordBatch.from_pylist([{"block": block, "kind": 1, "data": _pack(data)}])
+                planes = b"".join((some >> shift & 255).astype(np.uint8).tobytes() for shift in (0, 8, 16, 24))
+                data = {"id": ids[at:at + 500], "size": size, "planes": [planes] + [b""] * (len(size) - 1)}
+                yield pa.RecordBatch.from_pylist([{"block": block, "kind": 1, "data": pack(data)}])
+
+    def in_order(parts, column: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """One column of all words in order of their numbers, end to end, and each one's size."""
+        numbers = np.concatenate([p["number"].to_numpy() for p in parts])
+        values = pa.concat_arrays([c for p in parts for c in p[column].chunks]).take(pa.array(np.argsort(numbers)))
+        joined = b"".join(values.to_pylist())
+        return np.frombuffer(joined, "<i4" if width == 4 else np.uint8), pc.binary_length(values).to_numpy().astype(np.int64) // width
 
     def put_back(batches):
-        block, parts, flat = None, [], None
+        block, parts, tables = None, [], None
         for batch in batches:
             for row in batch.to_pylist():
                 if row["block"] != block:
-                    block, parts, flat = row["block"], [], None
-                columns = _unpack(row["data"])
+                    block, parts, tables = row["block"], [], None
+                columns = unpack(row["data"])
                 if row["kind"] == 0:
-                    parts.append((columns["number"].to_numpy(), columns["ids"].to_pylist()))
+                    parts.append(columns)
                     continue
-                if flat is None:
+                if tables is None:
                     if not parts:
                         raise ValueError("the documents changed between two reads; store them first")
-                    words = [b""] * (1 + max(int(n.max()) for n, _ in parts))
-                    for numbers, ids in parts:
-                        for n, i in zip(numbers.tolist(), ids):
-                            words[n] = i
-                    sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
-                    flat, starts, parts = np.frombuffer(b"".join(words), "<i4"), np.cumsum(sizes) - sizes, []
+                    tables, parts = [in_order(parts, c, w) for c, w in (("ids", 4), ("bytes", 1))[:1 + decode]], []
                 planes = np.frombuffer(columns["planes"][0].as_py(), np.uint8).reshape(4, -1).astype(np.int32)
                 numbers = planes[0] | planes[1] << 8 | planes[2] << 16 | planes[3] << 24
-                ends = np.concatenate([[0], np.cumsum(sizes[numbers])])
-                ids = flat[np.repeat(starts[numbers] - ends[:-1], sizes[numbers]) + np.arange(ends[-1])]
-                texts_end = np.concatenate([[0], np.cumsum(columns["size"].to_numpy())])
-                yield pa.RecordBatch.from_arrays([pa.concat_arrays(columns["id"].chunks), pa.ListArray.from_arrays(
-                    ends[texts_end].astype(np.int32), ids)], ["id", "ids"])
+                text_ends = np.concatenate([[0], np.cumsum(columns["size"].to_numpy())])
+                ids, ends = _joined(*tables[0], numbers)
+                out = [pa.concat_arrays(columns["id"].chunks), pa.ListArray.from_arrays(ends[text_ends].astype(np.int32), ids)]
+                if decode:
+                    text, ends = _joined(*tables[1], numbers)
+                    cuts = ends[text_ends].tolist()
+                    out.append(pa.array([text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string()))
+                yield pa.RecordBatch.from_arrays(out, ["id", "ids", "decoded"][:len(out)])
 
     row = "block long, kind long, data binary"
     words = texts.mapInArrow(distinct_words, "block long, owner long, data binary").repartition(owners, "owner").mapInArrow(encode_words, row)
     return (words.unionByName(texts.mapInArrow(numbered_texts, row))
             .repartition("block").sortWithinPartitions("block", "kind")
-            .mapInArrow(put_back, f"id {id_type.simpleString()}, ids array<int>").withColumnRenamed("id", id_col))
+            .mapInArrow(put_back, f"id {id_type.simpleString()}, ids array<int>{', decoded string' * decode}").withColumnRenamed("id", id_col))
 
 
 def decoded(ids: Column, spark: SparkSession, tokenizer_file: str) -> Column:
@@ -177,7 +186,7 @@ def decoded(ids: Column, spark: SparkSession, tokenizer_file: str) -> Column:
 def run_encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids (as decimal numbers joined by commas) and of the text decoded from them."""
     tokenizer_file = tokenizer_file or vocabulary_file("byte_bpe_50k.json")
-    tokens = encoded(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_file)
+    tokens = encoded(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_file, decode=True)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), spark, tokenizer_file), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))

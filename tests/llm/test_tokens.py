@@ -6,6 +6,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,13 +42,13 @@ def test_blocks_encode_and_decode_whole_texts(spark, scratch, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_CHARS", 40)
     _docs(spark).write.parquet(scratch + "/docs")
     docs = spark.read.parquet(scratch + "/docs")
-    tokens = bpe.encoded(docs, vocabulary_file(FILES[0]))
-    rows = tokens.select("doc_id", "ids", bpe.decoded(F.col("ids"), spark, vocabulary_file(FILES[0])).alias("text")).collect()
+    tokens = bpe.encoded(docs, vocabulary_file(FILES[0]), decode=True)
+    rows = tokens.select("doc_id", "ids", "decoded", bpe.decoded(F.col("ids"), spark, vocabulary_file(FILES[0])).alias("text")).collect()
     tokenizer = Tokenizer.from_file(vocabulary_file(FILES[0]))
     assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
     for r in rows:
         assert r.ids == _expected(FILES[0], TEXTS[r.doc_id])
-        assert r.text == tokenizer.decode(r.ids, skip_special_tokens=False)
+        assert r.text == r.decoded == tokenizer.decode(r.ids, skip_special_tokens=False)
     assert bpe.encoded(docs.limit(0), vocabulary_file(FILES[0])).count() == 0
     with pytest.raises(ValueError, match="byte-level"):
         bpe.encoded(docs, vocabulary_file(FILES[1]))
@@ -121,3 +122,16 @@ def test_runs_over_a_table(spark):
         assert r.start == at
         at += r.n_tokens
         assert ids is None or (r.n_tokens, r.ids_crc32) == (len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
+
+
+def test_equal_blocks_are_encoded_apart(spark, scratch, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_CHARS", 1000)
+    names = set()
+    # A made-up table of one repeated text, whose blocks are all equal.
+    texts = pa.record_batch({"task": [3] * 600, "id": range(600), "text": ["the same text"] * 600})
+    for name, _, block in bpe._blocks([texts]):
+        names.add(bpe._numbered(name, block)[0])
+    assert len(names) == 6
+    spark.createDataFrame([(i, "the same text") for i in range(600)], "doc_id long, text string").write.parquet(scratch + "/same")
+    found = bpe.encoded(spark.read.parquet(scratch + "/same"), vocabulary_file(FILES[0])).groupBy("ids").count().collect()
+    assert [(r.ids, r["count"]) for r in found] == [(_expected(FILES[0], "the same text"), 600)]
