@@ -16,7 +16,7 @@ from passline.llm.exchange import pack, unpack
 from passline.llm.words import Known, SpacedText, encoder, vocabulary_file
 
 #: Text characters in a block of documents that shares one word table.
-BLOCK_CHARS = 10_000_000
+BLOCK_CHARS = 16_000_000
 
 
 def _blocks(batches):
@@ -68,6 +68,12 @@ def _numbered(name: str, texts: list[str]) -> tuple[int, pa.Array, np.ndarray, n
     return xxh64_intdigest(name + "\0".join(words.to_pylist())) - (1 << 63), words, rank[numbers], counts
 
 
+def _pieces(piece_of_id: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all ids end to end, and each one's size; an unused id has none."""
+    pieces = [piece_of_id.get(i, b"") for i in range(max(piece_of_id) + 1)]
+    return np.frombuffer(b"".join(pieces), np.uint8), np.array([len(p) for p in pieces], np.int64)
+
+
 def _joined(parts: np.ndarray, sizes: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The parts with the given numbers one after another, and where each one ends, from 0 on."""
     starts, ends = np.cumsum(sizes) - sizes, np.concatenate([[0], np.cumsum(sizes[numbers])])
@@ -79,7 +85,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_c
 
     Documents are taken in blocks. A block's texts become the numbers of their words, and its distinct words go to the
     tasks that own them, so that a word is encoded once for the whole table, however many texts hold it. The ids come
-    back to the block and take the places of the numbers. So do the pieces that a word's ids are joined with, which decodes texts. ``docs`` is read twice and must give the same rows in the
+    back to the block and take the places of the numbers. To decode, ids are joined with the table of pieces in the same way, by position. ``docs`` is read twice and must give the same rows in the
     same tasks both times, as a scan of files does; if it doesn't, the job fails rather than mix up words.
     Needs a byte-level vocabulary; special tokens written in a text count as such. A null text is an empty one and gives no
     ids. Repeated rows and null ids are kept.
@@ -89,6 +95,7 @@ def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_c
         content = f.read()
     if not isinstance(encoder(content), SpacedText):
         raise ValueError(f"{tokenizer_file} is not a byte-level vocabulary that keeps white space")
+    table = spark.sparkContext.broadcast(_pieces(encoder(content).piece_of_id))  # as large as the vocabulary
     spec, owners = spark.sparkContext.broadcast(content), int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.spark_partition_id().alias("task"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType
@@ -102,17 +109,13 @@ def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_c
                 yield pa.RecordBatch.from_pylist([{"block": block, "owner": n, "data": pack({"number": numbers, "word": words.take(pa.array(numbers))})}])
 
     def encode_words(batches):
-        words = encoder(spec.value)
-        pieces = words.piece_of_id
-        known = Known(words.piece_ids, 400_000)
+        known = Known(encoder(spec.value).piece_ids, 400_000)
         for batch in batches:
             for row in batch.to_pylist():
                 columns = unpack(row["data"])
                 ids = list(map(known.__getitem__, columns["word"].to_pylist()))
-                found = {"number": columns["number"], "ids": pa.array(ids, pa.binary())}
-                if decode:
-                    found["bytes"] = pa.array([b"".join(map(pieces.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in ids], pa.binary())
-                yield pa.RecordBatch.from_pylist([{"block": row["block"], "kind": 0, "data": pack(found)}])
+                yield pa.RecordBatch.from_pylist([{"block": row["block"], "kind": 0, "data": pack(
+                    {"number": columns["number"], "ids": pa.array(ids, pa.binary())})}])
         # The next stages need the worker's memory and not its vocabulary.
         encoder.cache_clear()
 
@@ -128,35 +131,34 @@ def encoded(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_c
                 data = {"id": ids[at:at + 500], "size": size, "planes": [planes] + [b""] * (len(size) - 1)}
                 yield pa.RecordBatch.from_pylist([{"block": block, "kind": 1, "data": pack(data)}])
 
-    def in_order(parts, column: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """One column of all words in order of their numbers, end to end, and each one's size."""
+    def in_order(parts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in order of their numbers, end to end, and how many each word has."""
         numbers = np.concatenate([p["number"].to_numpy() for p in parts])
-        values = pa.concat_arrays([c for p in parts for c in p[column].chunks]).take(pa.array(np.argsort(numbers)))
-        joined = b"".join(values.to_pylist())
-        return np.frombuffer(joined, "<i4" if width == 4 else np.uint8), pc.binary_length(values).to_numpy().astype(np.int64) // width
+        values = pa.concat_arrays([c for p in parts for c in p["ids"].chunks]).take(pa.array(np.argsort(numbers)))
+        return np.frombuffer(b"".join(values.to_pylist()), "<i4"), pc.binary_length(values).to_numpy().astype(np.int64) // 4
 
     def put_back(batches):
-        block, parts, tables = None, [], None
+        block, parts, words = None, [], None
         for batch in batches:
             for row in batch.to_pylist():
                 if row["block"] != block:
-                    block, parts, tables = row["block"], [], None
+                    block, parts, words = row["block"], [], None
                 columns = unpack(row["data"])
                 if row["kind"] == 0:
                     parts.append(columns)
                     continue
-                if tables is None:
+                if words is None:
                     if not parts:
                         raise ValueError("the documents changed between two reads; store them first")
-                    tables, parts = [in_order(parts, c, w) for c, w in (("ids", 4), ("bytes", 1))[:1 + decode]], []
+                    words, parts = in_order(parts), []
                 planes = np.frombuffer(columns["planes"][0].as_py(), np.uint8).reshape(4, -1).astype(np.int32)
                 numbers = planes[0] | planes[1] << 8 | planes[2] << 16 | planes[3] << 24
                 text_ends = np.concatenate([[0], np.cumsum(columns["size"].to_numpy())])
-                ids, ends = _joined(*tables[0], numbers)
+                ids, ends = _joined(*words, numbers)
                 out = [pa.concat_arrays(columns["id"].chunks), pa.ListArray.from_arrays(ends[text_ends].astype(np.int32), ids)]
                 if decode:
-                    text, ends = _joined(*tables[1], numbers)
-                    cuts = ends[text_ends].tolist()
+                    text, piece_ends = _joined(*table.value, ids)
+                    cuts = piece_ends[ends[text_ends]].tolist()
                     out.append(pa.array([text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(cuts, cuts[1:])], pa.string()))
                 yield pa.RecordBatch.from_arrays(out, ["id", "ids", "decoded"][:len(out)])
 
