@@ -98,8 +98,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_
     vectors are one node with a count, so copies cost nothing. No pair below ``cosine`` is ever linked. A pair above it is
     missed only if neither vector visits the other's list, which ``margin`` makes rare.
 
-    Lists and codes are fitted on ``sample_rows`` vectors of each length at most; all vectors are indexed. There are more lists for more vectors, so that each is
-    compared with a small share of the rest, up to one list for five sampled vectors. Long lists are cut
+    Lists and codes are fitted on ``sample_rows`` vectors of each length at most; all vectors are indexed. There is a list for every thousand
+    vectors, up to one for five sampled vectors. Long lists are cut
     into blocks, which their visitors compare with in separate tasks.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(group_col).alias("group"), F.col(vector_col).alias("v"))
@@ -114,7 +114,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_
     for length, count in lengths.items():
         sample = _units(sampled(nodes.where(F.size("v") == length), sample_rows, "v").select("v").toArrow().column(0))
         sample = sample[np.lexsort(sample.T)]
-        models[length] = Quantiser.fitted(sample, max(1, min(len(sample) // 5, int(4 * count ** 0.5))))
+        models[length] = Quantiser.fitted(sample, max(1, min(len(sample) // 5, count // 1000)))
     model = vectors.sparkSession.sparkContext.broadcast(models)
 
     def homes(batches):
