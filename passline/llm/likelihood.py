@@ -25,6 +25,8 @@ from passline.llm.tables import stored
 DEPTH = 5
 #: Bytes of texts that share one table of contexts and words.
 BLOCK_BYTES = 8_000_000
+# Bytes whose contexts are made at a time; they take eight times the memory.
+_PIECE = 1 << 20
 #: No UTF-8 text holds this byte. It fills up contexts at a text's start and marks its end.
 _EDGE = 0xFF
 #: Nodes of all contexts of one byte.
@@ -191,14 +193,11 @@ def _array(column: pa.ChunkedArray) -> pa.Array:
 
 def _seen(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct contexts with their next byte (or end) in texts, and how often each occurs."""
-    keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     stream, _, ends = _streams(texts, depth)
     keep = np.ones(len(stream) - depth, bool)
     keep[(ends[:, None] + np.arange(depth - 1)).ravel()] = False
-    for at in range(0, len(keep), BLOCK_BYTES):
-        found, times = np.unique(contexts(stream[at:at + BLOCK_BYTES + depth], depth)[keep[at:at + BLOCK_BYTES]], return_counts=True)
-        keys, counts = _merged(np.concatenate([keys, found]), np.concatenate([counts, times]))
-    return keys, counts
+    found = [np.unique(contexts(stream[at:at + _PIECE + depth], depth)[keep[at:at + _PIECE]], return_counts=True) for at in range(0, len(keep), _PIECE)]
+    return _merged(*map(np.concatenate, zip(*found)))
 
 
 def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", depth: int = DEPTH) -> DataFrame:
@@ -312,9 +311,9 @@ def scored_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_co
         some = texts.cast(pa.large_binary()).to_pylist()
         stream, starts, stops = _streams(some, depth)
         each = np.empty(len(stream) - depth)
-        for at in range(0, len(each), BLOCK_BYTES):
-            part = contexts(stream[at:at + BLOCK_BYTES + depth], depth)
-            each[at:at + BLOCK_BYTES] = known[1][known[0].get_indexer(part)]
+        for at in range(0, len(each), _PIECE):
+            part = contexts(stream[at:at + _PIECE + depth], depth)
+            each[at:at + _PIECE] = known[1][known[0].get_indexer(part)]
         score = np.add.reduceat(np.append(each, 0), np.stack([starts, stops], axis=1).ravel())[::2]
         place, own = _words(texts)
         own = times[pc.index_in(own, value_set=words).to_numpy()]

@@ -59,6 +59,7 @@ TEXTS = ["the cat sat on the mat", "The dog sat\non\x0b the  log", None, "", "é
 @pytest.mark.parametrize("block", [60, 4_000_000])
 def test_scores_match_plain_recursion_and_counts(spark, scratch, monkeypatch, block):
     monkeypatch.setattr(likelihood, "BLOCK_BYTES", block)
+    monkeypatch.setattr(likelihood, "_PIECE", block)
     docs = spark.createDataFrame([(i, t, i % 3 != 1, "clash") for i, t in enumerate(TEXTS)] + [(None, "no id", None, "")],
                                  "doc_id long, text string, learn boolean, score string").repartition(3)
     docs.write.parquet(f"{scratch}/docs")
