@@ -156,6 +156,8 @@ class Labeller:
 
     def __init__(self, model: LanguageModel, most_words: int = 600_000):
         self.model, self.most_words = model, most_words
+        # A last column counts the features that were seen in learning.
+        self.weights = np.column_stack([model.features, model.features.any(axis=1)])
         self._start()
 
     def _start(self) -> None:
@@ -170,9 +172,8 @@ class Labeller:
             if row == len(self.scores):
                 self.scores, self.worded, self.known = (np.concatenate([x, np.zeros_like(x)]) for x in (self.scores, self.worded, self.known))
             features = word_features(chunk)
-            weights = self.model.features[features]
-            self.worded[row], self.scores[row] = len(features) > 0, weights.sum(axis=0)
-            self.known[row] = 2 * np.count_nonzero(weights.any(axis=1)) > len(features)
+            *scores, seen = self.weights[features].sum(axis=0)
+            self.worded[row], self.scores[row], self.known[row] = len(features) > 0, scores, 2 * seen > len(features)
         return row
 
     def shares(self, texts: list[str]) -> np.ndarray:
@@ -213,7 +214,7 @@ class Labeller:
         return found
 
 
-def trained(docs: DataFrame, usable: Column, sample_rows: int = 250, sample_chars: int = 20_000, id_col: str = "doc_id",
+def trained(docs: DataFrame, usable: Column, sample_rows: int = 250, sample_chars: int = 5_000, id_col: str = "doc_id",
             text_col: str = "text", language_col: str = "lang") -> LanguageModel:
     """Learns from at most ``sample_rows`` documents of each language that are ``usable``, so that rare languages are learned at any table size.
 
@@ -221,10 +222,13 @@ def trained(docs: DataFrame, usable: Column, sample_rows: int = 250, sample_char
     """
     known = docs.where(usable & F.col(language_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
-    # A hash leaves somewhat more rows of each language than are wanted, so that few texts are shuffled.
-    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    # A hash leaves somewhat more rows of each language than are wanted, so that few texts are shuffled. The model holds all languages, and so does this list.
+    sizes = known.groupBy("lang").count().collect()
+    if not sizes:
+        return LanguageModel.fitted([], [])
+    size = F.element_at(F.create_map(*[F.lit(x) for r in sizes for x in r]), F.col("lang"))
     lot = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1 << 30)) / (1 << 30)
-    some = known.join(sizes, "lang").where(lot * F.col("size") < 1.5 * sample_rows + 50)
+    some = known.where(lot * size < 1.5 * sample_rows + 50)
     start = F.pmod(F.xxhash64(F.lit(2), "id"), F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
     stretch = F.substring("text", start, F.lit(sample_chars))
     whole_words = F.when(F.length("text") > sample_chars, F.regexp_replace(stretch, r"^\S*\s|\s\S*$", "")).otherwise(F.col("text"))
