@@ -24,7 +24,8 @@ from passline.plans.monitoring import DEFAULT_AS_OF, DEFAULT_DATE
 from passline.schemas import TRACK
 from passline.session import materialize, run_folder
 from passline.sources import sinks, tables
-from passline.sources.partitioned import append_new_ids, insert_new_keys, merge_partitions
+from passline.sources.id_index import append_indexed
+from passline.sources.partitioned import insert_new_keys, merge_partitions
 
 VISIT_KEY = ["client_id", "device_id", "session_id", "object_id", "zone_id", "date"]
 VISIT_COLUMNS = ["created_at", "updated_at", "client_id", "device_id", "session_id", "object_id", "zone_id", "date",
@@ -172,14 +173,14 @@ ARCHIVE_COLUMNS = ["created_at", "client_id", "device_id", "zone_id", "gender",
 
 
 def append_archive(spark: SparkSession, rows: DataFrame, archive: str) -> DataFrame:
-    """Appends rows whose id the archive does not hold yet; rerunning adds nothing.
+    """Appends rows whose id the archive does not hold yet; rerunning adds nothing. A bitmap index tells most new ids without reading the archive.
 
     The archive is partitioned by the date written in ``created_at``. A repeated
     delivery is an identical row, so the id check reads only the partitions the
     new rows fall into, not the whole archive.
     """
     schema = StructType(rows.schema.fields).add("arrival_day", "string")
-    append_new_ids(spark, rows.withColumn("arrival_day", F.when(F.col("created_at") != "", F.substring("created_at", 1, 10))), archive, "id",
+    append_indexed(spark, rows.withColumn("arrival_day", F.when(F.col("created_at") != "", F.substring("created_at", 1, 10))), archive, "id",
                    "arrival_day")
     return spark.read.schema(schema).parquet(archive).select(*ARCHIVE_COLUMNS)
 
