@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -14,10 +15,9 @@ from passline.operators.sampling import pick
 
 BUCKETS = 1 << 18
 _STEP = 256
-_NO_WORD = np.zeros(0, np.int64)
 
 
-def word_features(chunk: str) -> np.ndarray:
+def word_features(chunk: str) -> list[int]:
     """Hashed features of a word: itself (the lexicon), its beginnings and ends, and its letter pairs and triples.
 
     Anything around the word's first and last letter is ignored. A chunk without a letter has no features.
@@ -29,10 +29,16 @@ def word_features(chunk: str) -> np.ndarray:
         end -= 1
     word = chunk[start:end].lower()
     if not word:
-        return _NO_WORD
-    found = [f"={word}", *(f"^{word[:n]}" for n in (1, 2, 3)), *(f"{word[-n:]}$" for n in (1, 2, 3)),
-             *(word[i:i + n] for n in (2, 3) for i in range(len(word) - n + 1))]
-    return np.fromiter((crc32(f.encode("utf-8", "replace")) % BUCKETS for f in found), np.int64, len(found))
+        return []
+    if word.isascii():  # its letters are bytes
+        w = word.encode()
+        found = [b"=" + w, b"^" + w[:1], b"^" + w[:2], b"^" + w[:3], w[-1:] + b"$", w[-2:] + b"$", w[-3:] + b"$",
+                 *[w[i:i + 2] for i in range(len(w) - 1)], *[w[i:i + 3] for i in range(len(w) - 2)]]
+    else:
+        found = [f.encode("utf-8", "replace") for f in (
+            f"={word}", *(f"^{word[:n]}" for n in (1, 2, 3)), *(f"{word[-n:]}$" for n in (1, 2, 3)),
+            *(word[i:i + n] for n in (2, 3) for i in range(len(word) - n + 1)))]
+    return [crc32(f) % BUCKETS for f in found]
 
 
 @dataclass
@@ -126,7 +132,7 @@ class LanguageModel:
         if not len(line) or len(names) < 2:
             return model
         features = [word_features(w) for w in known]
-        sizes, flat = np.array([len(f) for f in features]), np.concatenate(features)
+        sizes, flat = np.array([len(f) for f in features]), np.array(list(itertools.chain.from_iterable(features)), np.int64)
         owner = np.repeat(np.arange(len(features)), sizes)
         worded = sizes[line] > 0
         line, truth = line[worded], truth[worded]
@@ -165,16 +171,19 @@ class Labeller:
         self.scores = np.zeros((1024, len(self.model.languages)), np.float32)
         self.worded, self.known = np.zeros(1024, bool), np.zeros(1024, bool)
 
-    def _row(self, chunk: str) -> int:
-        row = self.rows.get(chunk)
-        if row is None:
-            row = self.rows[chunk] = len(self.rows)
-            if row == len(self.scores):
-                self.scores, self.worded, self.known = (np.concatenate([x, np.zeros_like(x)]) for x in (self.scores, self.worded, self.known))
-            features = word_features(chunk)
-            *scores, seen = self.weights[features].sum(axis=0)
-            self.worded[row], self.scores[row], self.known[row] = len(features) > 0, scores, 2 * seen > len(features)
-        return row
+    def _add(self, chunks: list[str]) -> None:
+        """Scores words that were not seen before."""
+        features = [word_features(c) for c in chunks]
+        sizes = np.array([len(f) for f in features])
+        sums = np.zeros((len(chunks), self.weights.shape[1]))
+        if sizes.any():
+            flat = np.fromiter(itertools.chain.from_iterable(features), np.int64, sizes.sum())
+            sums[sizes > 0] = np.add.reduceat(self.weights[flat], (np.cumsum(sizes) - sizes)[sizes > 0], axis=0)
+        first, end = len(self.rows), len(self.rows) + len(chunks)
+        while end > len(self.scores):
+            self.scores, self.worded, self.known = (np.concatenate([x, np.zeros_like(x)]) for x in (self.scores, self.worded, self.known))
+        self.scores[first:end], self.worded[first:end], self.known[first:end] = sums[:, :-1], sizes > 0, 2 * sums[:, -1] > sizes
+        self.rows.update(zip(chunks, range(first, end)))
 
     def shares(self, texts: list[str]) -> np.ndarray:
         """Each text's expected share of words in each language, and last its share of words that look like learned ones.
@@ -183,7 +192,11 @@ class Labeller:
         """
         if len(self.rows) > self.most_words:
             self._start()
-        lines = [np.fromiter(map(self._row, t.split()), np.int64) for t in texts]
+        chunks = [t.split() for t in texts]
+        new = [c for c in dict.fromkeys(itertools.chain.from_iterable(chunks)) if c not in self.rows]
+        for at in range(0, len(new), 5000):
+            self._add(new[at:at + 5000])
+        lines = [np.fromiter(map(self.rows.__getitem__, c), np.int64, len(c)) for c in chunks]
         lines = [line[self.worded[line]] for line in lines]
         sizes = np.array([len(line) for line in lines])
         out = np.zeros((len(texts), len(self.model.languages) + 1))
