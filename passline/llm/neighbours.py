@@ -148,7 +148,8 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.93, id_col: str = "vec_
     links = found.where("links > 0").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     rooted = (nodes.join(components(found.where("b is not null").select("a", "b")), "node", "left").join(links, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join is a stage of its own, in which Spark can split a huge component.
+    lowest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "vector-components")
     known = rooted.join(lowest, "root").select(
         "group", "v", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     taking_part = rows.where(valid).join(known, ["group", "v"]).select("id", "n_links", "component_id")

@@ -129,7 +129,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = components(near_fingerprints(first.select("print"), bits))
     rooted = first.join(roots, first["print"] == roots["node"], "left").select(
         "print", "first_id", F.coalesce("root", "print").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # Stored, so that the join is a stage of its own, in which Spark can split a huge group.
+    lowest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "groups")
     return (printed_docs.join(rooted.join(lowest, "root").select("print", "component_id"), "print")
             .select(F.col("_id").alias(id_col), F.col("print").alias("fingerprint"), "component_id"))
 
