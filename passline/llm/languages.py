@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from array import array
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from passline.operators.sampling import pick
 
 BUCKETS = 1 << 18
+#: Words of a chain that is learned from in one go.
+CHAIN_WORDS = 1 << 17
 _STEP = 256
 
 
@@ -117,43 +120,49 @@ class LanguageModel:
         code-switched text with a known label for every word.
         """
         names, rng = sorted(set(languages)), np.random.default_rng(seed)
+        known: dict[str, int] = {}
         stretches = []
         for text, language in zip(texts, languages):
-            words, at = text.split(), 0
+            words, at = np.array([known.setdefault(w, len(known)) for w in text.split()], np.int32), 0
             while at < len(words):
                 size = int(rng.integers(5, 61))
                 stretches.append((words[at:at + size], names.index(language)))
                 at += size
         rng.shuffle(stretches)
-        known: dict[str, int] = {}
-        line = np.array([known.setdefault(w, len(known)) for words, _ in stretches for w in words], np.int64)
-        truth = np.repeat([label for _, label in stretches], [len(words) for words, _ in stretches]).astype(np.int64)
         model = cls(names, np.zeros((BUCKETS, len(names))), np.zeros((len(names), len(names))))
-        if not len(line) or len(names) < 2:
+        if not stretches or len(names) < 2:
             return model
-        features = [word_features(w) for w in known]
-        sizes, flat = np.array([len(f) for f in features]), np.array(list(itertools.chain.from_iterable(features)), np.int64)
-        owner = np.repeat(np.arange(len(features)), sizes)
+        line = np.concatenate([words for words, _ in stretches])
+        truth = np.repeat([label for _, label in stretches], [len(words) for words, _ in stretches])
+        flat, sizes = array("i"), np.zeros(len(known), np.int64)
+        for n, word in enumerate(known):
+            found = word_features(word)
+            sizes[n] = len(found)
+            flat.extend(found)
+        del stretches, known
+        flat, owner = np.array(flat), np.repeat(np.arange(len(sizes)), sizes)
         worded = sizes[line] > 0
         line, truth = line[worded], truth[worded]
         if not len(line):
             return model
-        first = np.zeros(len(line), bool)
-        first[0] = True
-        truly = np.eye(len(names))[truth]
-        changed = truly[:-1].T @ truly[1:]
+        # The line is learned from as chains of many words, one after the other, so that memory doesn't grow with the sample.
+        chains = [slice(at, at + CHAIN_WORDS) for at in range(0, len(line), CHAIN_WORDS)]
         square, square_t = np.full_like(model.features, 1e-8), np.full_like(model.transitions, 1e-8)
         for _ in range(rounds):
-            scores = np.stack([np.bincount(owner, w[flat], len(features)) for w in model.features.T], axis=1)
-            chain = forward_backward(scores[line], first, model.transitions)
-            missing = truly - chain.words
-            per_word = np.stack([np.bincount(line, m, len(features)) for m in missing.T], axis=1)
-            gradient = np.stack([np.bincount(flat, m[owner], BUCKETS) for m in per_word.T], axis=1) - 0.1 * model.features
-            square += gradient ** 2
-            model.features += 0.2 * gradient / np.sqrt(square)
-            gradient = changed - chain.changes
-            square_t += gradient ** 2
-            model.transitions += 0.5 * gradient / np.sqrt(square_t)
+            scores = np.stack([np.bincount(owner, w[flat], len(sizes)) for w in model.features.T], axis=1)
+            per_word, changes = np.zeros_like(scores), np.zeros_like(model.transitions)
+            for part in chains:
+                words, truly = line[part], np.eye(len(names))[truth[part]]
+                chain = forward_backward(scores[words], np.arange(len(words)) == 0, model.transitions)
+                for label, missing in enumerate((truly - chain.words).T):
+                    per_word[:, label] += np.bincount(words, missing, len(sizes))
+                changes += truly[:-1].T @ truly[1:] - chain.changes
+            for label in range(len(names)):
+                gradient = np.bincount(flat, per_word[owner, label], BUCKETS) - 0.1 * model.features[:, label]
+                square[:, label] += gradient ** 2
+                model.features[:, label] += 0.2 * gradient / np.sqrt(square[:, label])
+            square_t += changes ** 2
+            model.transitions += 0.5 * changes / np.sqrt(square_t)
         return model
 
 
