@@ -26,14 +26,20 @@ def constraint_counts(df: DataFrame, key: str, table_name: str) -> DataFrame:
     ``repeated_rows`` is rows minus distinct rows; ``null:COLUMN`` counts NULLs
     (empty text is not NULL).
 
-    One scan: the table is grouped by all its columns (combined map-side), which
-    keeps each distinct row with its multiplicity ``n``. Every count follows
-    from those distinct rows; both branches read the same shuffle.
+    One scan: rows become their key, a 128-bit hash and a note of which columns are
+    NULL, so whole rows are never shuffled. Grouping these (combined map-side) keeps
+    each distinct row with its multiplicity ``_n``, and every count follows from
+    that; both branches read the same shuffle. Different rows of one key count as
+    repeated only if all 128 bits agree, which no realistic table makes likely.
     """
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    # Hashes pass over NULLs; the note of them keeps ('a', NULL) and (NULL, 'a') apart.
+    distinct = df.select(F.col(key), nulls.alias("_nulls"), *[F.xxhash64(F.lit(seed), *df.columns).alias(f"_h{seed}") for seed in (1, 2)]
+                         ).groupBy(key, "_nulls", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
     totals = distinct.agg(
         F.sum(F.col("_n") - 1).alias("_repeated"),
-        *[F.sum(F.when(F.col(c).isNull(), F.col("_n")).otherwise(F.lit(0))).alias(c) for c in df.columns])
+        *[F.sum(F.when(F.substring("_nulls", i, 1) == "1", F.col("_n")).otherwise(F.lit(0))).alias(c)
+          for i, c in enumerate(df.columns, 1)])
     per_key = distinct.groupBy(key).agg(F.sum("_n").alias("_rows"))
     dup = per_key.agg(F.count_if(F.col("_rows") > 1).cast("bigint").alias("violations")).select(
         F.lit("duplicate_id").alias("check"), "violations")
