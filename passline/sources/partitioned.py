@@ -37,13 +37,17 @@ def read_partitions(spark: SparkSession, table: str, schema: StructType, col: st
 
 def append_new_ids(spark: SparkSession, batch: DataFrame, table: str, id_col: str, partition_col: str) -> DataFrame:
     """Appends rows whose id the table lacks; repeated deliveries share a partition,
-    so only the partitions the batch touches are read. Returns the rows added."""
-    batch = materialize(batch.dropDuplicates([id_col]))
+    so only the partitions the batch touches are read. Returns the rows added.
+
+    The rows are shuffled by id once, which serves both dropping copies and comparing with stored ids."""
     values = touched_values(batch, partition_col)
     if not values:
         return batch.limit(0)
-    stored = read_partitions(spark, table, batch.schema, partition_col, values).select(id_col)
-    new = materialize(batch.join(stored, id_col, "left_anti"))
+    new = batch.dropDuplicates([id_col])
+    if sinks.path_exists(spark, table):
+        stored = read_partitions(spark, table, batch.schema, partition_col, values).select(id_col)
+        new = new.join(stored, id_col, "left_anti")
+    new = materialize(new)
     sinks.append(new, table, partition_by=[partition_col])
     return new
 

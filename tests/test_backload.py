@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from passline.plans import backload
+from passline.sources.partitioned import append_new_ids
 
 SESSION = "5D0C0A1E-7b3f-4c2a-9e61-000000000000"
 COUNTS = ["visitor_in", "female_in", "male_in", "visitor_peak", "female_peak", "male_peak", "visitor_out", "female_out", "male_out"]
@@ -50,3 +51,11 @@ def test_exports_are_loaded_once_and_bad_items_set_aside(spark, tmp_path):
     assert (seen.object_id, seen.session_id, seen.gender, seen.confidence, seen.date) == (7, SESSION.lower(), "Ménn\n", 0.5, dt.date(2024, 3, 14))
     reasons = {i: r.reasons for i, r in read("detections_rejected").items()}
     assert reasons == {"h": ["object_id_not_numeric"], "i": ["object_id_not_numeric", "session_id_not_uuid"], "j": ["event_time_unparsable"]}
+
+
+def test_an_id_stored_under_one_date_is_not_added_under_another(spark, scratch):
+    first, second = dt.date(2024, 3, 14), dt.date(2024, 3, 15)
+    append_new_ids(spark, spark.createDataFrame([("a", first)], "id string, date date"), f"{scratch}/t", "id", "date")
+    batch = spark.createDataFrame([("a", second), ("a", first), ("b", second)], "id string, date date").coalesce(1)
+    assert [r.id for r in append_new_ids(spark, batch, f"{scratch}/t", "id", "date").collect()] == ["b"]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/t").collect()) == [("a", first), ("b", second)]
