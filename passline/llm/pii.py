@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passline.llm.tables import in_sample, stored
+from passline.llm.tables import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 
@@ -191,39 +191,51 @@ def _form() -> Column:
     return F.when(F.col("kind") == KINDS.index("email"), address).otherwise(number)
 
 
-def trained(docs: DataFrame, sample_rows: int = 20_000, precision: float = 0.95, id_col: str = "doc_id", text_col: str = "text") -> SpanJudge:
+def _lesson(text: Column) -> Column:
+    """All candidates of a text and all of its exact spans in other forms, with ``label`` (1 for right ones) and ``rewritten``."""
+    def marked(found: Column, label, rewritten: bool) -> Column:
+        return F.transform(found, lambda c: F.struct(
+            *(c[name].alias(name) for name in FEATURES), label(c).alias("label"), F.lit(rewritten).alias("rewritten")))
+
+    def right(exact: Column):
+        return lambda c: F.exists(exact, lambda e: (e["start"] == c["start"]) & (e["end"] == c["end"]) & (e["kind"] == c["kind"])).cast("double")
+
+    return F.flatten(F.transform(F.array(exact_spans(text)), lambda exact: F.concat(
+        marked(candidates(text), right(exact), False), marked(_rewritten(text, exact), lambda c: F.lit(1.0), True))))
+
+
+def trained(docs: DataFrame, precision: float = 0.95, id_col: str = "doc_id", text_col: str = "text") -> SpanJudge:
     """Learns from candidates which ones look like valid spans, and from others how far to trust that.
 
     A candidate counts as right if it is an exact span of its kind, or one rewritten in another form where it stood. Other
     candidates count as wrong, but those written like a rewritten span may be right and are left out. So are rewritten
     spans that look like any other number. The trees see form and surroundings only, not the checks that made a span exact.
 
-    Of at most about ``sample_rows`` documents, two thirds are learned from. On the rest, each kind's threshold is the
-    lowest score of one half or more from which at least ``precision`` of the candidates are right; for kinds with other
-    forms, exact spans don't count there. A kind that never gets there adds nothing. Without right or without wrong
-    candidates there is nothing to learn, and nothing is added.
+    Every document counts: two thirds are learned from. On the rest, each kind's threshold is the lowest score of one half
+    or more from which at least ``precision`` of the candidates are right; for kinds with other forms, exact spans don't
+    count there. A kind that never gets there adds nothing. Without right or without wrong candidates there is nothing to
+    learn, and nothing is added.
+
+    Candidates with equal features are one row with their number as its weight, so the trees read few rows however many documents there are.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    sample = stored(docs.where(in_sample(docs, sample_rows, id_col)).select(
-        F.pmod(F.xxhash64(id_col, F.lit(2)), F.lit(3)).alias("part"), text.alias("text"), exact_spans(text).alias("exact")), "span-sample")
-    given = sample.select("part", "exact", F.explode(candidates(F.col("text"))).alias("c")).select("part", "c.*", F.exists("exact", lambda e: (
-        e["start"] == F.col("c.start")) & (e["end"] == F.col("c.end")) & (e["kind"] == F.col("c.kind"))).cast("double").alias("label"),
-        F.lit(False).alias("rewritten"))
-    other = stored(sample.select("part", F.explode(_rewritten(F.col("text"), F.col("exact"))).alias("c")).select(
-        "part", "c.*", F.lit(1.0).alias("label"), F.lit(True).alias("rewritten")).withColumn("form", _form()).where("form is not null"), "span-forms")
-    known = other.select("kind", "form").distinct().withColumn("known", F.lit(True))
-    given = given.withColumn("form", _form()).join(F.broadcast(known), ["kind", "form"], "left").where("label = 1 or known is null").drop("known")
-    rows = stored(given.unionByName(other), "span-candidates")
+    found = docs.select(F.pmod(F.xxhash64(id_col, F.lit(2)), F.lit(3)).alias("part"), F.explode_outer(_lesson(text)).alias("c")).where(
+        "c is not null").select("part", "c.*")  # a plain explode would work candidates out twice, first to leave out texts without any
+    counted = stored(found.groupBy("part", *FEATURES, "label", "rewritten").agg(F.count("*").cast("double").alias("n")), "span-candidates")
+    formed = counted.withColumn("form", _form())
+    known = formed.where("rewritten and form is not null").select("kind", "form").distinct().withColumn("known", F.lit(True))
+    rows = stored(formed.join(known, ["kind", "form"], "left").where(
+        F.when(F.col("rewritten"), F.col("form").isNotNull()).otherwise((F.col("label") == 1) | F.col("known").isNull())).drop("known"), "span-lesson")
     lesson = rows.where("part > 0")
     if lesson.agg(F.count_distinct("label")).first()[0] < 2:
         return SpanJudge()
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(lesson)
-    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1).fit(vectors.select("features", "label"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=1, weightCol="n").fit(vectors.select("features", "label", "n"))
     judge = SpanJudge([(float(w), _tree(t._java_obj.rootNode())) for w, t in zip(model.treeWeights, model.trees)])
     changing = F.col("kind").isin([KINDS.index(kind) for kind in OTHER_FORMS])
     test = rows.where("part = 0").where(F.col("rewritten") | (F.col("label") == 0) | ~changing).select(
-        "kind", "label", judge.score(F.struct(*FEATURES)).alias("score"))
-    bins = test.groupBy("kind", F.floor(F.col("score") * 100).alias("bin")).agg(F.count("*").alias("n"), F.sum("label").alias("right")).collect()
+        "kind", "label", "n", judge.score(F.struct(*FEATURES)).alias("score"))
+    bins = test.groupBy("kind", F.floor(F.col("score") * 100).alias("bin")).agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("label")).alias("right")).collect()
     for kind in range(len(KINDS)):
         n = right = 0
         for row in sorted((b for b in bins if b["kind"] == kind), key=lambda b: -b["bin"]):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from passline.llm import languages, pii, quality
+from passline.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -134,6 +135,18 @@ def test_judge_learns_forms_and_adds_spans_that_touch_no_exact_one(spark):
     assert pii.trained(docs.limit(0)) == pii.SpanJudge()
 
 
+def test_judge_learns_from_every_document(spark):
+    # Made-up texts: only a few among many thousands hold a phone number, or a number that is none.
+    text = F.when(F.col("id") % 3000 == 7, F.concat(F.lit("Call +1 (234) 555-"), F.col("id") % 9000 + 1000, F.lit(" or see page 10000000 then."))).otherwise("Nothing here.")
+    docs = spark.range(90_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    folder = f"{shared_dir(spark)}/passline"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    pii.trained(docs)
+    new, = (n for n in set(os.listdir(folder)) - before if n.startswith("span-lesson"))
+    found = spark.read.parquet(f"{folder}/{new}").where("kind = 3 and not rewritten and label = 1")
+    assert found.agg(F.sum("n")).first()[0] == 30
+
+
 def test_judge_finds_known_kinds_in_other_forms_but_no_plain_numbers(spark):
     # Made-up addresses and numbers: some are written in a form that no exact pattern finds.
     rows = [(i, f"Write to ann.{i}@mail{i % 9}.example.com. Call +1 ({200 + i % 700}) 555-{1000 + i} or see {4539148803436460 + 7 * i} and "
