@@ -3,45 +3,69 @@
 from __future__ import annotations
 
 import itertools
-from array import array
 from dataclasses import dataclass
-from zlib import crc32
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passline.operators.sampling import pick
+from passline.llm.mixing import averages, dealt, summed, times
 
 BUCKETS = 1 << 18
-#: Words of a chain that is learned from in one go.
-CHAIN_WORDS = 1 << 17
+#: Words that are learned from in one go.
+LESSON_WORDS = 1 << 16
+#: Bytes of text for each task that learns.
+TASK_BYTES = 32_000_000
+#: A feature is known if it is in one of so many words of a language, or in any if there are fewer.
+KNOWN_IN = 100_000
 _STEP = 256
 
 
-def word_features(chunk: str) -> list[int]:
-    """Hashed features of a word: itself (the lexicon), its beginnings and ends, and its letter pairs and triples.
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
-    Anything around the word's first and last letter is ignored. A chunk without a letter has no features.
+
+def _hashed(keys: np.ndarray, kind: int) -> np.ndarray:
+    """Keys mixed down to a bucket each; every kind of feature is mixed in its own way."""
+    keys = (keys ^ np.uint64(kind * 0x1B873593CC9E2D51)) * np.uint64(0x9E3779B97F4A7C15)
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (keys >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32)
+
+
+def word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of many words, and the place of the word that each belongs to.
+
+    A word's features are itself (the lexicon), its beginnings and ends, and its letter pairs and triples. Anything around
+    its first and last letter is ignored, and so is case. A word without a letter has no features.
     """
-    start, end = 0, len(chunk)
-    while start < end and not chunk[start].isalpha():
-        start += 1
-    while end > start and not chunk[end - 1].isalpha():
-        end -= 1
-    word = chunk[start:end].lower()
-    if not word:
-        return []
-    if word.isascii():  # its letters are bytes
-        w = word.encode()
-        found = [b"=" + w, b"^" + w[:1], b"^" + w[:2], b"^" + w[:3], w[-1:] + b"$", w[-2:] + b"$", w[-3:] + b"$",
-                 *[w[i:i + 2] for i in range(len(w) - 1)], *[w[i:i + 3] for i in range(len(w) - 2)]]
-    else:
-        found = [f.encode("utf-8", "replace") for f in (
-            f"={word}", *(f"^{word[:n]}" for n in (1, 2, 3)), *(f"{word[-n:]}$" for n in (1, 2, 3)),
-            *(word[i:i + n] for n in (2, 3) for i in range(len(word) - n + 1)))]
-    return [crc32(f) % BUCKETS for f in found]
+    codes = np.frombuffer((" ".join(words).lower() + "   ").encode("utf-32-le", "surrogatepass"), np.uint32)
+    letters, ends = np.flatnonzero(_letters()[codes]), np.flatnonzero(codes == 32)[:len(words)]
+    starts = np.concatenate([[0], ends[:-1] + 1])[:len(words)]
+    before, until = np.searchsorted(letters, starts), np.searchsorted(letters, ends)
+    worded = np.flatnonzero(until > before)
+    if not len(worded):
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    first, last = letters[before[worded]], letters[until[worded] - 1]
+    size, codes = last - first + 1, codes.astype(np.uint64)
+    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    at, left, owner = np.repeat(first, size) + place, np.repeat(size, size) - place, np.repeat(worded, size)
+
+    def joined(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+        return a | b << np.uint64(21) | c << np.uint64(42)
+
+    powers = np.cumprod(np.full(size.max(), 0x5851F42D4C957F2D, np.uint64))
+    found = [(worded, _hashed(np.add.reduceat(codes[at] * powers[place], np.cumsum(size) - size), 1))]
+    for kind, edge, step in ((2, first, 1), (3, last, -1)):
+        a, b, c = codes[edge], codes[edge + step * (size > 1)] * (size > 1), codes[edge + 2 * step * (size > 2)] * (size > 2)
+        found += [(worded, _hashed(keys, kind)) for keys in (a, joined(a, b, 0 * c), joined(a, b, c))]
+    pairs, triples = at[left > 1], at[left > 2]
+    found.append((owner[left > 1], _hashed(codes[pairs] | codes[pairs + 1] << np.uint64(21), 4)))
+    found.append((owner[left > 2], _hashed(joined(codes[triples], codes[triples + 1], codes[triples + 2]), 5)))
+    return np.concatenate([owner for owner, _ in found]), np.concatenate([keys for _, keys in found])
 
 
 @dataclass
@@ -70,7 +94,7 @@ def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndar
     t = np.exp(transitions - transitions.max())
 
     whole = np.repeat(np.eye(labels)[None], stretches, axis=0)
-    for s in range(_STEP):
+    for s in range(0 if new[:, 0].all() else _STEP):  # nothing passes between stretches if each begins a chain
         moved = (whole.reshape(-1, labels) @ t).reshape(whole.shape)
         if new[:, s].any():
             moved[new[:, s]] = whole[new[:, s]].sum(axis=2, keepdims=True)
@@ -111,59 +135,111 @@ class LanguageModel:
     languages: list[str]
     features: np.ndarray  # hashed feature x language
     transitions: np.ndarray
+    known: np.ndarray  # whether a hashed feature is usual in any language
 
     @classmethod
-    def fitted(cls, texts: list[str], languages: list[str], rounds: int = 25, seed: int = 5) -> LanguageModel:
-        """Learns from texts of known language, by full gradients of the likelihood with a step per weight.
+    def averaged(cls, languages: list[str], sums: np.ndarray) -> LanguageModel:
+        """The model from the sum of what learners found."""
+        n = len(languages)
+        counts, weights = sums[:, :n], averages(sums[:, n:], sums[:, :n].sum(axis=1))
+        words = counts[BUCKETS:].sum(axis=1)
+        return cls(languages, weights[:BUCKETS], weights[BUCKETS:], (counts[:BUCKETS] >= np.maximum(words / KNOWN_IN, 1)).any(axis=1))
 
-        The texts are cut into stretches of 5 to 60 words and shuffled into one line, which shows the model
-        code-switched text with a known label for every word.
-        """
-        names, rng = sorted(set(languages)), np.random.default_rng(seed)
-        known: dict[str, int] = {}
-        stretches = []
+    @classmethod
+    def fitted(cls, texts: list[str], languages: list[str]) -> LanguageModel:
+        """Learns from a few texts of known language, without Spark."""
+        names = sorted(set(languages))
+        learner = Learner(len(names))
         for text, language in zip(texts, languages):
-            words, at = np.array([known.setdefault(w, len(known)) for w in text.split()], np.int32), 0
-            while at < len(words):
-                size = int(rng.integers(5, 61))
-                stretches.append((words[at:at + size], names.index(language)))
-                at += size
-        rng.shuffle(stretches)
-        model = cls(names, np.zeros((BUCKETS, len(names))), np.zeros((len(names), len(names))))
-        if not stretches or len(names) < 2:
-            return model
-        line = np.concatenate([words for words, _ in stretches])
-        truth = np.repeat([label for _, label in stretches], [len(words) for words, _ in stretches])
-        flat, sizes = array("i"), np.zeros(len(known), np.int64)
-        for n, word in enumerate(known):
-            found = word_features(word)
-            sizes[n] = len(found)
-            flat.extend(found)
-        del stretches, known
-        flat, owner = np.array(flat), np.repeat(np.arange(len(sizes)), sizes)
-        worded = sizes[line] > 0
-        line, truth = line[worded], truth[worded]
-        if not len(line):
-            return model
-        # The line is learned from as chains of many words, one after the other, so that memory doesn't grow with the sample.
-        chains = [slice(at, at + CHAIN_WORDS) for at in range(0, len(line), CHAIN_WORDS)]
-        square, square_t = np.full_like(model.features, 1e-8), np.full_like(model.transitions, 1e-8)
-        for _ in range(rounds):
-            scores = np.stack([np.bincount(owner, w[flat], len(sizes)) for w in model.features.T], axis=1)
-            per_word, changes = np.zeros_like(scores), np.zeros_like(model.transitions)
-            for part in chains:
-                words, truly = line[part], np.eye(len(names))[truth[part]]
-                chain = forward_backward(scores[words], np.arange(len(words)) == 0, model.transitions)
-                for label, missing in enumerate((truly - chain.words).T):
-                    per_word[:, label] += np.bincount(words, missing, len(sizes))
-                changes += truly[:-1].T @ truly[1:] - chain.changes
-            for label in range(len(names)):
-                gradient = np.bincount(flat, per_word[owner, label], BUCKETS) - 0.1 * model.features[:, label]
-                square[:, label] += gradient ** 2
-                model.features[:, label] += 0.2 * gradient / np.sqrt(square[:, label])
-            square_t += changes ** 2
-            model.transitions += 0.5 * changes / np.sqrt(square_t)
-        return model
+            learner.add(text, names.index(language))
+        return cls.averaged(names, learner.found())
+
+
+@dataclass
+class Lesson:
+    """Words in a line, as places in a list of distinct words, with their true labels, and the features of the distinct words."""
+
+    line: np.ndarray
+    truth: np.ndarray
+    distinct: int
+    owner: np.ndarray
+    flat: np.ndarray
+
+
+class Learner:
+    """Learns from texts as they come, by gradients of the likelihood with a step per weight.
+
+    The texts of a lesson are cut into stretches of 5 to 60 words and shuffled into one line, which shows the model
+    code-switched text with a known label for every word. Memory doesn't grow with the number of texts.
+    """
+
+    def __init__(self, labels: int, least_steps: int = 25, seed: int = 5):
+        self.labels, self.least_steps, self.rng = labels, least_steps, np.random.default_rng(seed)
+        self.features, self.transitions = np.zeros((BUCKETS, labels)), np.zeros((labels, labels))
+        self.square, self.square_t = np.full_like(self.features, 1e-8), np.full_like(self.transitions, 1e-8)
+        #: Words of each label with a feature, and then of each label.
+        self.counts = np.zeros((BUCKETS + labels, labels), np.int64)
+        self.words: list[str] = []
+        self.texts: list[tuple[int, int]] = []
+        self.steps, self.lessons = 0, []
+
+    def add(self, text: str, label: int) -> None:
+        words = text.split()
+        for at in range(0, len(words), LESSON_WORDS):
+            part = words[at:at + LESSON_WORDS]
+            self.words += part
+            self.texts.append((len(part), label))
+            if len(self.words) >= LESSON_WORDS:
+                self._learn()
+
+    def _learn(self) -> None:
+        """Counts and learns from the words that wait, and keeps them as long as there are few."""
+        place = {word: i for i, word in enumerate(dict.fromkeys(self.words))}
+        owner, flat = word_features(list(place))
+        line = np.fromiter(map(place.__getitem__, self.words), np.int32, len(self.words))
+        lengths, labels = np.array(self.texts).T
+        cut = np.zeros(len(line), bool)
+        cut[np.cumsum(lengths) - lengths] = True
+        cuts = np.cumsum(self.rng.integers(5, 61, len(line) // 5 + 1))
+        cut[cuts[cuts < len(line)]] = True
+        stretch = np.cumsum(cut) - 1
+        order = np.argsort(self.rng.permutation(stretch[-1] + 1)[stretch], kind="stable")
+        order = order[np.bincount(owner, minlength=len(place))[line[order]] > 0]
+        self.words, self.texts = [], []
+        if not len(order):
+            return
+        lesson = Lesson(line[order], np.repeat(labels, lengths)[order], len(place), owner, flat)
+        for label in range(self.labels):
+            seen = np.bincount(lesson.line[lesson.truth == label], minlength=len(place))
+            self.counts[:BUCKETS, label] += np.bincount(flat, seen[owner], BUCKETS).astype(np.int64)
+            self.counts[BUCKETS + label, label] += seen.sum()
+        self._step(lesson)
+        self.lessons = [*self.lessons, lesson] if self.steps < self.least_steps else []
+
+    def _step(self, lesson: Lesson) -> None:
+        line, truth, words, owner, flat = lesson.line, lesson.truth, lesson.distinct, lesson.owner, lesson.flat
+        scores = np.stack([np.bincount(owner, self.features[flat, label], words) for label in range(self.labels)], axis=1)
+        first = np.arange(len(line)) % _STEP == 0
+        chain = forward_backward(scores[line], first, self.transitions)
+        for label in range(self.labels):
+            missing = np.bincount(line, (truth == label) - chain.words[:, label], words)
+            gradient = np.bincount(flat, missing[owner], BUCKETS) - 0.1 * self.features[:, label]
+            self.square[:, label] += gradient ** 2
+            self.features[:, label] += 0.2 * gradient / np.sqrt(self.square[:, label])
+        inner = np.flatnonzero(~first)
+        changes = np.bincount(truth[inner - 1] * self.labels + truth[inner], minlength=self.labels ** 2).reshape(self.transitions.shape) - chain.changes
+        self.square_t += changes ** 2
+        self.transitions += 0.5 * changes / np.sqrt(self.square_t)
+        self.steps += 1
+
+    def found(self) -> np.ndarray:
+        """Counts and weights, to be added to those of other learners. Few texts are learned from several times."""
+        if self.words:
+            self._learn()
+        while self.lessons and self.steps < self.least_steps:
+            for lesson in self.lessons:
+                self._step(lesson)
+        return np.hstack([self.counts, times(np.vstack([self.features, self.transitions]), self.counts.sum(axis=1))])
 
 
 class Labeller:
@@ -171,8 +247,8 @@ class Labeller:
 
     def __init__(self, model: LanguageModel, most_words: int = 600_000):
         self.model, self.most_words = model, most_words
-        # A last column counts the features that were seen in learning.
-        self.weights = np.column_stack([model.features, model.features.any(axis=1)])
+        # A last row counts the features that are known.
+        self.weights = np.vstack([model.features.T, model.known])
         self._start()
 
     def _start(self) -> None:
@@ -182,12 +258,9 @@ class Labeller:
 
     def _add(self, chunks: list[str]) -> None:
         """Scores words that were not seen before."""
-        features = [word_features(c) for c in chunks]
-        sizes = np.array([len(f) for f in features])
-        sums = np.zeros((len(chunks), self.weights.shape[1]))
-        if sizes.any():
-            flat = np.fromiter(itertools.chain.from_iterable(features), np.int64, sizes.sum())
-            sums[sizes > 0] = np.add.reduceat(self.weights[flat], (np.cumsum(sizes) - sizes)[sizes > 0], axis=0)
+        owner, flat = word_features(chunks)
+        sizes = np.bincount(owner, minlength=len(chunks))
+        sums = np.stack([np.bincount(owner, column[flat], len(chunks)) for column in self.weights], axis=1)
         first, end = len(self.rows), len(self.rows) + len(chunks)
         while end > len(self.scores):
             self.scores, self.worded, self.known = (np.concatenate([x, np.zeros_like(x)]) for x in (self.scores, self.worded, self.known))
@@ -197,7 +270,7 @@ class Labeller:
     def shares(self, texts: list[str]) -> np.ndarray:
         """Each text's expected share of words in each language, and last its share of words that look like learned ones.
 
-        A word does if most of its features were seen in learning. A text without a letter has zeros.
+        A word does if most of its features are known. A text without a letter has zeros.
         """
         if len(self.rows) > self.most_words:
             self._start()
@@ -236,26 +309,28 @@ class Labeller:
         return found
 
 
-def trained(docs: DataFrame, usable: Column, sample_rows: int = 250, sample_chars: int = 5_000, id_col: str = "doc_id",
-            text_col: str = "text", language_col: str = "lang") -> LanguageModel:
-    """Learns from at most ``sample_rows`` documents of each language that are ``usable``, so that rare languages are learned at any table size.
+def trained(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang") -> LanguageModel:
+    """Learns from the whole texts of all documents of known language that are ``usable``.
 
-    Of a longer text, ``sample_chars`` characters from a place within it are read. A rerun learns the same.
+    Every task learns from its share of them. A feature's weights are averaged over the tasks by how often each saw it, so
+    that a rare language is not outvoted by tasks without it. A rerun learns the same.
     """
     known = docs.where(usable & F.col(language_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("lang"))
-    # A hash leaves somewhat more rows of each language than are wanted, so that few texts are shuffled. The model holds all languages, and so does this list.
-    sizes = known.groupBy("lang").count().collect()
-    if not sizes:
+    sizes = {r.lang: r.bytes or 0 for r in known.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()}
+    names = sorted(sizes)
+    if not names:
         return LanguageModel.fitted([], [])
-    size = F.element_at(F.create_map(*[F.lit(x) for r in sizes for x in r]), F.col("lang"))
-    lot = F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(1 << 30)) / (1 << 30)
-    some = known.where(lot * size < 1.5 * sample_rows + 50)
-    start = F.pmod(F.xxhash64(F.lit(2), "id"), F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1) + 1
-    stretch = F.substring("text", start, F.lit(sample_chars))
-    whole_words = F.when(F.length("text") > sample_chars, F.regexp_replace(stretch, r"^\S*\s|\s\S*$", "")).otherwise(F.col("text"))
-    rows = sorted(r for r in pick(some.select("lang", "id", whole_words.alias("text")), ["lang"], ["id", "text"], sample_rows).select("text", "lang").collect() if r.text)
-    return LanguageModel.fitted([r[0] for r in rows], [r[1] for r in rows])
+
+    def learn(batches):
+        learner, labels = Learner(len(names)), {name: n for n, name in enumerate(names)}
+        for batch in batches:
+            for text, language in zip(batch.column("text"), batch.column("lang").to_pylist()):
+                learner.add(text.as_py(), labels[language])
+        yield learner.found()
+
+    lessons = dealt(known.where("text is not null"), sum(sizes.values()) / TASK_BYTES)
+    return LanguageModel.averaged(names, summed(lessons, learn, BUCKETS + len(names), 2 * len(names)))
 
 
 # The labeller of the model in use, by the model's identity, which the labeller keeps alive.

@@ -8,17 +8,22 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passline.llm.languages import held_out
-from passline.llm.tables import sampled
+from passline.llm.mixing import averages, dealt, summed, times
 from passline.llm.words import Known
 
 #: Hashed features; the last bucket is for a word that repeats the one before it.
 BUCKETS = 1 << 18
 REPEAT = BUCKETS - 1
+#: Numbers in a vector.
+SIZE = 8
+#: Labelled documents for each task that learns.
+TASK_TEXTS = 8_000
+#: Features of the texts that a task learns from at a time; each takes eight bytes.
+HELD_FEATURES = 8_000_000
 
 
 def subwords(word: str) -> np.ndarray:
@@ -41,22 +46,26 @@ class QualityModel:
     bias: np.ndarray
 
     @classmethod
-    def fitted(cls, texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], size: int = 8, rounds: int = 12,
-               rate: float = 0.5, seed: int = 3) -> QualityModel:
+    def fresh(cls, size: int = SIZE, seed: int = 3) -> QualityModel:
+        """Where all learning starts. Models that start alike can be averaged."""
+        rng = np.random.default_rng(seed)
+        return cls(rng.uniform(-1, 1, (BUCKETS, size)).astype(np.float32) / size, rng.normal(0, 0.5, (size, 2)), np.zeros(2))
+
+    @classmethod
+    def fitted(cls, texts: list[tuple[np.ndarray, np.ndarray]], labels: list[int], weights: np.ndarray, rate: float = 0.5, seed: int = 3) -> QualityModel:
         """Stochastic gradient descent over texts given as features and their shares. Steps shrink to nothing over the rounds.
 
-        Both classes weigh the same, whatever their share of the texts.
+        ``weights`` are those of the two classes. Few texts are gone through more often than many.
         """
-        rng = np.random.default_rng(seed)
-        model = cls(rng.uniform(-1, 1, (BUCKETS, size)) / size, rng.normal(0, 0.5, (size, 2)), np.zeros(2))
-        weights = len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1)) if labels else np.ones(2)
-        done = 0
+        model, rng = cls.fresh(), np.random.default_rng(seed)
+        rounds, done = min(max(30_000 // max(len(texts), 1), 3), 12), 0
         for _ in range(rounds):
             for i in rng.permutation(len(texts)):
                 features, shares = texts[i]
                 step = rate * (1 - done / (rounds * len(texts)))
                 done += 1
-                mean = shares @ model.vectors[features]
+                rows = model.vectors.take(features, axis=0)
+                mean = shares @ rows
                 output = np.exp((z := mean @ model.layer + model.bias) - z.max())
                 wrong = weights[labels[i]] * (np.eye(2)[labels[i]] - output / output.sum())
                 back = model.layer @ wrong
@@ -64,9 +73,26 @@ class QualityModel:
                 model.bias += 0.1 * step * wrong
                 if len(features):
                     # A text's shares are small; scaled to length one, its features learn at one pace in short and long texts.
-                    model.vectors[features] += step * np.outer(shares / np.sqrt(shares @ shares), back)
+                    model.vectors[features] = rows + np.outer(shares, back * (step / np.sqrt(shares @ shares)))
         return model
 
+    def found(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Weights and the number of texts behind them, to be added to those of other models: vectors, then the layer, then the bias."""
+        counts = np.full(BUCKETS + SIZE + 1, len(texts))
+        counts[:BUCKETS] = 0
+        for features, _ in texts:
+            counts[features] += 1
+        rest = np.zeros((SIZE + 1, SIZE))
+        rest[:, :2] = np.vstack([self.layer, self.bias])
+        return np.column_stack([counts, times(np.vstack([self.vectors, rest]), counts)])
+
+    @classmethod
+    def averaged(cls, sums: np.ndarray) -> QualityModel:
+        """The model from the sum of what models found. Features that no text had keep the vectors they started with."""
+        counts, weights = sums[:, 0], averages(sums[:, 1:], sums[:, 0])
+        vectors = np.where(counts[:BUCKETS, None] > 0, weights[:BUCKETS], cls.fresh().vectors)
+        return cls(vectors, weights[BUCKETS:-1, :2], weights[-1, :2])
+
 
 class Scorer:
     """Scores whole texts. A word's part of the score is worked out once and kept, up to a fixed number of words."""
@@ -89,37 +115,41 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(total.real / max(total.imag, 1) + self.bias, -50, 50))))
 
 
-def trained(docs: DataFrame, labels: DataFrame, usable: Column, sample_rows: int = 2500, id_col: str = "doc_id",
-            text_col: str = "text", label_col: str = "quality") -> QualityModel:
-    """Learns from at most ``sample_rows`` labelled documents that are ``usable``, a condition on the id column.
+def trained(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text",
+            label_col: str = "quality") -> QualityModel:
+    """Learns from all labelled documents that are ``usable``, a condition on the id column.
 
-    Texts become hashed features on the executors; the driver gets these alone. Without labels every score is one half.
+    Every task learns from its share of them, some thousand texts at a time, and the models are averaged: a feature's vector
+    by the number of texts that had it. Both classes weigh the same, whatever their share of the texts. A rerun learns the
+    same. Without labels every score is one half.
     """
-    known = labels.where(usable & F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).alias("_label"))
-    sample = docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(sampled(known, sample_rows, id_col)), id_col)
+    known = labels.where(usable & F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
+    sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
+    if not sizes:
+        return QualityModel(np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.zeros(2))
+    weights = np.array([sum(sizes.values()) / (2 * sizes.get(label, 1)) for label in (0, 1)])
 
-    def featured(batches):
+    def learn(batches):
+        of_word = Known(lambda word: subwords(word).astype(np.int32).tobytes(), 200_000)
+        again = np.int32(REPEAT).tobytes()
+        texts, classes, held = [], [], 0
         for batch in batches:
-            rows = []
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
                 words = (text.as_py() or "").split()
-                found = np.concatenate([*map(subwords, words), np.full(repeats(words), REPEAT)]).astype(np.int64)
+                found = np.frombuffer(b"".join(map(of_word.__getitem__, words)) + again * repeats(words), np.int32)
                 features, counts = np.unique(found, return_counts=True)
-                rows.append((label, features, counts / max(len(found), 1)))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.list_(pa.int32()), pa.list_(pa.float32())))],
-                    ["label", "features", "shares"])
-
-    rows = sample.select("_text", F.col("_label").cast("long")).mapInArrow(
-        featured, "label long, features array<int>, shares array<float>").toArrow()
-    texts = [(f.values.to_numpy(), s.values.to_numpy()) for f, s in zip(rows["features"], rows["shares"])]
-    if not texts:
-        return QualityModel(np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.zeros(2))
-    # Rows arrive in any order; the model should not depend on it.
-    labelled = rows["label"].to_pylist()
-    order = sorted(range(len(texts)), key=lambda i: (labelled[i], crc32(texts[i][0]), crc32(texts[i][1])))
-    return QualityModel.fitted([texts[i] for i in order], [labelled[i] for i in order])
+                texts.append((features, (counts / max(len(found), 1)).astype(np.float32)))
+                classes.append(label)
+                held += len(features)
+                if held > HELD_FEATURES:
+                    yield QualityModel.fitted(texts, classes, weights).found(texts)
+                    texts, classes, held = [], [], 0
+        if texts:
+            yield QualityModel.fitted(texts, classes, weights).found(texts)
+
+    lessons = docs.where(usable).select(id_col, F.col(text_col).alias("text")).join(known, id_col).select(id_col, "text", F.col("_label").alias("label"))
+    sums = summed(dealt(lessons, sum(sizes.values()) / TASK_TEXTS), learn, BUCKETS + SIZE + 1, SIZE + 1)
+    return QualityModel.averaged(sums)
 
 
 # The scorer of the model in use, by the model's identity, which the scorer keeps alive.

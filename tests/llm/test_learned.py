@@ -70,7 +70,7 @@ def test_long_texts_and_rare_languages_are_learned(spark):
     rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id").isin(rare), "fr").when(F.col("id") % 2 == 0, "en").otherwise("de").alias("lang"))
     text = F.when(F.col("lang") == "fr", words["fr"]).when(F.col("lang") == "en", words["en"]).otherwise(words["de"])
     docs = rows.withColumn("text", F.repeat(F.concat(text, F.lit(" ")), 700))
-    model = languages.trained(docs, F.lit(True), sample_rows=40)
+    model = languages.trained(docs, F.lit(True))
     assert model.languages == ["de", "en", "fr"]
     labels = languages.Labeller(model).labelled([*words.values(), "zxqwv jjkpf wqzzx vvbnq"])
     assert [r[0] for r in labels[:3]] == list(words) and [r[2] >= 0.5 for r in labels] == [True] * 3 + [False]
@@ -78,6 +78,49 @@ def test_long_texts_and_rare_languages_are_learned(spark):
     assert corpus_pipeline.known_language(spark, few, "").count() == 20
 
 
+def _spied(monkeypatch, model) -> list[np.ndarray]:
+    """The sums that models of this class are made from."""
+    seen, averaged = [], model.averaged
+    monkeypatch.setattr(model, "averaged", lambda *args: seen.append(args[-1]) or averaged(*args))
+    return seen
+
+
+def test_languages_are_learned_from_every_word_of_every_document(spark, monkeypatch):
+    # Made-up texts; one is far longer than the others.
+    seen = _spied(monkeypatch, languages.LanguageModel)
+    monkeypatch.setattr(languages, "TASK_BYTES", 20_000)
+    text = F.when(F.col("id") % 2 == 0, "the cat and this dog 12").otherwise("der Hund und ein Haus")
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 8, F.repeat(F.lit("the cat "), 100_000)).otherwise(text).alias("text"),
+                                    F.when(F.col("id") % 2 == 0, "en").otherwise("de").alias("lang"))
+    model = languages.trained(docs, F.lit(True))
+    assert seen[0][languages.BUCKETS:, :2].tolist() == [[1500 * 5, 0], [0, 1499 * 5 + 200_000]]
+    assert [r[0] for r in languages.Labeller(model).labelled(["the dog", "der Hund"])] == ["en", "de"]
+    again = languages.trained(docs, F.lit(True))
+    assert np.array_equal(model.features, again.features) and np.array_equal(model.transitions, again.transitions)
+
+
+def test_features_of_words_depend_on_their_letters_only():
+    words = ["Haus", "(haus)", "12", "x", "Éa", "hau", "\U0001F600", "'HAUS'!"]
+    owner, found = languages.word_features(words)
+    of = [sorted(found[owner == i]) for i in range(len(words))]
+    assert of[0] == of[1] == of[7] and of[2] == of[6] == [] and len(of[0]) == 12 and len(of[3]) == 7 and of[5] != of[0]
+    alone = [sorted(languages.word_features([w])[1]) for w in words]
+    assert alone == of and not len(languages.word_features([])[0])
+
+
+def test_quality_is_learned_from_every_labelled_document(spark, monkeypatch):
+    # Made-up texts: good ones and bad ones share no word.
+    seen = _spied(monkeypatch, quality.QualityModel)
+    monkeypatch.setattr(quality, "TASK_TEXTS", 2000)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 5 == 0, "buy now cheap").otherwise("a calm and clear text").alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 5 > 0).cast("int").alias("quality")).where("doc_id < 5000")
+    model = quality.trained(docs, labels, F.lit(True))
+    assert seen[0][-1, 0] == 5000
+    scores = [quality.Scorer(model).score(t) for t in ("buy cheap", "a clear text")]
+    assert scores[0] < 0.2 and scores[1] > 0.8
+    assert np.array_equal(model.vectors, quality.trained(docs, labels, F.lit(True)).vectors)
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{_tables()}/labels.parquet")
     found = quality.run_document_quality(spark, _tables())
