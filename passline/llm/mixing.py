@@ -7,7 +7,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Weights are added up as whole numbers of this unit, so that a sum doesn't depend on its order.
@@ -20,6 +20,18 @@ def dealt(df: DataFrame, tasks: float) -> DataFrame:
     return placed.sortWithinPartitions("_place").drop("_place")
 
 
+def met(texts: DataFrame, labels: DataFrame, key: str, tasks: float) -> DataFrame:
+    """Every text with each label of its key, in so many tasks (rounded up), ordered as ``dealt`` does.
+
+    Gives the rows of ``texts.join(labels, key)``, for keys and labels that aren't null, and moves every text once. A join may
+    not use fewer tasks than the session's shuffles do, so its rows would have to be dealt out again.
+    """
+    rows = texts.withColumn("label", F.lit(None)).unionByName(labels.withColumn("text", F.lit(None))).repartition(max(ceil(tasks), 1), key)
+    found = rows.withColumn("_labels", F.collect_list("label").over(Window.partitionBy(key))).where("label is null")
+    pairs = found.select(key, "text", F.explode("_labels").alias("label"))
+    return pairs.withColumn("_place", F.xxhash64(*pairs.columns)).sortWithinPartitions("_place").drop("_place")
+
+
 def times(weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Rows of weights, each as often as it counts, in whole units."""
     return np.rint(weights * (counts[:, None] / UNIT)).astype(np.int64)

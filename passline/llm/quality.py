@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from passline.llm.languages import held_out
-from passline.llm.mixing import averages, dealt, summed, times
+from passline.llm.mixing import averages, dealt, met, summed, times
 from passline.llm.words import Known
 
 #: Hashed features; the last bucket is for a word that repeats the one before it.
@@ -22,6 +22,8 @@ REPEAT = BUCKETS - 1
 SIZE = 8
 #: Labelled documents for each task that learns.
 TASK_TEXTS = 8_000
+#: With up to so many usable documents for each labelled one, all of them are sent to the tasks that learn.
+MOST_UNLABELLED = 10
 #: Features of the texts that a task learns from at a time; each takes eight bytes.
 HELD_FEATURES = 8_000_000
 
@@ -123,8 +125,8 @@ def trained(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "d
     by the number of texts that had it. Both classes weigh the same, whatever their share of the texts. A rerun learns the
     same. Without labels every score is one half.
     """
-    known = labels.where(usable & F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("_label"))
-    sizes = {r["_label"]: r["count"] for r in known.groupBy("_label").count().collect()}
+    known = labels.where(usable & F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).cast("int").alias("label"))
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if not sizes:
         return QualityModel(np.zeros((BUCKETS, 1)), np.zeros((1, 2)), np.zeros(2))
     weights = np.array([sum(sizes.values()) / (2 * sizes.get(label, 1)) for label in (0, 1)])
@@ -147,9 +149,14 @@ def trained(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str = "d
         if texts:
             yield QualityModel.fitted(texts, classes, weights).found(texts)
 
-    lessons = docs.where(usable).select(id_col, F.col(text_col).alias("text")).join(known, id_col).select(id_col, "text", F.col("_label").alias("label"))
-    sums = summed(dealt(lessons, sum(sizes.values()) / TASK_TEXTS), learn, BUCKETS + SIZE + 1, SIZE + 1)
-    return QualityModel.averaged(sums)
+    texts = docs.where(usable & F.col(id_col).isNotNull()).select(id_col, F.col(text_col).alias("text"))
+    labelled = sum(sizes.values())
+    # Few labelled texts among many are found first and then dealt out. Otherwise it costs less to move every text once.
+    if texts.count() > MOST_UNLABELLED * labelled:
+        lessons = dealt(texts.join(known, id_col), labelled / TASK_TEXTS)
+    else:
+        lessons = met(texts, known, id_col, labelled / TASK_TEXTS)
+    return QualityModel.averaged(summed(lessons, learn, BUCKETS + SIZE + 1, SIZE + 1))
 
 
 # The scorer of the model in use, by the model's identity, which the scorer keeps alive.

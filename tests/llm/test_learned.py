@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from passline.llm import languages, pii, quality
+from passline.llm import languages, mixing, pii, quality
 from passline.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -121,6 +121,36 @@ def test_quality_is_learned_from_every_labelled_document(spark, monkeypatch):
     assert np.array_equal(model.vectors, quality.trained(docs, labels, F.lit(True)).vectors)
 
 
+@pytest.mark.parametrize("labelled,moves", [(3000, 1), (200, 3)])
+def test_labelled_texts_are_moved_once_unless_few(spark, monkeypatch, labelled, moves):
+    # Made-up texts. Labels aren't broadcast, as if there were too many.
+    seen, summed = [], quality.summed
+    monkeypatch.setattr(quality, "summed", lambda lessons, *args: seen.append(lessons) or summed(lessons, *args))
+    monkeypatch.setattr(quality, "TASK_TEXTS", labelled // 2)
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "buy now cheap").otherwise("a calm and clear text").alias("text"))
+    docs = docs.unionByName(spark.createDataFrame([(None, "no id"), (1, "a calm copy")], "doc_id long, text string"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality")).where(f"doc_id < {labelled} and text not like '%copy'")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        model = quality.trained(docs, labels, F.lit(True))
+        plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+        found = seen[0].groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange ") == moves
+    assert sum(r["count"] for r in found) == labelled + 1 and len(found) == 2 and min(r["count"] for r in found) > labelled / 3
+    assert quality.Scorer(model).score("buy cheap") < 0.3 and quality.Scorer(model).score("a clear text") > 0.7
+
+
+def test_texts_meet_every_label_of_their_key(spark):
+    texts = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (4, "d")], "id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 1), (4, 0), (4, 0), (9, 1)], "id int, label int")
+    found = mixing.met(texts, labels, "id", 1.5)
+    assert found.columns == ["id", "text", "label"]
+    assert sorted(map(str, found.collect())) == sorted(map(str, texts.join(labels, "id").collect()))
+
+
 def test_quality_of_held_out_documents(spark):
     labels = spark.read.parquet(f"{_tables()}/labels.parquet")
     found = quality.run_document_quality(spark, _tables())
